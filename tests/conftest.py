@@ -2,14 +2,18 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.made_up import odd_tables, write_folder
 from vitalpanel.operators import lookup, ordering, quantiles
 from vitalpanel.regression import one_hot
 from vitalpanel.session import build_session
+from vitalpanel.sources import folders, store
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -47,11 +51,22 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session", params=["small_data", "odd_data"])
+def data(request: pytest.FixtureRequest) -> str:
+    """In turn the sample tables and the made-up ones with odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lower every size limit, so that small tables take the plans that are meant for large ones."""
     monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 2)
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 400)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2000)
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 40)
     monkeypatch.setattr(one_hot, "CATEGORIES_PER_STEP", 3)
     settings = {
@@ -63,3 +78,25 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch: pytest.MonkeyPatch):
+    """Stop a job at its n-th commit, with all tables written: just before or just after it counts."""
+
+    @contextmanager
+    def stopping(n: int, committed: bool = False) -> Iterator[None]:
+        turns = count(1)
+
+        def make_marker(spark: SparkSession, file: str) -> None:
+            is_fatal = next(turns) == n
+            if committed or not is_fatal:
+                folders.make_marker(spark, file)
+            if is_fatal:
+                raise OSError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(store, "make_marker", make_marker)
+            yield
+
+    return stopping

@@ -4,6 +4,8 @@ from collections.abc import Iterable, Sequence
 from math import isclose, isnan
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from vitalpanel.plans.catalog import sql_of
@@ -20,7 +22,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_frame(name: str, data_dir: str):
+def sql_frame(name: str, data_dir: str) -> pd.DataFrame:
     """The result of the SQL of this name, in pandas."""
     with connect(data_dir) as connection:
         return connection.sql(sql_of(name)).df()
@@ -40,13 +42,17 @@ def assert_rows(
 ) -> None:
     """The same rows in any order. Floats may differ by the tolerance, and NaN equals NaN."""
     rows = table.collect() if isinstance(table, DataFrame) else table
-    actual, wanted = (sorted(map(tuple, side), key=_sort_key) for side in (rows, expected))
+    actual, wanted = (sorted(map(_plain, side), key=_sort_key) for side in (rows, expected))
     assert len(actual) == len(wanted)
     for got, want in zip(actual, wanted, strict=True):
         if not all(_same(a, b, tolerance) for a, b in zip(got, want, strict=True)):
             assert got == want
 
 
+def _plain(row: Sequence) -> tuple:
+    return tuple(cell.item() if isinstance(cell, np.generic) else cell for cell in row)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(cell) for cell in row if cell is not None and not isinstance(cell, float)]
     return exact, [f"{cell + 0.0:.6e}" if isinstance(cell, float) else repr(cell) for cell in row]

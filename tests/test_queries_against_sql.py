@@ -6,8 +6,34 @@ from tests.support import assert_matches_sql
 from vitalpanel.plans.catalog import all_queries, has_sql, sql_of
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
+PLANNED_BY_SIZE = [
+    "area_robust_outliers",
+    "bar_matrix",
+    "category_stats",
+    "cohort_outliers",
+    "feature_vectors",
+    "measure_histogram",
+    "outlier_shares",
+    "race_gap_by_year",
+    "score_with_saved_model",
+    "sigma_outliers",
+    "stream_model_error",
+    "stream_scoring",
+    "yearly_quartiles",
+]
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_the_sample_tables(spark, medium_data, name):
     assert_matches_sql(QUERIES[name](spark, medium_data), sql_of(name), medium_data)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_rows(spark, odd_data, name):
+    assert_matches_sql(QUERIES[name](spark, odd_data), sql_of(name), odd_data)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_with_the_plans_for_large_tables(spark, odd_data, name):
+    assert_matches_sql(QUERIES[name](spark, odd_data), sql_of(name), odd_data)

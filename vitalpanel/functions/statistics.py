@@ -21,11 +21,14 @@ def weighted_product_sum(a: str, b: str, weight: str) -> str:
     )
 
 
+def square_sum(value: str) -> str:
+    """Aggregate: the sum of squared distances from the mean; exactly 0 for equal values."""
+    return _zero_if_constant(value, f"regr_sxx({value}, {value})")
+
+
 def weighted_square_sum(value: str, weight: str) -> str:
-    """Aggregate: the weighted sum of squared distances from the mean; exactly 0 for equal values."""
-    squares = weighted_product_sum(value, value, weight)
-    spread = f"max({value}) - min({value})"
-    return f"CASE WHEN {spread} = 0 THEN 0D WHEN {spread} > 0 THEN greatest({squares}, 0D) END"
+    """Aggregate: as :func:`square_sum`, with each value counted ``weight`` times."""
+    return _zero_if_constant(value, f"abs({weighted_product_sum(value, value, weight)})")
 
 
 def sample_stddev(square_sum: str, count: str) -> str:
@@ -52,3 +55,8 @@ def to_decimal(value: str, precision: int, scale: int = 1) -> str:
 def to_float(value: str) -> str:
     """The nearest 32-bit float."""
     return f"float({value})"
+
+
+def _zero_if_constant(value: str, squares: str) -> str:
+    # Merging the partial means of equal values can leave a trace in their last place.
+    return f"if(max({value}) - min({value}) = 0, 0, {squares})"

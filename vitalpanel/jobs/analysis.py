@@ -1,11 +1,11 @@
 """The whole exploratory analysis of a folder of CSV files.
 
-The files are parsed once. The typed rows are then read twice: for a summary by year, race and sex,
-from which every statistic and chart follows, and for the outliers.
+The files are parsed once. The typed rows then give a summary by year, race and sex, from which
+every statistic and chart follows, and the outliers.
 """
 
-from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +20,42 @@ from vitalpanel.sources.scratch import checkpointed, staged
 from vitalpanel.sources.store import Store
 
 TREND_PREVIEW_ROWS = 30
-FIGURE_COLUMNS = ("section", *COHORT, "measure", "statistic", "figure")
 
-# A figure of a section: its statistic, and expressions for its measure and its value.
-Figure = tuple[str, str, str]
+
+class Figure(NamedTuple):
+    """A statistic of a section, with expressions for the measure it is about and for its value."""
+
+    statistic: str
+    measure: str
+    value: str
+
+
+def _of_both_measures(**prefixes: str) -> list[Figure]:
+    return [
+        Figure(statistic, f"'{measure}'", f"{prefix}_{measure}")
+        for statistic, prefix in prefixes.items()
+        for measure in MEASURES
+    ]
+
+
+_DESCRIPTION = [
+    Figure("count", "measure", "value_count"),
+    *(Figure(name, "measure", f"{name}_value") for name in ("mean", "stddev", "min", "max")),
+]
+_SPREAD = _of_both_measures(mean="mean", stddev="stddev")
+_SHARE = [Figure("count", "NULL", "row_count"), Figure("percent", "NULL", "percent")]
+SECTIONS = {
+    "counts": [Figure("read", "NULL", "rows_read"), Figure("kept", "NULL", "rows_kept")],
+    "describe": _DESCRIPTION,
+    "year": _of_both_measures(mean="mean"),
+    "year_extremes": _of_both_measures(min="min_mean", max="max_mean"),
+    "race": _SPREAD,
+    "sex": _SPREAD,
+    "race_sex": _SPREAD,
+    "outliers": _DESCRIPTION,
+    "outlier_race": _SHARE,
+    "outlier_sex": _SHARE,
+}
 
 
 def run_analysis(spark: SparkSession, csv_path: str, output: str, **csv_options: object) -> Store:
@@ -39,7 +71,7 @@ def analyse(text_rows: DataFrame) -> dict[str, DataFrame]:
     kept = without_nulls(typed, "life_expectancy")
     summary = Summary.of(kept).checkpointed()
     outliers = checkpointed(SigmaRule.learn(summary).outliers(kept))
-    outlier_summary = Summary.of(outliers).checkpointed()
+    outlier_summary = Summary.of(outliers, CATEGORIES).checkpointed()
 
     trend = descriptive.yearly_means(summary)
     by_category = descriptive.category_stats(summary)
@@ -56,7 +88,8 @@ def analyse(text_rows: DataFrame) -> dict[str, DataFrame]:
         "sex": _dimension(by_category, "sex").orderBy("sex"),
         "race_sex": descriptive.pair_stats(summary).orderBy(*CATEGORIES),
         "outliers": descriptive.describe(outlier_summary),
-        "outlier_rows": outliers.orderBy(*typed.columns),
+        # Sorting on all columns lets the outliers of one crowded year spread over many tasks.
+        "outlier_rows": outliers.orderBy(*COHORT, *MEASURES),
         "outlier_race": _dimension(shares, "race").orderBy("sort_position"),
         "outlier_sex": _dimension(shares, "sex").orderBy("sort_position"),
         "line_charts": charts.line_series(summary).orderBy("series", "point_no"),
@@ -67,46 +100,23 @@ def analyse(text_rows: DataFrame) -> dict[str, DataFrame]:
 
 def report_figures(report: Store) -> DataFrame:
     """The sections of the newest stored report as one long table, with a row per figure."""
-    described = [("count", "measure", "value_count")] + [
-        (statistic, "measure", f"{statistic}_value") for statistic in ("mean", "stddev", "min", "max")
-    ]
-    spread = _per_measure({"mean": "mean_{}", "stddev": "stddev_{}"})
-    share = [("count", "NULL", "row_count"), ("percent", "NULL", "percent")]
-    sections = {
-        "counts": [("read", "NULL", "rows_read"), ("kept", "NULL", "rows_kept")],
-        "describe": described,
-        "year": _per_measure({"mean": "mean_{}"}),
-        "year_extremes": _per_measure({"min": "min_mean_{}", "max": "max_mean_{}"}),
-        "race": spread,
-        "sex": spread,
-        "race_sex": spread,
-        "outliers": described,
-        "outlier_race": share,
-        "outlier_sex": share,
-    }
-    parts = [_unpivot(name, report.read_latest(name), figures) for name, figures in sections.items()]
+    parts = [_unpivot(section, report.read_latest(section)) for section in SECTIONS]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.select(*FIGURE_COLUMNS)
+    return stacked.select("section", *COHORT, "measure", "statistic", "figure")
 
 
 def _dimension(table: DataFrame, name: str) -> DataFrame:
-    return table.where(f"dimension = '{name}'").drop("dimension").withColumnRenamed("category", name)
+    categories = table.where(f"dimension = '{name}'").drop("dimension")
+    return categories.withColumnRenamed("category", name)
 
 
-def _per_measure(columns: Mapping[str, str]) -> list[Figure]:
-    return [
-        (statistic, f"'{measure}'", column.format(measure))
-        for statistic, column in columns.items()
-        for measure in MEASURES
+def _unpivot(section: str, table: DataFrame) -> DataFrame:
+    cells = [
+        f"'{figure.statistic}', string({figure.measure}), double({figure.value})"
+        for figure in SECTIONS[section]
     ]
-
-
-def _unpivot(section: str, table: DataFrame, figures: Sequence[Figure]) -> DataFrame:
-    cells = ", ".join(
-        f"'{statistic}', string({measure}), double({value})" for statistic, measure, value in figures
-    )
     return table.selectExpr(
         f"'{section}' AS section",
         *(key for key in COHORT if key in table.columns),
-        f"stack({len(figures)}, {cells}) AS (statistic, measure, figure)",
+        f"stack({len(cells)}, {', '.join(cells)}) AS (statistic, measure, figure)",
     )

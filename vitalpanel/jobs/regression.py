@@ -1,5 +1,7 @@
 """The whole regression on a folder of CSV files: features, split, fit, diagnostics, predictions."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.columns import CATEGORIES, MEASURES, SEED
@@ -8,9 +10,9 @@ from vitalpanel.operators.cleaning import cast_measures, preview
 from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.features import RAW_FEATURES, prepare_features, with_vectors
-from vitalpanel.regression.iterative import MAX_ITERATIONS, fit_iteratively
+from vitalpanel.regression.iterative import MAX_ITERATIONS, fit_iteratively, fit_with_spark_ml
 from vitalpanel.regression.linear import summarise_split
-from vitalpanel.regression.split import training_part, with_random_split
+from vitalpanel.regression.split import TRAIN_SHARE, training_part, with_random_split
 from vitalpanel.sources.csv_files import read_csv
 from vitalpanel.sources.scratch import staged
 from vitalpanel.sources.store import Store
@@ -22,30 +24,52 @@ RUN_SCHEMA = (
 )
 
 
-def run_regression(spark: SparkSession, csv_path: str, output: str, **csv_options: object) -> Store:
+@dataclass(frozen=True)
+class RegressionSettings:
+    """How to split and fit. ``spark_ml`` fits with Spark ML's optimiser instead of from moments."""
+
+    net: ElasticNet = DEFAULT_NET
+    max_iterations: int = MAX_ITERATIONS
+    train_share: float = TRAIN_SHARE
+    seed: int = SEED
+    spark_ml: bool = False
+
+
+DEFAULT_SETTINGS = RegressionSettings()
+
+
+def run_regression(
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    settings: RegressionSettings = DEFAULT_SETTINGS,
+    **csv_options: object,
+) -> Store:
     """Fit a model on the CSV files and store all tables of :func:`regress` as one commit."""
     report = Store(spark, output)
-    report.append(**regress(read_csv(spark, csv_path, **csv_options)))
+    report.append(**regress(read_csv(spark, csv_path, **csv_options), settings))
     return report
 
 
 def regress(
-    text_rows: DataFrame,
-    net: ElasticNet = DEFAULT_NET,
-    max_iterations: int = MAX_ITERATIONS,
-    seed: int = SEED,
+    text_rows: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS
 ) -> dict[str, DataFrame]:
-    """The tables that describe one fit on a random 70% of the rows, by name.
+    """The tables that describe one fit on a random part of the rows, by name.
 
     ``predictions`` has every usable row with its part; only training rows have a residual.
     """
     spark = text_rows.sparkSession
     # Lines have no key, so they draw their part as they are read and keep it in the staged table.
-    typed = cast_measures(with_random_split(text_rows, seed=seed), ["data_year", *MEASURES])
+    drawn = with_random_split(text_rows, settings.train_share, settings.seed)
+    typed = cast_measures(drawn, ["data_year", *MEASURES])
     cleaned = staged(without_nulls(typed, "life_expectancy"), "labelled-rows")
     features = prepare_features(cleaned)
-    fit = fit_iteratively(training_part(features.usable), net=net, max_iterations=max_iterations)
     holdout = summarise_split(features.usable)
+    budget = {"net": settings.net, "max_iterations": settings.max_iterations}
+    if settings.spark_ml:
+        fit = fit_with_spark_ml(training_part(features.usable), **budget)
+    else:
+        fit = fit_iteratively(holdout.train, **budget)
 
     cleaned_count = cleaned.count()
     sizes = [int(part.count) if part else 0 for part in (holdout.train, holdout.test)]

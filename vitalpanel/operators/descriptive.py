@@ -8,6 +8,7 @@ from vitalpanel.columns import CATEGORIES, COHORT, MEASURES
 from vitalpanel.functions.statistics import (
     grain_name,
     percent,
+    square_sum,
     to_decimal,
     to_float,
     weighted_square_sum,
@@ -133,7 +134,7 @@ def variance_explained(
         parts |= {
             f"count_{measure}": f"count({measure})",
             f"mean_{measure}": f"avg({measure})",
-            f"squares_{measure}": f"regr_sxx({measure}, {measure})",
+            f"squares_{measure}": square_sum(measure),
         }
     groups = (
         rows.groupingSets([[factor] for factor in factors], *factors)

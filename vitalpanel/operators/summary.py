@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 
 from vitalpanel.columns import COHORT, MEASURES
-from vitalpanel.functions.statistics import sample_stddev, weighted_square_sum
+from vitalpanel.functions.statistics import sample_stddev, square_sum, weighted_square_sum
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.reshape import one_row_per
 from vitalpanel.sources.scratch import checkpointed
@@ -35,7 +35,7 @@ class Summary:
             parts |= {
                 f"count_{measure}": f"count({measure})",
                 f"sum_{measure}": f"sum(double({measure}))",
-                f"squares_{measure}": f"regr_sxx({measure}, {measure})",
+                f"squares_{measure}": square_sum(measure),
                 f"min_{measure}": f"double(min({measure}))",
                 f"max_{measure}": f"double(max({measure}))",
             }

@@ -12,7 +12,12 @@ from vitalpanel.regression.elastic_net import DEFAULT_NET
 from vitalpanel.regression.features import RAW_FEATURES, prepare_features
 from vitalpanel.regression.grouped import fit_per_group
 from vitalpanel.regression.iterative import fit_iteratively
-from vitalpanel.regression.linear import WEIGHT_COLUMNS, fit_linear, summarise_split
+from vitalpanel.regression.linear import (
+    WEIGHT_COLUMNS,
+    fit_linear,
+    summarise_split,
+    training_moments,
+)
 from vitalpanel.regression.nonlinear import fit_tree
 from vitalpanel.regression.one_hot import fit_one_hot
 from vitalpanel.regression.predictor import Predictor
@@ -35,7 +40,8 @@ def linreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objective after each step of a fit that may take at most twenty."""
-    return fit_iteratively(training_part(split_records(spark, data_dir))).history(spark)
+    moments = training_moments(training_part(split_records(spark, data_dir)))
+    return fit_iteratively(moments).history(spark)
 
 
 def linreg_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The elastic net, solved from moments for one set of rows or for many at once."""
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +9,7 @@ import numpy as np
 from vitalpanel.regression.moments import Moments
 
 GRADIENT_TOLERANCE = 1e-12
-MAX_SWEEPS = 10_000
+ITERATION_LIMIT = 1_000
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,10 @@ class ElasticNet:
 
     def solve(self, moments: Moments) -> np.ndarray:
         """The minimiser: its coefficients, then its intercept, along the last axis."""
+        return deque(self.iterate(moments), maxlen=1)[0]
+
+    def iterate(self, moments: Moments) -> Iterator[np.ndarray]:
+        """Ever better weights, from those that predict the mean label to the minimiser."""
         width = moments.mean.shape[-1]
         mean, spread = moments.mean.reshape(-1, width), moments.spread.reshape(-1, width)
         scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
@@ -38,43 +44,68 @@ class ElasticNet:
         gram = correlation[:, :-1, :-1].copy()
         diagonal = np.arange(width - 1)
         gram[:, diagonal, diagonal] = 1.0 + strength * (1.0 - self.l1_share)
-        standardised = _minimise(gram, correlation[:, :-1, -1], strength * self.l1_share)
+        for standardised in _descend(gram, correlation[:, :-1, -1], strength * self.l1_share):
+            coefficients = standardised * spread[:, -1:] * scale[:, :-1]
+            intercept = mean[:, -1] - (coefficients * mean[:, :-1]).sum(axis=1)
+            yield np.column_stack([coefficients, intercept]).reshape(moments.mean.shape)
+
+    def relative_objective(self, moments: Moments, weights: np.ndarray) -> float:
+        """One model's objective over the label's variance; 0 if the label is constant."""
+        spread = moments.spread[-1]
+        if not spread:
+            return 0.0
+        sizes = np.abs(weights[:-1]) * moments.spread[:-1] / spread
+        cost = self.l1_share * sizes.sum() + (1 - self.l1_share) / 2 * sizes @ sizes
+        unexplained = moments.mse(weights) / moments.covariance[-1, -1]
+        return float(unexplained / 2 + self.penalty / spread * cost)
+
 
-        coefficients = standardised * spread[:, -1:] * scale[:, :-1] + 0.0
-        intercept = mean[:, -1] - (coefficients * mean[:, :-1]).sum(axis=1)
-        return np.column_stack([coefficients, intercept]).reshape(moments.mean.shape)
+DEFAULT_NET = ElasticNet()
 
 
-def _minimise(gram: np.ndarray, target: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Minimise ``b'Gb / 2 - t'b + l1 |b|`` for a batch of problems.
+def _descend(gram: np.ndarray, target: np.ndarray, l1: np.ndarray) -> Iterator[np.ndarray]:
+    """Minimise ``b'Gb / 2 - t'b + l1 |b|`` for a batch of problems; no iteration raises it.
 
     Coordinate descent (Friedman, Hastie and Tibshirani, 2010) finds out which coefficients are
     zero, but crawls when features are nearly collinear, as the normalised ones are. So each sweep
-    is followed by an exact step for the current signs (Lee, Battle, Raina and Ng, 2006).
+    is followed by the exact optimum for the current signs (Lee, Battle, Raina and Ng, 2006).
     """
     b = np.zeros_like(target)
-    for _ in range(MAX_SWEEPS):
-        for j in range(target.shape[1]):
-            pull = target[:, j] - (gram[:, j] * b).sum(axis=1) + gram[:, j, j] * b[:, j]
-            b[:, j] = np.sign(pull) * np.maximum(np.abs(pull) - l1[:, 0], 0.0) / gram[:, j, j]
-        slope = target - np.einsum("kij,kj->ki", gram, b) - l1 * np.sign(b)
-        unsettled = np.abs(slope) - np.where(b == 0, l1, 0.0)
+    for _ in range(ITERATION_LIMIT):
+        yield b
+        unsettled = np.abs(_slope(gram, target, l1, b)) - np.where(b == 0, l1, 0.0)
         if (unsettled <= GRADIENT_TOLERANCE * (1.0 + np.abs(b).sum(axis=1, keepdims=True))).all():
-            return b
-        b = _step_within_signs(gram, slope, b)
+            return
+        b = _optimum_within_signs(gram, target, l1, _sweep(gram, target, l1, b))
     raise ArithmeticError("The elastic net did not converge.")
 
 
-def _step_within_signs(gram: np.ndarray, slope: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Move the non-zero coefficients towards their joint optimum until one of them reaches zero."""
-    active = b != 0
-    identity = np.eye(b.shape[1])
-    system = np.where(active[:, :, None] & active[:, None, :], gram, identity)
-    # The small ridge keeps the system solvable for duplicate features and no L2 penalty.
-    step = np.linalg.solve(system + 1e-12 * identity, (slope * active)[:, :, None])[:, :, 0]
-    to_zero = np.divide(-b, step, out=np.full_like(b, np.inf), where=b * step < 0)
-    length = np.minimum(to_zero.min(axis=1, keepdims=True), 1.0)
-    return np.where(to_zero <= length, 0.0, b + length * step)
+def _slope(gram: np.ndarray, target: np.ndarray, l1: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return target - np.einsum("kij,kj->ki", gram, b) - l1 * np.sign(b)
 
 
-DEFAULT_NET = ElasticNet()
+def _sweep(gram: np.ndarray, target: np.ndarray, l1: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Give each coefficient in turn its best value."""
+    b = b.copy()
+    for j in range(b.shape[1]):
+        pull = target[:, j] - (gram[:, j] * b).sum(axis=1) + gram[:, j, j] * b[:, j]
+        b[:, j] = (pull - np.clip(pull, -l1[:, 0], l1[:, 0])) / gram[:, j, j]
+    return b
+
+
+def _optimum_within_signs(
+    gram: np.ndarray, target: np.ndarray, l1: np.ndarray, b: np.ndarray
+) -> np.ndarray:
+    """Move the non-zero coefficients to their joint optimum; one that reaches zero stays there."""
+    identity = np.eye(b.shape[1])
+    while True:
+        active = b != 0
+        # The small ridge keeps the system solvable for duplicate features and no L2 penalty.
+        system = np.where(active[:, :, None] & active[:, None, :], gram, identity) + 1e-12 * identity
+        slope = _slope(gram, target, l1, b) * active
+        step = np.linalg.solve(system, slope[:, :, None])[:, :, 0]
+        to_zero = np.divide(-b, step, out=np.full_like(b, np.inf), where=b * step < 0)
+        length = np.minimum(to_zero.min(axis=1, keepdims=True), 1.0)
+        b = np.where(to_zero <= length, 0.0, b + length * step)
+        if (length == 1.0).all():
+            return b

@@ -1,18 +1,17 @@
-"""The elastic net under a budget of iterations, fitted by Spark ML, with its convergence history."""
+"""The elastic net under a budget of iterations, with its convergence history."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.functions.syntax import double, named
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
-from vitalpanel.regression.features import NORMALISED_FEATURES
-from vitalpanel.regression.linear import LinearModel, NoTrainingRows
+from vitalpanel.regression.features import NORMALISED_FEATURES, as_vector
+from vitalpanel.regression.linear import LinearModel
+from vitalpanel.regression.moments import Moments
 from vitalpanel.sources.tables import small_table
 
 MAX_ITERATIONS = 20
@@ -36,33 +35,32 @@ class IterativeFit:
 
 
 def fit_iteratively(
+    moments: Moments,
+    features: Sequence[str] = NORMALISED_FEATURES,
+    net: ElasticNet = DEFAULT_NET,
+    max_iterations: int = MAX_ITERATIONS,
+) -> IterativeFit:
+    """Fit from the moments of the training rows. The objective never rises on the way."""
+    steps = list(islice(net.iterate(moments), max_iterations + 1))
+    objectives = [net.relative_objective(moments, weights) for weights in steps]
+    return IterativeFit(LinearModel(features, steps[-1]), objectives)
+
+
+def fit_with_spark_ml(
     train: DataFrame,
     features: Sequence[str] = NORMALISED_FEATURES,
     net: ElasticNet = DEFAULT_NET,
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = 1e-6,
 ) -> IterativeFit:
-    """Fit with ``LinearRegression``. Its passes over the rows do not depend on the budget."""
-    # Spark ML takes variances from raw sums of squares. Measured from one of the rows, a constant
-    # column is exactly zero and is recognised; the shift changes nothing but the intercept.
-    origin = train.select(*features, "label").first()
-    if origin is None:
-        raise NoTrainingRows
-    *inputs, label = (f"{name} - {double(value)}" for name, value in origin.asDict().items())
-    fitted = LinearRegression(
+    """Fit with ``LinearRegression``, to reproduce its figures step for step.
+
+    It aims at the same minimiser, but takes two more passes over the rows, may stop just short of
+    it within the budget, and its objective can rise between two steps.
+    """
+    estimator = LinearRegression(
         maxIter=max_iterations, regParam=net.penalty, elasticNetParam=net.l1_share, tol=tolerance
-    ).fit(as_examples(train, inputs, label))
-    coefficients = fitted.coefficients.toArray()
-    intercept = fitted.intercept + origin[-1] - coefficients @ np.array(origin[:-1])
-    model = LinearModel(features, np.append(coefficients, intercept))
+    )
+    fitted = estimator.fit(train.select(as_vector(features).alias("features"), "label"))
+    model = LinearModel(features, np.append(fitted.coefficients.toArray(), fitted.intercept))
     return IterativeFit(model, fitted.summary.objectiveHistory)
-
-
-def as_examples(rows: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
-    """The ``features`` and ``label`` columns that a Spark ML estimator takes, from expressions."""
-    return rows.select(as_vector(inputs).alias("features"), *named(label=label))
-
-
-def as_vector(expressions: Iterable[str]) -> Column:
-    """A dense Spark ML vector of these expressions."""
-    return array_to_vector(F.expr(f"array({', '.join(expressions)})"))

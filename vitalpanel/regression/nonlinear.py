@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from vitalpanel.columns import SEED
 from vitalpanel.functions.syntax import named
-from vitalpanel.regression.iterative import as_vector
+from vitalpanel.regression.features import as_vector
 from vitalpanel.regression.linear import NoTrainingRows
 from vitalpanel.sources.scratch import checkpointed
 

@@ -12,8 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from vitalpanel.functions.syntax import double, named
-from vitalpanel.regression.features import NORMALISED_FEATURES
-from vitalpanel.regression.iterative import as_examples
+from vitalpanel.regression.features import NORMALISED_FEATURES, as_vector
 from vitalpanel.regression.linear import WEIGHT_COLUMNS, LinearModel, training_moments
 from vitalpanel.regression.moments import Moments
 from vitalpanel.sources.scratch import cached
@@ -62,10 +61,10 @@ def fit_huber(
         unit = float(moments.rmse(start))
         if unit < SMALLEST_SCALE:
             return HuberFit(LinearModel(features, start), SMALLEST_SCALE, epsilon)
-        inputs = [LinearModel(features, axis).formula for axis in axes]
+        inputs = as_vector(LinearModel(features, axis).formula for axis in axes)
         residual = f"(label - {LinearModel(features, start).formula}) / {double(unit)}"
         huber = LinearRegression(loss="huber", epsilon=epsilon, maxIter=MAX_ITERATIONS)
-        fitted = huber.fit(as_examples(rows, inputs, residual))
+        fitted = huber.fit(rows.select(inputs.alias("features"), *named(label=residual)))
     correction = _combine(axes, fitted.coefficients.toArray(), fitted.intercept)
     return HuberFit(LinearModel(features, start + unit * correction), unit * fitted.scale, epsilon)
 

@@ -14,7 +14,7 @@ from vitalpanel.columns import SOURCE_COLUMNS, SOURCE_HEADERS
 from vitalpanel.functions.syntax import named
 from vitalpanel.sources.tables import STREAM_OPTIONS
 
-CSV_OPTIONS = {"header": True, "sep": ",", "quote": '"'}
+CSV_OPTIONS = {"header": True, "sep": ",", "quote": '"', "recursiveFileLookup": True}
 HEADER_SCHEMA = ", ".join(f"`{header}` string" for header in SOURCE_HEADERS)
 LINES_PER_PIECE = 1_000_000
 
@@ -27,23 +27,20 @@ def read_csv(
     They are the first five fields or, with ``by_header``, those with the known headers, for files
     that share another layout. ``options`` go to Spark's CSV reader, for example ``sep=";"``.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, "recursiveFileLookup": True, **options})
-    if by_header:
-        return reader.csv(path).withColumnsRenamed(SOURCE_HEADERS).select(*SOURCE_COLUMNS)
-    return reader.schema(HEADER_SCHEMA).csv(path).withColumnsRenamed(SOURCE_HEADERS)
+    reader = spark.read.options(**{**CSV_OPTIONS, **options})
+    rows = reader.csv(path, schema=None if by_header else HEADER_SCHEMA)
+    return rows.withColumnsRenamed(SOURCE_HEADERS).select(*SOURCE_COLUMNS)
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """``file_id`` and the five text columns. A filter on ``file_id`` skips the other files."""
-    reader = spark.read.options(**CSV_OPTIONS).schema(f"{HEADER_SCHEMA}, file_id bigint")
-    return reader.csv(inbox).withColumnsRenamed(SOURCE_HEADERS).select("file_id", *SOURCE_COLUMNS)
+    return _with_file_id(spark.read.options(**CSV_OPTIONS).csv(inbox, schema=HEADER_SCHEMA))
 
 
 def stream_inbox(spark: SparkSession, inbox: str, **options: object) -> DataFrame:
     """As :func:`read_inbox`, as a stream of the files that appear; the inbox may start empty."""
     reader = spark.readStream.options(**{**CSV_OPTIONS, **STREAM_OPTIONS, **options})
-    rows = reader.schema(HEADER_SCHEMA).csv(inbox).selectExpr(_file_id("_metadata.file_path"), "*")
-    return rows.withColumnsRenamed(SOURCE_HEADERS)
+    return _with_file_id(reader.csv(inbox, schema=HEADER_SCHEMA))
 
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -82,6 +79,10 @@ def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int = LINES_PER
     )
 
 
+def _with_file_id(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(_file_id("_metadata.file_path"), "*").withColumnsRenamed(SOURCE_HEADERS)
+
+
 def _file_id(path: str) -> str:
     folder_name = f"substring_index(substring_index({path}, '/file_id=', -1), '/', 1)"
     return f"bigint({folder_name}) AS file_id"
