@@ -65,9 +65,10 @@ def data(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lower every size limit, so that small tables take the plans that are meant for large ones."""
-    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 2)
+    monkeypatch.setattr(ordering, "ONE_RANGE_ROWS", 2)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2000)
-    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 40)
+    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 30)
+    monkeypatch.setattr(quantiles, "FEW_GROUPS", 0)
     monkeypatch.setattr(one_hot, "CATEGORIES_PER_STEP", 3)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

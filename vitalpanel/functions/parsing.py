@@ -14,6 +14,11 @@ def whole_number(text: str) -> str:
     return f"try_cast({number(text, 'double')} AS int)"
 
 
+def composed(text: str) -> str:
+    """Non-null text in Unicode form NFC, by the ICU library that comes with Spark."""
+    return f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
+
+
 def is_finite(value: str) -> str:
     """True unless the value is infinite or NaN, which Spark orders above infinity; null if null."""
     return f"(abs({value}) < double('Infinity'))"

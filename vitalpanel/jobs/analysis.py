@@ -4,12 +4,14 @@ The files are parsed once. The typed rows then give a summary by year, race and
 every statistic and chart follows, and the outliers.
 """
 
-from functools import reduce
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.columns import CATEGORIES, COHORT, MEASURES
+from vitalpanel.concurrency import concurrently
 from vitalpanel.operators import charts, descriptive
 from vitalpanel.operators.cleaning import parse, preview, row_counts
 from vitalpanel.operators.outliers import SigmaRule
@@ -21,6 +23,8 @@ from vitalpanel.sources.store import Store
 
 TREND_PREVIEW_ROWS = 30
 
+Tables = dict[str, DataFrame]
+
 
 class Figure(NamedTuple):
     """A statistic of a section, with expressions for the measure it is about and for its value."""
@@ -65,46 +69,74 @@ def run_analysis(spark: SparkSession, csv_path: str, output: str, **csv_options:
     return report
 
 
-def analyse(text_rows: DataFrame) -> dict[str, DataFrame]:
+def analyse(text_rows: DataFrame) -> Tables:
     """The previews, the sections, the outlier listing and the chart data, each sorted, by name."""
     typed = staged(parse(text_rows), "typed-rows")
     kept = without_nulls(typed, "life_expectancy")
     summary = Summary.of(kept).checkpointed()
-    outliers = checkpointed(SigmaRule.learn(summary).outliers(kept))
-    outlier_summary = Summary.of(outliers, CATEGORIES).checkpointed()
+    chapters = [
+        partial(_overview, typed, kept, summary),
+        partial(_trend, summary),
+        partial(_categories, summary),
+        partial(_bar_charts, summary),
+        partial(_outliers, kept, summary),
+    ]
+    return reduce(or_, concurrently(text_rows.sparkSession, chapters))
 
-    trend = descriptive.yearly_means(summary)
-    by_category = descriptive.category_stats(summary)
-    shares = descriptive.category_shares(outlier_summary)
+
+def report_figures(report: Store) -> DataFrame:
+    """The sections of the newest stored report as one long table, with a row per figure."""
+    parts = [_unpivot(section, report.read_latest(section)) for section in SECTIONS]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.select("section", *COHORT, "measure", "statistic", "figure")
+
+
+def _overview(typed: DataFrame, kept: DataFrame, summary: Summary) -> Tables:
     return {
         "preview_read": preview(typed),
         "preview_kept": preview(kept),
-        "preview_year": preview(trend, TREND_PREVIEW_ROWS, ["data_year"]),
         "counts": row_counts(typed),
         "describe": descriptive.describe(summary),
-        "year": trend.orderBy("data_year"),
+    }
+
+
+def _trend(summary: Summary) -> Tables:
+    means = descriptive.yearly_means(summary)
+    return {
+        "preview_year": preview(means, TREND_PREVIEW_ROWS, ["data_year"]),
+        "year": means.orderBy("data_year"),
         "year_extremes": descriptive.yearly_extremes(summary),
-        "race": _dimension(by_category, "race").orderBy("race"),
-        "sex": _dimension(by_category, "sex").orderBy("sex"),
+        "line_charts": charts.line_series(summary).orderBy("series", "point_no"),
+    }
+
+
+def _categories(summary: Summary) -> Tables:
+    stats = descriptive.category_stats(summary)
+    return {
+        "race": _dimension(stats, "race").orderBy("race"),
+        "sex": _dimension(stats, "sex").orderBy("sex"),
         "race_sex": descriptive.pair_stats(summary).orderBy(*CATEGORIES),
+    }
+
+
+def _bar_charts(summary: Summary) -> Tables:
+    return {"bar_charts": charts.bar_matrix(summary).orderBy("measure", "category_no", "series_no")}
+
+
+def _outliers(kept: DataFrame, summary: Summary) -> Tables:
+    outliers = checkpointed(SigmaRule.learn(summary).outliers(kept))
+    outlier_summary = Summary.of(outliers, CATEGORIES)
+    shares = descriptive.category_shares(outlier_summary)
+    return {
         "outliers": descriptive.describe(outlier_summary),
         # Sorting on all columns lets the outliers of one crowded year spread over many tasks.
         "outlier_rows": outliers.orderBy(*COHORT, *MEASURES),
         "outlier_race": _dimension(shares, "race").orderBy("sort_position"),
         "outlier_sex": _dimension(shares, "sex").orderBy("sort_position"),
-        "line_charts": charts.line_series(summary).orderBy("series", "point_no"),
-        "bar_charts": charts.bar_matrix(summary).orderBy("measure", "category_no", "series_no"),
         "pie_charts": charts.pie_slices(shares).orderBy("dimension", "slice_no"),
     }
 
 
-def report_figures(report: Store) -> DataFrame:
-    """The sections of the newest stored report as one long table, with a row per figure."""
-    parts = [_unpivot(section, report.read_latest(section)) for section in SECTIONS]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.select("section", *COHORT, "measure", "statistic", "figure")
-
-
 def _dimension(table: DataFrame, name: str) -> DataFrame:
     categories = table.where(f"dimension = '{name}'").drop("dimension")
     return categories.withColumnRenamed("category", name)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from vitalpanel.columns import COHORT
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.cleaning import DROP_REASON, clean, dropped, parse
-from vitalpanel.sources.csv_files import list_inbox, read_inbox
+from vitalpanel.sources.csv_files import delivery_ids, read_inbox
 from vitalpanel.sources.scratch import cached
 from vitalpanel.sources.store import Store
 from vitalpanel.sources.tables import TEXT_SCHEMA, small_table
@@ -42,19 +42,20 @@ def load_deliveries(
         for table, columns in TABLE_COLUMNS.items()
     }
     store = Store(spark, output, schemas)
-    delivered = list_inbox(spark, inbox)
+    inbox_rows = read_inbox(spark, inbox)
+    delivered = small_table(spark, zip(delivery_ids(inbox_rows)), "file_id bigint")
     while True:
         pending = delivered.join(store.read("ledger"), "file_id", "left_anti")
         file_ids = [row.file_id for row in pending.orderBy("file_id").take(files_per_commit)]
         if file_ids:
-            _load_files(store, inbox, file_ids)
+            _load_files(store, inbox_rows, file_ids)
         if len(file_ids) < files_per_commit:
             return store
 
 
-def _load_files(store: Store, inbox: str, file_ids: list[int]) -> None:
+def _load_files(store: Store, inbox_rows: DataFrame, file_ids: list[int]) -> None:
     files = small_table(store.spark, zip(file_ids), "file_id bigint")
-    chosen = read_inbox(store.spark, inbox).where(f"file_id IN ({', '.join(map(str, file_ids))})")
+    chosen = inbox_rows.where(f"file_id IN ({', '.join(map(str, file_ids))})")
     with cached(chosen) as rows:
         explained = parse(rows.select("*", *named(reason=DROP_REASON)))
         counts = explained.groupBy("file_id").agg(*named(**LEDGER_COUNTS))

@@ -50,7 +50,9 @@ class RecordTable:
 
     def changes(self, after: int, version: float = inf) -> DataFrame:
         """The winning revision of each record that changed between two versions."""
-        return latest_revisions(self._store.read("applied", after + 1, version))
+        version = min(version, self.version())
+        applied = self._store.read("applied", after + 1, version)
+        return latest_revisions(applied) if version > after + 1 else applied
 
     def set_aside(self) -> DataFrame:
         """The revisions that name no record, each once."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import inf, isnan
 
 from pyspark.sql import DataFrame, Row
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from vitalpanel.columns import MEASURES
 from vitalpanel.functions.statistics import sample_stddev, weighted_mean, weighted_square_sum
 from vitalpanel.functions.syntax import double, named
-from vitalpanel.sources.scratch import staged
+from vitalpanel.sources.scratch import cached, checkpointed
 from vitalpanel.sources.tables import small_table
 
 CLIPPING_SIGMAS = 3.0
@@ -34,21 +35,21 @@ def sigma_clip(
     Removed rows never return, so all passes so far amount to one interval per measure, and the
     plan is as short in the last pass as in the first.
     """
-    counts = staged(rows.groupBy(*measures).agg(*named(copies="count(*)")), "value-counts")
+    value_counts = checkpointed(rows.groupBy(*measures).agg(*named(copies="count(*)")))
     statistics = named(row_count="nvl(sum(copies), 0)", **_weighted_statistics(measures))
     passes: list[Row] = []
-    limits: Limits = {}
-    while True:
-        passes += counts.where(_inside(limits)).agg(*statistics).collect()
-        narrowed = _narrow(limits, passes[-1], measures, sigmas)
-        if narrowed == limits:
-            break
-        limits = narrowed
+    limits, narrowed = None, {}
+    with cached(value_counts):
+        while narrowed != limits:
+            limits = narrowed
+            passes += value_counts.where(_inside(limits)).select(*statistics).collect()
+            narrowed = _narrow(limits, passes[-1], measures, sigmas)
 
     figures = [f"{figure}_{measure}" for measure in measures for figure in ("mean", "stddev")]
+    removed = [start.row_count - end.row_count for start, end in pairwise(passes)] + [0]
     history = [
-        (number, start.row_count, *(start[name] for name in figures), start.row_count - end.row_count)
-        for number, (start, end) in enumerate(zip(passes, passes[1:] + passes[-1:], strict=True), 1)
+        (index + 1, start.row_count, *(start[figure] for figure in figures), removed[index])
+        for index, start in enumerate(passes)
     ]
     typed_figures = ", ".join(f"{figure} double" for figure in figures)
     schema = f"round_no int, row_count bigint, {typed_figures}, removed_count bigint"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.reshape import without_nulls
-from vitalpanel.sources.scratch import checkpointed
+from vitalpanel.sources.scratch import cached, checkpointed
 from vitalpanel.sources.tables import small_table
 
 RELATIVE_ERROR = 1e-4
@@ -59,20 +59,10 @@ def area_year_effects(rows: DataFrame, measure: str = "life_expectancy") -> Area
             )
         )
     )
-
-    def contrast(levels: np.ndarray) -> np.ndarray:
-        """Per year, how far the levels of its rows exceed the mean levels of their areas."""
-        excess = f"size * ({_array(levels)}[slot] - of_area)"
-        return _sum_by_year(areas, _mean_level(levels), excess, len(years))
-
-    observed = _sum_by_year(areas, "raw_mean", "total - size * of_area", len(years))
     sizes = np.array([year.row_count for year in years], dtype=float)
     raw_means = np.array([year.raw_mean for year in years], dtype=float)
-    spoiled = _connected_to(~np.isfinite(raw_means), contrast)
-    observed[spoiled] = raw_means[spoiled] = 0.0
-    levels = _conjugate_gradients(contrast, observed, sizes, raw_means)
-    levels[spoiled] = np.nan
-
+    with cached(areas):
+        levels = _year_levels(areas, sizes, raw_means)
     adjusted = [(*year, level) for year, level in zip(years, levels, strict=True)]
     return AreaYearEffects(
         small_table(spark, adjusted, f"{YEAR_SCHEMA}, adjusted_mean double"),
@@ -80,6 +70,18 @@ def area_year_effects(rows: DataFrame, measure: str = "life_expectancy") -> Area
     )
 
 
+def _year_levels(areas: DataFrame, sizes: np.ndarray, raw_means: np.ndarray) -> np.ndarray:
+    def contrast(levels: np.ndarray) -> np.ndarray:
+        """Per year, how far the levels of its rows exceed the mean levels of their areas."""
+        excess = f"size * ({_array(levels)}[slot] - of_area)"
+        return _sum_by_year(areas, _mean_level(levels), excess, len(sizes))
+
+    observed = _sum_by_year(areas, "raw_mean", "total - size * of_area", len(sizes))
+    spoiled = _connected_to(~np.isfinite(raw_means), contrast)
+    observed, start = (np.where(spoiled, 0.0, values) for values in (observed, raw_means))
+    return np.where(spoiled, np.nan, _conjugate_gradients(contrast, observed, sizes, start))
+
+
 def _array(levels: np.ndarray) -> str:
     # Catalyst folds this to one constant, so every step reuses the same generated code.
     return f"from_json('{json.dumps(levels.tolist())}', 'array<double>')"

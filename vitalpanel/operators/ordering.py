@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from vitalpanel.functions.syntax import named
 from vitalpanel.sources.scratch import SizedTable, checkpointed
 
-ONE_TASK_ROWS = 20_000
+ONE_RANGE_ROWS = 50_000
+RANGE_NUMBER = "spark_partition_id() AS _range"
 
 SortOrder = Sequence[str | Column]
 
@@ -44,16 +45,14 @@ def _accumulate(
     weight: str,
     counted_over: Callable[[WindowSpec], Column],
 ) -> DataFrame:
-    if table.row_count <= ONE_TASK_ROWS:
-        group = Window.partitionBy(*within).orderBy(*order_by)
-        return table.frame.coalesce(1).withColumn(name, counted_over(group))
+    group_in_range = Window.partitionBy("_range", *within).orderBy(*order_by)
+    if table.row_count <= ONE_RANGE_ROWS:
+        one_range = table.frame.coalesce(1).selectExpr("*", RANGE_NUMBER)
+        return one_range.withColumn(name, counted_over(group_in_range)).drop("_range")
 
     # Range limits come from a sample; the checkpoint makes both uses below see the same ones.
-    ranges = checkpointed(
-        table.frame.repartitionByRange(*within, *order_by).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
+    in_ranges = table.frame.repartitionByRange(*within, *order_by)
+    ranges = checkpointed(in_ranges.selectExpr("*", RANGE_NUMBER))
     earlier_ranges = (
         Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -65,7 +64,6 @@ def _accumulate(
         .select(stretch, F.sum("_weight").over(earlier_ranges).alias("_offset"))
         .where("_offset IS NOT NULL")
     )
-    group_in_range = Window.partitionBy("_range", *within).orderBy(*order_by)
     return (
         ranges.select("*", stretch, counted_over(group_in_range).alias("_counted"))
         .join(F.broadcast(offsets), "_stretch", "left")

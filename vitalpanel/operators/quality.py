@@ -1,14 +1,11 @@
 """Checks of the data itself: unreadable text, variant spellings, double reports, missing years."""
 
-import unicodedata
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from vitalpanel.columns import CATEGORIES, COHORT, MEASURES, SOURCE_COLUMNS
-from vitalpanel.functions.parsing import number, whole_number
+from vitalpanel.functions.parsing import composed, number, whole_number
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.reshape import one_row_per, without_nulls
 from vitalpanel.sources.scratch import checkpointed
@@ -66,9 +63,8 @@ def label_variants(rows: DataFrame, dimensions: Sequence[str] = CATEGORIES) -> D
     Variants differ only in outer spaces, case or Unicode composition. Of equally common ones, the
     first in code point order is preferred.
     """
-    spellings = checkpointed(
-        label_counts(rows, dimensions).withColumn("folded", _fold_spelling("category"))
-    )
+    folded = composed("lower(trim(category))")
+    spellings = checkpointed(label_counts(rows, dimensions).select("*", *named(folded=folded)))
     families = spellings.groupBy("dimension", "folded").agg(
         *named(
             preferred="min(struct(-row_count, category)).category",
@@ -125,13 +121,3 @@ def series_gaps(rows: DataFrame, series: str = "area_id") -> DataFrame:
             ),
         )
     )
-
-
-def _fold_spelling(column: str) -> Column:
-    # Spark SQL cannot normalise Unicode. This sees each distinct spelling once, not each row.
-    @F.arrow_udf("string")
-    def fold(spellings: pa.Array) -> pa.Array:
-        lowered = (spelling.strip(" ").lower() for spelling in spellings.to_pylist())
-        return pa.array([unicodedata.normalize("NFC", text) for text in lowered], pa.string())
-
-    return fold(column)

@@ -5,8 +5,9 @@ large one is reduced to the counts of its distinct values, and those are ranked
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from vitalpanel.columns import MEASURES
 from vitalpanel.functions.parsing import is_finite
@@ -17,141 +18,123 @@ from vitalpanel.operators.reshape import one_row_per, without_nulls
 from vitalpanel.sources.scratch import checkpointed, sized
 
 SMALL_GROUP_ROWS = 100_000
+# With no more small groups than this beside large ones, a pass of their own does not pay.
+FEW_GROUPS = 1_000
 FENCE_REACH = 1.5
+ROBUST_SIGMAS = 3.0
 # The median absolute deviation of normally distributed values, times this, is their deviation.
 MAD_TO_SIGMA = 1.4826
 
-Quantiles = Mapping[str, Mapping[str, float]]
 
+@dataclass(frozen=True)
+class Wanted:
+    """What to find for each group, in terms of ``value``.
 
-def quartiles(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
+    ``quantiles`` maps an expression to its wanted quantiles by column name; they are interpolated
+    linearly. ``counts`` maps column names to conditions. Each may use the quantiles before it.
+    """
+
+    quantiles: Mapping[str, Mapping[str, float]]
+    counts: Mapping[str, str]
+
+
+def quartiles(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Box plot data: exact quartiles, and how many values lie beyond the fences."""
     reach = f"{double(FENCE_REACH)} * (q3 - q1)"
-    return order_statistics(
-        rows,
-        keys,
-        measures,
+    wanted = Wanted(
         quantiles={"value": {"q1": 0.25, "median": 0.5, "q3": 0.75}},
         counts={"below_count": f"value < q1 - {reach}", "above_count": f"value > q3 + {reach}"},
     )
+    return order_statistics(rows, keys, measures, wanted)
 
 
 def robust_outliers(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES, sigmas: float = 3.0
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Median, median absolute deviation and the number of values far from the median.
 
     Unlike a mean and a standard deviation, these two are not moved by the wild values themselves.
     """
-    reach = f"{double(sigmas * MAD_TO_SIGMA)} * mad"
-    return order_statistics(
-        rows,
-        keys,
-        measures,
+    reach = f"{double(ROBUST_SIGMAS * MAD_TO_SIGMA)} * mad"
+    wanted = Wanted(
         quantiles={"value": {"median_value": 0.5}, "abs(value - median_value)": {"mad": 0.5}},
         counts={
             "low_count": f"mad > 0 AND median_value - value > {reach}",
             "high_count": f"mad > 0 AND value - median_value > {reach}",
         },
     )
+    return order_statistics(rows, keys, measures, wanted)
 
 
 def order_statistics(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    quantiles: Quantiles,
-    counts: Mapping[str, str],
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], wanted: Wanted
 ) -> DataFrame:
-    """One row per non-null key and measure, over the measure's finite values.
-
-    ``quantiles`` maps an expression of ``value`` to the quantiles wanted of it, by column name.
-    They are interpolated linearly. ``counts`` maps column names to conditions on ``value``. An
-    expression or condition may use the quantiles that come before it.
-    """
-    finite = {measure: f"if({is_finite(measure)}, {measure}, NULL)" for measure in measures}
+    """One row per non-null key and measure, over the measure's finite values."""
+    finite = {measure: f"double(if({is_finite(measure)}, {measure}, NULL))" for measure in measures}
     rows = without_nulls(rows, *keys).select(*keys, *named(**finite))
-    sizes = rows.groupBy(*keys).agg(*named(row_count="count(*)"))
-    large = sized(sizes.where(f"row_count > {SMALL_GROUP_ROWS}"))
-    if not large.row_count:
-        return _from_arrays(rows, keys, measures, quantiles, counts)
-
-    marked = join_lookup(rows, large, keys, "row_count")
-    of_small = _from_arrays(marked.where("row_count IS NULL"), keys, measures, quantiles, counts)
-    of_large = _from_counts(marked.where("row_count > 0"), keys, measures, quantiles, counts)
+    sizes = checkpointed(rows.groupBy(*keys).agg(*named(row_count="count(*)")))
+    is_large = f"row_count > {SMALL_GROUP_ROWS}"
+    [kinds] = sizes.agg(*named(large=f"any({is_large})", small=f"count_if(NOT {is_large})")).collect()
+    if not kinds.large:
+        return _from_arrays(rows, keys, measures, wanted)
+    if kinds.small <= FEW_GROUPS:
+        return _from_counts(rows, keys, measures, wanted)
+    marked = join_lookup(rows, sized(sizes.where(is_large)), keys, "row_count")
+    of_small = _from_arrays(marked.where("row_count IS NULL"), keys, measures, wanted)
+    of_large = _from_counts(marked.where("row_count IS NOT NULL"), keys, measures, wanted)
     return of_small.unionByName(of_large)
 
 
 def _from_arrays(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    quantiles: Quantiles,
-    counts: Mapping[str, str],
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], wanted: Wanted
 ) -> DataFrame:
-    lists = {measure: f"collect_list({measure})" for measure in measures}
+    lists = rows.groupBy(*keys).agg(*named(**{name: f"collect_list({name})" for name in measures}))
     groups = one_row_per(
-        rows.groupBy(*keys).agg(*named(**lists)),
-        "measure",
-        measures,
-        keys,
-        value_count="bigint(size({0}))",
-        members="cast({0} AS array<double>)",
+        lists, "measure", measures, keys, value_count="bigint(size({0}))", members="{0}"
     ).where("value_count > 0")
-    for expression, wanted in quantiles.items():
-        figures = {
-            name: _interpolate(
-                f"ordered[int(floor({_place(share)}))]",
-                f"ordered[int(ceil({_place(share)}))]",
-                share,
-            )
-            for name, share in wanted.items()
-        }
-        ordered = f"sort_array(transform(members, value -> {expression})) AS ordered"
-        groups = groups.selectExpr("*", ordered).select("*", *named(**figures)).drop("ordered")
+    for item, shares in wanted.quantiles.items():
+        # No item is null; saying so lets Spark sort the array without boxing it.
+        ordered = f"sort_array(transform(members, value -> nvl({item}, 0))) AS ordered"
+        figures = _interpolated("ordered[int({})]", shares)
+        groups = groups.selectExpr("*", ordered).select("*", *figures).drop("ordered")
     tallies = {
-        name: f"bigint(size(filter(members, value -> {test})))" for name, test in counts.items()
+        name: f"bigint(size(filter(members, value -> {test})))"
+        for name, test in wanted.counts.items()
     }
     return groups.select("*", *named(**tallies)).drop("members")
 
 
 def _from_counts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    quantiles: Quantiles,
-    counts: Mapping[str, str],
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], wanted: Wanted
 ) -> DataFrame:
     group = [*keys, "measure"]
-    values = checkpointed(
-        without_nulls(one_row_per(rows, "measure", measures, keys, value="double({0})"), "value")
+    values = sized(
+        without_nulls(one_row_per(rows, "measure", measures, keys, value="{0}"), "value")
         .groupBy(*group, "value")
         .agg(*named(copies="count(*)"))
     )
-    known = sized(values.groupBy(*group).agg(*named(value_count="sum(copies)")))
-    for expression, wanted in quantiles.items():
-        items = join_lookup(values, known, group, "value_count").select("*", *named(item=expression))
-        # The item at zero-based place p is the smallest one that more than p items have reached.
-        figures = {
-            name: _interpolate(
-                f"min(item) FILTER (WHERE reached > floor({_place(share)}))",
-                f"min(item) FILTER (WHERE reached > ceil({_place(share)}))",
-                share,
-            )
-            for name, share in wanted.items()
-        }
-        ranked = with_running_total(sized(items), "reached", "copies", ["item"], within=group)
-        known = sized(ranked.groupBy(*known.frame.columns).agg(*named(**figures)))
-    if not counts:
-        return known.frame
-    tallies = {name: f"sum(if({test}, copies, 0))" for name, test in counts.items()}
-    tested = join_lookup(values, known, group, "value_count")
-    return tested.groupBy(*known.frame.columns).agg(*named(**tallies))
-
-
-def _place(share: float) -> str:
-    return f"({double(share)} * (value_count - 1))"
-
-
-def _interpolate(lower: str, upper: str, share: float) -> str:
-    return f"{lower} + ({upper} - {lower}) * ({_place(share)} % 1)"
+
+    def values_with(figures: DataFrame) -> DataFrame:
+        return join_lookup(values.frame, sized(figures), group, "value_count")
+
+    known = values.frame.groupBy(*group).agg(*named(value_count="sum(copies)"))
+    for item, shares in wanted.quantiles.items():
+        items = values.widened(values_with(known).select("*", *named(item=item)))
+        ranked = with_running_total(items, "reached", "copies", ["item"], within=group)
+        # The item at place p is the smallest with more than p items at or below it.
+        figures = _interpolated("min(if(reached > {}, item, NULL))", shares)
+        known = ranked.groupBy(*known.columns).agg(*figures)
+    tallies = {name: f"sum(if({test}, copies, 0))" for name, test in wanted.counts.items()}
+    return values_with(known).groupBy(*known.columns).agg(*named(**tallies)) if tallies else known
+
+
+def _interpolated(item_at: str, shares: Mapping[str, float]) -> list[Column]:
+    """Quantile columns, given a template for the item at a zero-based place in sorted order."""
+    figures = {}
+    for name, share in shares.items():
+        place = f"({double(share)} * (value_count - 1))"
+        lower, upper = item_at.format(f"floor({place})"), item_at.format(f"ceil({place})")
+        figures[name] = f"{lower} + ({upper} - {lower}) * ({place} % 1)"
+    return named(**figures)

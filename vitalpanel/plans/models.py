@@ -104,7 +104,7 @@ def linreg_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap intervals for the elastic net's coefficients and intercept."""
-    return bootstrap_intervals(split_records(spark, data_dir))
+    return bootstrap_intervals(training_part(split_records(spark, data_dir)))
 
 
 def robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:

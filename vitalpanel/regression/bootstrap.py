@@ -5,6 +5,7 @@ are a function of the row's key, so a retried task, or another partitioning, dra
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from math import e, factorial
 
 import numpy as np
@@ -15,9 +16,8 @@ from vitalpanel.columns import SEED
 from vitalpanel.functions.syntax import double, named
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.features import NORMALISED_FEATURES, TERMS
-from vitalpanel.regression.linear import training_moments
+from vitalpanel.regression.linear import NoTrainingRows
 from vitalpanel.regression.moments import Moments
-from vitalpanel.regression.split import training_part
 from vitalpanel.sources.tables import small_table
 
 RESAMPLES = 200
@@ -26,56 +26,59 @@ INTERVAL_SCHEMA = "term string, coefficient double, lower_bound double, upper_bo
 
 
 def bootstrap_intervals(
-    rows: DataFrame,
+    train: DataFrame,
     key: str = "record_id",
     net: ElasticNet = DEFAULT_NET,
     resamples: int = RESAMPLES,
     coverage: float = 0.95,
     seed: int = SEED,
 ) -> DataFrame:
-    """Each term of the training part's model, with the percentile interval of its refits."""
-    train = training_part(rows)
-    original = training_moments(train)
-    resampled = resample_moments(train, NORMALISED_FEATURES, original.mean, key, resamples, seed)
+    """Each term of the rows' model, with the percentile interval of its refits."""
+    fits = net.solve(_resampled_moments(train, NORMALISED_FEATURES, key, resamples, seed))
     tail = (1 - coverage) / 2
-    bounds = np.quantile(net.solve(resampled), [tail, 1 - tail], axis=0)
-    table = zip([*TERMS, "intercept"], net.solve(original), *bounds, strict=True)
-    return small_table(rows.sparkSession, table, INTERVAL_SCHEMA)
+    bounds = np.quantile(fits[1:], [tail, 1 - tail], axis=0)
+    table = zip([*TERMS, "intercept"], fits[0], *bounds, strict=True)
+    return small_table(train.sparkSession, table, INTERVAL_SCHEMA)
 
 
-def resample_moments(
-    rows: DataFrame, features: Sequence[str], centre: np.ndarray, key: str, resamples: int, seed: int
+def _resampled_moments(
+    rows: DataFrame, features: Sequence[str], key: str, resamples: int, seed: int
 ) -> Moments:
-    """The moments of each resample that is not empty. Sums are taken around ``centre``."""
-    variables = [*features, "label"]
-    left, right = np.triu_indices(1 + len(variables))
-
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((resamples, len(left)))
-        poisson = _poisson_table()
-        for batch in batches:
-            hashes, *values = (column.to_numpy() for column in batch.columns)
-            factors = np.column_stack([np.ones(len(batch)), *values])
-            for start in range(0, len(batch), ROWS_PER_BLOCK):
-                block = slice(start, start + ROWS_PER_BLOCK)
-                counts = poisson.take(_random_words(hashes[block], resamples))
-                sums += counts.T @ (factors[block, left] * factors[block, right])
-        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
-
-    centred = [f"{name} - {double(mean)}" for name, mean in zip(variables, centre, strict=True)]
+    """The moments of the rows themselves, then those of each resample that is not empty."""
+    # Sums of products keep their precision when the values are measured from one of the rows.
+    origin = rows.select(*features, "label").first()
+    if origin is None:
+        raise NoTrainingRows
+    shifted = {name: f"{name} - {double(value)}" for name, value in origin.asDict().items()}
     totals = (
-        rows.selectExpr(f"xxhash64({seed}L, {key})", *centred)
-        .toDF("key_hash", *variables)
-        .mapInArrow(sum_products, "place long, total double")
+        rows.select(*named(key_hash=f"xxhash64({seed}L, {key})", **shifted))
+        .mapInArrow(partial(_sum_products, resamples, len(origin)), "place long, total double")
         .groupBy("place")
         .agg(*named(total="sum(total)"))
     )
-    sums = np.array([total for _, total in sorted(totals.collect())]).reshape(resamples, -1)
+    sums = np.array([total for _, total in sorted(totals.collect())]).reshape(1 + resamples, -1)
     sums = sums[sums[:, 0] > 0]
-    # Sums of products of (1, variables) are in the order of packed moments.
     raw = Moments.unpack(sums / sums[:, :1])
     covariance = raw.covariance - raw.mean[:, :, None] * raw.mean[:, None, :]
-    return Moments(sums[:, 0], raw.mean + centre, covariance)
+    return Moments(sums[:, 0], raw.mean + np.array(origin), covariance)
+
+
+def _sum_products(
+    resamples: int, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's weighted sums of the products of 1 and the variables, in the order of moments."""
+    left, right = np.triu_indices(1 + width)
+    sums = np.zeros((1 + resamples, len(left)))
+    poisson = _poisson_table()
+    for batch in batches:
+        hashes, *values = (column.to_numpy() for column in batch.columns)
+        factors = np.column_stack([np.ones(len(batch)), *values])
+        for start in range(0, len(batch), ROWS_PER_BLOCK):
+            block = slice(start, start + ROWS_PER_BLOCK)
+            products = factors[block, left] * factors[block, right]
+            sums[0] += products.sum(axis=0)
+            sums[1:] += poisson.take(_random_words(hashes[block], resamples)).T @ products
+    yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
 
 
 def _poisson_table() -> np.ndarray:

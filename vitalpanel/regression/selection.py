@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.features import NORMALISED_FEATURES
-from vitalpanel.regression.linear import WEIGHT_SCHEMA, LinearModel, summarise_split
+from vitalpanel.regression.linear import WEIGHT_SCHEMA, LinearModel, NoTrainingRows, summarise_split
 from vitalpanel.regression.moments import Moments, collect_moments
 from vitalpanel.regression.split import training_part
 from vitalpanel.sources.tables import small_table
@@ -64,7 +64,9 @@ def cross_validate(
     A row's fold follows from its bucket. Of equally good settings the sparsest wins.
     """
     folds = collect_moments(training_part(rows), features, f"bucket % {fold_count}")
-    if len(folds) < 2:
+    if not folds:
+        raise NoTrainingRows
+    if len(folds) == 1:
         raise ValueError("Cross-validation needs training rows in at least two folds.")
     trials = [
         (Moments.pool(folds[other] for other in sorted(folds) if other != fold), folds[fold])

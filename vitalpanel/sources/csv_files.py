@@ -7,6 +7,7 @@ and an empty field is null. Nothing is trimmed or cast.
 An *inbox* is a folder that holds each delivery in a subfolder ``file_id=<number>``.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ from vitalpanel.sources.tables import STREAM_OPTIONS
 
 CSV_OPTIONS = {"header": True, "sep": ",", "quote": '"', "recursiveFileLookup": True}
 HEADER_SCHEMA = ", ".join(f"`{header}` string" for header in SOURCE_HEADERS)
-LINES_PER_PIECE = 1_000_000
+DELIVERY_FOLDER = "/file_id="
+SHORTEST_PIECE = 5_000
+LINES_PER_WRITER = 4_000_000
 
 
 def read_csv(
@@ -28,7 +31,13 @@ def read_csv(
     that share another layout. ``options`` go to Spark's CSV reader, for example ``sep=";"``.
     """
     reader = spark.read.options(**{**CSV_OPTIONS, **options})
-    rows = reader.csv(path, schema=None if by_header else HEADER_SCHEMA)
+    try:
+        rows = reader.csv(path, schema=None if by_header else HEADER_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # A folder without files has no header to go by, and no rows either.
+        rows = reader.csv(path, schema=HEADER_SCHEMA)
     return rows.withColumnsRenamed(SOURCE_HEADERS).select(*SOURCE_COLUMNS)
 
 
@@ -43,18 +52,22 @@ def stream_inbox(spark: SparkSession, inbox: str, **options: object) -> DataFram
     return _with_file_id(reader.csv(inbox, schema=HEADER_SCHEMA))
 
 
-def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``file_id`` of every delivery, also of those without data lines. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
-    return files.selectExpr(_file_id("path")).distinct()
+def delivery_ids(inbox_rows: DataFrame) -> set[int]:
+    """The deliveries behind :func:`read_inbox`, also those without data lines, from its listing."""
+    folders = (path.rpartition(DELIVERY_FOLDER)[2] for path in inbox_rows.inputFiles())
+    return {int(folder.partition("/")[0]) for folder in folders}
 
 
-def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines (``file_id``, ``line_no``, ``line_text``) into a new inbox.
 
-    A long file is cut into pieces, so that no task has to write all of it. Each piece after the
-    one with the file's header starts with a copy of that header, and so is a CSV file by itself.
+    A long file is cut into pieces, by default short enough for all cores to share the work. Each
+    piece after the one with the file's header starts with a copy of that header, and so is a CSV
+    file by itself.
     """
+    line_count, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    writers = max(cores, line_count // LINES_PER_WRITER)
+    lines_per_piece = lines_per_piece or max(line_count // (2 * writers), SHORTEST_PIECE)
     body = lines.selectExpr(
         "file_id", f"line_no div {lines_per_piece} AS piece", "line_no", "line_text"
     )
@@ -71,7 +84,7 @@ def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int = LINES_PER
     ).where("line_text IS NOT NULL")
     (
         body.unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "piece")
+        .repartition(writers, "file_id", "piece")
         .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy("file_id", "piece")
@@ -80,9 +93,6 @@ def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int = LINES_PER
 
 
 def _with_file_id(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(_file_id("_metadata.file_path"), "*").withColumnsRenamed(SOURCE_HEADERS)
-
-
-def _file_id(path: str) -> str:
-    folder_name = f"substring_index(substring_index({path}, '/file_id=', -1), '/', 1)"
-    return f"bigint({folder_name}) AS file_id"
+    below_inbox = f"substring_index(_metadata.file_path, '{DELIVERY_FOLDER}', -1)"
+    file_id = f"bigint(substring_index({below_inbox}, '/', 1)) AS file_id"
+    return rows.selectExpr(file_id, "*").withColumnsRenamed(SOURCE_HEADERS)

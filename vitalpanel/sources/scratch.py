@@ -77,6 +77,8 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for a few passes. Its lineage stays, to rebuild lost parts."""
     table.persist()
     try:
+        # Filled before it is shared, or concurrent readers would each compute it.
+        table.count()
         yield table
     finally:
         table.unpersist()

@@ -1,19 +1,19 @@
 """Parquet outputs that can be written again after a stop without losing or doubling rows."""
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from math import inf
+from posixpath import basename, dirname
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vitalpanel.concurrency import concurrently
 from vitalpanel.sources.folders import make_marker, matching_paths
 from vitalpanel.sources.tables import small_table
 
 MARKER = "_COMMITTED"
-CONCURRENT_WRITES = 8
 
 
 @dataclass(frozen=True)
@@ -37,13 +37,8 @@ class Store:
         if self.has_commit(number):
             return
         attempt = f"{self.folder}/{number:010d}/{uuid.uuid4().hex}"
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [
-                pool.submit(self._writer(table), f"{attempt}/{name}")
-                for name, table in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        writes = [partial(rows.write.parquet, f"{attempt}/{name}") for name, rows in tables.items()]
+        concurrently(self.spark, writes)
         make_marker(self.spark, f"{attempt}/{MARKER}")
         self.schemas.update({name: table.schema for name, table in tables.items()})
 
@@ -55,35 +50,33 @@ class Store:
         """Whether this commit was completed."""
         return bool(matching_paths(self.spark, f"{self.folder}/{number:010d}/*/{MARKER}"))
 
-    def last_number(self, table: str | None = None, up_to: float = inf) -> int:
-        """The number of the newest commit, or the newest that has this table; -1 if none."""
-        numbers = self._attempts() if table is None else self._parts(table)
-        return max((number for number in numbers if number <= up_to), default=-1)
+    def last_number(self, table: str = MARKER, up_to: float = inf) -> int:
+        """The number of the newest commit, or of the newest that has this table; -1 if none."""
+        return max((number for number in self._parts(table) if number <= up_to), default=-1)
 
     def read(self, table: str, first: int = 0, last: float = inf) -> DataFrame:
         """The rows that the commits from ``first`` through ``last`` added to a table."""
-        folders = [part for number, part in self._parts(table).items() if first <= number <= last]
-        schema = self.schemas.get(table)
-        if folders:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*folders)
-        if schema:
-            return small_table(self.spark, [], schema)
-        raise FileNotFoundError(f"No table '{table}' has been committed in {self.folder}.")
+        parts = self._parts(table)
+        return self._open(table, [parts[number] for number in parts if first <= number <= last])
 
     def read_latest(self, table: str) -> DataFrame:
         """A table as the newest commit that has it wrote it."""
-        number = self.last_number(table)
-        return self.read(table, first=number, last=number)
-
-    def _writer(self, table: DataFrame):
-        return inheritable_thread_target(self.spark)(table.write.parquet)
-
-    def _attempts(self) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.folder}/*/*/{MARKER}")
-        return {int(path.split("/")[-3]): path.removesuffix(f"/{MARKER}") for path in markers}
+        return self._open(table, list(self._parts(table).values())[-1:])
 
     def _parts(self, table: str) -> dict[int, str]:
-        parts = {number: f"{attempt}/{table}" for number, attempt in self._attempts().items()}
-        written = set(matching_paths(self.spark, f"{self.folder}/*/*/{table}"))
-        return {number: part for number, part in parts.items() if part in written}
+        """The table's folder in each completed commit, by rising commit number."""
+        paths = matching_paths(self.spark, f"{self.folder}/*/*/{{{MARKER},{table}}}")
+        completed = {dirname(path) for path in paths if basename(path) == MARKER}
+        return {
+            int(basename(dirname(dirname(path)))): path
+            for path in paths
+            if basename(path) == table and dirname(path) in completed
+        }
+
+    def _open(self, table: str, folders: list[str]) -> DataFrame:
+        schema = self.schemas.get(table)
+        if folders:
+            return self.spark.read.load(folders, "parquet", schema)
+        if schema:
+            return small_table(self.spark, [], schema)
+        raise FileNotFoundError(f"No table '{table}' has been committed in {self.folder}.")
