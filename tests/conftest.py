@@ -83,7 +83,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
 
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch):
-    """Stop a job at its n-th commit, with all tables written: just before or just after it counts."""
+    """Stop a job at its n-th commit, with all tables written: just before or after it counts."""
 
     @contextmanager
     def stopping(n: int, committed: bool = False) -> Iterator[None]:

@@ -33,6 +33,7 @@ ODD_RACES = [
 ODD_SEXES = [None, "", "female", "Male ", "F"]
 ODD_YEARS = [None, " 1950 ", "1950.0", "1950.5", "1950*", "195", "-3.7", "1.95e3"]
 ODD_NUMBERS = [None, "n/a", " ", "70,1", "1,234.5", " 7.5 ", "+7.1E+01", "0", "-0.0", "-1", "123.4"]
+DELAYS_IN_MICROS = [-1, 0, 5_500_000, 86_400_000_000, 86_400_000_001]
 
 
 def typed_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
@@ -79,7 +80,8 @@ def _source_texts(draw: random.Random) -> tuple:
         return usual if draw.random() < 0.92 else draw.choice(odd)
 
     year = draw.randrange(1940, 2023, 2) + draw.choice([0, 0, 1])
-    race, sex = draw.choice(["Ash", "Ash", "Birch", "Cedar"]), draw.choice(["Female", "Male", "Both"])
+    race = draw.choice(["Ash", "Ash", "Birch", "Cedar"])
+    sex = draw.choice(["Female", "Male", "Both"])
     life = 55 + (year - 1940) / 4 + 4 * (sex == "Female") - 3 * (race == "Birch") + draw.gauss(0, 2)
     rate = 9000 * 0.968**life + draw.gauss(0, 30)
     return (
@@ -100,8 +102,8 @@ def _records(draw: random.Random) -> list[tuple]:
     for record_id in range(-5, 1800):
         area = draw.choice([999] * 8 + [None, -1, 2**62, *range(12)])
         reported = _moment(draw)
-        delay = timedelta(microseconds=draw.choice([-1, 0, 5_500_000, 86_400_000_000, 86_400_000_001]))
-        records.append((record_id, area, *_source_texts(draw), reported, (reported or START) + delay))
+        received = (reported or START) + timedelta(microseconds=draw.choice(DELAYS_IN_MICROS))
+        records.append((record_id, area, *_source_texts(draw), reported, received))
     for number, year in enumerate(["2147483647", "-2147483648", "2147483648"]):
         records.append((2**63 - 1 - number, 77, year, "Ash", "Male", "70", "900", START, START))
     return records

@@ -27,7 +27,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data):
 
 
 def test_quantiles_of_a_group_far_larger_than_its_sketch(spark):
-    rows = spark.range(2_000_000, numPartitions=20).selectExpr("'Ash' AS race", "float(id) AS value")
+    numbers = spark.range(2_000_000, numPartitions=20)
+    rows = numbers.selectExpr("'Ash' AS race", "float(id) AS value")
     for row in approx_quantiles(rows, ["race"], ["value"]).collect():
         assert row.estimate == pytest.approx(20_000 * row.percentile_no, abs=2000)
 
@@ -61,7 +62,8 @@ def test_sampled_means_describe_the_sampled_rows(spark, medium_data):
         count = min(200, len(population))
         error = lives.std() * np.sqrt(1 / count - 1 / len(population)) if count > 1 else None
         expected.append((year, len(population), count, lives.mean(), error))
-        near.append(abs(lives.mean() - population.astype(float).mean()) <= 3.5 * (error or 0) + 1e-9)
+        miss = abs(lives.mean() - population.astype(float).mean())
+        near.append(miss <= 3.5 * (error or 0) + 1e-9)
     assert_rows(summaries.sampled_yearly_means(spark, medium_data), expected)
     assert np.mean(near) >= 0.95
 

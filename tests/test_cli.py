@@ -50,6 +50,21 @@ def test_train_then_score(odd_data, tmp_path, capsys):
     assert "unknown_race" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("clipping", "remaining"),
+        ("effects", "areas"),
+        ("sample", "rows"),
+        ("area_models", "models"),
+        ("tuning", "coefficients"),
+    ],
+)
+def test_study(spark, odd_data, tmp_path, name, table):
+    main(["study", name, f"{odd_data}/mortality_records.parquet", str(tmp_path)])
+    assert not Store(spark, str(tmp_path)).read_latest(table).isEmpty()
+
+
 def test_query(spark, odd_data, tmp_path):
     output = str(tmp_path / "trend")
     main(["query", "yearly_means", odd_data, "--output", output])

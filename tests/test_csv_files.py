@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, assert_rows
 from vitalpanel.columns import SOURCE_COLUMNS
 from vitalpanel.operators import cleaning
 from vitalpanel.plans.catalog import sql_of
-from vitalpanel.sources.csv_files import read_csv, read_inbox, restore_files
+from vitalpanel.sources.csv_files import delivery_ids, read_csv, read_inbox, restore_files
 from vitalpanel.sources.tables import CSV_LINE_SCHEMA, TEXT_SCHEMA, read_csv_lines, small_table
 
 LINES = {
@@ -61,6 +61,19 @@ def test_cutting_files_into_pieces_changes_no_row(spark, odd_data, tmp_path, lin
     assert_matches_sql(read_inbox(spark, str(inbox)), sql_of("csv_scan"), odd_data)
 
 
+def test_blank_lines_before_the_header_are_not_copied_as_one(spark, tmp_path):
+    texts = ["", "\t", "  ", HEADER, "1", " 2", "3", "4"]
+    lines = [(7, number, text) for number, text in enumerate(texts, 1)]
+    restore_files(small_table(spark, lines, CSV_LINE_SCHEMA), str(tmp_path / "inbox"), 2)
+    assert_rows(read_csv(spark, str(tmp_path)).select("data_year"), zip(texts[4:]))
+
+
+def test_a_stray_file_in_an_inbox_is_named(spark, tmp_path):
+    (tmp_path / "stray.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="stray.csv"):
+        delivery_ids(read_inbox(spark, str(tmp_path)))
+
+
 def test_numbers_are_parsed_and_bad_text_is_null(spark):
     numbers = {
         " 7.5\t": (7, 7.5),

@@ -27,6 +27,7 @@ ROWS_WITHOUT_INPUT = {
     "yearly_extremes": 1,
 }
 CARRY_NAN = [
+    "area_inequality",
     "area_trends",
     "area_year_effects",
     "conflicting_records",
@@ -47,11 +48,14 @@ SKIP_NAN = [
     "approx_group_quantiles",
     "area_robust_outliers",
     "cohort_outliers",
+    "decimal_slips",
     "feature_vectors",
     "high_mortality_rates",
     "linreg_fit",
     "measure_histogram",
+    "request_drift",
     "stream_linreg_refit",
+    "trend_breaks",
     "yearly_quartiles",
 ]
 

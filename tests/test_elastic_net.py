@@ -51,7 +51,7 @@ def test_the_solution_is_optimal_however_collinear(seed, rows, noise, penalty, l
     objectives = fit_iteratively(moments(x, y), FEATURES, net).objectives
     assert objectives[0] == 0.5
     assert objectives[-1] == pytest.approx(minimum, abs=1e-5)
-    assert objectives == pytest.approx(sorted(objectives, reverse=True), abs=1e-9 if penalty else 1e-5)
+    assert objectives == pytest.approx(sorted(objectives, reverse=True), abs=1e-9)
 
 
 def test_a_batch_gives_what_each_problem_gives_alone():
@@ -71,7 +71,7 @@ def test_senseless_settings_are_refused(penalty, l1_share):
 def test_spark_ml_converges_to_the_same_model(spark):
     rows = table(spark, *problem(1, noise=0.7))
     converged = fit_with_spark_ml(rows, FEATURES, max_iterations=500, tolerance=1e-15)
-    np.testing.assert_allclose(converged.model.weights, fit_linear(rows, FEATURES).weights, rtol=1e-5)
+    assert converged.model.weights == pytest.approx(fit_linear(rows, FEATURES).weights, rel=1e-5)
 
 
 def test_a_constant_feature_gets_no_weight(spark):

@@ -62,8 +62,8 @@ def test_a_null_feature_makes_no_vector(spark):
 def test_every_cleaned_row_is_usable_or_set_aside(spark, odd_data):
     records = read_records(spark, odd_data)
     features = prepare_features(records)
-    parts = features.usable.select("record_id").union(features.set_aside.select("record_id"))
-    assert not features.set_aside.isEmpty()
+    parts = features.usable.select("record_id").union(features.set_aside().select("record_id"))
+    assert not features.set_aside().isEmpty()
     assert_rows(parts, clean(records).select("record_id").collect())
 
 

@@ -16,11 +16,12 @@ from vitalpanel.jobs.loading import load_deliveries
 from vitalpanel.jobs.regression import RegressionSettings, run_regression
 from vitalpanel.jobs.revising import RecordTable
 from vitalpanel.jobs.scoring import score_requests
+from vitalpanel.jobs.studies import run_study
 from vitalpanel.plans.catalog import sql_of
 from vitalpanel.plans.inputs import restored_inbox
 from vitalpanel.plans.models import regression_job
 from vitalpanel.plans.summaries import analysis_report_job
-from vitalpanel.regression.features import RAW_FEATURES
+from vitalpanel.regression.features import NORMALISED_FEATURES, RAW_FEATURES
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.sources.tables import (
     RECORD_SCHEMA,
@@ -54,11 +55,12 @@ def expected_figures(data_dir: str) -> list[tuple]:
             figures.append((section, year, race, sex, measure, statistic, figure))
 
     rate_first = MEASURES[::-1]
+    described = ("count", "mean", "stddev", "min", "max")
     spread = [(measure, statistic) for statistic in ("mean", "stddev") for measure in MEASURES]
     add("counts", *sql_rows("row_counts", data_dir), [(None, "read"), (None, "kept")])
     for section, name in (("describe", "describe_measures"), ("outliers", "describe_outliers")):
         for measure, *values in sql_rows(name, data_dir):
-            add(section, values[:5], [(measure, s) for s in ("count", "mean", "stddev", "min", "max")])
+            add(section, values[:5], [(measure, statistic) for statistic in described])
     for year, *values, _ in sql_rows("yearly_means", data_dir):
         add("year", values, [(measure, "mean") for measure in rate_first], year=year)
     extremes = [(measure, end) for measure in rate_first for end in ("min", "max")]
@@ -77,7 +79,7 @@ def test_the_report_has_the_figures_of_the_single_queries(spark, data, lines_as_
     assert_rows(analysis_report_job(spark, data), expected_figures(lines_as_records))
 
 
-def test_the_report_stores_previews_charts_and_sorted_sections(spark, data, lines_as_records, tmp_path):
+def test_the_report_stores_all_its_tables_sorted(spark, data, lines_as_records, tmp_path):
     report = run_analysis(spark, restored_inbox(spark, data), str(tmp_path / "report"))
 
     def as_stored(table: str) -> list:
@@ -134,6 +136,21 @@ def test_the_regression_reports_what_it_did(spark, odd_data, tmp_path, spark_ml)
     assert [row.norm_features.norm(2) for row in previews] == pytest.approx([1] * 20)
 
 
+def test_training_data_accounts_for_every_cleaned_record(spark, odd_data, tmp_path):
+    tables = run_study("training_data", read_records(spark, odd_data), str(tmp_path))
+    usable = sql_frame("usable_records", odd_data)
+    for split, rows in usable.groupby("split"):
+        stored = [
+            (row.record_id, row.label, *row.features.toArray(), *row.norm_features.toArray())
+            for row in tables[split].collect()
+        ]
+        expected = rows[["record_id", "label", *RAW_FEATURES, *NORMALISED_FEATURES]]
+        assert_rows(stored, expected.itertuples(index=False))
+    cleaned = len(sql_rows("clean_records", odd_data))
+    assert_rows(tables["feature_counts"], [(cleaned, len(usable), tables["set_aside"].count())])
+    assert_matches_sql(tables["split_counts"], sql_of("split_counts"), odd_data)
+
+
 def test_a_stopped_load_is_completed_by_a_rerun(spark, odd_data, tmp_path, stop_at_commit):
     inbox, output = restored_inbox(spark, odd_data), str(tmp_path)
     with stop_at_commit(2):
@@ -194,9 +211,10 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, odd_data, tmp_path, s
 
 def test_corrected_wild_values_leave_no_trace_in_the_means(spark, tmp_path):
     lives = ["70.5", "NaN", "Infinity", "-Infinity", "3e38", "0"]
-    loaded = [(n, 1, "2000", "Ash", "Male", life, life, START, START) for n, life in enumerate(lives)]
+    group = ("2000", "Ash", "Male")
+    loaded = [(n, 1, *group, life, life, START, START) for n, life in enumerate(lives)]
     loaded.append((9, 1, "1999", "Ash", "Male", "50", None, START, START))
-    corrections = [(n, n, START, False, 1, "2000", "Ash", "Male", "70.5", None) for n in range(1, 6)]
+    corrections = [(n, n, START, False, 1, *group, "70.5", None) for n in range(1, 6)]
     corrections.append((9, 9, START, True, *[None] * 6))
     records = RecordTable(small_table(spark, loaded, RECORD_SCHEMA), str(tmp_path / "records"))
     means = GroupMeans(records, str(tmp_path / "means"))

@@ -22,7 +22,8 @@ def flagged(spark, extra_rows, **options):
 
 
 def test_either_measure_makes_an_outlier_on_its_tail(spark):
-    extra = [{"life_expectancy": 7.0, "death_rate": None}, {"death_rate": 9.0}, {"death_rate": 1800.0}]
+    short_life = {"life_expectancy": 7.0, "death_rate": None}
+    extra = [short_life, {"death_rate": 9.0}, {"death_rate": 1800.0}]
     assert flagged(spark, extra) == [(0, True, False), (1, False, True)]
     adverse = flagged(spark, extra, tails=outliers.ADVERSE_TAILS)
     assert adverse == [(0, True, False), (2, False, True)]

@@ -56,7 +56,8 @@ def test_a_limit_per_year_is_applied_before_the_shuffle(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["bar_matrix", "cohort_outliers", "describe_outliers", "label_variants", "linreg_predict"]
+    "name",
+    ["bar_matrix", "cohort_outliers", "describe_outliers", "label_variants", "linreg_predict"],
 )
 def test_no_product_of_tables_and_no_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(name))
@@ -64,4 +65,5 @@ def test_no_product_of_tables_and_no_python(plan_of, name):
 
 def test_a_filter_on_the_delivery_skips_the_other_files(spark, odd_data):
     rows = read_inbox(spark, restored_inbox(spark, odd_data))
-    assert rows.where("file_id IN (2, 77)").rdd.getNumPartitions() == 1 < rows.rdd.getNumPartitions()
+    chosen = rows.where("file_id IN (2, 77)")
+    assert chosen.rdd.getNumPartitions() == 1 < rows.rdd.getNumPartitions()

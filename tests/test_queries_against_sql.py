@@ -7,11 +7,14 @@ from vitalpanel.plans.catalog import all_queries, has_sql, sql_of
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 PLANNED_BY_SIZE = [
+    "area_inequality",
     "area_robust_outliers",
     "bar_matrix",
     "category_stats",
     "cohort_outliers",
+    "decimal_slips",
     "feature_vectors",
+    "harmonised_records",
     "measure_histogram",
     "outlier_shares",
     "race_gap_by_year",

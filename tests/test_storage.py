@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_rows
-from vitalpanel.sources import scratch
+from vitalpanel.sources import keyed_table, scratch
 from vitalpanel.sources.keyed_table import KeyedTable
 from vitalpanel.sources.store import Store
 from vitalpanel.sources.tables import small_table
@@ -39,9 +39,10 @@ def test_a_failed_commit_shows_none_of_its_tables(spark, tmp_path):
     assert (store.last_number(), store.read("good").count()) == (0, 3)
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
+def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_SNAPSHOT", 3)
     schema = "name string, version int"
-    table = KeyedTable(spark, str(tmp_path), small_table(spark, [], schema).schema, ["name"], 3)
+    table = KeyedTable(spark, str(tmp_path), small_table(spark, [], schema).schema, ["name"])
     expected = {}
     assert table.read().isEmpty()
     for version, names in enumerate([["a", None], ["b"], ["a"], [None, "c"], [], ["b"], ["c"]]):

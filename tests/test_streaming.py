@@ -12,11 +12,13 @@ from vitalpanel.plans import streams
 from vitalpanel.plans.catalog import sql_of
 from vitalpanel.regression.features import NUMERIC_FEATURES
 from vitalpanel.regression.predictor import Predictor
+from vitalpanel.sources import keyed_table
 from vitalpanel.sources.csv_files import stream_inbox
 from vitalpanel.sources.tables import (
     TABLE_SCHEMAS,
     read_records,
     read_requests,
+    read_revisions,
     small_table,
     stream_parquet,
 )
@@ -30,8 +32,12 @@ def answer_requests(spark, odd_data):
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
-@pytest.mark.parametrize("name", ["stream_yearly_stats", "stream_apply_revisions", "stream_scoring"])
-def test_a_stop_within_a_batch(spark, odd_data, tmp_path, stop_at_commit, answer_requests, name, committed):
+@pytest.mark.parametrize(
+    "name", ["stream_yearly_stats", "stream_apply_revisions", "stream_scoring"]
+)
+def test_a_stop_within_a_batch(
+    spark, odd_data, tmp_path, stop_at_commit, answer_requests, name, committed
+):
     table, make_job = {
         "stream_yearly_stats": ("mortality_records", intake.yearly_stats),
         "stream_apply_revisions": ("mortality_revisions", revisions.latest_versions),
@@ -52,6 +58,12 @@ def test_a_stop_within_a_batch(spark, odd_data, tmp_path, stop_at_commit, answer
     assert_matches_sql(deliver_and_run(2).read(), sql_of(name), odd_data)
 
 
+def test_a_stream_runs_on_across_snapshots(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_SNAPSHOT", 2)
+    job = replay_table(read_revisions(spark, odd_data), revisions.latest_versions, waves=5)
+    assert_matches_sql(job.read(), sql_of("stream_apply_revisions"), odd_data)
+
+
 def test_a_running_stream_picks_up_files_as_they_come(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = intake.load_rows(stream_inbox(spark, str(tmp_path / "inbox")), str(tmp_path / "job"))
@@ -77,6 +89,12 @@ def test_invalid_requests_are_quarantined_once(spark, odd_data, answer_requests)
     assert_rows(quarantine.select("request_id", "status"), expected)
 
 
+def test_a_job_leaves_the_session_settings_as_they_were(spark, odd_data):
+    before = spark.conf.getAll
+    streams.stream_daily_intake(spark, odd_data)
+    assert spark.conf.getAll == before
+
+
 def test_refitted_models_equal_one_fit_on_all_rows(spark, data):
     with connect(data) as connection:
         rows = connection.sql(

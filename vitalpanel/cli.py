@@ -11,6 +11,7 @@ from vitalpanel.jobs.loading import load_deliveries
 from vitalpanel.jobs.regression import DEFAULT_SETTINGS, RegressionSettings, run_regression
 from vitalpanel.jobs.revising import RecordTable
 from vitalpanel.jobs.scoring import all_answers, score_requests
+from vitalpanel.jobs.studies import STUDIES, run_study
 from vitalpanel.plans.catalog import all_queries
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.predictor import Predictor
@@ -28,7 +29,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     args = _parser().parse_args(argv)
-    args.command(SparkSession.getActiveSession() or build_session("vitalpanel"), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.command(SparkSession.getActiveSession() or build_session("vitalpanel", settings), args)
 
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -40,7 +42,9 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 def regress(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit an elastic net on CSV files and store its diagnostics and predictions."""
     net = ElasticNet(args.penalty, args.l1_share)
-    settings = RegressionSettings(net, args.max_iterations, args.train_share, args.seed, args.spark_ml)
+    settings = RegressionSettings(
+        net, args.max_iterations, args.train_share, args.seed, args.spark_ml
+    )
     report = run_regression(
         spark, args.csv, args.output, settings, by_header=args.by_header, sep=args.sep
     )
@@ -87,6 +91,12 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("outcomes", all_answers(answers).groupBy("status").count())
 
 
+def study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a study of the records and store all its tables."""
+    for name, table in run_study(args.name, spark.read.parquet(args.records), args.output).items():
+        _show(name, table)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = all_queries()[args.name](spark, args.data)
@@ -98,6 +108,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vitalpanel")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     subcommands = parser.add_subparsers(required=True)
 
     def add(command: Command, *paths: str, options: Sequence[argparse.ArgumentParser] = ()):
@@ -128,6 +141,10 @@ def _parser() -> argparse.ArgumentParser:
     revising.add_argument("--snapshot", action="store_true", help="also store all current records")
     add(train, "records", "model", options=[net])
     add(score, "model", "requests", "output")
+    studying = add(study)
+    studying.add_argument("name", choices=STUDIES)
+    studying.add_argument("records")
+    studying.add_argument("output")
     querying = add(query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     querying.add_argument("data")

@@ -10,7 +10,7 @@ THREADS = 8
 
 
 def concurrently[T](spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
-    """The calls' results, in order. They keep the caller's job group, and all end before a raise."""
+    """The calls' results, in order. A failure is raised once all calls have ended."""
     with ThreadPoolExecutor(THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
     return [future.result() for future in futures]

@@ -1,6 +1,6 @@
 """Spark SQL expressions that several operators share.
 
 Each helper takes and returns expression text. Text reaches the JVM in one call, whereas every
-step of a ``Column`` chain is a round trip of its own, which adds up for wide aggregates. All
+step of a ``Column`` chain is a call of its own, which adds up for wide aggregates. All
 expressions give the same result with ANSI mode on or off, in any session time zone.
 """

@@ -19,12 +19,10 @@ from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.operators.summary import Summary
 from vitalpanel.sources.csv_files import read_csv
 from vitalpanel.sources.scratch import checkpointed, staged
-from vitalpanel.sources.store import Store
+from vitalpanel.sources.store import Store, Tables
 
 TREND_PREVIEW_ROWS = 30
 
-Tables = dict[str, DataFrame]
-
 
 class Figure(NamedTuple):
     """A statistic of a section, with expressions for the measure it is about and for its value."""

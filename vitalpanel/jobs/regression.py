@@ -15,7 +15,7 @@ from vitalpanel.regression.linear import summarise_split
 from vitalpanel.regression.split import TRAIN_SHARE, training_part, with_random_split
 from vitalpanel.sources.csv_files import read_csv
 from vitalpanel.sources.scratch import staged
-from vitalpanel.sources.store import Store
+from vitalpanel.sources.store import Store, Tables
 from vitalpanel.sources.tables import small_table
 
 RUN_SCHEMA = (
@@ -51,9 +51,7 @@ def run_regression(
     return report
 
 
-def regress(
-    text_rows: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS
-) -> dict[str, DataFrame]:
+def regress(text_rows: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS) -> Tables:
     """The tables that describe one fit on a random part of the rows, by name.
 
     ``predictions`` has every usable row with its part; only training rows have a residual.
@@ -78,7 +76,7 @@ def regress(
     return {
         "preview_features": with_vectors(preview(coded)),
         "vocabulary": features.vocabulary.table,
-        "set_aside": features.set_aside.select("year_value", *CATEGORIES, "death_rate", "label"),
+        "set_aside": features.set_aside().select("year_value", *CATEGORIES, "death_rate", "label"),
         "run": small_table(spark, [run], RUN_SCHEMA),
         "coefficients": fit.model.terms(spark),
         "history": fit.history(spark),

@@ -43,7 +43,7 @@ class RecordTable:
         self._store.append(records=self.read())
 
     def read(self, version: float = inf) -> DataFrame:
-        """The records, now or at a version, as text and with the ``revision_id`` that each shows."""
+        """The records, now or at a version, as text and each with its ``revision_id``."""
         since = self._store.last_number("records", version)
         base = self._store.read("records", since, since) if since >= 0 else self._loaded
         return overlay(base, self.changes(since, version))

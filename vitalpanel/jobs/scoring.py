@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from vitalpanel.regression.predictor import IS_SCORED, Predictor
-from vitalpanel.sources.scratch import cached
+from vitalpanel.sources.scratch import checkpointed
 from vitalpanel.sources.store import Store
 
 ANSWER_COLUMNS = ("request_id", "status", "sex_code", "race_code", "prediction")
@@ -16,12 +16,12 @@ def score_requests(requests: DataFrame, model_folder: str, output: str) -> Store
     the request, and its ``status`` is the reason.
     """
     spark = requests.sparkSession
+    scored = checkpointed(Predictor.load(spark, model_folder).score(requests.distinct()))
     answers = Store(spark, output)
-    with cached(Predictor.load(spark, model_folder).score(requests.distinct())) as scored:
-        answers.append(
-            predictions=scored.where(IS_SCORED).select(*ANSWER_COLUMNS),
-            quarantine=scored.where(f"NOT {IS_SCORED}"),
-        )
+    answers.append(
+        predictions=scored.where(IS_SCORED).select(*ANSWER_COLUMNS),
+        quarantine=scored.where(f"NOT {IS_SCORED}"),
+    )
     return answers
 
 

@@ -70,7 +70,9 @@ def approx_quantiles(
     )
 
 
-def approx_distinct_areas(rows: DataFrame, keys: Sequence[str] = ("data_year", "race")) -> DataFrame:
+def approx_distinct_areas(
+    rows: DataFrame, keys: Sequence[str] = ("data_year", "race")
+) -> DataFrame:
     """About how many areas stand behind each group, at every combination of the keys.
 
     Only the finest groups are sketched from the rows; the others are unions of those sketches.
@@ -96,11 +98,12 @@ def sample_years(rows: DataFrame, size: int = 200, seed: int = SEED) -> YearlySa
     rows = without_nulls(rows, "data_year")
     years = sized(rows.groupBy("data_year").agg(*named(row_count="count(*)")))
     uniform = f"shiftrightunsigned(xxhash64({seed}L, record_id), 11) / {double(2**53)}"
+    turn = "row_number() OVER (PARTITION BY data_year ORDER BY draw, record_id)"
     sample = (
         join_lookup(rows, years, ["data_year"], "row_count")
         .select("*", *named(draw=uniform))
         .where(f"draw * row_count < {2 * size + 200}")
-        .selectExpr("*", "row_number() OVER (PARTITION BY data_year ORDER BY draw, record_id) AS turn")
+        .select("*", *named(turn=turn))
         .where(f"turn <= {size}")
     )
     means = sample.groupBy("data_year", "row_count").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from vitalpanel.functions.parsing import is_finite
 from vitalpanel.functions.statistics import percent, to_float
 from vitalpanel.functions.syntax import double, named
+from vitalpanel.operators.lookup import join_lookup
 from vitalpanel.operators.ordering import with_rank, with_running_total
 from vitalpanel.operators.reshape import one_row_per, without_nulls
 from vitalpanel.operators.summary import Summary
@@ -33,13 +34,11 @@ def bar_matrix(summary: Summary, category: str = "race", series: str = "sex") ->
     pair = [category, series]
     means = [f"mean_{measure}" for measure in summary.measures]
     bars = checkpointed(without_nulls(summary.by(*pair), *pair).select(*pair, *means))
-    series_labels = sized(bars.select(series).distinct())
     categories = with_rank(sized(bars.select(category).distinct()), "category_no", [category])
-    cells = (
-        categories.selectExpr("*", f"explode(sequence(1, {series_labels.row_count})) AS series_no")
-        .join(with_rank(series_labels, "series_no", [series]), "series_no")
-        .join(bars, pair, "left")
-    )
+    labels = sized(bars.groupBy(series).agg(*named(bar_count="count(*)")))
+    numbered_labels = labels.widened(with_rank(labels, "series_no", [series]))
+    slots = categories.selectExpr("*", f"explode(sequence(1, {labels.row_count})) AS series_no")
+    cells = join_lookup(slots, numbered_labels, ["series_no"], "bar_count").join(bars, pair, "left")
     place = [*pair, "category_no", "series_no"]
     return one_row_per(
         cells, "measure", summary.measures, place, mean_value=to_float("mean_{0}")
@@ -75,6 +74,7 @@ def histogram(rows: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS) -> Data
         .groupBy("measure", "bin_start")
         .agg(*named(value_count="count(*)"))
     )
+    # One row per measure, however large the table is.
     totals = bins.frame.groupBy("measure").agg(*named(total="sum(value_count)"))
     return (
         with_running_total(bins, "so_far", "value_count", ["bin_start"], within=["measure"])

@@ -103,6 +103,7 @@ def category_counts(summary: Summary, dimensions: Sequence[str] = CATEGORIES) ->
 def category_shares(summary: Summary, dimensions: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each category's count and percentage of its dimension, numbered from the largest down."""
     counts = sized(category_counts(summary, dimensions))
+    # One row per dimension, however large the table is.
     totals = counts.frame.groupBy("dimension").agg(*named(total="sum(row_count)"))
     largest_first = [counts.frame["row_count"].desc(), "category"]
     return (

@@ -45,7 +45,9 @@ def area_year_effects(rows: DataFrame, measure: str = "life_expectancy") -> Area
         .groupBy("area_id", "data_year")
         .agg(*named(size="count(*)", total=f"sum({measure})"))
     )
-    per_year = named(row_count="sum(size)", area_count="count(*)", raw_mean="sum(total) / sum(size)")
+    per_year = named(
+        row_count="sum(size)", area_count="count(*)", raw_mean="sum(total) / sum(size)"
+    )
     years = cells.groupBy("data_year").agg(*per_year).collect()
     slots = [(year.data_year, slot) for slot, year in enumerate(years)]
     areas = checkpointed(
@@ -93,7 +95,8 @@ def _mean_level(levels: np.ndarray) -> str:
 
 
 def _sum_by_year(areas: DataFrame, of_area: str, of_cell: str, year_count: int) -> np.ndarray:
-    cells = areas.selectExpr(f"{of_area} AS of_area", "cells").selectExpr("of_area", "inline(cells)")
+    """Evaluate one expression per area, then sum another, which may use it, over each year."""
+    cells = areas.select("cells", *named(of_area=of_area)).selectExpr("of_area", "inline(cells)")
     sums = np.zeros(year_count)
     for slot, total in cells.groupBy("slot").agg(*named(total=f"sum({of_cell})")).collect():
         sums[slot] = total

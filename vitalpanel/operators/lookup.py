@@ -1,13 +1,14 @@
 """Attach figures that were computed per group to the rows of each group."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.sources.scratch import SizedTable, checkpointed
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: SizedTable, keys: Sequence[str], size: str) -> DataFrame:
@@ -15,7 +16,7 @@ def join_lookup(rows: DataFrame, lookup: SizedTable, keys: Sequence[str], size:
 
     A lookup that is small enough is broadcast. Of a larger one, as many of the commonest keys as
     are sure to fit are broadcast. Only the rows of the other keys are shuffled, so the big groups
-    never meet in one task.
+    never meet in one task. A big group that the lookup does not know is left to Spark's skew join.
     """
     keys = list(keys)
     if lookup.total_bytes <= BROADCAST_BYTES:
@@ -27,3 +28,14 @@ def join_lookup(rows: DataFrame, lookup: SizedTable, keys: Sequence[str], size:
     is_rare = " AND ".join([f"{size} IS NULL", *(f"{key} IS NOT NULL" for key in keys)])
     rare = tried.where(is_rare).select(*rows.columns).join(lookup.frame.hint("merge"), keys, "left")
     return tried.where(f"NOT ({is_rare})").unionByName(rare)
+
+
+def look_up_category(rows: DataFrame, labels: SizedTable, column: str, **values: str) -> DataFrame:
+    """Add ``values`` from the entry for the category in ``column``; nulls if it has none.
+
+    ``labels`` has a row per ``dimension`` and ``category``, with its ``row_count``.
+    """
+    entries = labels.frame.where(f"dimension = '{column}'")
+    wanted = entries.select(*named(**{column: "category"}, **values, _frequency="row_count"))
+    joined = join_lookup(rows, replace(labels, frame=wanted), [column], "_frequency")
+    return joined.drop("_frequency")

@@ -76,10 +76,11 @@ def order_statistics(
     rows = without_nulls(rows, *keys).select(*keys, *named(**finite))
     sizes = checkpointed(rows.groupBy(*keys).agg(*named(row_count="count(*)")))
     is_large = f"row_count > {SMALL_GROUP_ROWS}"
-    [kinds] = sizes.agg(*named(large=f"any({is_large})", small=f"count_if(NOT {is_large})")).collect()
-    if not kinds.large:
+    census = sizes.selectExpr(f"any({is_large})", f"count_if(NOT {is_large})")
+    [(has_large, small_count)] = census.collect()
+    if not has_large:
         return _from_arrays(rows, keys, measures, wanted)
-    if kinds.small <= FEW_GROUPS:
+    if small_count <= FEW_GROUPS:
         return _from_counts(rows, keys, measures, wanted)
     marked = join_lookup(rows, sized(sizes.where(is_large)), keys, "row_count")
     of_small = _from_arrays(marked.where("row_count IS NULL"), keys, measures, wanted)

@@ -56,7 +56,7 @@ class Summary:
         return self._finish(self.cells.groupBy(*keys).agg(*self._combined()))
 
     def by_each(self, *keys: str) -> DataFrame:
-        """As :meth:`by` for each key alone, with its name in ``dimension``, value in ``category``."""
+        """As :meth:`by` for each key alone: its name is ``dimension``, its value ``category``."""
         parts = [column for column in self.cells.columns if column not in self.keys]
         stacked = one_row_per(self.cells, "dimension", keys, parts, category="{0}")
         return self._finish(stacked.groupBy("dimension", "category").agg(*self._combined()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.columns import CATEGORIES, COHORT
+from vitalpanel.functions.parsing import is_finite
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.ordering import with_rank
 from vitalpanel.operators.reshape import without_nulls
@@ -28,11 +29,12 @@ def yearly_change(rows: DataFrame, keys: Sequence[str] = CATEGORIES, span: int =
     )
     by_year = f"PARTITION BY {', '.join(keys)} ORDER BY calendar_year"
     year_before = f"({by_year} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    prior_mean = f"max(mean_life_expectancy) OVER {year_before}"
     recent_years = f"({by_year} RANGE BETWEEN {span - 1} PRECEDING AND CURRENT ROW)"
     return means.select("*", *named(calendar_year="bigint(data_year)")).select(
         *means.columns,
         *named(
-            change_from_prior=f"mean_life_expectancy - max(mean_life_expectancy) OVER {year_before}",
+            change_from_prior=f"mean_life_expectancy - {prior_mean}",
             moving_mean=f"avg(mean_life_expectancy) OVER {recent_years}",
             years_used=f"int(count(*) OVER {recent_years})",
         ),
@@ -44,7 +46,7 @@ def sex_gap(rows: DataFrame) -> DataFrame:
 
     Each area that reports both gives one gap, however many rows it has.
     """
-    women, men = (f"avg(life_expectancy) FILTER (WHERE sex = '{sex}')" for sex in ("Female", "Male"))
+    women, men = (f"avg(if(sex = '{sex}', life_expectancy, NULL))" for sex in ("Female", "Male"))
     gaps = (
         without_nulls(rows, "area_id", "data_year", "race")
         .where("sex IN ('Female', 'Male')")
@@ -110,11 +112,7 @@ def lowest_areas(rows: DataFrame, count: int = 10) -> DataFrame:
 
 def area_trends(rows: DataFrame, horizon: int = 10) -> DataFrame:
     """A least squares line through each area's yearly means, projected ``horizon`` years ahead."""
-    points = (
-        without_nulls(rows, "area_id", "data_year")
-        .groupBy("area_id", "data_year")
-        .agg(*named(life="avg(life_expectancy)"))
-    )
+    points = _area_points(rows)
     is_flat = "max(life) - min(life) = 0"
     lines = points.groupBy("area_id").agg(
         *named(
@@ -129,3 +127,70 @@ def area_trends(rows: DataFrame, horizon: int = 10) -> DataFrame:
     )
     projection = f"centre_life + slope * (last_year - centre_year + {horizon})"
     return lines.select("*", *named(projection=projection)).drop("centre_year", "centre_life")
+
+
+def trend_breaks(rows: DataFrame, first_year: int = 1900, min_points: int = 5) -> DataFrame:
+    """The year at which two lines fit an area's yearly means best, and the slope of each.
+
+    ``break_year`` is the first year of the later line, and each line needs ``min_points`` years.
+    ``error_removed`` is the share of a single line's squared error that the break does away with.
+    Earlier years than ``first_year`` are taken for typos, which would attract every break.
+    """
+    points = _area_points(rows.where(f"data_year >= {first_year}"))
+    area = "PARTITION BY area_id"
+    earlier = f"({area} ORDER BY data_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    later = f"({area} ORDER BY data_year DESC ROWS UNBOUNDED PRECEDING)"
+
+    def slope(years: str) -> str:
+        return f"regr_slope(life, data_year) OVER {years}"
+
+    def error(years: str) -> str:
+        explained = f"{slope(years)} * regr_sxy(life, data_year) OVER {years}"
+        return f"regr_syy(life, data_year) OVER {years} - {explained}"
+
+    candidates = points.select(
+        "area_id",
+        *named(
+            break_year="data_year",
+            slope_before=slope(earlier),
+            slope_after=slope(later),
+            fewest_points=f"least(count(*) OVER {earlier}, count(*) OVER {later})",
+            error_of_two=f"{error(earlier)} + {error(later)}",
+            error_of_one=error(f"({area})"),
+        ),
+    ).where(f"fewest_points >= {min_points} AND {is_finite('error_of_one')}")
+    best_first = f"row_number() OVER ({area} ORDER BY error_of_two, break_year) AS choice"
+    return (
+        candidates.selectExpr("*", best_first)
+        .where("choice = 1")
+        .selectExpr(
+            "area_id",
+            "break_year",
+            "slope_before",
+            "slope_after",
+            "1 - try_divide(error_of_two, error_of_one) AS error_removed",
+        )
+    )
+
+
+def area_inequality(rows: DataFrame) -> DataFrame:
+    """How unequal the areas' mean life expectancies are in each year; every area counts once.
+
+    ``gini`` is half the mean absolute difference between two areas, relative to the mean. It comes
+    from the areas' ranks, so no pairs are formed.
+    """
+    points = sized(_area_points(rows))
+    ranked = with_rank(points, "place", ["life", "area_id"], within=["data_year"], dtype="double")
+    return ranked.groupBy("data_year").agg(
+        *named(
+            area_count="count(*)",
+            mean_of_areas="avg(life)",
+            stddev_of_areas="stddev_samp(life)",
+            gini="try_divide(2 * covar_pop(place, life), sum(life))",
+        )
+    )
+
+
+def _area_points(rows: DataFrame) -> DataFrame:
+    located = without_nulls(rows, "area_id", "data_year")
+    return located.groupBy("area_id", "data_year").agg(*named(life="avg(life_expectancy)"))

@@ -8,11 +8,12 @@ from vitalpanel.regression import diagnostics, split
 from vitalpanel.regression.features import (
     NORMALISED_FEATURES,
     RAW_FEATURES,
+    labelled,
     usable_rows,
     with_vectors,
 )
 from vitalpanel.regression.vocabulary import Vocabulary
-from vitalpanel.sources.tables import read_records
+from vitalpanel.sources.tables import read_records, read_requests
 
 
 def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_correlations(usable_records(spark, data_dir))
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the requests lies from the records that the model learned from."""
+    records, requests = read_records(spark, data_dir), read_requests(spark, data_dir)
+    return diagnostics.input_drift(labelled(records), requests.distinct())
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable record's part in a 70/30 split that is the same in every run."""
     rows = split.with_keyed_split(usable_rows(read_records(spark, data_dir)))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.columns import MEASURES, SOURCE_COLUMNS
+from vitalpanel.columns import MEASURES
 from vitalpanel.functions.parsing import number
 from vitalpanel.functions.syntax import named
 from vitalpanel.jobs.group_means import GroupMeans
 from vitalpanel.jobs.loading import load_deliveries
 from vitalpanel.jobs.revising import RecordTable
-from vitalpanel.operators import cleaning, quality
+from vitalpanel.operators import cleaning, quality, repairs
 from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.plans.inputs import cleaned_records, restored_inbox
 from vitalpanel.sources.csv_files import read_csv, read_inbox
@@ -73,6 +73,16 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_variants(read_records(spark, data_dir))
 
 
+def harmonised_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records with each race and sex in its commonest spelling."""
+    return repairs.harmonise(cleaned_records(spark, data_dir), label_variants(spark, data_dir))
+
+
+def decimal_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values ten or a hundred times off their year's median, each with its likely true value."""
+    return repairs.decimal_slips(cleaned_records(spark, data_dir))
+
+
 def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of area, year, race and sex that were reported more than once and so weigh more."""
     return quality.conflicting_records(cleaned_records(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Fitting, judging and applying models of life expectancy."""
+"""Fitting, testing and applying models of life expectancy."""
 
 from pyspark.sql import DataFrame, SparkSession
 

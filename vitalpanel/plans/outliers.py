@@ -67,7 +67,7 @@ def cohort_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many wild values each area has, judged by its median and median absolute deviation."""
+    """How many wild values each area has, going by its median and median absolute deviation."""
     return quantiles.robust_outliers(cleaned_records(spark, data_dir), ["area_id"])
 
 

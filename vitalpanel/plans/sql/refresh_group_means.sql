@@ -3,7 +3,8 @@ WITH versions AS (
     UNION ALL
     SELECT true, data_year, race, sex, life_expectancy, death_rate FROM {merge_revisions}
 ), typed AS (
-    SELECT is_new, TRY_CAST(trunc(TRY_CAST(data_year AS DOUBLE)) AS INTEGER) AS data_year, race, sex,
+    SELECT is_new, race, sex,
+           TRY_CAST(trunc(TRY_CAST(data_year AS DOUBLE)) AS INTEGER) AS data_year,
            TRY_CAST(life_expectancy AS FLOAT) AS life, TRY_CAST(death_rate AS FLOAT) AS rate
     FROM versions
 )

@@ -34,3 +34,13 @@ def area_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly trend of life expectancy, corrected for which areas reported in each year."""
     return effects.area_year_effects(cleaned_records(spark, data_dir)).years
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each area's trend changed most, with its slope before and after."""
+    return trends.trend_breaks(cleaned_records(spark, data_dir))
+
+
+def area_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and Gini coefficient of the areas' life expectancies by year: do areas converge?"""
+    return trends.area_inequality(cleaned_records(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Where a model's inputs overlap, and for whom it predicts badly."""
+"""Where a model's inputs overlap or drift, and for whom it predicts badly."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -6,13 +6,22 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from vitalpanel.columns import CATEGORIES
+from vitalpanel.functions.statistics import percent
 from vitalpanel.functions.syntax import named
-from vitalpanel.regression.features import NORMALISED_FEATURES, RAW_FEATURES, TERMS
+from vitalpanel.operators.reshape import one_row_per
+from vitalpanel.regression.features import NORMALISED_FEATURES, RAW_FEATURES, TERMS, parse_inputs
 from vitalpanel.regression.linear import LinearModel
 from vitalpanel.regression.moments import Moments, collect_moments
+from vitalpanel.sources.scratch import checkpointed
 from vitalpanel.sources.tables import small_table
 
 FEATURE_SETS = {"raw": RAW_FEATURES, "normalised": NORMALISED_FEATURES}
+DRIFT_LEVELS = {
+    "year": "year_value - year_value % 10",
+    "death_rate": "death_rate - death_rate % 100",
+    "sex": "sex",
+    "race": "race",
+}
 CORRELATION_SCHEMA = (
     "feature_set string, variable_a string, variable_b string, row_count bigint, correlation double"
 )
@@ -54,6 +63,39 @@ def error_by_group(
     return model.residuals(rows).groupBy(*keys).agg(*figures)
 
 
+def input_drift(known: DataFrame, new: DataFrame) -> DataFrame:
+    """For each input, how far new rows of text have moved from those that a model knows.
+
+    Years are compared by decade and death rates by hundreds; missing is a level of its own.
+    ``shift_percent`` is the share of the new rows that would have to change level to match the
+    known ones. ``unseen_percent`` is the share whose level does not occur among those at all.
+    """
+    sides = [
+        parse_inputs(rows).select(*named(**DRIFT_LEVELS, is_new=is_new))
+        for rows, is_new in ((known, "false"), (new, "true"))
+    ]
+    combinations = sides[0].union(sides[1]).groupBy(*DRIFT_LEVELS, "is_new").count()
+    inputs = list(DRIFT_LEVELS)
+    levels = checkpointed(
+        one_row_per(combinations, "input", inputs, ["is_new", "count"], level="string({0})")
+        .groupBy("input", "level")
+        .agg(*named(known="sum(if(is_new, 0, count))", new="sum(if(is_new, count, 0))"))
+    )
+    # One row per input, however large the tables are.
+    totals = levels.groupBy("input").agg(*named(known_count="sum(known)", new_count="sum(new)"))
+    excess = f"{percent('new', 'new_count')} - {percent('known', 'known_count')}"
+    return (
+        levels.join(totals.hint("broadcast"), "input")
+        .groupBy("input", "known_count", "new_count")
+        .agg(
+            *named(
+                shift_percent=f"sum(abs({excess})) / 2",
+                unseen_percent=percent("sum(if(known = 0, new, 0))", "new_count"),
+            )
+        )
+    )
+
+
 def _count_and_correlation(moments: Moments | None, i: int, j: int) -> tuple[int, float | None]:
     if moments is None:
         return 0, None

@@ -100,10 +100,10 @@ def _optimum_within_signs(
     identity = np.eye(b.shape[1])
     while True:
         active = b != 0
-        # The small ridge keeps the system solvable for duplicate features and no L2 penalty.
-        system = np.where(active[:, :, None] & active[:, None, :], gram, identity) + 1e-12 * identity
+        system = np.where(active[:, :, None] & active[:, None, :], gram, identity)
         slope = _slope(gram, target, l1, b) * active
-        step = np.linalg.solve(system, slope[:, :, None])[:, :, 0]
+        # The small ridge keeps the system solvable for duplicate features and no L2 penalty.
+        step = np.linalg.solve(system + 1e-12 * identity, slope[:, :, None])[:, :, 0]
         to_zero = np.divide(-b, step, out=np.full_like(b, np.inf), where=b * step < 0)
         length = np.minimum(to_zero.min(axis=1, keepdims=True), 1.0)
         b = np.where(to_zero <= length, 0.0, b + length * step)

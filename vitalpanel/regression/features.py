@@ -28,11 +28,28 @@ IS_USABLE = f"{HAS_FINITE_NUMBERS} AND sex IS NOT NULL AND race IS NOT NULL"
 
 @dataclass(frozen=True)
 class Features:
-    """The ``usable`` rows with their features, and the labelled rows that had to be ``set_aside``."""
+    """The ``parsed`` rows that have a label, and those that are ``usable``, with their features."""
 
     vocabulary: Vocabulary
+    parsed: DataFrame
     usable: DataFrame
-    set_aside: DataFrame
+
+    def vectors(self) -> DataFrame:
+        """The usable rows with their raw and their normalised features as Spark ML vectors."""
+        return with_vectors(self.usable)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that have a label but are not usable."""
+        return self.parsed.where(f"({IS_USABLE}) IS NOT TRUE")
+
+    def counts(self) -> DataFrame:
+        """One row: how many rows have a label, how many of them are usable, and how many not."""
+        sizes = named(
+            cleaned_count="count(*)",
+            usable_count=f"count_if({IS_USABLE})",
+            set_aside_count=f"count(*) - count_if({IS_USABLE})",
+        )
+        return self.parsed.agg(*sizes)
 
 
 def prepare_features(rows: DataFrame) -> Features:
@@ -44,8 +61,7 @@ def prepare_features(rows: DataFrame) -> Features:
     with_label = labelled(rows)
     vocabulary = Vocabulary.learn(with_label)
     parsed = parse_inputs(with_label)
-    usable = normalise(vocabulary.encode(parsed.where(IS_USABLE)))
-    return Features(vocabulary, usable, parsed.where(f"({IS_USABLE}) IS NOT TRUE"))
+    return Features(vocabulary, parsed, normalise(vocabulary.encode(parsed.where(IS_USABLE))))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@
 Spark reduces each group to its moments. Tasks then solve whole batches of groups at once.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

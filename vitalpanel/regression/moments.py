@@ -1,7 +1,7 @@
 """Counts, means and covariances: all that a least squares model needs to know about its rows.
 
 Spark computes them in one pass and combines them inside each task, so no group of rows is ever
-gathered in one place. Any number of penalties can then be fitted and judged without another pass.
+gathered in one place. Any number of penalties can then be fitted and tested without another pass.
 
 In a table, moments are one ``array<double>``: the count, the means, and the upper triangle of the
 population covariances. The label is always the last variable.
@@ -103,9 +103,10 @@ def rmse_of(moments: str, weights: str, feature_count: int) -> str:
     """Expression: :meth:`Moments.rmse` for two array columns; null if either is null."""
     contrast = [*(f"{weights}[{index}]" for index in range(feature_count)), "-1"]
     bias = " + ".join(f"{factor} * {moments}[{index}]" for index, factor in enumerate(contrast, 1))
+    pairs = combinations_with_replacement(contrast, 2)
     variance = " + ".join(
         f"{1 if a == b else 2} * {a} * {b} * {moments}[{index}]"
-        for index, (a, b) in enumerate(combinations_with_replacement(contrast, 2), feature_count + 2)
+        for index, (a, b) in enumerate(pairs, 1 + len(contrast))
     )
     return f"sqrt(abs({variance}) + pow({bias} + {weights}[{feature_count}], 2))"
 

@@ -13,8 +13,9 @@ from vitalpanel.columns import SEED
 from vitalpanel.functions.syntax import named
 from vitalpanel.regression.features import as_vector
 from vitalpanel.regression.linear import NoTrainingRows
-from vitalpanel.sources.scratch import checkpointed
+from vitalpanel.sources.scratch import sized
 
+POINTS_PER_TASK = 20_000
 # What the tree sees: whole years, death rates in steps of 2%, and the codes.
 GRID = {
     "year_step": "rint(year_value)",
@@ -44,14 +45,13 @@ def fit_tree(
     Spark ML takes one pass per level. For squared error, the mean and count of each grid point say
     as much as its rows do, so the rows are read once and the passes run on the occupied points.
     """
-    points = checkpointed(
-        train.groupBy(*named(**GRID))
-        .agg(*named(label="avg(label)", weight="double(count(*))"))
-        # Candidate splits come from a seeded sample, which is repeatable only in a fixed order.
-        .sortWithinPartitions(*GRID)
-    )
-    if points.isEmpty():
+    means = train.groupBy(*named(**GRID)).agg(*named(label="avg(label)", weight="count(*)"))
+    points = sized(means)
+    if not points.row_count:
         raise NoTrainingRows
+    # Candidate splits come from a seeded sample, which is repeatable only in a fixed arrangement.
+    in_parts = points.frame.repartition(1 + points.row_count // POINTS_PER_TASK, *GRID)
+    arranged = in_parts.sortWithinPartitions(*GRID).withColumn("_point", as_vector(GRID))
     learner = DecisionTreeRegressor(
         featuresCol="_point",
         weightCol="weight",
@@ -60,4 +60,4 @@ def fit_tree(
         maxBins=256,
         seed=seed,
     )
-    return TreeModel(learner.fit(points.withColumn("_point", as_vector(GRID))))
+    return TreeModel(learner.fit(arranged))

@@ -7,8 +7,7 @@ join the set. When none fails, the model is the exact minimiser over all indicat
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from vitalpanel.functions.syntax import double, named
 from vitalpanel.operators.reshape import one_row_per
@@ -22,7 +21,10 @@ from vitalpanel.sources.tables import small_table
 
 CATEGORIES_PER_STEP = 256
 NUMERIC_TERMS = ("year", "death_rate", "intercept")
+EFFECT_SCHEMA = "dimension string, code double, effect double"
+TERM_SCHEMA = "term string, category string, coefficient double"
 
+# A category, as its dimension and its code.
 Indicator = tuple[str, float]
 
 
@@ -33,36 +35,35 @@ def fit_one_hot(
     spark = train.sparkSession
     codes = [f"{column}_code" for column in CODED_COLUMNS]
     cells = checkpointed(train.groupBy(*codes).agg(*named(moments=moments_of(NUMERIC_FEATURES))))
-    commonest = vocabulary.table.orderBy("code", "dimension").limit(CATEGORIES_PER_STEP)
-    working_set = [tuple(row) for row in commonest.select("dimension", "code").collect()]
+    working_set = _first_indicators(vocabulary.table.orderBy("code", "dimension"))
     while True:
         moments = _design_moments(cells, working_set)
-        weights = net.solve(moments)
-        effects, numeric = weights[: len(working_set)], weights[len(working_set) :]
-        effect_table = _effect_table(spark, working_set, effects)
+        of_indicators, of_numbers = np.split(net.solve(moments), [len(working_set)])
+        solved = zip(working_set, of_indicators, strict=True)
+        effects = small_table(spark, [(*key, effect) for key, effect in solved], EFFECT_SCHEMA)
         if len(working_set) == vocabulary.entries.row_count:
             break
-        entering = _violators(cells, effect_table, numeric, float(moments.count), net)
+        entering = _violators(_residuals(cells, effects, of_numbers), effects, moments.count, net)
         if not entering:
             break
         working_set += entering
 
-    numeric_terms = small_table(
-        spark,
-        [(term, None, weight) for term, weight in zip(NUMERIC_TERMS, numeric, strict=True)],
-        "term string, category string, coefficient double",
+    terms = [(term, None, weight) for term, weight in zip(NUMERIC_TERMS, of_numbers, strict=True)]
+    categories = vocabulary.table.join(effects, ["dimension", "code"], "left")
+    return small_table(spark, terms, TERM_SCHEMA).union(
+        categories.selectExpr("dimension", "category", "nvl(effect, 0)")
     )
-    indicator_terms = vocabulary.table.join(effect_table, ["dimension", "code"], "left")
-    return numeric_terms.union(indicator_terms.selectExpr("dimension", "category", "nvl(effect, 0)"))
 
 
-def _effect_table(spark: SparkSession, working_set: list[Indicator], effects: np.ndarray) -> DataFrame:
-    rows = [(*indicator, effect) for indicator, effect in zip(working_set, effects, strict=True)]
-    return small_table(spark, rows, "dimension string, code double, effect double")
+def _first_indicators(ordered: DataFrame) -> list[Indicator]:
+    return [(row.dimension, row.code) for row in ordered.take(CATEGORIES_PER_STEP)]
 
 
 def _design_moments(cells: DataFrame, working_set: list[Indicator]) -> Moments:
-    """The moments of the working set's indicators, the numeric features and the label."""
+    """The moments of the working set's indicators, the numeric features and the label.
+
+    All categories outside the set are pooled under the code -1 before anything is collected.
+    """
     keys = {}
     for column in CODED_COLUMNS:
         chosen = [double(code) for dimension, code in working_set if dimension == column]
@@ -85,28 +86,31 @@ def _design_moments(cells: DataFrame, working_set: list[Indicator]) -> Moments:
     return Moments(count, mean, scatter / count)
 
 
-def _violators(
-    cells: DataFrame, effect_table: DataFrame, numeric: np.ndarray, count: float, net: ElasticNet
-) -> list[Indicator]:
-    """The categories outside the working set whose residuals outweigh the penalty, worst first."""
-    fitted = LinearModel(["moments[1]", "moments[2]"], numeric).formula
-    residuals = cells.selectExpr("*", f"moments[3] - {fitted} AS residual")
+def _residuals(cells: DataFrame, effects: DataFrame, of_numbers: np.ndarray) -> DataFrame:
+    """Each cell's codes with its ``size`` and its mean ``residual``."""
     for column in CODED_COLUMNS:
-        effects = effect_table.where(f"dimension = '{column}'")
-        residuals = (
-            residuals.join(effects.selectExpr(f"code AS {column}_code", "effect"), f"{column}_code", "left")
-            .withColumn("residual", F.expr("residual - nvl(effect, 0)"))
-            .drop("effect")
+        of_column = effects.where(f"dimension = '{column}'").selectExpr(
+            f"code AS {column}_code", f"effect AS {column}_effect"
         )
-    shares = residuals.select("*", *named(share=f"moments[0] / {double(count)}"))
-    pull = "try_divide(abs(sum(share * residual)), sqrt(greatest(sum(share) * (1 - sum(share)), 0)))"
-    worst = (
-        one_row_per(shares, "dimension", CODED_COLUMNS, ["share", "residual"], code="{0}_code")
+        cells = cells.join(of_column, f"{column}_code", "left")
+    size, *feature_means, label_mean = (f"moments[{i}]" for i in range(len(NUMERIC_FEATURES) + 2))
+    fitted = [
+        LinearModel(feature_means, of_numbers).formula,
+        *(f"nvl({column}_effect, 0)" for column in CODED_COLUMNS),
+    ]
+    return cells.select("*", *named(size=size, residual=" - ".join([label_mean, *fitted])))
+
+
+def _violators(
+    residuals: DataFrame, effects: DataFrame, row_count: float, net: ElasticNet
+) -> list[Indicator]:
+    """The categories without an effect whose residuals outweigh the penalty, the worst first."""
+    spread = f"sqrt(sum(size) * ({double(row_count)} - sum(size)))"
+    return _first_indicators(
+        one_row_per(residuals, "dimension", CODED_COLUMNS, ["size", "residual"], code="{0}_code")
         .groupBy("dimension", "code")
-        .agg(*named(pull=pull))
-        .join(effect_table, ["dimension", "code"], "left_anti")
+        .agg(*named(pull=f"try_divide(abs(sum(size * residual)), {spread})"))
+        .join(effects, ["dimension", "code"], "left_anti")
         .where(f"pull > {double(net.penalty * net.l1_share)}")
-        .orderBy(F.desc("pull"))
-        .limit(CATEGORIES_PER_STEP)
+        .orderBy("pull", ascending=False)
     )
-    return [(row.dimension, row.code) for row in worst.collect()]

@@ -73,10 +73,11 @@ class Predictor:
 
         A bad row never fails the job: its status names its first fault and its prediction is null.
         """
-        parsed = parse_inputs(rows.selectExpr("struct(*) AS _given", "*"))
+        parsed = parse_inputs(rows.selectExpr("*", "death_rate AS _given_rate"))
         checked = normalise(self.vocabulary.encode(parsed)).select("*", *named(status=STATUS))
-        prediction = f"if({IS_SCORED}, {self.model.formula}, NULL) AS prediction"
-        return checked.selectExpr("_given.*", "status", "sex_code", "race_code", prediction)
+        as_given = checked.drop("death_rate").withColumnRenamed("_given_rate", "death_rate")
+        prediction = named(prediction=f"if({IS_SCORED}, {self.model.formula}, NULL)")
+        return as_given.select(*rows.columns, "status", "sex_code", "race_code", *prediction)
 
     def impute(self, records: DataFrame) -> DataFrame:
         """Estimate the life expectancy of the records that cleaning drops, where inputs allow."""

@@ -1,13 +1,13 @@
 """Numeric codes for categories, the most frequent first."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.operators.lookup import join_lookup
+from vitalpanel.operators.lookup import look_up_category
 from vitalpanel.operators.ordering import with_rank
 from vitalpanel.operators.quality import label_counts
 from vitalpanel.sources.scratch import SizedTable, sized
@@ -28,7 +28,7 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, rows: DataFrame, dimensions: Sequence[str] = CODED_COLUMNS) -> Self:
-        """Number each column's non-null values from 0 by falling count, then in code point order."""
+        """Number each column's non-null values from 0, by falling count and then by code point."""
         counts = sized(label_counts(rows, dimensions))
         commonest_first = [F.desc("row_count"), "category"]
         ranked = with_rank(counts, "place", commonest_first, within=["dimension"], dtype="double")
@@ -47,11 +47,7 @@ class Vocabulary:
         """
         for column in self.dimensions:
             code = f"{column}_code"
-            codes = self.table.where(f"dimension = '{column}'").selectExpr(
-                f"category AS {column}", f"code AS {code}", "row_count AS _frequency"
-            )
-            lookup = replace(self.entries, frame=codes)
-            rows = join_lookup(rows, lookup, [column], "_frequency").drop("_frequency")
+            rows = look_up_category(rows, self.entries, column, **{code: "code"})
             if strict:
                 complaint = f"raise_error(concat('Unknown {column}: ', nvl({column}, 'null')))"
                 rows = rows.withColumn(code, F.expr(f"coalesce({code}, {complaint})"))

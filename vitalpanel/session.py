@@ -8,11 +8,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Parsing text costs far more than opening a file, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1048576",
-    # Streams remember every id that they have seen; that state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A report runs more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -18,6 +18,8 @@ from vitalpanel.sources.tables import STREAM_OPTIONS
 CSV_OPTIONS = {"header": True, "sep": ",", "quote": '"', "recursiveFileLookup": True}
 HEADER_SCHEMA = ", ".join(f"`{header}` string" for header in SOURCE_HEADERS)
 DELIVERY_FOLDER = "/file_id="
+# Spark's reader takes a line for blank if it has nothing but spaces and control characters.
+IS_NOT_BLANK = r"ascii(line_text) > 32 OR line_text RLIKE r'[^\x00-\x20]'"
 SHORTEST_PIECE = 5_000
 LINES_PER_WRITER = 4_000_000
 
@@ -54,8 +56,13 @@ def stream_inbox(spark: SparkSession, inbox: str, **options: object) -> DataFram
 
 def delivery_ids(inbox_rows: DataFrame) -> set[int]:
     """The deliveries behind :func:`read_inbox`, also those without data lines, from its listing."""
-    folders = (path.rpartition(DELIVERY_FOLDER)[2] for path in inbox_rows.inputFiles())
-    return {int(folder.partition("/")[0]) for folder in folders}
+    file_ids = set()
+    for path in inbox_rows.inputFiles():
+        _, found, below_inbox = path.rpartition(DELIVERY_FOLDER)
+        if not found:
+            raise ValueError(f"{path} does not lie in a folder named file_id=<number>.")
+        file_ids.add(int(below_inbox.partition("/")[0]))
+    return file_ids
 
 
 def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int | None = None) -> None:
@@ -72,7 +79,7 @@ def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int | None = No
         "file_id", f"line_no div {lines_per_piece} AS piece", "line_no", "line_text"
     )
     first_lines = (
-        body.where("trim(line_text) != ''")
+        body.where(IS_NOT_BLANK)
         .groupBy("file_id", "piece")
         .agg(*named(first_line="min_by(line_text, line_no)"))
     )

@@ -9,6 +9,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, path = _resolve(spark, folder)

@@ -17,23 +17,15 @@ class KeyedTable:
     more than that many.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        upserts_per_snapshot: int = UPSERTS_PER_SNAPSHOT,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
         stored = StructType(list(schema)).add("commit_no", "long")
         self.store = Store(spark, folder, {"snapshot": stored, "changes": stored})
         self._keys = keys
-        self._upserts_per_snapshot = upserts_per_snapshot
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Replace or add rows, at most one per key. Repeating a ``number`` changes nothing."""
         changes = rows.selectExpr("*", f"{number}L AS commit_no")
-        if (number + 1) % self._upserts_per_snapshot:
+        if (number + 1) % UPSERTS_PER_SNAPSHOT:
             self.store.commit(number, changes=changes)
         else:
             self.store.commit(number, snapshot=self._newest(changes.unionByName(self._versions())))

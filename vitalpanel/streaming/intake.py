@@ -13,7 +13,7 @@ from vitalpanel.functions.syntax import named
 from vitalpanel.operators.cleaning import clean
 from vitalpanel.operators.descriptive import describe
 from vitalpanel.operators.summary import Summary
-from vitalpanel.streaming.job import StreamJob, appending, upserting
+from vitalpanel.streaming.job import FEW_STATE_PARTITIONS, StreamJob, appending, upserting
 
 
 def load_rows(text_rows: DataFrame, folder: str) -> StreamJob:
@@ -23,8 +23,8 @@ def load_rows(text_rows: DataFrame, folder: str) -> StreamJob:
 
 def yearly_stats(records: DataFrame, folder: str) -> StreamJob:
     """Keep count, mean, deviation and extremes of both measures current for every year."""
-    summary = Summary.of(clean(records), ["data_year"])
-    return upserting(describe(summary, "data_year"), folder, ["data_year", "measure"])
+    years = describe(Summary.of(clean(records), ["data_year"]), "data_year")
+    return upserting(years, folder, ["data_year", "measure"], FEW_STATE_PARTITIONS)
 
 
 def daily_intake(records: DataFrame, folder: str) -> StreamJob:
@@ -42,4 +42,4 @@ def daily_intake(records: DataFrame, folder: str) -> StreamJob:
             max_delay_seconds=floor_divide(f"max({delay})", MICROS_PER_SECOND),
         )
     )
-    return upserting(days, folder, ["report_day"])
+    return upserting(days, folder, ["report_day"], FEW_STATE_PARTITIONS)

@@ -4,56 +4,86 @@ Spark may repeat the last batch after a stop. A batch is committed under its own
 is committed only once, so the repeat changes nothing.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitalpanel.sources.keyed_table import KeyedTable
 from vitalpanel.sources.scratch import cached
 from vitalpanel.sources.store import Store
 
+# Enough for a state with one entry per year, day or category, however much input there is.
+FEW_STATE_PARTITIONS = 16
+# A state with one entry per id outgrows the heap. These apply unless the session sets them.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Selection = Callable[[DataFrame], DataFrame]
 BatchWrite = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query that is ready to start. ``read`` returns what it has stored so far."""
+    """A streaming query that is ready to start. ``read`` returns what it has stored so far.
+
+    Spark cannot adapt the partitioning of a state, and fixes it at a job's first start. It is
+    ``state_partitions`` or, if that is ``None``, the session's number of shuffle partitions.
+    """
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[..., DataFrame]
+    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._launch(processingTime=interval)
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._launch(availableNow=True).awaitTermination()
+
+    def _launch(self, **trigger: object) -> StreamingQuery:
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query takes a copy of the session's settings as it starts.
+        with _temporarily(self.spark, settings):
+            return self.writer.trigger(**trigger).start()
 
 
 def appending(stream: DataFrame, folder: str, **tables: Selection) -> StreamJob:
     """Append a selection of each batch to each named table; ``read`` defaults to the first."""
+    spark = stream.sparkSession
     schemas = {name: select(stream).schema for name, select in tables.items()}
-    store = Store(stream.sparkSession, f"{folder}/tables", schemas)
+    store = Store(spark, f"{folder}/tables", schemas)
     main_table, *others = tables
 
     def write(batch: DataFrame, number: int) -> None:
         with cached(batch) if others else nullcontext():
             store.commit(number, **{name: select(batch) for name, select in tables.items()})
 
-    writer = _writer(stream, folder, store, write).outputMode("append")
-    return StreamJob(writer, lambda table=main_table: store.read(table))
+    def read(table: str = main_table) -> DataFrame:
+        return store.read(table)
 
+    return StreamJob(spark, _writer(stream, folder, store, write).outputMode("append"), read)
 
-def upserting(stream: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
+
+def upserting(
+    stream: DataFrame, folder: str, keys: Sequence[str], state_partitions: int | None = None
+) -> StreamJob:
     """Upsert the groups of a streaming aggregate that each batch changed."""
-    table = KeyedTable(stream.sparkSession, f"{folder}/tables", stream.schema, keys)
+    spark = stream.sparkSession
+    table = KeyedTable(spark, f"{folder}/tables", stream.schema, keys)
     writer = _writer(stream, folder, table.store, table.upsert).outputMode("update")
-    return StreamJob(writer, table.read)
+    return StreamJob(spark, writer, table.read, state_partitions)
 
 
 def _writer(stream: DataFrame, folder: str, store: Store, write: BatchWrite) -> DataStreamWriter:
@@ -66,3 +96,18 @@ def _writer(stream: DataFrame, folder: str, store: Store, write: BatchWrite) ->
 
     writer = stream.writeStream.foreachBatch(write_once)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -14,7 +14,7 @@ from vitalpanel.regression.features import (
 from vitalpanel.regression.grouped import with_weights
 from vitalpanel.regression.moments import moments_of, rmse_of
 from vitalpanel.regression.predictor import IS_SCORED, Predictor
-from vitalpanel.streaming.job import StreamJob, appending, upserting
+from vitalpanel.streaming.job import FEW_STATE_PARTITIONS, StreamJob, appending, upserting
 from vitalpanel.streaming.redelivery import first_deliveries
 
 
@@ -71,4 +71,4 @@ def refit_per_group(
             rmse=rmse_of("moments", "weights", len(NUMERIC_FEATURES)),
         ),
     )
-    return upserting(models, folder, [key])
+    return upserting(models, folder, [key], FEW_STATE_PARTITIONS)

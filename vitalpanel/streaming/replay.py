@@ -5,17 +5,22 @@ from its checkpoint for the next, as a scheduler would run it.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from vitalpanel.columns import SEED
 from vitalpanel.sources.csv_files import restore_files, stream_inbox
-from vitalpanel.sources.folders import make_folder, matching_paths, move_folder
+from vitalpanel.sources.folders import folder_bytes, make_folder, matching_paths, move_folder
 from vitalpanel.sources.scratch import new_folder
 from vitalpanel.sources.tables import stream_parquet
 from vitalpanel.streaming.job import StreamJob
 
 WAVES = 3
+# A state partition is worth its upkeep from this much input on, and should not hold more than that.
+LEAST_PARTITION_BYTES = 2**19
+MOST_PARTITION_BYTES = 2**30
 
 JobFactory = Callable[[DataFrame, str], StreamJob]
 
@@ -28,8 +33,7 @@ def replay_table(table: DataFrame, make_job: JobFactory, waves: int = WAVES) ->
     in_waves.write.partitionBy("wave").parquet(f"{folder}/waiting")
     make_folder(spark, f"{folder}/inbox")
     job = make_job(stream_parquet(spark, f"{folder}/inbox", table.schema), folder)
-    _release(spark, folder, job, waves)
-    return job
+    return _run_in_waves(job, folder, waves)
 
 
 def replay_files(lines: DataFrame, make_job: JobFactory, waves: int = WAVES) -> StreamJob:
@@ -38,14 +42,21 @@ def replay_files(lines: DataFrame, make_job: JobFactory, waves: int = WAVES) ->
     folder = new_folder(spark, "replay")
     restore_files(lines, f"{folder}/waiting")
     make_folder(spark, f"{folder}/inbox")
-    job = make_job(stream_inbox(spark, f"{folder}/inbox"), folder)
-    _release(spark, folder, job, waves)
-    return job
+    return _run_in_waves(make_job(stream_inbox(spark, f"{folder}/inbox"), folder), folder, waves)
 
 
-def _release(spark: SparkSession, folder: str, job: StreamJob, waves: int) -> None:
-    waiting = matching_paths(spark, f"{folder}/waiting/*=*")
+def _run_in_waves(job: StreamJob, folder: str, waves: int) -> StreamJob:
+    job = _sized_for(job, folder_bytes(job.spark, f"{folder}/waiting"))
+    waiting = matching_paths(job.spark, f"{folder}/waiting/*=*")
     for wave in range(min(waves, len(waiting))):
         for arrival in waiting[wave::waves]:
-            move_folder(spark, arrival, f"{folder}/inbox/{arrival.rpartition('/')[2]}")
+            move_folder(job.spark, arrival, f"{folder}/inbox/{basename(arrival)}")
         job.catch_up()
+    return job
+
+
+def _sized_for(job: StreamJob, input_bytes: int) -> StreamJob:
+    cores = job.spark.sparkContext.defaultParallelism
+    useful = min(cores, 1 + input_bytes // LEAST_PARTITION_BYTES)
+    partitions = max(useful, input_bytes // MOST_PARTITION_BYTES)
+    return replace(job, state_partitions=min(partitions, job.state_partitions or partitions))
