@@ -1,7 +1,6 @@
 """Mending what the quality checks find: variant spellings and slipped decimal points."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
