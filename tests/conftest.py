@@ -1,19 +1,23 @@
 """One Spark session for all tests, and the folders with their data."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.made_up import odd_tables, write_folder
 from vitalpanel.operators import lookup, ordering, quantiles
+from vitalpanel.plans.catalog import all_queries
 from vitalpanel.regression import one_hot
 from vitalpanel.session import build_session
 from vitalpanel.sources import folders, store
+from vitalpanel.sources.scratch import checkpointed
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -62,6 +66,29 @@ def data(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark: SparkSession) -> Callable[[pytest.FixtureRequest, str], DataFrame]:
+    """The result on a data folder of the query that a test's parameter ``name`` names.
+
+    Small queries mostly wait, so those of all selected cases of the test are run side by side.
+    """
+
+    def run(name: str, data_dir: str) -> DataFrame:
+        return checkpointed(all_queries()[name](spark, data_dir))
+
+    @cache
+    def run_all(names: frozenset[str], data_dir: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, data_dir) for name in sorted(names)}
+
+    def result(request: pytest.FixtureRequest, data_dir: str) -> DataFrame:
+        cases = [item for item in request.session.items if item.function is request.function]
+        names = frozenset(case.callspec.params["name"] for case in cases)
+        return run_all(names, data_dir)[request.node.callspec.params["name"]].result()
+
+    return result
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lower every size limit, so that small tables take the plans that are meant for large ones."""

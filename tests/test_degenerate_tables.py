@@ -77,16 +77,16 @@ def wild_data(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
+def test_on_empty_tables(request, result_of, empty_data, name):
     if name in NEED_A_MODEL:
         with pytest.raises(NoTrainingRows):
-            QUERIES[name](spark, empty_data)
+            result_of(request, empty_data)
     else:
-        assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert result_of(request, empty_data).count() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", CARRY_NAN + SKIP_NAN)
-def test_on_values_that_are_not_finite(spark, wild_data, name):
-    rows = QUERIES[name](spark, wild_data).collect()
+def test_on_values_that_are_not_finite(request, result_of, wild_data, name):
+    rows = result_of(request, wild_data).collect()
     assert rows
     assert any(cell != cell for row in rows for cell in row) == (name in CARRY_NAN)

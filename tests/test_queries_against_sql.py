@@ -27,13 +27,13 @@ PLANNED_BY_SIZE = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, medium_data, name):
-    assert_matches_sql(QUERIES[name](spark, medium_data), sql_of(name), medium_data)
+def test_on_the_sample_tables(request, result_of, medium_data, name):
+    assert_matches_sql(result_of(request, medium_data), sql_of(name), medium_data)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), sql_of(name), odd_data)
+def test_on_odd_rows(request, result_of, odd_data, name):
+    assert_matches_sql(result_of(request, odd_data), sql_of(name), odd_data)
 
 
 @pytest.mark.usefixtures("as_if_large")

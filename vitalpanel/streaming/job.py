@@ -7,6 +7,7 @@ is committed only once, so the repeat changes nothing.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +25,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LAUNCHING = Lock()
 
 Selection = Callable[[DataFrame], DataFrame]
 BatchWrite = Callable[[DataFrame, int], None]
@@ -55,7 +57,7 @@ class StreamJob:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query takes a copy of the session's settings as it starts.
-        with _temporarily(self.spark, settings):
+        with _LAUNCHING, _temporarily(self.spark, settings):
             return self.writer.trigger(**trigger).start()
 
 
