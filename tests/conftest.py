@@ -93,11 +93,11 @@ def result_of(spark: SparkSession) -> Callable[[pytest.FixtureRequest, str], Dat
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lower every size limit, so that small tables take the plans that are meant for large ones."""
     monkeypatch.setattr(ordering, "ONE_RANGE_ROWS", 2)
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2000)
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 30)
     monkeypatch.setattr(quantiles, "FEW_GROUPS", 0)
     monkeypatch.setattr(one_hot, "CATEGORIES_PER_STEP", 3)
     settings = {
+        lookup.BROADCAST_SETTING: "2000",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

@@ -3,6 +3,7 @@
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import HEADER
 from tests.support import assert_matches_sql, assert_rows
@@ -52,12 +53,12 @@ def test_a_short_file_is_restored_exactly(spark, tmp_path):
     assert file.read_text(encoding="utf-8") == "".join(f"{text}\n" for text in texts)
 
 
-@pytest.mark.parametrize("lines_per_piece", [3, 100])
-def test_cutting_files_into_pieces_changes_no_row(spark, odd_data, tmp_path, lines_per_piece):
+@pytest.mark.parametrize("line_no", ["line_no", "line_no * line_no * 1000000007"])
+def test_dealing_files_out_to_pieces_changes_no_row(spark, odd_data, tmp_path, line_no):
     inbox = tmp_path / "inbox"
-    restore_files(read_csv_lines(spark, odd_data), str(inbox), lines_per_piece)
-    lengths = [file.read_bytes().count(b"\n") for file in inbox.glob("*/*/part-*")]
-    assert max(lengths) == lines_per_piece + 1
+    lines = read_csv_lines(spark, odd_data).withColumn("line_no", F.expr(line_no))
+    restore_files(lines, str(inbox), shortest_piece=320)
+    assert [len(list(inbox.glob(f"file_id={n}/*/part-*"))) for n in (0, 1, 2)] == [1, 2, 1]
     assert_matches_sql(read_inbox(spark, str(inbox)), sql_of("csv_scan"), odd_data)
 
 

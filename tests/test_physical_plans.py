@@ -13,7 +13,7 @@ from vitalpanel.sources.csv_files import read_inbox
 SHAPES = {
     "row_counts": ("life_expectancy", 1),
     "describe_measures": ("life_expectancy death_rate", 1),
-    "yearly_means": ("data_year life_expectancy death_rate", 2),
+    "yearly_extremes": ("data_year life_expectancy death_rate", 2),
     "stats_cube": ("data_year race sex life_expectancy death_rate", 2),
     "series_gaps": ("area_id data_year life_expectancy", 2),
     "area_trends": ("area_id data_year life_expectancy", 2),

@@ -3,6 +3,7 @@
 from math import inf
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalpanel.columns import COHORT, MEASURES
 from vitalpanel.functions.parsing import is_finite
@@ -50,20 +51,20 @@ class GroupMeans:
 
     def read(self, version: float = inf) -> DataFrame:
         """The row count and both means of each group, as of the last refresh up to a version."""
-        return self._sums(version).groupBy(*COHORT).agg(*named(**_figures("row_count", "")))
+        means = {f"mean_{measure}": _mean(measure) for measure in MEASURES}
+        return self._sums(version).groupBy(*COHORT).agg(*named(row_count="sum(row_count)", **means))
 
     def compare(self, old_version: int, new_version: int) -> DataFrame:
         """How each group moved between two refreshes, groups that came or went included."""
-        old, new = (
-            self._sums(version).selectExpr("*", f"'{side}' AS side")
-            for side, version in (("old", old_version), ("new", new_version))
-        )
-        before, after = (
-            named(**_figures(f"{side}_count", f"{side}_", f"side = '{side}'"))
-            for side in ("old", "new")
-        )
-        side_by_side = [figure for pair in zip(before, after, strict=True) for figure in pair]
-        return old.unionByName(new).groupBy(*COHORT).agg(*side_by_side)
+        versions = {"old": old_version, "new": new_version}
+        old, new = (self._sums(versions[side]).withColumn("side", F.lit(side)) for side in versions)
+        counts = {f"{side}_count": f"sum(if(side = '{side}', row_count, 0))" for side in versions}
+        means = {
+            f"{side}_mean_{measure}": _mean(measure, f"side = '{side}'")
+            for measure in MEASURES
+            for side in versions
+        }
+        return old.unionByName(new).groupBy(*COHORT).agg(*named(**counts, **means))
 
     def _sums(self, version: float) -> DataFrame:
         number = self._store.last_number("sums", version + 1)
@@ -81,10 +82,6 @@ def _entries(records: DataFrame, sign: int) -> DataFrame:
     return clean(records).select(*COHORT, *named(**amounts))
 
 
-def _figures(count_name: str, prefix: str, condition: str = "true") -> dict[str, str]:
-    figures = {count_name: f"sum(if({condition}, row_count, 0))"}
-    for measure in MEASURES:
-        counted = f"FILTER (WHERE {condition} AND magnitude_{measure} IS NOT NULL)"
-        total = f"sum(magnitude_{measure} * units_{measure})"
-        figures[f"{prefix}mean_{measure}"] = f"{total} {counted} / sum(row_count) {counted}"
-    return figures
+def _mean(measure: str, condition: str = "true") -> str:
+    counted = f"FILTER (WHERE {condition} AND magnitude_{measure} IS NOT NULL)"
+    return f"sum(magnitude_{measure} * units_{measure}) {counted} / sum(row_count) {counted}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from vitalpanel.functions.parsing import is_finite
 from vitalpanel.functions.statistics import percent, to_float
 from vitalpanel.functions.syntax import double, named
-from vitalpanel.operators.lookup import join_lookup
+from vitalpanel.operators.lookup import join_lookup, with_totals
 from vitalpanel.operators.ordering import with_rank, with_running_total
 from vitalpanel.operators.reshape import one_row_per, without_nulls
 from vitalpanel.operators.summary import Summary
@@ -18,12 +18,16 @@ BIN_WIDTHS = {"life_expectancy": 1.0, "death_rate": 50.0}
 
 def line_series(summary: Summary, period: str = "data_year") -> DataFrame:
     """One series of means per measure, with its points numbered along the time axis."""
-    points = without_nulls(summary.by(period), period)
-    series = one_row_per(
-        points, "series", summary.measures, [period], mean_value=to_float("mean_{0}")
-    )
-    point_no = f"row_number() OVER (PARTITION BY series ORDER BY {period}) AS point_no"
-    return series.selectExpr("series", period, point_no, "mean_value")
+    means = [f"mean_{measure}" for measure in summary.measures]
+    points = sized(without_nulls(summary.by(period), period).select(period, *means))
+    place = [period, "point_no"]
+    return one_row_per(
+        with_rank(points, "point_no", [period]),
+        "series",
+        summary.measures,
+        place,
+        mean_value=to_float("mean_{0}"),
+    ).select("series", *place, "mean_value")
 
 
 def bar_matrix(summary: Summary, category: str = "race", series: str = "sex") -> DataFrame:
@@ -74,18 +78,13 @@ def histogram(rows: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS) -> Data
         .groupBy("measure", "bin_start")
         .agg(*named(value_count="count(*)"))
     )
-    # One row per measure, however large the table is.
-    totals = bins.frame.groupBy("measure").agg(*named(total="sum(value_count)"))
-    return (
-        with_running_total(bins, "so_far", "value_count", ["bin_start"], within=["measure"])
-        .join(totals.hint("broadcast"), "measure")
-        .selectExpr(
-            "measure",
-            "bin_start",
-            "value_count",
-            f"{percent('value_count', 'total')} AS percent",
-            f"{percent('so_far', 'total')} AS cumulative_percent",
-        )
+    running = with_running_total(bins, "so_far", "value_count", ["bin_start"], within=["measure"])
+    return with_totals(running, "measure", total="sum(value_count)").selectExpr(
+        "measure",
+        "bin_start",
+        "value_count",
+        f"{percent('value_count', 'total')} AS percent",
+        f"{percent('so_far', 'total')} AS cumulative_percent",
     )
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalpanel.columns import CATEGORIES, COHORT, MEASURES
 from vitalpanel.functions.statistics import (
@@ -14,6 +15,7 @@ from vitalpanel.functions.statistics import (
     weighted_square_sum,
 )
 from vitalpanel.functions.syntax import named
+from vitalpanel.operators.lookup import with_totals
 from vitalpanel.operators.ordering import with_rank
 from vitalpanel.operators.reshape import one_row_per
 from vitalpanel.operators.summary import Summary
@@ -103,19 +105,14 @@ def category_counts(summary: Summary, dimensions: Sequence[str] = CATEGORIES) ->
 def category_shares(summary: Summary, dimensions: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each category's count and percentage of its dimension, numbered from the largest down."""
     counts = sized(category_counts(summary, dimensions))
-    # One row per dimension, however large the table is.
-    totals = counts.frame.groupBy("dimension").agg(*named(total="sum(row_count)"))
-    largest_first = [counts.frame["row_count"].desc(), "category"]
-    return (
-        with_rank(counts, "sort_position", largest_first, within=["dimension"])
-        .join(totals.hint("broadcast"), "dimension")
-        .selectExpr(
-            "dimension",
-            "category",
-            "row_count",
-            f"{to_float(percent('row_count', 'total'))} AS percent",
-            "sort_position",
-        )
+    largest_first = [F.desc("row_count"), "category"]
+    ranked = with_rank(counts, "sort_position", largest_first, within=["dimension"])
+    return with_totals(ranked, "dimension", total="sum(row_count)").selectExpr(
+        "dimension",
+        "category",
+        "row_count",
+        f"{to_float(percent('row_count', 'total'))} AS percent",
+        "sort_position",
     )
 
 

@@ -7,25 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.syntax import named
-from vitalpanel.sources.scratch import SizedTable, checkpointed
+from vitalpanel.sources.scratch import SizedTable, checkpointed, sized
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_SETTING = "spark.vitalpanel.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: SizedTable, keys: Sequence[str], size: str) -> DataFrame:
     """Left join to a table with one row per key, whose column ``size`` says how common the key is.
 
     A lookup that is small enough is broadcast. Of a larger one, as many of the commonest keys as
-    are sure to fit are broadcast. Only the rows of the other keys are shuffled, so the big groups
-    never meet in one task. A big group that the lookup does not know is left to Spark's skew join.
+    are sure to fit are broadcast, and the rows are read a second time to shuffle just those of the
+    other keys. So the big groups never meet in one task; one that the lookup does not know at all
+    is left to Spark's skew join.
     """
-    keys = list(keys)
-    if lookup.total_bytes <= BROADCAST_BYTES:
+    keys, limit = list(keys), _broadcast_limit(rows)
+    if lookup.total_bytes <= limit:
         return rows.join(F.broadcast(lookup.frame), keys, "left")
 
-    fitting = BROADCAST_BYTES // lookup.widest_row_bytes
-    commonest = F.broadcast(checkpointed(lookup.frame.orderBy(F.desc(size)).limit(fitting)))
-    tried = rows.join(commonest, keys, "left")
+    commonest = lookup.frame.orderBy(F.desc(size)).limit(limit // lookup.widest_row_bytes)
+    tried = rows.join(F.broadcast(checkpointed(commonest)), keys, "left")
     is_rare = " AND ".join([f"{size} IS NULL", *(f"{key} IS NOT NULL" for key in keys)])
     rare = tried.where(is_rare).select(*rows.columns).join(lookup.frame.hint("merge"), keys, "left")
     return tried.where(f"NOT ({is_rare})").unionByName(rare)
@@ -38,5 +39,19 @@ def look_up_category(rows: DataFrame, labels: SizedTable, column: str, **values:
     """
     entries = labels.frame.where(f"dimension = '{column}'")
     wanted = entries.select(*named(**{column: "category"}, **values, _frequency="row_count"))
-    joined = join_lookup(rows, replace(labels, frame=wanted), [column], "_frequency")
-    return joined.drop("_frequency")
+    # If all labels fit, so does any part of them; if not, this dimension still may.
+    all_fit = labels.total_bytes <= _broadcast_limit(rows)
+    lookup = replace(labels, frame=wanted) if all_fit else sized(wanted)
+    return join_lookup(rows, lookup, [column], "_frequency").drop("_frequency")
+
+
+def with_totals(table: DataFrame, label: str, **totals: str) -> DataFrame:
+    """Add aggregates over all rows with the same ``label``, without a window over those rows.
+
+    The label must be one that ``one_row_per`` made: its few values are what bounds the broadcast.
+    """
+    return table.join(F.broadcast(table.groupBy(label).agg(*named(**totals))), label)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

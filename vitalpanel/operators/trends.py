@@ -5,7 +5,7 @@ Each operator first reduces the rows to means, so a window holds at most one row
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalpanel.columns import CATEGORIES, COHORT
@@ -27,17 +27,15 @@ def yearly_change(rows: DataFrame, keys: Sequence[str] = CATEGORIES, span: int =
         .groupBy(*keys, "data_year")
         .agg(*named(mean_life_expectancy="avg(life_expectancy)"))
     )
-    by_year = f"PARTITION BY {', '.join(keys)} ORDER BY calendar_year"
-    year_before = f"({by_year} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    prior_mean = f"max(mean_life_expectancy) OVER {year_before}"
-    recent_years = f"({by_year} RANGE BETWEEN {span - 1} PRECEDING AND CURRENT ROW)"
+    by_year = Window.partitionBy(*keys).orderBy("calendar_year")
+    year_before, recent_years = by_year.rangeBetween(-1, -1), by_year.rangeBetween(1 - span, 0)
+    mean = F.col("mean_life_expectancy")
+    # Counting back from a mistyped year could overflow 32 bits.
     return means.select("*", *named(calendar_year="bigint(data_year)")).select(
         *means.columns,
-        *named(
-            change_from_prior=f"mean_life_expectancy - {prior_mean}",
-            moving_mean=f"avg(mean_life_expectancy) OVER {recent_years}",
-            years_used=f"int(count(*) OVER {recent_years})",
-        ),
+        (mean - F.max(mean).over(year_before)).alias("change_from_prior"),
+        F.avg(mean).over(recent_years).alias("moving_mean"),
+        F.count("*").over(recent_years).cast("int").alias("years_used"),
     )
 
 

@@ -34,8 +34,7 @@ def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend: mean death rate and life expectancy per year, numbered in year order."""
     trend = descriptive.yearly_means(record_summary(spark, data_dir, "data_year"))
-    # One row per calendar year is left, so a single task can number them.
-    return trend.select("*", *named(sort_position="row_number() OVER (ORDER BY data_year)"))
+    return with_rank(sized(trend), "sort_position", ["data_year"])
 
 
 def yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from vitalpanel.columns import CATEGORIES
 from vitalpanel.functions.statistics import percent
 from vitalpanel.functions.syntax import named
+from vitalpanel.operators.lookup import with_totals
 from vitalpanel.operators.reshape import one_row_per
 from vitalpanel.regression.features import NORMALISED_FEATURES, RAW_FEATURES, TERMS, parse_inputs
 from vitalpanel.regression.linear import LinearModel
@@ -81,11 +82,9 @@ def input_drift(known: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("input", "level")
         .agg(*named(known="sum(if(is_new, 0, count))", new="sum(if(is_new, count, 0))"))
     )
-    # One row per input, however large the tables are.
-    totals = levels.groupBy("input").agg(*named(known_count="sum(known)", new_count="sum(new)"))
     excess = f"{percent('new', 'new_count')} - {percent('known', 'known_count')}"
     return (
-        levels.join(totals.hint("broadcast"), "input")
+        with_totals(levels, "input", known_count="sum(known)", new_count="sum(new)")
         .groupBy("input", "known_count", "new_count")
         .agg(
             *named(

@@ -8,7 +8,7 @@ An *inbox* is a folder that holds each delivery in a subfolder ``file_id=<number
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel.columns import SOURCE_COLUMNS, SOURCE_HEADERS
@@ -20,8 +20,9 @@ HEADER_SCHEMA = ", ".join(f"`{header}` string" for header in SOURCE_HEADERS)
 DELIVERY_FOLDER = "/file_id="
 # Spark's reader takes a line for blank if it has nothing but spaces and control characters.
 IS_NOT_BLANK = r"ascii(line_text) > 32 OR line_text RLIKE r'[^\x00-\x20]'"
-SHORTEST_PIECE = 5_000
-LINES_PER_WRITER = 4_000_000
+SHORTEST_PIECE = 10_000
+LINES_PER_WRITER = 8_000_000
+PIECES_PER_WRITER = 4
 
 
 def read_csv(
@@ -65,34 +66,32 @@ def delivery_ids(inbox_rows: DataFrame) -> set[int]:
     return file_ids
 
 
-def restore_files(lines: DataFrame, inbox: str, lines_per_piece: int | None = None) -> None:
+def restore_files(lines: DataFrame, inbox: str, shortest_piece: int = SHORTEST_PIECE) -> None:
     """Write archived lines (``file_id``, ``line_no``, ``line_text``) into a new inbox.
 
-    A long file is cut into pieces, by default short enough for all cores to share the work. Each
-    piece after the one with the file's header starts with a copy of that header, and so is a CSV
-    file by itself.
+    A short file is restored exactly. The lines of a long one are dealt out to several pieces, so
+    that all cores share the work. Each piece gets the file's header and is a CSV file by itself.
     """
     line_count, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
     writers = max(cores, line_count // LINES_PER_WRITER)
-    lines_per_piece = lines_per_piece or max(line_count // (2 * writers), SHORTEST_PIECE)
-    body = lines.selectExpr(
-        "file_id", f"line_no div {lines_per_piece} AS piece", "line_no", "line_text"
+    lines_per_piece = max(line_count // (PIECES_PER_WRITER * writers), shortest_piece)
+    layout = named(
+        piece_count=f"ceil(count(*) / {lines_per_piece})",
+        header_no=f"min(if({IS_NOT_BLANK}, line_no, NULL))",
     )
-    first_lines = (
-        body.where(IS_NOT_BLANK)
-        .groupBy("file_id", "piece")
-        .agg(*named(first_line="min_by(line_text, line_no)"))
-    )
-    earlier_pieces = (
-        Window.partitionBy("file_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    headers = first_lines.select(
-        "file_id", "piece", F.first("first_line").over(earlier_pieces).alias("line_text")
-    ).where("line_text IS NOT NULL")
+    # There can only be a few long files per writer, which bounds the broadcast.
+    long_files = F.broadcast(lines.groupBy("file_id").agg(*layout).where("piece_count > 1"))
+    pieces = """
+        CASE
+            WHEN piece_count IS NULL THEN array(0)
+            WHEN line_no = header_no THEN sequence(0, piece_count - 1)
+            ELSE array(pmod(xxhash64(line_no), piece_count))
+        END"""
     (
-        body.unionByName(headers, allowMissingColumns=True)
+        lines.join(long_files, "file_id", "left")
+        .selectExpr("file_id", f"explode({pieces}) AS piece", "line_no", "line_text")
         .repartition(writers, "file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_no"))
+        .sortWithinPartitions("file_id", "piece", "line_no")
         .drop("line_no")
         .write.partitionBy("file_id", "piece")
         .text(inbox)
