@@ -28,13 +28,22 @@ def test_jobs_on_csv_files(spark, inbox, tmp_path, capsys, command, table, print
     assert not Store(spark, str(tmp_path)).read_latest(table).isEmpty()
 
 
-def test_watch(spark, odd_data, inbox, tmp_path):
-    main(["watch", inbox, str(tmp_path), "--batch-bytes", "20000"])
+def test_stream_of_an_inbox(spark, odd_data, inbox, tmp_path):
+    main(["stream", "load", inbox, str(tmp_path), "--batch-bytes", "20000"])
     store = Store(spark, str(tmp_path / "tables"))
     assert store.last_number() > 0
     assert_matches_sql(store.read("loaded"), sql_of("stream_csv_load"), odd_data)
 
 
+def test_stream_of_revisions(spark, odd_data, tmp_path):
+    command = ["stream", "alerts", f"{odd_data}/mortality_revisions.parquet", str(tmp_path)]
+    with pytest.raises(SystemExit, match="needs --records"):
+        main(command)
+    main([*command, "--records", f"{odd_data}/mortality_records.parquet"])
+    alerts = Store(spark, str(tmp_path / "tables")).read("alerts")
+    assert_matches_sql(alerts, sql_of("stream_outlier_alerts"), odd_data)
+
+
 def test_revise(spark, odd_data, tmp_path):
     tables = [f"{odd_data}/mortality_{name}.parquet" for name in ("records", "revisions")]
     main(["revise", *tables, str(tmp_path), "--snapshot"])
@@ -42,12 +51,14 @@ def test_revise(spark, odd_data, tmp_path):
     assert_matches_sql(records, sql_of("merge_revisions"), odd_data)
 
 
-@pytest.mark.usefixtures("spark")
-def test_train_then_score(odd_data, tmp_path, capsys):
-    model = str(tmp_path / "model")
+def test_train_then_score(spark, odd_data, tmp_path, capsys):
+    model, requests = str(tmp_path / "model"), f"{odd_data}/scoring_requests.parquet"
     main(["train", f"{odd_data}/mortality_records.parquet", model])
-    main(["score", model, f"{odd_data}/scoring_requests.parquet", str(tmp_path / "answers")])
+    main(["score", model, requests, str(tmp_path / "answers")])
     assert "unknown_race" in capsys.readouterr().out
+    main(["stream", "answers", requests, str(tmp_path), "--model", model])
+    predictions = Store(spark, str(tmp_path / "tables")).read("predictions")
+    assert_matches_sql(predictions, sql_of("stream_scoring"), odd_data)
 
 
 @pytest.mark.parametrize(

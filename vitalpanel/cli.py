@@ -1,6 +1,6 @@
 """The command line: one subcommand per job."""
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +12,35 @@ from vitalpanel.jobs.regression import DEFAULT_SETTINGS, RegressionSettings, run
 from vitalpanel.jobs.revising import RecordTable
 from vitalpanel.jobs.scoring import all_answers, score_requests
 from vitalpanel.jobs.studies import STUDIES, run_study
+from vitalpanel.operators.cleaning import clean
+from vitalpanel.operators.outliers import SigmaRule
+from vitalpanel.operators.summary import Summary
 from vitalpanel.plans.catalog import all_queries
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.session import build_session
 from vitalpanel.sources.csv_files import stream_inbox
 from vitalpanel.sources.store import Store
-from vitalpanel.streaming.intake import load_rows
+from vitalpanel.sources.tables import RECORD_SCHEMA, REQUEST_SCHEMA, REVISION_SCHEMA, stream_parquet
+from vitalpanel.streaming import intake, models, revisions
 
 SHOWN_ROWS = 30
 SHOWN_WIDTH = 40
+BATCH_BYTES = 64 * 2**30
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
+# Each streaming job, the schema of its Parquet input (None for an inbox), and the option it needs.
+STREAMS = {
+    "load": (intake.load_rows, None, None),
+    "yearly_stats": (intake.yearly_stats, RECORD_SCHEMA, None),
+    "daily_intake": (intake.daily_intake, RECORD_SCHEMA, None),
+    "refit": (models.refit_per_group, RECORD_SCHEMA, None),
+    "versions": (revisions.latest_versions, REVISION_SCHEMA, None),
+    "alerts": (revisions.outlier_alerts, REVISION_SCHEMA, "records"),
+    "daily_error": (models.daily_error, REVISION_SCHEMA, "model"),
+    "answers": (models.answer_requests, REQUEST_SCHEMA, "model"),
+}
+
+Command = Callable[[SparkSession, Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,13 +50,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.getActiveSession() or build_session("vitalpanel", settings), args)
 
 
-def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+def analyse(spark: SparkSession, args: Namespace) -> None:
     """Run the exploratory analysis on CSV files and store its tables."""
     report = run_analysis(spark, args.csv, args.output, by_header=args.by_header, sep=args.sep)
-    _show_tables(report, SECTIONS)
+    _show_tables(report, [*SECTIONS, "outlier_rows"])
 
 
-def regress(spark: SparkSession, args: argparse.Namespace) -> None:
+def regress(spark: SparkSession, args: Namespace) -> None:
     """Fit an elastic net on CSV files and store its diagnostics and predictions."""
     net = ElasticNet(args.penalty, args.l1_share)
     settings = RegressionSettings(
@@ -51,22 +68,12 @@ def regress(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_tables(report, ["run", "coefficients", "history", "metrics", "predictions"])
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load(spark: SparkSession, args: Namespace) -> None:
     """Load the new deliveries of an inbox into a table and a quarantine."""
     _show("ledger", load_deliveries(spark, args.inbox, args.output).read("ledger"))
 
 
-def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream the cleaned rows of an inbox into a table."""
-    files = stream_inbox(spark, args.inbox, maxBytesPerTrigger=args.batch_bytes)
-    job = load_rows(files, args.output)
-    if args.every:
-        job.start(args.every).awaitTermination()
-    else:
-        job.catch_up()
-
-
-def revise(spark: SparkSession, args: argparse.Namespace) -> None:
+def revise(spark: SparkSession, args: Namespace) -> None:
     """Apply revisions to the records and refresh the means by year, race and sex."""
     records = RecordTable(spark.read.parquet(args.records), f"{args.output}/records")
     means = GroupMeans(records, f"{args.output}/means")
@@ -77,7 +84,7 @@ def revise(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("means", means.compare(before, means.refresh()))
 
 
-def train(spark: SparkSession, args: argparse.Namespace) -> None:
+def train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model on records and save it with its vocabulary."""
     net = ElasticNet(args.penalty, args.l1_share)
     predictor = Predictor.train(spark.read.parquet(args.records), net)
@@ -85,19 +92,42 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("coefficients", predictor.model.terms(spark))
 
 
-def score(spark: SparkSession, args: argparse.Namespace) -> None:
+def score(spark: SparkSession, args: Namespace) -> None:
     """Answer requests with a saved model."""
     answers = score_requests(spark.read.parquet(args.requests), args.model, args.output)
     _show("outcomes", all_answers(answers).groupBy("status").count())
 
 
-def study(spark: SparkSession, args: argparse.Namespace) -> None:
+def study(spark: SparkSession, args: Namespace) -> None:
     """Run a study of the records and store all its tables."""
     for name, table in run_study(args.name, spark.read.parquet(args.records), args.output).items():
         _show(name, table)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that appear in a folder."""
+    make_job, schema, option = STREAMS[args.name]
+    if option and not getattr(args, option):
+        raise SystemExit(f"The stream '{args.name}' needs --{option}.")
+    fixed = []
+    if option == "model":
+        fixed.append(Predictor.load(spark, args.model))
+    elif option == "records":
+        fixed.append(SigmaRule.learn(Summary.of(clean(spark.read.parquet(args.records)), ())))
+
+    if schema:
+        rows = stream_parquet(spark, args.folder, schema, maxBytesPerTrigger=args.batch_bytes)
+    else:
+        rows = stream_inbox(spark, args.folder, maxBytesPerTrigger=args.batch_bytes)
+    job = make_job(rows, args.output, *fixed)
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up()
+        _show(args.name, job.read())
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = all_queries()[args.name](spark, args.data)
     if args.output:
@@ -106,48 +136,47 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(args.name, result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="vitalpanel")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="vitalpanel")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     subcommands = parser.add_subparsers(required=True)
 
-    def add(command: Command, *paths: str, options: Sequence[argparse.ArgumentParser] = ()):
-        subcommand = subcommands.add_parser(command.__name__, help=command.__doc__, parents=options)
+    def add(command: Command, *paths: str, names: Iterable[str] = ()) -> ArgumentParser:
+        subcommand = subcommands.add_parser(command.__name__, help=command.__doc__)
         subcommand.set_defaults(command=command)
+        if names:
+            subcommand.add_argument("name", choices=names, metavar="name", help="%(choices)s")
         for path in paths:
             subcommand.add_argument(path)
         return subcommand
 
-    csv = argparse.ArgumentParser(add_help=False)
-    csv.add_argument("--sep", default=",", help="the field separator")
-    csv.add_argument("--by-header", action="store_true", help="find columns by name, not position")
-    net = argparse.ArgumentParser(add_help=False)
-    net.add_argument("--penalty", type=float, default=DEFAULT_NET.penalty)
-    net.add_argument("--l1-share", type=float, default=DEFAULT_NET.l1_share)
-
-    add(analyse, "csv", "output", options=[csv])
-    regressing = add(regress, "csv", "output", options=[csv, net])
+    analysing = add(analyse, "csv", "output")
+    regressing = add(regress, "csv", "output")
+    add(load, "inbox", "output")
+    revising = add(revise, "records", "revisions", "output")
+    training = add(train, "records", "model")
+    add(score, "model", "requests", "output")
+    add(study, "records", "output", names=STUDIES)
+    streaming = add(stream, "folder", "output", names=STREAMS)
+    querying = add(query, "data", names=all_queries())
+
+    for reading in (analysing, regressing):
+        reading.add_argument("--sep", default=",", help="the field separator")
+        reading.add_argument("--by-header", action="store_true", help="find columns by their names")
+    for fitting in (regressing, training):
+        fitting.add_argument("--penalty", type=float, default=DEFAULT_NET.penalty)
+        fitting.add_argument("--l1-share", type=float, default=DEFAULT_NET.l1_share)
     regressing.add_argument("--max-iterations", type=int, default=DEFAULT_SETTINGS.max_iterations)
     regressing.add_argument("--train-share", type=float, default=DEFAULT_SETTINGS.train_share)
     regressing.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
     regressing.add_argument("--spark-ml", action="store_true", help="use Spark ML's optimiser")
-    add(load, "inbox", "output")
-    watching = add(watch, "inbox", "output")
-    watching.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    watching.add_argument("--batch-bytes", type=int, default=2**36, help="input per batch")
-    revising = add(revise, "records", "revisions", "output")
     revising.add_argument("--snapshot", action="store_true", help="also store all current records")
-    add(train, "records", "model", options=[net])
-    add(score, "model", "requests", "output")
-    studying = add(study)
-    studying.add_argument("name", choices=STUDIES)
-    studying.add_argument("records")
-    studying.add_argument("output")
-    querying = add(query)
-    querying.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    querying.add_argument("data")
+    streaming.add_argument("--model", help="the folder of a saved model")
+    streaming.add_argument("--records", help="the records that set the alert thresholds")
+    streaming.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+    streaming.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
     querying.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 

@@ -71,6 +71,7 @@ def restore_files(lines: DataFrame, inbox: str, shortest_piece: int = SHORTEST_P
 
     A short file is restored exactly. The lines of a long one are dealt out to several pieces, so
     that all cores share the work. Each piece gets the file's header and is a CSV file by itself.
+    Any further column of the lines becomes a level of folders above the deliveries.
     """
     line_count, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
     writers = max(cores, line_count // LINES_PER_WRITER)
@@ -87,13 +88,14 @@ def restore_files(lines: DataFrame, inbox: str, shortest_piece: int = SHORTEST_P
             WHEN line_no = header_no THEN sequence(0, piece_count - 1)
             ELSE array(pmod(xxhash64(line_no), piece_count))
         END"""
+    levels = [*lines.drop("file_id", "line_no", "line_text").columns, "file_id", "piece"]
     (
         lines.join(long_files, "file_id", "left")
-        .selectExpr("file_id", f"explode({pieces}) AS piece", "line_no", "line_text")
-        .repartition(writers, "file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "line_no")
+        .selectExpr(*lines.columns, f"explode({pieces}) AS piece")
+        .repartition(writers, *levels)
+        .sortWithinPartitions(*levels, "line_no")
         .drop("line_no")
-        .write.partitionBy("file_id", "piece")
+        .write.partitionBy(*levels)
         .text(inbox)
     )
 

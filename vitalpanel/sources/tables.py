@@ -63,10 +63,12 @@ def stream_parquet(
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
-    """A few computed rows, such as a model's terms, as a table that needs no task to be read."""
+    """A few computed rows, such as a model's terms, as a table that keeps their order."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows, strict=True)) or [()] * len(struct)
-    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), struct.names), struct)
+    # Unlike a list, an Arrow table becomes part of the plan and starts no Python worker.
+    arrow_table = pa.table(list(map(pa.array, columns)), struct.names)
+    return spark.createDataFrame(arrow_table, struct).coalesce(1)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -33,24 +33,24 @@ def replay_table(table: DataFrame, make_job: JobFactory, waves: int = WAVES) ->
     in_waves.write.partitionBy("wave").parquet(f"{folder}/waiting")
     make_folder(spark, f"{folder}/inbox")
     job = make_job(stream_parquet(spark, f"{folder}/inbox", table.schema), folder)
-    return _run_in_waves(job, folder, waves)
+    return _run_in_waves(job, folder)
 
 
 def replay_files(lines: DataFrame, make_job: JobFactory, waves: int = WAVES) -> StreamJob:
     """Feed archived CSV files to a job; each file arrives whole."""
     spark = lines.sparkSession
     folder = new_folder(spark, "replay")
-    restore_files(lines, f"{folder}/waiting")
+    in_waves = lines.selectExpr("*", f"pmod(hash(file_id), {waves}) AS wave")
+    restore_files(in_waves, f"{folder}/waiting")
     make_folder(spark, f"{folder}/inbox")
-    return _run_in_waves(make_job(stream_inbox(spark, f"{folder}/inbox"), folder), folder, waves)
+    job = make_job(stream_inbox(spark, f"{folder}/inbox"), folder)
+    return _run_in_waves(job, folder)
 
 
-def _run_in_waves(job: StreamJob, folder: str, waves: int) -> StreamJob:
+def _run_in_waves(job: StreamJob, folder: str) -> StreamJob:
     job = _sized_for(job, folder_bytes(job.spark, f"{folder}/waiting"))
-    waiting = matching_paths(job.spark, f"{folder}/waiting/*=*")
-    for wave in range(min(waves, len(waiting))):
-        for arrival in waiting[wave::waves]:
-            move_folder(job.spark, arrival, f"{folder}/inbox/{basename(arrival)}")
+    for wave in matching_paths(job.spark, f"{folder}/waiting/wave=*"):
+        move_folder(job.spark, wave, f"{folder}/inbox/{basename(wave)}")
         job.catch_up()
     return job
 
