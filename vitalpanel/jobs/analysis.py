@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.columns import CATEGORIES, COHORT, MEASURES
+from vitalpanel.columns import CATEGORIES, COHORT, MEASURES, SOURCE_COLUMNS
 from vitalpanel.concurrency import concurrently
 from vitalpanel.operators import charts, descriptive
-from vitalpanel.operators.cleaning import parse, preview, row_counts
+from vitalpanel.operators.cleaning import first_rows, parse, preview, row_counts
 from vitalpanel.operators.outliers import SigmaRule
 from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.operators.summary import Summary
@@ -69,7 +69,7 @@ def run_analysis(spark: SparkSession, csv_path: str, output: str, **csv_options:
 
 def analyse(text_rows: DataFrame) -> Tables:
     """The previews, the sections, the outlier listing and the chart data, each sorted, by name."""
-    typed = staged(parse(text_rows), "typed-rows")
+    typed = staged(parse(text_rows.select(*SOURCE_COLUMNS)), "typed-rows")
     kept = without_nulls(typed, "life_expectancy")
     summary = Summary.of(kept).checkpointed()
     chapters = [
@@ -101,7 +101,7 @@ def _overview(typed: DataFrame, kept: DataFrame, summary: Summary) -> Tables:
 def _trend(summary: Summary) -> Tables:
     means = descriptive.yearly_means(summary)
     return {
-        "preview_year": preview(means, TREND_PREVIEW_ROWS, ["data_year"]),
+        "preview_year": first_rows(means, ["data_year"], TREND_PREVIEW_ROWS),
         "year": means.orderBy("data_year"),
         "year_extremes": descriptive.yearly_extremes(summary),
         "line_charts": charts.line_series(summary).orderBy("series", "point_no"),

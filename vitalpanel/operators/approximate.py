@@ -14,8 +14,8 @@ from vitalpanel.operators.reshape import one_row_per, without_nulls
 from vitalpanel.sources.scratch import sized
 
 PERCENTILES = (1, 5, 50, 95, 99)
-# With this size, a KLL sketch misses a rank by less than 0.02% in 99 of 100 cases.
-KLL_SIZE = 16_384
+# With this size, a KLL sketch misses a rank by less than 0.04% in 99 of 100 cases.
+KLL_SIZE = 8_192
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
 HLL_BITS = 14
 MERGE_SHARDS = 256

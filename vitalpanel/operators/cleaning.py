@@ -9,6 +9,7 @@ from vitalpanel.columns import MEASURES
 from vitalpanel.functions.parsing import number, whole_number
 from vitalpanel.functions.syntax import evaluated_once, named
 from vitalpanel.operators.reshape import without_nulls
+from vitalpanel.sources.tables import small_table
 
 PREVIEW_ROWS = 20
 
@@ -58,6 +59,14 @@ def row_counts(parsed: DataFrame, measure: str = "life_expectancy") -> DataFrame
     return parsed.agg(*named(rows_read="count(*)", rows_kept=f"count({measure})"))
 
 
-def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
-    """A few rows to look at: any, or with ``order_by`` the first, found without a full sort."""
-    return (rows.orderBy(*order_by) if order_by else rows).limit(count)
+def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """Any few rows of a table of numbers and text, to store beside a report.
+
+    They are taken at once from as few partitions as needed; writing a ``limit`` would open all.
+    """
+    return small_table(rows.sparkSession, rows.take(count), rows.schema)
+
+
+def first_rows(rows: DataFrame, order_by: Sequence[str], count: int = PREVIEW_ROWS) -> DataFrame:
+    """The first few rows in an order, found without a full sort."""
+    return rows.orderBy(*order_by).limit(count)

@@ -60,7 +60,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty cleaned records that were loaded first."""
-    return cleaning.preview(cleaned_records(spark, data_dir), order_by=["record_id"])
+    return cleaning.first_rows(cleaned_records(spark, data_dir), ["record_id"])
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from vitalpanel.regression.features import (
 from vitalpanel.regression.linear import LinearModel, training_moments
 from vitalpanel.regression.split import training_part, with_keyed_split
 from vitalpanel.regression.vocabulary import Vocabulary
-from vitalpanel.sources.scratch import sized
+from vitalpanel.sources.scratch import measured
 from vitalpanel.sources.store import Store
 from vitalpanel.sources.tables import small_table
 
@@ -57,7 +57,7 @@ class Predictor:
         store = Store(spark, folder)
         version = store.last_number()
         [saved] = store.read("model", version, version).collect()
-        vocabulary = Vocabulary(sized(store.read("vocabulary", version, version)))
+        vocabulary = Vocabulary(measured(store.read("vocabulary", version, version)))
         model = LinearModel(saved.features, np.array(saved.weights))
         return cls(vocabulary, model, saved.train_rmse)
 

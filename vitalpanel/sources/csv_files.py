@@ -4,7 +4,8 @@ Files have a header, commas between fields and double quotes around fields that
 is tolerant: blank lines are skipped, short lines are padded with nulls, extra fields are dropped
 and an empty field is null. Nothing is trimmed or cast.
 
-An *inbox* is a folder that holds each delivery in a subfolder ``file_id=<number>``.
+An *inbox* is a folder that holds each delivery in a subfolder ``file_id=<number>``. A delivery
+must be complete when it appears there, so upload it elsewhere and then move it in.
 """
 
 from pyspark.errors import AnalysisException

@@ -17,7 +17,7 @@ BYTES_PER_FIELD = 16
 
 @dataclass(frozen=True)
 class SizedTable:
-    """A checkpointed table with its measured size, so that a plan can be chosen to fit it."""
+    """A stored table with its measured size, so that a plan can be chosen to fit it."""
 
     frame: DataFrame
     row_count: int
@@ -57,7 +57,11 @@ def checkpointed(table: DataFrame) -> DataFrame:
 
 def sized(table: DataFrame) -> SizedTable:
     """Checkpoint a table of scalar columns and measure it."""
-    frame = checkpointed(table)
+    return measured(checkpointed(table))
+
+
+def measured(frame: DataFrame) -> SizedTable:
+    """Measure a table of scalar columns that is stored already."""
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     width = " + ".join([f"{BYTES_PER_FIELD * len(frame.columns)}L", *texts])
     [size] = frame.selectExpr("count(*)", f"sum({width})", f"max({width})").collect()
