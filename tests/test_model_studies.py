@@ -23,7 +23,7 @@ from vitalpanel.regression.bootstrap import bootstrap_intervals
 from vitalpanel.regression.features import NUMERIC_FEATURES, RAW_FEATURES
 from vitalpanel.regression.grouped import fit_per_group
 from vitalpanel.regression.linear import WEIGHT_COLUMNS
-from vitalpanel.regression.nonlinear import fit_tree
+from vitalpanel.regression.nonlinear import fit_forest
 from vitalpanel.regression.robust import fit_huber
 from vitalpanel.regression.selection import cross_validate
 from vitalpanel.regression.split import held_out_part, training_part
@@ -175,7 +175,7 @@ def test_huber_fits_a_constant_label_exactly(spark, odd_data):
     assert (found.objective, found.test_mae) == pytest.approx((0, 0), abs=1e-9)
 
 
-def test_the_tree_beats_the_line_on_held_out_rows(spark, data):
+def test_the_forest_beats_the_line_on_held_out_rows(spark, data):
     found = models.nonlinear_regression(spark, data).toPandas().set_index("record_id").sort_index()
     linear = sql_frame("linreg_predict", data).set_index("record_id").sort_index()
     assert list(found.index) == list(linear.index)
@@ -185,10 +185,10 @@ def test_the_tree_beats_the_line_on_held_out_rows(spark, data):
     assert errors.prediction < 0.9 * errors.linear_prediction
 
 
-def test_the_tree_is_the_same_in_every_run(spark, medium_data):
+def test_the_forest_is_the_same_in_every_run(spark, medium_data):
     rows = split_records(spark, medium_data)
     first, second = (
-        fit_tree(train).predict(held_out_part(rows)).select("record_id", "prediction")
+        fit_forest(train).predict(held_out_part(rows)).select("record_id", "prediction")
         for train in (training_part(rows), training_part(rows).repartition(5))
     )
     assert_rows(first, second.collect())

@@ -18,7 +18,7 @@ from vitalpanel.regression.linear import (
     summarise_split,
     training_moments,
 )
-from vitalpanel.regression.nonlinear import fit_tree
+from vitalpanel.regression.nonlinear import fit_forest
 from vitalpanel.regression.one_hot import fit_one_hot
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.regression.robust import fit_huber
@@ -114,11 +114,11 @@ def robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonlinear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regression tree's prediction for every held-out record, beside the elastic net's."""
+    """The prediction of regression trees for every held-out record, beside the elastic net's."""
     rows = split_records(spark, data_dir)
     train = training_part(rows)
     with_linear = fit_linear(train).predict(held_out_part(rows), "linear_prediction")
-    with_both = fit_tree(train).predict(with_linear)
+    with_both = fit_forest(train).predict(with_linear)
     return with_both.select("record_id", "label", "linear_prediction", "prediction")
 
 

@@ -1,4 +1,4 @@
-"""A regression tree on the four raw inputs, to show what a straight line misses.
+"""Regression trees on the four raw inputs, to show what a straight line misses.
 
 Life expectancy falls ever more slowly as the death rate rises, and a death rate with a slipped
 decimal point says nothing about it. A tree can follow the curve and ignore such rates.
@@ -6,7 +6,7 @@ decimal point says nothing about it. A tree can follow the curve and ignore such
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from vitalpanel.columns import SEED
@@ -15,49 +15,55 @@ from vitalpanel.regression.features import as_vector
 from vitalpanel.regression.linear import NoTrainingRows
 from vitalpanel.sources.scratch import sized
 
-POINTS_PER_TASK = 20_000
-# What the tree sees: whole years, death rates in steps of 2%, and the codes.
+# What the trees see: whole years, death rates in steps of 2%, and the codes.
 GRID = {
     "year_step": "rint(year_value)",
     "rate_step": "signum(death_rate) * rint(log1p(abs(death_rate)) / 0.02D)",
     "sex_step": "sex_code",
     "race_step": "race_code",
 }
+POINTS_PER_TASK = 10_000
+# One tree is steady enough on this many points. On fewer, several are averaged.
+POINTS_FOR_ONE_TREE = 50_000
+MOST_TREES = 24
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """A fitted tree. It predicts for any finite inputs, also for codes that it has not seen."""
+class Forest:
+    """Fitted trees. They predict for any finite inputs, also for codes that they have not seen."""
 
-    tree: DecisionTreeRegressionModel
+    model: RandomForestRegressionModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that have the raw features."""
         on_grid = rows.withColumn("_point", as_vector(GRID.values()))
-        return self.tree.transform(on_grid).drop("_point")
+        return self.model.transform(on_grid).drop("_point")
 
 
-def fit_tree(
-    train: DataFrame, max_depth: int = 10, min_leaf_points: int = 12, seed: int = SEED
-) -> TreeModel:
-    """Grow the tree from all training rows.
+def fit_forest(
+    train: DataFrame, max_depth: int = 10, min_leaf_points: int = 5, seed: int = SEED
+) -> Forest:
+    """Grow the trees from all training rows.
 
     Spark ML takes one pass per level. For squared error, the mean and count of each grid point say
     as much as its rows do, so the rows are read once and the passes run on the occupied points.
     """
-    means = train.groupBy(*named(**GRID)).agg(*named(label="avg(label)", weight="count(*)"))
-    points = sized(means)
+    points = sized(train.groupBy(*named(**GRID)).agg(*named(label="avg(label)", weight="count(*)")))
     if not points.row_count:
         raise NoTrainingRows
-    # Candidate splits come from a seeded sample, which is repeatable only in a fixed arrangement.
+    # The learner samples with a seed, which is repeatable only in a fixed arrangement.
     in_parts = points.frame.repartition(1 + points.row_count // POINTS_PER_TASK, *GRID)
     arranged = in_parts.sortWithinPartitions(*GRID).withColumn("_point", as_vector(GRID))
-    learner = DecisionTreeRegressor(
+    tree_count = min(1 + POINTS_FOR_ONE_TREE // points.row_count, MOST_TREES)
+    learner = RandomForestRegressor(
         featuresCol="_point",
         weightCol="weight",
+        numTrees=tree_count,
+        bootstrap=tree_count > 1,
+        featureSubsetStrategy="all",
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_points,
-        maxBins=256,
+        maxBins=128,
         seed=seed,
     )
-    return TreeModel(learner.fit(arranged))
+    return Forest(learner.fit(arranged))
