@@ -1,5 +1,6 @@
 """Commits, upserts and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -55,7 +56,15 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypat
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert scratch.new_folder(spark, "any").startswith(root)
-    assert all(root in file for file in scratch.staged(spark.range(3), "any").inputFiles())
+
+
+def test_a_staged_table_is_removed_and_nothing_else(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    with scratch.staged(spark.range(3), "any") as table:
+        assert table.count() == 3
+        assert len(set(root.iterdir()) - before) == 1
+    assert set(root.iterdir()) == before
 
 
 def session_without_a_folder(master: str, chosen: list[str]) -> SimpleNamespace:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.columns import CATEGORIES, COHORT, MEASURES, SOURCE_COLUMNS
+from vitalpanel.columns import CATEGORIES, COHORT, MEASURES
 from vitalpanel.concurrency import concurrently
 from vitalpanel.operators import charts, descriptive
 from vitalpanel.operators.cleaning import first_rows, parse, preview, row_counts
@@ -63,13 +63,13 @@ SECTIONS = {
 def run_analysis(spark: SparkSession, csv_path: str, output: str, **csv_options: object) -> Store:
     """Analyse the CSV files and store all tables of :func:`analyse` as one commit."""
     report = Store(spark, output)
-    report.append(**analyse(read_csv(spark, csv_path, **csv_options)))
+    with staged(parse(read_csv(spark, csv_path, **csv_options)), "typed-rows") as typed:
+        report.append(**analyse(typed))
     return report
 
 
-def analyse(text_rows: DataFrame) -> Tables:
+def analyse(typed: DataFrame) -> Tables:
     """The previews, the sections, the outlier listing and the chart data, each sorted, by name."""
-    typed = staged(parse(text_rows.select(*SOURCE_COLUMNS)), "typed-rows")
     kept = without_nulls(typed, "life_expectancy")
     summary = Summary.of(kept).checkpointed()
     chapters = [
@@ -79,7 +79,7 @@ def analyse(text_rows: DataFrame) -> Tables:
         partial(_bar_charts, summary),
         partial(_outliers, kept, summary),
     ]
-    return reduce(or_, concurrently(text_rows.sparkSession, chapters))
+    return reduce(or_, concurrently(typed.sparkSession, chapters))
 
 
 def report_figures(report: Store) -> DataFrame:

@@ -46,21 +46,22 @@ def run_regression(
     **csv_options: object,
 ) -> Store:
     """Fit a model on the CSV files and store all tables of :func:`regress` as one commit."""
+    # Lines have no key, so they draw their part as they are read and keep it in the staged table.
+    lines = read_csv(spark, csv_path, **csv_options)
+    drawn = with_random_split(lines, settings.train_share, settings.seed)
+    typed = cast_measures(drawn, ["data_year", *MEASURES])
     report = Store(spark, output)
-    report.append(**regress(read_csv(spark, csv_path, **csv_options), settings))
+    with staged(without_nulls(typed, "life_expectancy"), "labelled-rows") as cleaned:
+        report.append(**regress(cleaned, settings))
     return report
 
 
-def regress(text_rows: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS) -> Tables:
-    """The tables that describe one fit on a random part of the rows, by name.
+def regress(cleaned: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS) -> Tables:
+    """The tables that describe one fit on cleaned rows that have a ``split``, by name.
 
     ``predictions`` has every usable row with its part; only training rows have a residual.
     """
-    spark = text_rows.sparkSession
-    # Lines have no key, so they draw their part as they are read and keep it in the staged table.
-    drawn = with_random_split(text_rows, settings.train_share, settings.seed)
-    typed = cast_measures(drawn, ["data_year", *MEASURES])
-    cleaned = staged(without_nulls(typed, "life_expectancy"), "labelled-rows")
+    spark = cleaned.sparkSession
     features = prepare_features(cleaned)
     holdout = summarise_split(features.usable)
     budget = {"net": settings.net, "max_iterations": settings.max_iterations}

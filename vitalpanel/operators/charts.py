@@ -14,6 +14,7 @@ from vitalpanel.operators.summary import Summary
 from vitalpanel.sources.scratch import checkpointed, sized
 
 BIN_WIDTHS = {"life_expectancy": 1.0, "death_rate": 50.0}
+CELLS_PER_TASK = 1_000_000
 
 
 def line_series(summary: Summary, period: str = "data_year") -> DataFrame:
@@ -38,11 +39,7 @@ def bar_matrix(summary: Summary, category: str = "race", series: str = "sex") ->
     pair = [category, series]
     means = [f"mean_{measure}" for measure in summary.measures]
     bars = checkpointed(without_nulls(summary.by(*pair), *pair).select(*pair, *means))
-    categories = with_rank(sized(bars.select(category).distinct()), "category_no", [category])
-    labels = sized(bars.groupBy(series).agg(*named(bar_count="count(*)")))
-    numbered_labels = labels.widened(with_rank(labels, "series_no", [series]))
-    slots = categories.selectExpr("*", f"explode(sequence(1, {labels.row_count})) AS series_no")
-    cells = join_lookup(slots, numbered_labels, ["series_no"], "bar_count").join(bars, pair, "left")
+    cells = _grid(bars, category, series).join(bars, pair, "left")
     place = [*pair, "category_no", "series_no"]
     return one_row_per(
         cells, "measure", summary.measures, place, mean_value=to_float("mean_{0}")
@@ -88,6 +85,19 @@ def histogram(rows: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS) -> Data
     )
 
 
+def _grid(bars: DataFrame, category: str, series: str) -> DataFrame:
+    """A numbered slot for each series in each category; the work is the size of the result."""
+    categories = sized(bars.select(category).distinct())
+    labels = sized(bars.groupBy(series).agg(*named(bar_count="count(*)")))
+    slots = (
+        with_rank(categories, "category_no", [category])
+        .repartition(1 + categories.row_count * labels.row_count // CELLS_PER_TASK, category)
+        .selectExpr("*", f"explode(sequence(1, {labels.row_count})) AS series_no")
+    )
+    numbered_labels = labels.widened(with_rank(labels, "series_no", [series]))
+    return join_lookup(slots, numbered_labels, ["series_no"], "bar_count")
+
+
 def _bin_start(value: str, width: float) -> str:
     # floor() returns a 64-bit integer, which wild values overflow; a remainder is always exact.
     remainder = f"double({value}) % {double(width)}"

@@ -10,7 +10,7 @@ from vitalpanel.jobs.loading import load_deliveries
 from vitalpanel.jobs.revising import RecordTable
 from vitalpanel.operators import cleaning, quality, repairs
 from vitalpanel.operators.reshape import without_nulls
-from vitalpanel.plans.inputs import cleaned_records, restored_inbox
+from vitalpanel.plans.inputs import cleaned_records, restored_inbox, temporary_inbox
 from vitalpanel.sources.csv_files import read_csv, read_inbox
 from vitalpanel.sources.scratch import new_folder
 from vitalpanel.sources.tables import read_records, read_revisions
@@ -95,8 +95,8 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a table and a quarantine; returns the counts per file."""
-    inbox = restored_inbox(spark, data_dir)
-    return load_deliveries(spark, inbox, new_folder(spark, "load")).read("ledger")
+    with temporary_inbox(spark, data_dir) as inbox:
+        return load_deliveries(spark, inbox, new_folder(spark, "load")).read("ledger")
 
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The starting points that the ready-made queries share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.columns import SOURCE_COLUMNS
@@ -9,7 +12,7 @@ from vitalpanel.regression.features import prepare_features
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.regression.split import with_keyed_split
 from vitalpanel.sources.csv_files import restore_files
-from vitalpanel.sources.scratch import new_folder
+from vitalpanel.sources.scratch import new_folder, temporary_folder
 from vitalpanel.sources.tables import read_csv_lines, read_records
 
 
@@ -40,6 +43,14 @@ def restored_inbox(spark: SparkSession, data_dir: str) -> str:
     return inbox
 
 
+@contextmanager
+def temporary_inbox(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """As :func:`restored_inbox`, for a job that stores its result and needs the files no longer."""
+    with temporary_folder(spark, "inbox") as inbox:
+        restore_files(read_csv_lines(spark, data_dir), inbox)
+        yield inbox
+
+
 def saved_model(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the model of the records and its vocabulary."""
     folder = new_folder(spark, "model")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.jobs.regression import run_regression
 from vitalpanel.jobs.scoring import all_answers, score_requests
-from vitalpanel.plans.inputs import restored_inbox, saved_model, split_records, usable_records
+from vitalpanel.plans.inputs import saved_model, split_records, temporary_inbox, usable_records
 from vitalpanel.regression import selection
 from vitalpanel.regression.bootstrap import bootstrap_intervals
 from vitalpanel.regression.diagnostics import error_by_group
@@ -29,7 +29,8 @@ from vitalpanel.sources.tables import read_records, read_requests
 
 def regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole regression on the delivered CSV files; returns every usable line's outcome."""
-    report = run_regression(spark, restored_inbox(spark, data_dir), new_folder(spark, "regression"))
+    with temporary_inbox(spark, data_dir) as inbox:
+        report = run_regression(spark, inbox, new_folder(spark, "regression"))
     return report.read_latest("predictions")
 
 

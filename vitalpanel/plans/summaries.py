@@ -10,14 +10,14 @@ from vitalpanel.operators import approximate, charts, descriptive, quantiles
 from vitalpanel.operators.descriptive import MEANS, STDDEVS, as_decimals, as_floats
 from vitalpanel.operators.ordering import with_rank
 from vitalpanel.operators.outliers import SIGMAS
-from vitalpanel.plans.inputs import cleaned_records, record_summary, restored_inbox
+from vitalpanel.plans.inputs import cleaned_records, record_summary, temporary_inbox
 from vitalpanel.sources.scratch import new_folder, sized
 
 
 def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on the delivered CSV files; returns one row per reported figure."""
-    report = run_analysis(spark, restored_inbox(spark, data_dir), new_folder(spark, "analysis"))
-    return report_figures(report)
+    with temporary_inbox(spark, data_dir) as inbox:
+        return report_figures(run_analysis(spark, inbox, new_folder(spark, "analysis")))
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 
@@ -71,12 +72,12 @@ def _descend(gram: np.ndarray, target: np.ndarray, l1: np.ndarray) -> Iterator[n
     is followed by the exact optimum for the current signs (Lee, Battle, Raina and Ng, 2006).
     """
     b = np.zeros_like(target)
-    for _ in range(ITERATION_LIMIT):
+    for improve in islice(cycle([_sweep, _optimum_within_signs]), ITERATION_LIMIT):
         yield b
         unsettled = np.abs(_slope(gram, target, l1, b)) - np.where(b == 0, l1, 0.0)
         if (unsettled <= GRADIENT_TOLERANCE * (1.0 + np.abs(b).sum(axis=1, keepdims=True))).all():
             return
-        b = _optimum_within_signs(gram, target, l1, _sweep(gram, target, l1, b))
+        b = improve(gram, target, l1, b)
     raise ArithmeticError("The elastic net did not converge.")
 
 

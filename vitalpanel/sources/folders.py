@@ -1,39 +1,41 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files in and below a folder."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     return system.getContentSummary(path).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     system.mkdirs(path)
 
 
 def make_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file; fails if it exists."""
-    system, path = _resolve(spark, file)
+    system, path = resolve(spark, file)
     system.create(path, False).close()
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused path on the same file system."""
-    system, path = _resolve(spark, source)
-    if not system.rename(path, _resolve(spark, target)[1]):
+    system, path = resolve(spark, source)
+    if not system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as a path on it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,6 +11,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalpanel.sources.folders import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BYTES_PER_FIELD = 16
 
@@ -49,6 +51,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed again at the end of the block."""
+    own_folder = new_folder(spark, purpose)
+    try:
+        yield own_folder
+    finally:
+        system, own_path = resolve(spark, own_folder)
+        system.delete(own_path, True)
+
+
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage; meant for aggregates that are used repeatedly."""
     scratch_root(table.sparkSession)
@@ -68,12 +81,13 @@ def measured(frame: DataFrame) -> SizedTable:
     return SizedTable(frame, *(figure or 0 for figure in size))
 
 
-def staged(table: DataFrame, purpose: str) -> DataFrame:
-    """Write a large table to Parquet once, so that later passes can prune columns and rows."""
+@contextmanager
+def staged(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Keep a large table as Parquet for a few passes, which can then prune columns and rows."""
     spark = table.sparkSession
-    folder = new_folder(spark, purpose)
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    with temporary_folder(spark, purpose) as folder:
+        table.write.parquet(folder)
+        yield spark.read.schema(table.schema).parquet(folder)
 
 
 @contextmanager

@@ -6,14 +6,15 @@ from its checkpoint for the next, as a scheduler would run it.
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 from posixpath import basename
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.columns import SEED
 from vitalpanel.sources.csv_files import restore_files, stream_inbox
 from vitalpanel.sources.folders import folder_bytes, make_folder, matching_paths, move_folder
-from vitalpanel.sources.scratch import new_folder
+from vitalpanel.sources.scratch import new_folder, temporary_folder
 from vitalpanel.sources.tables import stream_parquet
 from vitalpanel.streaming.job import StreamJob
 
@@ -28,30 +29,32 @@ JobFactory = Callable[[DataFrame, str], StreamJob]
 def replay_table(table: DataFrame, make_job: JobFactory, waves: int = WAVES) -> StreamJob:
     """Feed a table to a job in random order, so that rows come late and copies come apart."""
     spark = table.sparkSession
-    folder = new_folder(spark, "replay")
     in_waves = table.selectExpr("*", f"int(rand({SEED}) * {waves}) AS wave")
-    in_waves.write.partitionBy("wave").parquet(f"{folder}/waiting")
-    make_folder(spark, f"{folder}/inbox")
-    job = make_job(stream_parquet(spark, f"{folder}/inbox", table.schema), folder)
-    return _run_in_waves(job, folder)
+    write_waves = in_waves.write.partitionBy("wave").parquet
+    return _replay(spark, write_waves, partial(stream_parquet, schema=table.schema), make_job)
 
 
 def replay_files(lines: DataFrame, make_job: JobFactory, waves: int = WAVES) -> StreamJob:
     """Feed archived CSV files to a job; each file arrives whole."""
-    spark = lines.sparkSession
-    folder = new_folder(spark, "replay")
     in_waves = lines.selectExpr("*", f"pmod(hash(file_id), {waves}) AS wave")
-    restore_files(in_waves, f"{folder}/waiting")
-    make_folder(spark, f"{folder}/inbox")
-    job = make_job(stream_inbox(spark, f"{folder}/inbox"), folder)
-    return _run_in_waves(job, folder)
+    return _replay(lines.sparkSession, partial(restore_files, in_waves), stream_inbox, make_job)
 
 
-def _run_in_waves(job: StreamJob, folder: str) -> StreamJob:
-    job = _sized_for(job, folder_bytes(job.spark, f"{folder}/waiting"))
-    for wave in matching_paths(job.spark, f"{folder}/waiting/wave=*"):
-        move_folder(job.spark, wave, f"{folder}/inbox/{basename(wave)}")
-        job.catch_up()
+def _replay(
+    spark: SparkSession,
+    write_waves: Callable[[str], None],
+    stream_folder: Callable[[SparkSession, str], DataFrame],
+    make_job: JobFactory,
+) -> StreamJob:
+    with temporary_folder(spark, "replay") as folder:
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        write_waves(waiting)
+        make_folder(spark, inbox)
+        job = make_job(stream_folder(spark, inbox), new_folder(spark, "stream"))
+        job = _sized_for(job, folder_bytes(spark, waiting))
+        for wave in matching_paths(spark, f"{waiting}/wave=*"):
+            move_folder(spark, wave, f"{inbox}/{basename(wave)}")
+            job.catch_up()
     return job
 
 
