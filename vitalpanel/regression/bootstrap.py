@@ -21,7 +21,8 @@ from vitalpanel.regression.moments import Moments
 from vitalpanel.sources.tables import small_table
 
 RESAMPLES = 200
-ROWS_PER_BLOCK = 512
+# Few enough for a block's counts to stay in the processor cache.
+ROWS_PER_BLOCK = 128
 INTERVAL_SCHEMA = "term string, coefficient double, lower_bound double, upper_bound double"
 
 
