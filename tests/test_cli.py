@@ -67,7 +67,7 @@ def test_train_then_score(spark, odd_data, tmp_path, capsys):
         ("clipping", "remaining"),
         ("effects", "areas"),
         ("sample", "rows"),
-        ("area_models", "models"),
+        ("area_models", "coefficients"),
         ("tuning", "coefficients"),
     ],
 )

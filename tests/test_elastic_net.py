@@ -11,6 +11,7 @@ from vitalpanel.regression.elastic_net import ElasticNet
 from vitalpanel.regression.iterative import fit_iteratively, fit_with_spark_ml
 from vitalpanel.regression.linear import NoTrainingRows, fit_linear, summarise_split
 from vitalpanel.regression.moments import Moments, moments_of, pooled_moments
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.tables import small_table
 
 FEATURES = ("a", "b", "c")
@@ -85,7 +86,7 @@ def test_a_constant_feature_gets_no_weight(spark):
 def test_a_constant_label_gives_only_an_intercept(spark):
     x, y = problem(3)
     rows = table(spark, x, np.full_like(y, 70.1))
-    holdout = summarise_split(rows.selectExpr("*", "'train' AS split"), FEATURES)
+    holdout = summarise_split(Split(rows.selectExpr("*", "'train' AS split")), FEATURES)
     assert list(holdout.fit().weights) == [0, 0, 0, pytest.approx(70.1)]
     [metrics] = holdout.metrics(spark, holdout.fit()).collect()
     assert (metrics.split, metrics.rmse, metrics.r2) == ("train", 0, None)
@@ -97,7 +98,7 @@ def test_no_training_rows_give_no_model(spark):
     with pytest.raises(NoTrainingRows):
         fit_linear(rows.where("a > 100"), FEATURES)
     with pytest.raises(NoTrainingRows):
-        summarise_split(rows.selectExpr("*", "'test' AS split"), FEATURES)
+        summarise_split(Split(rows.selectExpr("*", "'test' AS split")), FEATURES)
 
 
 def test_pooled_moments_are_those_of_all_rows(spark):

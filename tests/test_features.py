@@ -6,13 +6,13 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_rows
 from vitalpanel.operators.cleaning import clean
-from vitalpanel.regression import split
 from vitalpanel.regression.features import (
     NORMALISED_FEATURES,
     normalise,
     prepare_features,
     with_vectors,
 )
+from vitalpanel.regression.split import Split
 from vitalpanel.regression.vocabulary import Vocabulary
 from vitalpanel.sources.tables import read_records, small_table
 
@@ -69,16 +69,16 @@ def test_every_cleaned_row_is_usable_or_set_aside(spark, odd_data):
 
 def test_the_keyed_split_ignores_order_and_other_rows(spark):
     ids = spark.range(4000).toDF("record_id")
-    whole = split.with_keyed_split(ids)
-    some = split.with_keyed_split(ids.where("record_id >= 3000").repartition(5))
-    assert_rows(some, whole.where("record_id >= 3000").collect())
-    assert_rows(split.training_part(whole).union(split.held_out_part(whole)), whole.collect())
-    assert split.with_keyed_split(ids, seed=1).exceptAll(whole).count() > 3900
+    whole = Split.by_key(ids)
+    some = Split.by_key(ids.where("record_id >= 3000").repartition(5))
+    assert_rows(some.rows, whole.rows.where("record_id >= 3000").collect())
+    assert_rows(whole.train.union(whole.test), whole.rows.collect())
+    assert Split.by_key(ids, seed=1).rows.exceptAll(whole.rows).count() > 3900
 
 
-@pytest.mark.parametrize("with_split", [split.with_keyed_split, split.with_random_split])
-def test_the_parts_have_the_wanted_sizes(spark, with_split):
-    rows = with_split(spark.range(20_000).toDF("record_id"), train_share=0.25)
-    [counts] = split.split_counts(rows).collect()
+@pytest.mark.parametrize("make_split", [Split.by_key, Split.at_random])
+def test_the_parts_have_the_wanted_sizes(spark, make_split):
+    split = make_split(spark.range(20_000).toDF("record_id"), train_share=0.25)
+    [counts] = split.counts().collect()
     assert counts.train_count + counts.test_count == counts.row_count == 20_000
     assert counts.train_count == pytest.approx(5000, abs=250)

@@ -26,7 +26,7 @@ from vitalpanel.regression.linear import WEIGHT_COLUMNS
 from vitalpanel.regression.nonlinear import fit_forest
 from vitalpanel.regression.robust import fit_huber
 from vitalpanel.regression.selection import cross_validate
-from vitalpanel.regression.split import held_out_part, training_part
+from vitalpanel.regression.split import Split
 
 TOLERANCE = 1e-7
 
@@ -114,7 +114,7 @@ def test_per_area(spark, data, usable, train):
         coefficients.append((area, *([None] * 5 if weights is None else weights)))
     assert_rows(models.linreg_per_area(spark, data), errors, TOLERANCE)
     fits = fit_per_group(split_records(spark, data))
-    assert_rows(fits.select("area_id", *WEIGHT_COLUMNS), coefficients, TOLERANCE)
+    assert_rows(fits.coefficients, coefficients, TOLERANCE)
 
 
 @pytest.mark.parametrize("in_steps", [False, True])
@@ -143,7 +143,7 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark, data, train):
 
 
 def test_bootstrap_does_not_depend_on_partitioning(spark, odd_data):
-    rows = split_records(spark, odd_data)
+    rows = split_records(spark, odd_data).train
     expected = bootstrap_intervals(rows).collect()
     assert_rows(bootstrap_intervals(rows.repartition(5)), expected, TOLERANCE)
 
@@ -159,18 +159,19 @@ def test_huber_reaches_the_minimum(spark, data, train, held_out):
 
 
 def test_slipped_decimal_points_do_not_pull_the_huber_model(spark, small_data):
-    rows = split_records(spark, small_data)
+    split = split_records(spark, small_data)
     [slipped] = named(label="if(bucket < 200, label * 100, label)")
-    spoiled = training_part(rows).withColumn("label", slipped)
+    spoiled = split.train.withColumn("label", slipped)
     before, after = (
-        fit_huber(part).report(rows).first().test_mae for part in (training_part(rows), spoiled)
+        fit_huber(part).report(split).first().test_mae for part in (split.train, spoiled)
     )
     assert after < 1.05 * before
 
 
 def test_huber_fits_a_constant_label_exactly(spark, odd_data):
-    rows = split_records(spark, odd_data).drop("label").selectExpr("*", "float(70.1) AS label")
-    [found] = fit_huber(training_part(rows)).report(rows).collect()
+    unlabelled = split_records(spark, odd_data).rows.drop("label")
+    split = Split(unlabelled.selectExpr("*", "float(70.1) AS label"))
+    [found] = fit_huber(split.train).report(split).collect()
     assert found.scale > 0
     assert (found.objective, found.test_mae) == pytest.approx((0, 0), abs=1e-9)
 
@@ -186,9 +187,9 @@ def test_the_forest_beats_the_line_on_held_out_rows(spark, data):
 
 
 def test_the_forest_is_the_same_in_every_run(spark, medium_data):
-    rows = split_records(spark, medium_data)
+    split = split_records(spark, medium_data)
     first, second = (
-        fit_forest(train).predict(held_out_part(rows)).select("record_id", "prediction")
-        for train in (training_part(rows), training_part(rows).repartition(5))
+        fit_forest(train).predict(split.test).select("record_id", "prediction")
+        for train in (split.train, split.train.repartition(5))
     )
     assert_rows(first, second.collect())

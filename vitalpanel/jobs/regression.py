@@ -12,7 +12,7 @@ from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.features import RAW_FEATURES, prepare_features, with_vectors
 from vitalpanel.regression.iterative import MAX_ITERATIONS, fit_iteratively, fit_with_spark_ml
 from vitalpanel.regression.linear import summarise_split
-from vitalpanel.regression.split import TRAIN_SHARE, training_part, with_random_split
+from vitalpanel.regression.split import TRAIN_SHARE, Split
 from vitalpanel.sources.csv_files import read_csv
 from vitalpanel.sources.scratch import staged
 from vitalpanel.sources.store import Store, Tables
@@ -48,7 +48,7 @@ def run_regression(
     """Fit a model on the CSV files and store all tables of :func:`regress` as one commit."""
     # Lines have no key, so they draw their part as they are read and keep it in the staged table.
     lines = read_csv(spark, csv_path, **csv_options)
-    drawn = with_random_split(lines, settings.train_share, settings.seed)
+    drawn = Split.at_random(lines, settings.train_share, settings.seed).rows
     typed = cast_measures(drawn, ["data_year", *MEASURES])
     report = Store(spark, output)
     with staged(without_nulls(typed, "life_expectancy"), "labelled-rows") as cleaned:
@@ -63,10 +63,11 @@ def regress(cleaned: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS)
     """
     spark = cleaned.sparkSession
     features = prepare_features(cleaned)
-    holdout = summarise_split(features.usable)
+    split = Split(features.usable)
+    holdout = summarise_split(split)
     budget = {"net": settings.net, "max_iterations": settings.max_iterations}
     if settings.spark_ml:
-        fit = fit_with_spark_ml(training_part(features.usable), **budget)
+        fit = fit_with_spark_ml(split.train, **budget)
     else:
         fit = fit_iteratively(holdout.train, **budget)
 

@@ -11,22 +11,22 @@ from vitalpanel.operators.effects import area_year_effects
 from vitalpanel.regression.features import prepare_features
 from vitalpanel.regression.grouped import fit_per_group
 from vitalpanel.regression.selection import cross_validate
-from vitalpanel.regression.split import held_out_part, split_counts, training_part, with_keyed_split
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.store import Store, Tables
 
 
 def training_data(records: DataFrame) -> Tables:
     """The training and the test part with their Spark ML vectors, the rest, and all their sizes."""
     features = prepare_features(records)
-    rows = with_keyed_split(features.vectors())
+    split = Split.by_key(features.vectors())
     columns = ["record_id", "label", "features", "norm_features"]
     return {
-        "train": training_part(rows).select(*columns),
-        "test": held_out_part(rows).select(*columns),
+        "train": split.train.select(*columns),
+        "test": split.test.select(*columns),
         "set_aside": features.set_aside(),
         "vocabulary": features.vocabulary.table,
         "feature_counts": features.counts(),
-        "split_counts": split_counts(rows),
+        "split_counts": split.counts(),
     }
 
 
@@ -50,13 +50,14 @@ def sample(records: DataFrame) -> Tables:
 
 def area_models(records: DataFrame) -> Tables:
     """Each area's coefficients, intercept and errors."""
-    return {"models": fit_per_group(with_keyed_split(prepare_features(records).usable))}
+    result = fit_per_group(Split.by_key(prepare_features(records).usable))
+    return {"coefficients": result.coefficients, "errors": result.errors}
 
 
 def tuning(records: DataFrame) -> Tables:
     """The cross-validated error of each setting, and the model of the best with its vocabulary."""
     features = prepare_features(records)
-    result = cross_validate(with_keyed_split(features.usable))
+    result = cross_validate(Split.by_key(features.usable))
     return {
         "scores": result.scores,
         "coefficients": result.model.terms(records.sparkSession),

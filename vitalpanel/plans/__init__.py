@@ -1,5 +1,6 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a table.
 
 Jobs among them keep their outputs in a new folder under ``spark.checkpoint.dir``. Where SQL can
-state a query's result, that SQL is in ``sql/`` under the query's name.
+state a query's result, that SQL is in ``sql/`` under the query's name. The *studies* that some of
+them point to are in :mod:`vitalpanel.jobs.studies`.
 """

@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.plans.inputs import cleaned_records, usable_records
-from vitalpanel.regression import diagnostics, split
+from vitalpanel.regression import diagnostics
 from vitalpanel.regression.features import (
     NORMALISED_FEATURES,
     RAW_FEATURES,
@@ -12,6 +12,7 @@ from vitalpanel.regression.features import (
     usable_rows,
     with_vectors,
 )
+from vitalpanel.regression.split import Split
 from vitalpanel.regression.vocabulary import Vocabulary
 from vitalpanel.sources.tables import read_records, read_requests
 
@@ -40,7 +41,10 @@ def normalize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable record's label with its raw and its normalised features."""
+    """Each usable record's label with its raw and its normalised features.
+
+    The study ``training_data`` stores them as vectors, and sets aside and counts the other records.
+    """
     rows = usable_records(spark, data_dir)
     return rows.select("record_id", "label", *RAW_FEATURES, *NORMALISED_FEATURES)
 
@@ -57,14 +61,20 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable record's part in a 70/30 split that is the same in every run."""
-    rows = split.with_keyed_split(usable_rows(read_records(spark, data_dir)))
-    return rows.select("record_id", "bucket", "split")
+    """Each usable record's part in a 70/30 split that is the same in every run.
+
+    The study ``training_data`` stores the two parts as tables, with their sizes.
+    """
+    return _uncoded_split(spark, data_dir).rows.select("record_id", "bucket", "split")
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of usable records, and of those in the training and in the test part."""
-    return split.split_counts(train_test_split(spark, data_dir))
+    return _uncoded_split(spark, data_dir).counts()
+
+
+def _uncoded_split(spark: SparkSession, data_dir: str) -> Split:
+    return Split.by_key(usable_rows(read_records(spark, data_dir)))
 
 
 def _elements(rows: DataFrame, vector: str, names: tuple[str, ...]) -> DataFrame:

@@ -10,7 +10,7 @@ from vitalpanel.operators.cleaning import clean
 from vitalpanel.operators.summary import Summary
 from vitalpanel.regression.features import prepare_features
 from vitalpanel.regression.predictor import Predictor
-from vitalpanel.regression.split import with_keyed_split
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.csv_files import restore_files
 from vitalpanel.sources.scratch import new_folder, temporary_folder
 from vitalpanel.sources.tables import read_csv_lines, read_records
@@ -31,9 +31,9 @@ def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_features(read_records(spark, data_dir)).usable
 
 
-def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable records, each marked for training or testing."""
-    return with_keyed_split(usable_records(spark, data_dir))
+def split_records(spark: SparkSession, data_dir: str) -> Split:
+    """The usable records, in a training part and a test part."""
+    return Split.by_key(usable_records(spark, data_dir))
 
 
 def restored_inbox(spark: SparkSession, data_dir: str) -> str:

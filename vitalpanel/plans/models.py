@@ -12,17 +12,12 @@ from vitalpanel.regression.elastic_net import DEFAULT_NET
 from vitalpanel.regression.features import RAW_FEATURES, prepare_features
 from vitalpanel.regression.grouped import fit_per_group
 from vitalpanel.regression.iterative import fit_iteratively
-from vitalpanel.regression.linear import (
-    WEIGHT_COLUMNS,
-    fit_linear,
-    summarise_split,
-    training_moments,
-)
+from vitalpanel.regression.linear import fit_linear, summarise_split, training_moments
 from vitalpanel.regression.nonlinear import fit_forest
 from vitalpanel.regression.one_hot import fit_one_hot
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.regression.robust import fit_huber
-from vitalpanel.regression.split import held_out_part, training_part, with_keyed_split
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.scratch import new_folder
 from vitalpanel.sources.tables import read_records, read_requests
 
@@ -36,18 +31,18 @@ def regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and intercept of the converged elastic net on the normalised features."""
-    return fit_linear(training_part(split_records(spark, data_dir))).terms(spark)
+    return fit_linear(split_records(spark, data_dir).train).terms(spark)
 
 
 def linreg_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objective after each step of a fit that may take at most twenty."""
-    moments = training_moments(training_part(split_records(spark, data_dir)))
+    moments = training_moments(split_records(spark, data_dir).train)
     return fit_iteratively(moments).history(spark)
 
 
 def linreg_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction and the residual of every training record."""
-    train = training_part(split_records(spark, data_dir))
+    train = split_records(spark, data_dir).train
     return fit_linear(train).residuals(train).select("record_id", "label", "prediction", "residual")
 
 
@@ -59,28 +54,28 @@ def linreg_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction for every held-out record, beside its raw inputs and its true label."""
-    rows = split_records(spark, data_dir)
-    predicted = fit_linear(training_part(rows)).predict(held_out_part(rows))
+    split = split_records(spark, data_dir)
+    predicted = fit_linear(split.train).predict(split.test)
     return predicted.select("record_id", *RAW_FEATURES, "label", "prediction")
 
 
 def linreg_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic net's held-out error and bias by race and sex."""
-    rows = split_records(spark, data_dir)
-    return error_by_group(fit_linear(training_part(rows)), held_out_part(rows))
+    split = split_records(spark, data_dir)
+    return error_by_group(fit_linear(split.train), split.test)
 
 
 def linreg_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic net on the raw features, whose coefficients read in natural units."""
-    rows = split_records(spark, data_dir)
-    fit = selection.penalty_path(rows, RAW_FEATURES, [DEFAULT_NET.penalty])
+    split = split_records(spark, data_dir)
+    fit = selection.penalty_path(split, RAW_FEATURES, [DEFAULT_NET.penalty])
     return fit.drop("penalty", "nonzero_count")
 
 
 def linreg_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic net with an indicator per sex and race instead of their codes."""
     features = prepare_features(read_records(spark, data_dir))
-    return fit_one_hot(training_part(with_keyed_split(features.usable)), features.vocabulary)
+    return fit_one_hot(Split.by_key(features.usable).train, features.vocabulary)
 
 
 def linreg_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +84,10 @@ def linreg_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linreg_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-fold error of each pair of penalty and L1 share, with the best one marked."""
+    """The five-fold error of each pair of penalty and L1 share, with the best one marked.
+
+    The study ``tuning`` also stores the best pair's model, refitted on all training records.
+    """
     return selection.cross_validate(split_records(spark, data_dir)).scores
 
 
@@ -99,27 +97,29 @@ def linreg_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linreg_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of each area's own elastic net, beside that of the overall model."""
-    return fit_per_group(split_records(spark, data_dir)).drop(*WEIGHT_COLUMNS)
+    """The errors of each area's own elastic net, beside that of the overall model.
+
+    The study ``area_models`` also stores each area's coefficients and intercept.
+    """
+    return fit_per_group(split_records(spark, data_dir)).errors
 
 
 def linreg_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap intervals for the elastic net's coefficients and intercept."""
-    return bootstrap_intervals(training_part(split_records(spark, data_dir)))
+    return bootstrap_intervals(split_records(spark, data_dir).train)
 
 
 def robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Huber model, which wild labels cannot pull, and its held-out error."""
-    rows = split_records(spark, data_dir)
-    return fit_huber(training_part(rows)).report(rows)
+    split = split_records(spark, data_dir)
+    return fit_huber(split.train).report(split)
 
 
 def nonlinear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction of regression trees for every held-out record, beside the elastic net's."""
-    rows = split_records(spark, data_dir)
-    train = training_part(rows)
-    with_linear = fit_linear(train).predict(held_out_part(rows), "linear_prediction")
-    with_both = fit_forest(train).predict(with_linear)
+    split = split_records(spark, data_dir)
+    with_linear = fit_linear(split.train).predict(split.test, "linear_prediction")
+    with_both = fit_forest(split.train).predict(with_linear)
     return with_both.select("record_id", "label", "linear_prediction", "prediction")
 
 

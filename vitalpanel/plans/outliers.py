@@ -72,7 +72,10 @@ def area_robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means and deviations at each pass of three-sigma clipping, until nothing is removed."""
+    """Means and deviations at each pass of three-sigma clipping, until nothing is removed.
+
+    The study ``clipping`` also stores the records that remain.
+    """
     return sigma_clip(cleaned_records(spark, data_dir)).history
 
 

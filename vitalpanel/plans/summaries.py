@@ -133,5 +133,8 @@ def approx_distinct_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly trend of life expectancy from 200 records per year, with standard errors."""
+    """The yearly trend of life expectancy from 200 records per year, with standard errors.
+
+    The study ``sample`` also stores the sampled records.
+    """
     return approximate.sample_years(cleaned_records(spark, data_dir)).means

@@ -32,7 +32,10 @@ def area_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly trend of life expectancy, corrected for which areas reported in each year."""
+    """The yearly trend of life expectancy, corrected for which areas reported in each year.
+
+    The study ``effects`` also stores the effect of each area.
+    """
     return effects.area_year_effects(cleaned_records(spark, data_dir)).years
 
 

@@ -3,6 +3,8 @@
 Spark reduces each group to its moments. Tasks then solve whole batches of groups at once.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,11 +16,20 @@ from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.features import NORMALISED_FEATURES
 from vitalpanel.regression.linear import WEIGHT_COLUMNS, NoTrainingRows
 from vitalpanel.regression.moments import Moments, moments_of, pooled_moments, rmse_of
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.scratch import checkpointed
 
 MIN_GROUP_ROWS = 30
 
 
+@dataclass(frozen=True)
+class GroupModels:
+    """Each group's ``coefficients`` and intercept, and its ``errors``; null without a model."""
+
+    coefficients: DataFrame
+    errors: DataFrame
+
+
 def with_weights(
     groups: DataFrame, moments: str, net: ElasticNet = DEFAULT_NET, min_rows: int = MIN_GROUP_ROWS
 ) -> DataFrame:
@@ -38,19 +49,19 @@ def with_weights(
 
 
 def fit_per_group(
-    rows: DataFrame,
+    split: Split,
     key: str = "area_id",
     net: ElasticNet = DEFAULT_NET,
     min_rows: int = MIN_GROUP_ROWS,
-) -> DataFrame:
-    """Each group's own model and its errors, beside the test error of one model for all rows.
+) -> GroupModels:
+    """Fit each group's own model, and compare it with one model for all rows.
 
-    The rows need a ``split`` and are read once: the overall model comes from the groups' moments.
+    The rows are read once: the overall model comes from the groups' moments.
     """
     features = NORMALISED_FEATURES
-    parts = {split: f"max(if(split = '{split}', moments, NULL))" for split in ("train", "test")}
+    parts = {part: f"max(if(split = '{part}', moments, NULL))" for part in ("train", "test")}
     groups = checkpointed(
-        rows.groupBy(key, "split")
+        split.rows.groupBy(key, "split")
         .agg(*named(moments=moments_of(features)))
         .groupBy(key)
         .agg(*named(**parts))
@@ -59,14 +70,13 @@ def fit_per_group(
     if not all_training_rows[0]:
         raise NoTrainingRows
     overall = ", ".join(map(double, net.solve(Moments.unpack(all_training_rows))))
-    return with_weights(without_nulls(groups, key), "train", net, min_rows).select(
-        key,
-        *named(
-            train_count="nvl(bigint(train[0]), 0)",
-            test_count="nvl(bigint(test[0]), 0)",
-            **{column: f"weights[{index}]" for index, column in enumerate(WEIGHT_COLUMNS)},
-            train_rmse=rmse_of("train", "weights", len(features)),
-            test_rmse=rmse_of("test", "weights", len(features)),
-            overall_test_rmse=rmse_of("test", f"array({overall})", len(features)),
-        ),
+    fits = with_weights(without_nulls(groups, key), "train", net, min_rows)
+    weights = named(**{column: f"weights[{index}]" for index, column in enumerate(WEIGHT_COLUMNS)})
+    errors = named(
+        train_count="nvl(bigint(train[0]), 0)",
+        test_count="nvl(bigint(test[0]), 0)",
+        train_rmse=rmse_of("train", "weights", len(features)),
+        test_rmse=rmse_of("test", "weights", len(features)),
+        overall_test_rmse=rmse_of("test", f"array({overall})", len(features)),
     )
+    return GroupModels(fits.select(key, *weights), fits.select(key, *errors))

@@ -11,6 +11,7 @@ from vitalpanel.functions.syntax import double, named
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.features import NORMALISED_FEATURES, TERMS
 from vitalpanel.regression.moments import Moments, collect_moments, moments_of
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.tables import small_table
 
 WEIGHT_COLUMNS = (*(f"coef_{term}" for term in TERMS), "intercept")
@@ -74,8 +75,8 @@ class Holdout:
         rows = []
         for split, part in (("train", self.train), ("test", self.test)):
             if part:
-                mse, variance = float(part.mse(model.weights)), float(part.spread[-1]) ** 2
-                r2 = 1 - mse / variance if variance else None
+                mse = float(part.mse(model.weights))
+                r2 = 1 - mse / part.covariance[-1, -1] if part.spread[-1] else None
                 rows.append((split, int(part.count), sqrt(mse), mse, r2))
         schema = "split string, row_count bigint, rmse double, mse double, r2 double"
         return small_table(spark, rows, schema)
@@ -96,9 +97,9 @@ def fit_linear(
     return LinearModel(features, net.solve(training_moments(train, features)))
 
 
-def summarise_split(rows: DataFrame, features: Sequence[str] = NORMALISED_FEATURES) -> Holdout:
-    """Read rows that have a ``split`` once, for any number of fits and error figures."""
-    parts = collect_moments(rows, features, "split")
+def summarise_split(split: Split, features: Sequence[str] = NORMALISED_FEATURES) -> Holdout:
+    """Read both parts in one pass, for any number of fits and error figures."""
+    parts = collect_moments(split.rows, features, "split")
     if "train" not in parts:
         raise NoTrainingRows
     return Holdout(features, parts["train"], parts.get("test"))

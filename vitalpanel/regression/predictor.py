@@ -17,7 +17,7 @@ from vitalpanel.regression.features import (
     prepare_features,
 )
 from vitalpanel.regression.linear import LinearModel, training_moments
-from vitalpanel.regression.split import training_part, with_keyed_split
+from vitalpanel.regression.split import Split
 from vitalpanel.regression.vocabulary import Vocabulary
 from vitalpanel.sources.scratch import measured
 from vitalpanel.sources.store import Store
@@ -47,7 +47,7 @@ class Predictor:
     def train(cls, records: DataFrame, net: ElasticNet = DEFAULT_NET) -> Self:
         """Learn the codes from all labelled records and the model from their training part."""
         features = prepare_features(records)
-        moments = training_moments(training_part(with_keyed_split(features.usable)))
+        moments = training_moments(Split.by_key(features.usable).train)
         model = LinearModel(NORMALISED_FEATURES, net.solve(moments))
         return cls(features.vocabulary, model, float(moments.rmse(model.weights)))
 

@@ -15,6 +15,7 @@ from vitalpanel.functions.syntax import double, named
 from vitalpanel.regression.features import NORMALISED_FEATURES, as_vector
 from vitalpanel.regression.linear import WEIGHT_COLUMNS, LinearModel, training_moments
 from vitalpanel.regression.moments import Moments
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.scratch import cached
 
 EPSILON = 1.35
@@ -31,7 +32,7 @@ class HuberFit:
     scale: float
     epsilon: float
 
-    def report(self, rows: DataFrame) -> DataFrame:
+    def report(self, split: Split) -> DataFrame:
         """One row: the model, its objective on the training part, its error on the test part."""
         scale, epsilon = double(self.scale), double(self.epsilon)
         size = f"abs(residual) / {scale}"
@@ -43,7 +44,7 @@ class HuberFit:
             objective=f"avg({scale} * (1 + {loss})) FILTER (WHERE split = 'train')",
             test_mae="avg(abs(residual)) FILTER (WHERE split = 'test')",
         )
-        return self.model.residuals(rows).agg(*figures)
+        return self.model.residuals(split.rows).agg(*figures)
 
 
 def fit_huber(

@@ -15,7 +15,7 @@ from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
 from vitalpanel.regression.features import NORMALISED_FEATURES
 from vitalpanel.regression.linear import WEIGHT_SCHEMA, LinearModel, NoTrainingRows, summarise_split
 from vitalpanel.regression.moments import Moments, collect_moments
-from vitalpanel.regression.split import training_part
+from vitalpanel.regression.split import Split
 from vitalpanel.sources.tables import small_table
 
 PATH_PENALTIES = (10.0, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01)
@@ -34,13 +34,13 @@ class CrossValidation:
 
 
 def penalty_path(
-    rows: DataFrame,
+    split: Split,
     features: Sequence[str] = NORMALISED_FEATURES,
     penalties: Sequence[float] = PATH_PENALTIES,
     l1_share: float = DEFAULT_NET.l1_share,
 ) -> DataFrame:
     """The model for each penalty, how many features it keeps, and its error on both parts."""
-    holdout = summarise_split(rows, features)
+    holdout = summarise_split(split, features)
     path = []
     for penalty in penalties:
         model = holdout.fit(ElasticNet(penalty, l1_share))
@@ -49,21 +49,21 @@ def penalty_path(
     schema = (
         f"penalty double, {WEIGHT_SCHEMA}, nonzero_count int, train_rmse double, test_rmse double"
     )
-    return small_table(rows.sparkSession, path, schema)
+    return small_table(split.rows.sparkSession, path, schema)
 
 
 def cross_validate(
-    rows: DataFrame,
+    split: Split,
     features: Sequence[str] = NORMALISED_FEATURES,
     penalties: Sequence[float] = GRID_PENALTIES,
     l1_shares: Sequence[float] = GRID_L1_SHARES,
     fold_count: int = 5,
 ) -> CrossValidation:
-    """Score each pair of penalty and L1 share on the training part of rows with a keyed split.
+    """Score each pair of penalty and L1 share on the training part of a split by key.
 
     A row's fold follows from its bucket. Of equally good settings the sparsest wins.
     """
-    folds = collect_moments(training_part(rows), features, f"bucket % {fold_count}")
+    folds = collect_moments(split.train, features, f"bucket % {fold_count}")
     if not folds:
         raise NoTrainingRows
     if len(folds) == 1:
@@ -86,7 +86,7 @@ def cross_validate(
         "mean_rmse double, min_rmse double, max_rmse double, is_best boolean"
     )
     model = LinearModel(features, best.solve(Moments.pool(folds.values())))
-    return CrossValidation(small_table(rows.sparkSession, scores, schema), best, model)
+    return CrossValidation(small_table(split.rows.sparkSession, scores, schema), best, model)
 
 
 def backtest(

@@ -1,5 +1,8 @@
 """Seeded splits into a training part and a test part."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from vitalpanel.columns import SEED
@@ -9,47 +12,54 @@ TRAIN_SHARE = 0.7
 BUCKETS = 10_000
 
 
-def with_keyed_split(
-    rows: DataFrame, key: str = "record_id", train_share: float = TRAIN_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add a ``bucket`` from the MD5 of seed and key, and ``split``, which is 'train' or 'test'.
-
-    A row's part depends on its key alone, so it is the same on any cluster and after any retry.
-    """
-    digest = f"md5(concat('{seed}:', {key}))"
-    bucket = f"int(bigint(conv(substring({digest}, 1, 8), 16, 10)) % {BUCKETS})"
-    split = f"if(bucket < {round(train_share * BUCKETS)}, 'train', 'test')"
-    return rows.select("*", *named(bucket=bucket)).select("*", *named(split=split))
-
+@dataclass(frozen=True)
+class Split:
+    """``rows`` whose column ``split`` is 'train' or 'test', and the two tables that they form."""
 
-def with_random_split(
-    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add ``split`` by one draw per row, for rows without a key; equal rows are drawn apart.
+    rows: DataFrame
 
-    The draws follow the rows' order in their partitions. Apply this straight after a scan and
-    store the result, so that every later step sees the same parts.
-    """
-    split = f"if(rand({seed}) < {double(train_share)}, 'train', 'test')"
-    return rows.select("*", *named(split=split))
+    @classmethod
+    def by_key(
+        cls,
+        rows: DataFrame,
+        key: str = "record_id",
+        train_share: float = TRAIN_SHARE,
+        seed: int = SEED,
+    ) -> Self:
+        """Split by a ``bucket`` from the MD5 of seed and key.
 
+        A row's part depends on its key alone, so it is the same on any cluster and after any retry.
+        """
+        digest = f"md5(concat('{seed}:', {key}))"
+        bucket = f"int(bigint(conv(substring({digest}, 1, 8), 16, 10)) % {BUCKETS})"
+        split = f"if(bucket < {round(train_share * BUCKETS)}, 'train', 'test')"
+        return cls(rows.select("*", *named(bucket=bucket)).select("*", *named(split=split)))
 
-def training_part(rows: DataFrame) -> DataFrame:
-    """The rows that a model may learn from."""
-    return rows.where("split = 'train'")
+    @classmethod
+    def at_random(cls, rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Self:
+        """Split by one draw per row, for rows without a key; equal rows are drawn apart.
 
+        The draws follow the rows' order in their partitions. Apply this straight after a scan and
+        store the result, so that every later step sees the same parts.
+        """
+        split = f"if(rand({seed}) < {double(train_share)}, 'train', 'test')"
+        return cls(rows.select("*", *named(split=split)))
 
-def held_out_part(rows: DataFrame) -> DataFrame:
-    """The rows that a model is tested on."""
-    return rows.where("split = 'test'")
+    @property
+    def train(self) -> DataFrame:
+        """The rows that a model may learn from."""
+        return self.rows.where("split = 'train'")
 
+    @property
+    def test(self) -> DataFrame:
+        """The rows that are held out."""
+        return self.rows.where("split = 'test'")
 
-def split_counts(rows: DataFrame) -> DataFrame:
-    """One row with the sizes of the whole and of both parts."""
-    return rows.agg(
-        *named(
+    def counts(self) -> DataFrame:
+        """One row with the sizes of the whole and of both parts."""
+        sizes = named(
             row_count="count(*)",
             train_count="count_if(split = 'train')",
             test_count="count_if(split = 'test')",
         )
-    )
+        return self.rows.agg(*sizes)
