@@ -27,7 +27,7 @@ ARROW_TYPES = {
 
 # U+FF5E comes before U+1F600 in code point order, but after it in UTF-16.
 ODD_RACES = [
-    *(None, "", " ", "ash", "ASH ", "Név", "Név", "～", "\U0001f600"),
+    *(None, "", " ", "ash", "ASH ", "N\u00e9v", "Ne\u0301v", "\uff5e", "\U0001f600"),
     *('Fir, "upper"', "it's", "null", "x" * 1500),
 ]
 ODD_SEXES = [None, "", "female", "Male ", "F"]

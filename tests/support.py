@@ -1,5 +1,6 @@
 """Comparing tables, and running the queries' SQL in DuckDB."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from math import isclose, isnan
 
@@ -42,9 +43,13 @@ def assert_rows(
 ) -> None:
     """The same rows in any order. Floats may differ by the tolerance, and NaN equals NaN."""
     rows = table.collect() if isinstance(table, DataFrame) else table
-    actual, wanted = (sorted(map(_plain, side), key=_sort_key) for side in (rows, expected))
-    assert len(actual) == len(wanted)
-    for got, want in zip(actual, wanted, strict=True):
+    actual, wanted = Counter(map(tuple, rows)), Counter(map(tuple, expected))
+    assert actual.total() == wanted.total()
+    surplus, lacking = (
+        sorted(map(_plain, unequal.elements()), key=_sort_key)
+        for unequal in (actual - wanted, wanted - actual)
+    )
+    for got, want in zip(surplus, lacking, strict=True):
         if not all(_same(a, b, tolerance) for a, b in zip(got, want, strict=True)):
             assert got == want
 

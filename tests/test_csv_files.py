@@ -46,7 +46,7 @@ def test_columns_can_be_found_by_header(spark, tmp_path):
 
 
 def test_a_short_file_is_restored_exactly(spark, tmp_path):
-    texts = ["", HEADER, *LINES, "  ", "1950,Név,Male,1,2"]
+    texts = ["", HEADER, *LINES, "  ", "1950,N\u00e9v,Male,1,2"]
     lines = [(7, number, text) for number, text in enumerate(texts, 1)]
     restore_files(small_table(spark, lines[::-1], CSV_LINE_SCHEMA), str(tmp_path / "inbox"))
     [file] = tmp_path.glob("inbox/file_id=7/*/part-*")
@@ -86,7 +86,7 @@ def test_numbers_are_parsed_and_bad_text_is_null(spark):
         "-Infinity": (None, -inf),
         "NaN": (None, nan),
     }
-    bad_texts = ["", " ", "n/a", "70,1", "1,234.5", "1_000", "1950*", "７０", "\xa070", "."]
+    bad_texts = ["", " ", "n/a", "70,1", "1,234.5", "1_000", "1950*", "\uff17\uff10", "\xa070", "."]
     expected = [(text, *parsed) for text, parsed in numbers.items()]
     texts = [(text, text, None, text, None) for text in [*numbers, *bad_texts, None]]
     rows = small_table(spark, texts, TEXT_SCHEMA)

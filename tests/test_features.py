@@ -24,9 +24,9 @@ def races(spark, *names):
 
 
 def test_codes_go_by_count_then_by_code_point(spark):
-    rows = races(spark, "b", "\U0001f600", "～", "", "c", "c", None)
+    rows = races(spark, "b", "\U0001f600", "\uff5e", "", "c", "c", None)
     codes = Vocabulary.learn(rows, ["race"]).table.orderBy("code").collect()
-    assert [row.category for row in codes] == ["c", "", "b", "～", "\U0001f600"]
+    assert [row.category for row in codes] == ["c", "", "b", "\uff5e", "\U0001f600"]
     assert [row.code for row in codes] == [0, 1, 2, 3, 4]
 
 
