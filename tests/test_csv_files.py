@@ -19,6 +19,7 @@ LINES = {
     "2002,A": ("2002", "A", None, None, None),
     "2003,A,Male,1,2,3,4": ("2003", "A", "Male", "1", "2"),
     ",,,,": (None,) * 5,
+    "y," * 100_000: ("y",) * 5,
     "#1,null,NULL,NaN,\\N": ("#1", "null", "NULL", "NaN", "\\N"),
     "x" * 2_000_000: ("x" * 2_000_000, None, None, None, None),
     HEADER: tuple(HEADER.split(",")),

@@ -16,7 +16,14 @@ from vitalpanel.columns import SOURCE_COLUMNS, SOURCE_HEADERS
 from vitalpanel.functions.syntax import named
 from vitalpanel.sources.tables import STREAM_OPTIONS
 
-CSV_OPTIONS = {"header": True, "sep": ",", "quote": '"', "recursiveFileLookup": True}
+CSV_OPTIONS = {
+    "header": True,
+    "sep": ",",
+    "quote": '"',
+    "recursiveFileLookup": True,
+    # A line with more fields fails the job; Spark's default of 20,480 is within reach of garbage.
+    "maxColumns": 250_000,
+}
 HEADER_SCHEMA = ", ".join(f"`{header}` string" for header in SOURCE_HEADERS)
 DELIVERY_FOLDER = "/file_id="
 # Spark's reader takes a line for blank if it has nothing but spaces and control characters.
