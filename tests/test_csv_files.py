@@ -11,7 +11,13 @@ from vitalpanel.columns import SOURCE_COLUMNS
 from vitalpanel.operators import cleaning
 from vitalpanel.plans.catalog import sql_of
 from vitalpanel.sources.csv_files import delivery_ids, read_csv, read_inbox, restore_files
-from vitalpanel.sources.tables import CSV_LINE_SCHEMA, TEXT_SCHEMA, read_csv_lines, small_table
+from vitalpanel.sources.tables import (
+    CSV_LINE_SCHEMA,
+    TEXT_SCHEMA,
+    read_csv_lines,
+    read_records,
+    small_table,
+)
 
 LINES = {
     "2000,A,Female,80.0,700.0": ("2000", "A", "Female", "80.0", "700.0"),
@@ -86,6 +92,7 @@ def test_numbers_are_parsed_and_bad_text_is_null(spark):
         "1e39": (None, inf),
         "-Infinity": (None, -inf),
         "NaN": (None, nan),
+        "Infinity ": (None, inf),
     }
     bad_texts = ["", " ", "n/a", "70,1", "1,234.5", "1_000", "1950*", "\uff17\uff10", "\xa070", "."]
     expected = [(text, *parsed) for text, parsed in numbers.items()]
@@ -97,6 +104,11 @@ def test_numbers_are_parsed_and_bad_text_is_null(spark):
     assert_rows(cleaning.row_counts(cleaning.parse(rows)), [(len(texts), len(numbers))])
 
 
+def test_cleaning_typed_rows_changes_nothing(spark, odd_data):
+    cleaned = cleaning.clean(read_records(spark, odd_data))
+    assert_rows(cleaning.clean(cleaned), cleaned.collect(), tolerance=0)
+
+
 def test_measures_can_be_read_in_double_precision(spark):
     rows = small_table(spark, [("70.1",)], "value string")
     assert cleaning.cast_measures(rows, ["value"], "double").first().value == 70.1

@@ -5,8 +5,17 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def number(text: str, dtype: str = "float") -> str:
-    """Decimal text as a ``float`` or ``double``; white space around it is ignored."""
-    return f"try_cast({text} AS {dtype})"
+    """Decimal text as a ``float`` or ``double``; white space around it is ignored.
+
+    A failed cast costs a JVM exception, and one office may send 'suppressed' in most of its rows.
+    So words are told apart first, by a comparison: they sort after digits, signs and white space.
+    """
+    may_be_a_number = [
+        f"typeof({text}) != 'string'",
+        f"string({text}) < ':'",
+        *(f"startswith(string({text}), '{word}')" for word in ("NaN", "Infinity")),
+    ]
+    return f"if({' OR '.join(may_be_a_number)}, try_cast({text} AS {dtype}), NULL)"
 
 
 def whole_number(text: str) -> str:
