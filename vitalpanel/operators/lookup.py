@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.syntax import named
-from vitalpanel.sources.scratch import SizedTable, checkpointed, sized
+from vitalpanel.sources.scratch import SizedTable, row_bytes, sized
 
 BROADCAST_SETTING = "spark.vitalpanel.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -16,22 +16,47 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 def join_lookup(rows: DataFrame, lookup: SizedTable, keys: Sequence[str], size: str) -> DataFrame:
     """Left join to a table with one row per key, whose column ``size`` says how common the key is.
 
-    A lookup that is small enough is broadcast. Of a larger one, as many of the commonest keys as
-    are sure to fit are broadcast, and the rows are read a second time to shuffle just those of the
-    other keys. So the big groups never meet in one task; one that the lookup does not know at all
-    is left to Spark's skew join.
+    A lookup that is small enough is broadcast. Of a larger one, the :func:`hot_entries` are
+    broadcast, and the rows are read a second time to shuffle just those of the other keys. So the
+    big groups never meet in one task; one that the lookup does not know at all is left to Spark's
+    skew join.
     """
     keys, limit = list(keys), _broadcast_limit(rows)
     if lookup.total_bytes <= limit:
         return rows.join(F.broadcast(lookup.frame), keys, "left")
 
-    commonest = lookup.frame.orderBy(F.desc(size)).limit(limit // lookup.widest_row_bytes)
-    tried = rows.join(F.broadcast(checkpointed(commonest)), keys, "left")
+    tried = rows.join(F.broadcast(hot_entries(lookup.frame, size, limit)), keys, "left")
     is_rare = " AND ".join([f"{size} IS NULL", *(f"{key} IS NOT NULL" for key in keys)])
     rare = tried.where(is_rare).select(*rows.columns).join(lookup.frame.hint("merge"), keys, "left")
     return tried.where(f"NOT ({is_rare})").unionByName(rare)
 
 
+def hot_entries(lookup: DataFrame, size: str, budget_bytes: int) -> DataFrame:
+    """The entries that stand for the most rows per byte, as far as they fit in the budget.
+
+    Entries are classed by the magnitudes of their size and of their width. Only the totals of
+    these few classes are collected, and the result is a plain filter on the classes that fit.
+    """
+    magnitudes = F.struct(
+        *named(
+            size=f"int(4 * log2(greatest({size}, 1)))", width=f"4 * int(log2({row_bytes(lookup)}))"
+        )
+    )
+    totals = lookup.groupBy(magnitudes).agg(F.expr(f"sum({row_bytes(lookup)})")).collect()
+    chosen = []
+    for kind, total_bytes in sorted(totals, key=lambda row: (row[0].width - row[0].size, row[0])):
+        if total_bytes <= budget_bytes:
+            budget_bytes -= total_bytes
+            chosen.append(f"{kind.size}/{kind.width}")
+    return lookup.where(F.concat_ws("/", magnitudes["size"], magnitudes["width"]).isin(chosen))
+
+
+def broadcast_if_small(table: SizedTable) -> DataFrame:
+    """The table as one side of a join: broadcast if its measured size allows, else shuffled."""
+    fits = table.total_bytes <= _broadcast_limit(table.frame)
+    return table.frame.hint("broadcast" if fits else "merge")
+
+
 def look_up_category(rows: DataFrame, labels: SizedTable, column: str, **values: str) -> DataFrame:
     """Add ``values`` from the entry for the category in ``column``; nulls if it has none.
 

@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from vitalpanel.functions.syntax import named
 from vitalpanel.sources.folders import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,13 +25,11 @@ class SizedTable:
     frame: DataFrame
     row_count: int
     total_bytes: int
-    widest_row_bytes: int
 
     def widened(self, frame: DataFrame) -> Self:
         """The size of the same rows after some numeric columns were added, without a new job."""
         extra = BYTES_PER_FIELD * (len(frame.columns) - len(self.frame.columns))
-        total_bytes = self.total_bytes + extra * self.row_count
-        return type(self)(frame, self.row_count, total_bytes, self.widest_row_bytes + extra)
+        return type(self)(frame, self.row_count, self.total_bytes + extra * self.row_count)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -69,16 +68,22 @@ def checkpointed(table: DataFrame) -> DataFrame:
 
 
 def sized(table: DataFrame) -> SizedTable:
-    """Checkpoint a table of scalar columns and measure it."""
-    return measured(checkpointed(table))
+    """Checkpoint a table of scalar columns and measure it on the way."""
+    size = Observation()
+    frame = checkpointed(table.observe(size, *_size_of(table)))
+    return SizedTable(frame, **size.get)
 
 
 def measured(frame: DataFrame) -> SizedTable:
     """Measure a table of scalar columns that is stored already."""
-    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    width = " + ".join([f"{BYTES_PER_FIELD * len(frame.columns)}L", *texts])
-    [size] = frame.selectExpr("count(*)", f"sum({width})", f"max({width})").collect()
-    return SizedTable(frame, *(figure or 0 for figure in size))
+    return SizedTable(frame, *frame.agg(*_size_of(frame)).first())
+
+
+def row_bytes(table: DataFrame) -> str:
+    """An expression for the memory that one row of scalar columns takes."""
+    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = [f"nvl(octet_length(`{name}`), 0)" for name in varying]
+    return " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *lengths])
 
 
 @contextmanager
@@ -102,6 +107,10 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def _size_of(table: DataFrame) -> list[Column]:
+    return named(row_count="count(*)", total_bytes=f"coalesce(sum({row_bytes(table)}), 0)")
+
+
 def _local_root(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
