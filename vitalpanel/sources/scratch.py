@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from vitalpanel.functions.syntax import named
 from vitalpanel.sources.folders import resolve
@@ -69,9 +69,12 @@ def checkpointed(table: DataFrame) -> DataFrame:
 
 def sized(table: DataFrame) -> SizedTable:
     """Checkpoint a table of scalar columns and measure it on the way."""
-    size = Observation()
-    frame = checkpointed(table.observe(size, *_size_of(table)))
-    return SizedTable(frame, **size.get)
+    observed = table.observe("size", *_size_of(table))
+    frame = checkpointed(observed)
+    # Read from the plan that ran. An `Observation` would leave the caller's session unable to
+    # send Spark ML's binary classifiers to the executors.
+    size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    return SizedTable(frame, size.getLong(0), size.getLong(1))
 
 
 def measured(frame: DataFrame) -> SizedTable:
