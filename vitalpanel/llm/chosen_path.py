@@ -167,7 +167,9 @@ class Forest:
         sets, ends_leaf = _Sets(batch), np.append(begins_node[1:], True)
         left = np.arange(len(paths))
         for gap in range(1, max(self.leaf_size, CROWD_NEIGHBOURS + 1)):
-            left = left[~ends_leaf[left + gap - 1] & ((gap <= CROWD_NEIGHBOURS) | ~is_crowded[left])]
+            left = left[~ends_leaf[left + gap - 1]]
+            if gap > CROWD_NEIGHBOURS:
+                left = left[~is_crowded[left]]
             *pair, distances = self._alike(sets, left, left + gap)
             if len(distances):
                 yield [*pair, distances, *[pa.nulls(len(distances))] * 3]

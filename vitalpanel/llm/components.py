@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalpanel.functions.syntax import named
 from vitalpanel.llm.tasks import map_partitions
 from vitalpanel.operators.lookup import broadcast_if_small, join_lookup
 from vitalpanel.sources.scratch import SizedTable, sized
@@ -26,16 +27,10 @@ def connected_components(links: DataFrame, level: int = 0) -> SizedTable:
     if edges.row_count <= LINKS_PER_TASK:
         return sized(map_partitions(edges.frame.coalesce(1), _label_small_graph, COMPONENTS))
 
-    def priority(node: str) -> str:
-        return f"named_struct('hash', xxhash64({node}, {level}), 'id', {node})"
-
     both_ways = edges.frame.union(edges.frame.select("other_id", "doc_id"))
-    hubs = sized(
-        both_ways.groupBy("doc_id")
-        .agg(F.expr(f"min_by(other_id, xxhash64(other_id, {level})) AS best"), F.count("*"))
-        .toDF("doc_id", "best", "degree")
-        .selectExpr("doc_id", f"least({priority('doc_id')}, {priority('best')}).id AS hub", "degree")
-    )
+    draw = f"xxhash64(other_id, {level})"
+    hub = f"if(min({draw}) < xxhash64(doc_id, {level}), min_by(other_id, {draw}), doc_id)"
+    hubs = sized(both_ways.groupBy("doc_id").agg(*named(hub=hub, degree="count(*)")))
     contracted = edges.frame
     for _ in range(2):
         # Replace one end by its hub and swap the ends, so that the other is next.

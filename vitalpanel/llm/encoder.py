@@ -24,12 +24,10 @@ WORDS_PER_CALL = 256
 # Tokenizer steps that are known never to look across the cuts of `_word_bounds`.
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDS = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
 WORDWISE_PRE_TOKENIZERS = [
     [{**BYTE_LEVEL, "use_regex": True}],
-    [
-        {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        {**BYTE_LEVEL, "use_regex": False},
-    ],
+    [WORDS, {**BYTE_LEVEL, "use_regex": False}],
 ]
 WORDWISE_NORMALIZERS = [
     {"type": "NFC"},

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.llm.scripts import LONGEST_GRAM, N_BUCKETS, N_SCRIPTS, LetterRuns
-from vitalpanel.llm.tasks import column, map_partitions, slices, text_of, with_text_results
+from vitalpanel.llm.tasks import (
+    column,
+    map_partitions,
+    slices,
+    text_of,
+    unused_name,
+    with_text_results,
+)
 from vitalpanel.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
@@ -167,7 +174,7 @@ def keep_identified(
     """
     if model.is_empty:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
-    verdict = max(docs.columns, key=len) + "_identified"
+    verdict = unused_name(docs, "identified")
 
     def decide(labels: list) -> list:
         return [pc.and_(pc.not_equal(labels[0], UNDETERMINED), labels[1] >= min_score)]

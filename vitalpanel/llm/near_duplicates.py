@@ -21,7 +21,7 @@ from vitalpanel.functions.syntax import named
 from vitalpanel.llm.arrays import rows_as_binary
 from vitalpanel.llm.chosen_path import MEMBERS, PAIRS, Forest
 from vitalpanel.llm.components import connected_components, ordered_pairs, with_component
-from vitalpanel.llm.tasks import column, map_batches, slices, text_of
+from vitalpanel.llm.tasks import ids_and_texts, map_batches, slices
 from vitalpanel.llm.words import Hashes, spaced_words
 from vitalpanel.operators.lookup import broadcast_if_small, join_lookup
 from vitalpanel.sources.scratch import checkpointed, sized, staged
@@ -59,7 +59,7 @@ def near_duplicate_groups(
     a null component and is kept. Rows that share an id share its component. Further columns are
     ignored.
     """
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+    texts = ids_and_texts(docs, id_col, text_col)
 
     def sign(batch: pa.RecordBatch) -> Iterator[list]:
         for ids, sets in _shingle_sets(batch, shingle_words):

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from vitalpanel.llm.arrays import binary_array, bounds_of, ranges
 from vitalpanel.llm.encoder import TOKEN_ID, shared_encoder
-from vitalpanel.llm.tasks import column, map_batches, map_groups, slices, text_of
+from vitalpanel.llm.tasks import ids_and_texts, map_batches, map_groups, slices
 from vitalpanel.sources.scratch import sized
 
 CAPACITY = 2048
@@ -66,8 +66,7 @@ def cut_pieces(
             doc_ids = batch["doc_id"][rows].take(owners)
             yield [doc_ids, numbers, numbers * capacity, lengths, token_ids]
 
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    return map_batches(texts, cut, PIECES)
+    return map_batches(ids_and_texts(docs, id_col, text_col), cut, PIECES)
 
 
 def pack(
@@ -98,7 +97,7 @@ def pack(
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids`` and ``length``, its ``doc_ids`` and their ``offsets``.
+    """One row per sequence: ``token_ids``, ``length``, and ``doc_ids`` with their ``offsets``.
 
     ``placed`` is a result of :func:`pack` with ``token_ids``. The capacity bounds every group.
     """

@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel.llm import packing
+from vitalpanel.llm.decontamination import find_leaks, split_items
+from vitalpanel.llm.html_text import extract_main_text
+from vitalpanel.llm.labelers import BASE_KINDS
 from vitalpanel.llm.language import LanguageModel, identify_languages
 from vitalpanel.llm.near_duplicates import near_duplicate_groups
+from vitalpanel.llm.personal_data import SpanModel, find_personal_data
 from vitalpanel.llm.token_counts import count_tokens
+from vitalpanel.llm.vector_search import PivotIndex, quantised
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
+QUERY_EVERY, NEIGHBOURS = 50, 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +50,18 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, once per item, with the verified overlaps."""
+    items = split_items(read_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_table(spark, data_dir, "documents"), items)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -61,3 +79,29 @@ def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return PivotIndex.build(vectors).search(queries, NEIGHBOURS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(parts, ",")
+
+    docs, base = read_table(spark, data_dir, "documents"), [kind.name for kind in BASE_KINDS]
+    return find_personal_data(docs, SpanModel.fit(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )

@@ -17,11 +17,14 @@ LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Hashes:
-    """A sequence of hashes per text: those of text ``i`` are ``values[bounds[i]:bounds[i + 1]]``."""
+    """A sequence of hashes per text, laid end to end."""
 
     values: np.ndarray
     bounds: np.ndarray
 
+    def __getitem__(self, text: int) -> np.ndarray:
+        return self.values[self.bounds[text] : self.bounds[text + 1]]
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
