@@ -14,7 +14,6 @@ from vitalpanel.operators.reshape import one_row_per
 from vitalpanel.sources.scratch import sized
 
 PLAUSIBLE_FACTOR = 1.5
-MIN_PEERS = 10
 
 
 def harmonise(
@@ -35,13 +34,12 @@ def decimal_slips(
     """The values that come close to their group's median once the decimal point is moved.
 
     ``shift`` is the number of places to move it to the right, one or two in either direction.
-    Groups too small to have a trustworthy median are left out.
+    ``peer_count`` is the number of values behind the median, which says how far to trust it.
     """
     medians = order_statistics(rows, keys, measures, Wanted({"value": {"peer_median": 0.5}}, {}))
     values = one_row_per(rows, "measure", measures, ["record_id", *keys], measure_value="{0}")
     compared = join_lookup(values, sized(medians), [*keys, "measure"], "value_count").where(
-        f"value_count >= {MIN_PEERS} AND peer_median > 0"
-        f" AND measure_value > 0 AND {is_finite('measure_value')}"
+        f"peer_median > 0 AND measure_value > 0 AND {is_finite('measure_value')}"
     )
     return (
         compared.select("*", *named(places="log10(peer_median / measure_value)"))
@@ -53,6 +51,7 @@ def decimal_slips(
             *keys,
             "measure_value",
             "peer_median",
+            "value_count AS peer_count",
             "int(rint(places)) AS shift",
             "measure_value * pow(10, rint(places)) AS mended_value",
         )

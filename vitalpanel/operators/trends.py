@@ -16,6 +16,9 @@ from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.operators.summary import Summary
 from vitalpanel.sources.scratch import sized
 
+# The relative spacing of 32-bit floats: deviations below it are rounding, not a change of trend.
+FLOAT_EPSILON = 2.0**-23
+
 
 def yearly_change(rows: DataFrame, keys: Sequence[str] = CATEGORIES, span: int = 5) -> DataFrame:
     """Each group's yearly mean life expectancy, its change in a year, and its moving mean.
@@ -127,48 +130,53 @@ def area_trends(rows: DataFrame, horizon: int = 10) -> DataFrame:
     return lines.select("*", *named(projection=projection)).drop("centre_year", "centre_life")
 
 
-def trend_breaks(rows: DataFrame, first_year: int = 1900, min_points: int = 5) -> DataFrame:
-    """The year at which two lines fit an area's yearly means best, and the slope of each.
+def trend_breaks(rows: DataFrame, min_points: int = 5, years: range | None = None) -> DataFrame:
+    """For each area, the year at which two lines fit its yearly means best, and their slopes.
+
+    ``break_year`` is the first year of the later line, and ``error_removed`` the share of a single
+    line's squared error that the break does away with. These and the slopes are null for a series
+    that is too short to give each line ``min_points`` years, or that one line fits already.
 
-    ``break_year`` is the first year of the later line, and each line needs ``min_points`` years.
-    ``error_removed`` is the share of a single line's squared error that the break does away with.
-    Earlier years than ``first_year`` are taken for typos, which would attract every break.
+    Every year counts, however unlikely, unless ``years`` names the plausible ones. ``year_count``
+    is the number fitted; ``ignored_count`` that of the others and of those without a finite mean.
     """
-    points = _area_points(rows.where(f"data_year >= {first_year}"))
+    is_fitted = is_finite("life")
+    if years is not None:
+        is_fitted += f" AND data_year >= {years.start} AND data_year < {years.stop}"
+    points = _area_points(rows).select("*", *named(is_fitted=is_fitted))
     area = "PARTITION BY area_id"
     earlier = f"({area} ORDER BY data_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     later = f"({area} ORDER BY data_year DESC ROWS UNBOUNDED PRECEDING)"
 
-    def slope(years: str) -> str:
-        return f"regr_slope(life, data_year) OVER {years}"
+    def regr(statistic: str, window: str) -> str:
+        return f"regr_{statistic}(if(is_fitted, life, NULL), data_year) OVER {window}"
 
-    def error(years: str) -> str:
-        explained = f"{slope(years)} * regr_sxy(life, data_year) OVER {years}"
-        return f"regr_syy(life, data_year) OVER {years} - {explained}"
+    def error(window: str) -> str:
+        return f"{regr('syy', window)} - {regr('slope', window)} * {regr('sxy', window)}"
 
     candidates = points.select(
-        "area_id",
+        "*",
         *named(
-            break_year="data_year",
-            slope_before=slope(earlier),
-            slope_after=slope(later),
-            fewest_points=f"least(count(*) OVER {earlier}, count(*) OVER {later})",
+            slope_before=regr("slope", earlier),
+            slope_after=regr("slope", later),
+            fewest_points=f"least({regr('count', earlier)}, {regr('count', later)})",
             error_of_two=f"{error(earlier)} + {error(later)}",
             error_of_one=error(f"({area})"),
+            rounding_error=f"sum(if(is_fitted, pow(life * {FLOAT_EPSILON}, 2), 0)) OVER ({area})",
         ),
-    ).where(f"fewest_points >= {min_points} AND {is_finite('error_of_one')}")
-    best_first = f"row_number() OVER ({area} ORDER BY error_of_two, break_year) AS choice"
-    return (
-        candidates.selectExpr("*", best_first)
-        .where("choice = 1")
-        .selectExpr(
-            "area_id",
-            "break_year",
-            "slope_before",
-            "slope_after",
-            "1 - try_divide(error_of_two, error_of_one) AS error_removed",
-        )
     )
+    is_possible = f"is_fitted AND fewest_points >= {min_points} AND error_of_one > rounding_error"
+    finding = (
+        "struct(error_of_two, data_year AS break_year, slope_before, slope_after,"
+        " least(1 - error_of_two / error_of_one, 1) AS error_removed)"
+    )
+    figures = named(
+        year_count="int(count_if(is_fitted))",
+        ignored_count="int(count_if(NOT is_fitted))",
+        best=f"min(if({is_possible}, {finding}, NULL))",
+    )
+    areas = candidates.groupBy("area_id").agg(*figures)
+    return areas.select("*", "best.*").drop("best", "error_of_two")
 
 
 def area_inequality(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 WITH guesses AS (
     SELECT record_id, measure, data_year, value::FLOAT AS measure_value, median AS peer_median,
-           unnest([-2, -1, 1, 2]) AS shift
+           value_count AS peer_count, unnest([-2, -1, 1, 2]) AS shift
     FROM {measure_values} JOIN {yearly_quartiles} USING (measure, data_year)
-    WHERE value_count >= 10
 )
 SELECT *, measure_value * 10 ^ shift AS mended_value
 FROM guesses

@@ -23,9 +23,6 @@ GRID = {
     "race_step": "race_code",
 }
 POINTS_PER_TASK = 10_000
-# One tree is steady enough on this many points. On fewer, several are averaged.
-POINTS_FOR_ONE_TREE = 50_000
-MOST_TREES = 24
 
 
 @dataclass(frozen=True)
@@ -41,9 +38,14 @@ class Forest:
 
 
 def fit_forest(
-    train: DataFrame, max_depth: int = 10, min_leaf_points: int = 5, seed: int = SEED
+    train: DataFrame,
+    tree_count: int = 12,
+    bootstrap: bool = True,
+    max_depth: int = 10,
+    min_leaf_points: int = 5,
+    seed: int = SEED,
 ) -> Forest:
-    """Grow the trees from all training rows.
+    """Grow the trees from all training rows, with the same settings for a table of any size.
 
     Spark ML takes one pass per level. For squared error, the mean and count of each grid point say
     as much as its rows do, so the rows are read once and the passes run on the occupied points.
@@ -54,12 +56,11 @@ def fit_forest(
     # The learner samples with a seed, which is repeatable only in a fixed arrangement.
     in_parts = points.frame.repartition(1 + points.row_count // POINTS_PER_TASK, *GRID)
     arranged = in_parts.sortWithinPartitions(*GRID).withColumn("_point", as_vector(GRID))
-    tree_count = min(1 + POINTS_FOR_ONE_TREE // points.row_count, MOST_TREES)
     learner = RandomForestRegressor(
         featuresCol="_point",
         weightCol="weight",
         numTrees=tree_count,
-        bootstrap=tree_count > 1,
+        bootstrap=bootstrap,
         featureSubsetStrategy="all",
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_points,
