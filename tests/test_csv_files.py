@@ -3,6 +3,7 @@
 from math import inf, nan
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.made_up import HEADER
@@ -10,7 +11,7 @@ from tests.support import assert_matches_sql, assert_rows
 from vitalpanel.columns import SOURCE_COLUMNS
 from vitalpanel.operators import cleaning
 from vitalpanel.plans.catalog import sql_of
-from vitalpanel.sources.csv_files import delivery_ids, read_csv, read_inbox, restore_files
+from vitalpanel.sources.csv_files import deliveries, read_csv, read_inbox, restore_files
 from vitalpanel.sources.tables import (
     CSV_LINE_SCHEMA,
     TEXT_SCHEMA,
@@ -52,6 +53,28 @@ def test_columns_can_be_found_by_header(spark, tmp_path):
     assert_rows(rows, [("2000", "A", "Female", "80.0", "700.0")])
 
 
+def test_each_file_goes_by_its_own_header(spark, tmp_path):
+    year, race, sex, life, rate = HEADER.split(",")
+    (tmp_path / "a.csv").write_text(f"\n{HEADER}\n2000,A,Male,70,900\n")
+    (tmp_path / "b.csv").write_text(
+        f'{year},"{sex}",{race},"Note, long",{rate},{life}\n' + "2001,Female,B,x,800,75\n" * 500
+    )
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        rows = read_csv(spark, str(tmp_path), by_header=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    first, second = ("2000", "A", "Male", "70", "900"), ("2001", "B", "Female", "75", "800")
+    assert_rows(rows, [first] + [second] * 500)
+
+
+def test_a_file_that_lacks_a_header_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n2000,A,Male,70,900\n")
+    (tmp_path / "b.csv").write_text(f"{HEADER.replace('Sex', 'Gender')}\n2000,A,Male,70,900\n")
+    with pytest.raises(ValueError, match="b.csv lacks"):
+        read_csv(spark, str(tmp_path), by_header=True)
+
+
 def test_a_short_file_is_restored_exactly(spark, tmp_path):
     texts = ["", HEADER, *LINES, "  ", "1950,N\u00e9v,Male,1,2"]
     lines = [(7, number, text) for number, text in enumerate(texts, 1)]
@@ -78,8 +101,8 @@ def test_blank_lines_before_the_header_are_not_copied_as_one(spark, tmp_path):
 
 def test_a_stray_file_in_an_inbox_is_named(spark, tmp_path):
     (tmp_path / "stray.csv").write_text(HEADER)
-    with pytest.raises(ValueError, match="stray.csv"):
-        delivery_ids(read_inbox(spark, str(tmp_path)))
+    with pytest.raises(SparkRuntimeException, match="stray.csv"):
+        deliveries(spark, str(tmp_path)).collect()
 
 
 def test_numbers_are_parsed_and_bad_text_is_null(spark):

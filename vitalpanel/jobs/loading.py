@@ -5,9 +5,8 @@ from pyspark.sql.types import StructType
 
 from vitalpanel.columns import COHORT
 from vitalpanel.functions.syntax import named
-from vitalpanel.operators.cleaning import DROP_REASON, clean, dropped, parse
-from vitalpanel.sources.csv_files import delivery_ids, read_inbox
-from vitalpanel.sources.scratch import cached
+from vitalpanel.operators.cleaning import clean, dropped
+from vitalpanel.sources.csv_files import deliveries, read_inbox
 from vitalpanel.sources.store import Store
 from vitalpanel.sources.tables import TEXT_SCHEMA, small_table
 
@@ -42,8 +41,7 @@ def load_deliveries(
         for table, columns in TABLE_COLUMNS.items()
     }
     store = Store(spark, output, schemas)
-    inbox_rows = read_inbox(spark, inbox)
-    delivered = small_table(spark, zip(delivery_ids(inbox_rows)), "file_id bigint")
+    inbox_rows, delivered = read_inbox(spark, inbox), deliveries(spark, inbox)
     while True:
         pending = delivered.join(store.read("ledger"), "file_id", "left_anti")
         file_ids = [row.file_id for row in pending.orderBy("file_id").take(files_per_commit)]
@@ -56,8 +54,10 @@ def load_deliveries(
 def _load_files(store: Store, inbox_rows: DataFrame, file_ids: list[int]) -> None:
     files = small_table(store.spark, zip(file_ids), "file_id bigint")
     chosen = inbox_rows.where(f"file_id IN ({', '.join(map(str, file_ids))})")
-    with cached(chosen) as rows:
-        explained = parse(rows.select("*", *named(reason=DROP_REASON)))
-        counts = explained.groupBy("file_id").agg(*named(**LEDGER_COUNTS))
-        ledger = files.join(counts, "file_id", "left").fillna(0, list(LEDGER_COUNTS))
-        store.append(loaded=clean(rows), quarantine=dropped(rows), ledger=ledger)
+    with store.attempt(store.last_number() + 1) as attempt:
+        attempt.write(loaded=clean(chosen), quarantine=dropped(chosen))
+        # Counted from what was written, so the ledger cannot disagree with the tables.
+        loaded, quarantine = (attempt.read(x, store.schemas[x]) for x in ("loaded", "quarantine"))
+        written = loaded.unionByName(quarantine["file_id", "reason"], allowMissingColumns=True)
+        counts = written.groupBy("file_id").agg(*named(**LEDGER_COUNTS))
+        attempt.write(ledger=files.join(counts, "file_id", "left").fillna(0, list(LEDGER_COUNTS)))

@@ -8,12 +8,15 @@ An *inbox* is a folder that holds each delivery in a subfolder ``file_id=<number
 must be complete when it appears there, so upload it elsewhere and then move it in.
 """
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel.columns import SOURCE_COLUMNS, SOURCE_HEADERS
 from vitalpanel.functions.syntax import named
+from vitalpanel.operators.lookup import join_lookup
+from vitalpanel.sources.scratch import checkpointed, sized, tallied
 from vitalpanel.sources.tables import STREAM_OPTIONS
 
 CSV_OPTIONS = {
@@ -38,18 +41,25 @@ def read_csv(
 ) -> DataFrame:
     """The five source columns of a CSV file or a folder of them, as text under their short names.
 
-    They are the first five fields or, with ``by_header``, those with the known headers, for files
-    that share another layout. ``options`` go to Spark's CSV reader, for example ``sep=";"``.
+    They are the first five fields or, with ``by_header``, those with the known headers. Each file
+    may then have its own order and further columns, and one that lacks a header is an error.
+    ``options`` go to Spark's CSV reader, for example ``sep=";"``.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, **options})
-    try:
-        rows = reader.csv(path, schema=None if by_header else HEADER_SCHEMA)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        # A folder without files has no header to go by, and no rows either.
-        rows = reader.csv(path, schema=HEADER_SCHEMA)
-    return rows.withColumnsRenamed(SOURCE_HEADERS).select(*SOURCE_COLUMNS)
+    options = {**CSV_OPTIONS, **options}
+    if not by_header:
+        rows = spark.read.options(**options).csv(path, schema=HEADER_SCHEMA)
+        return rows.withColumnsRenamed(SOURCE_HEADERS)
+    layouts = sized(_column_places(spark, path, options))
+    places = ", ".join(SOURCE_COLUMNS)
+    width, incomplete = layouts.frame.selectExpr(
+        f"max(greatest({places}))", f"min(if(least({places}) = 0, file, NULL))"
+    ).first()
+    if incomplete:
+        raise ValueError(f"{incomplete} lacks one of the headers {', '.join(SOURCE_HEADERS)}.")
+    lines = spark.read.options(**options).csv(path, schema=_numbered_fields(width))
+    rows = lines.selectExpr("_metadata.file_path AS file", "array(*) AS fields")
+    picked = {column: f"element_at(fields, int({column}))" for column in SOURCE_COLUMNS}
+    return join_lookup(rows, layouts, ["file"], "file_size").select(*named(**picked))
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -63,15 +73,12 @@ def stream_inbox(spark: SparkSession, inbox: str, **options: object) -> DataFram
     return _with_file_id(reader.csv(inbox, schema=HEADER_SCHEMA))
 
 
-def delivery_ids(inbox_rows: DataFrame) -> set[int]:
-    """The deliveries behind :func:`read_inbox`, also those without data lines, from its listing."""
-    file_ids = set()
-    for path in inbox_rows.inputFiles():
-        _, found, below_inbox = path.rpartition(DELIVERY_FOLDER)
-        if not found:
-            raise ValueError(f"{path} does not lie in a folder named file_id=<number>.")
-        file_ids.add(int(below_inbox.partition("/")[0]))
-    return file_ids
+def deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``file_id`` of every delivery that has a byte, from the listing; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
+    complaint = "raise_error(concat(path, ' does not lie in a folder named file_id=<number>.'))"
+    file_id = f"if(contains(path, '{DELIVERY_FOLDER}'), {_file_id('path')}, {complaint})"
+    return files.select(*named(file_id=file_id)).distinct()
 
 
 def restore_files(lines: DataFrame, inbox: str, shortest_piece: int = SHORTEST_PIECE) -> None:
@@ -81,15 +88,14 @@ def restore_files(lines: DataFrame, inbox: str, shortest_piece: int = SHORTEST_P
     that all cores share the work. Each piece gets the file's header and is a CSV file by itself.
     Any further column of the lines becomes a level of folders above the deliveries.
     """
-    line_count, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    layout = named(length="count(*)", header_no=f"min(if({IS_NOT_BLANK}, line_no, NULL))")
+    files, [line_count] = tallied(lines.groupBy("file_id").agg(*layout), "length")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     writers = max(cores, line_count // LINES_PER_WRITER)
     lines_per_piece = max(line_count // (PIECES_PER_WRITER * writers), shortest_piece)
-    layout = named(
-        piece_count=f"ceil(count(*) / {lines_per_piece})",
-        header_no=f"min(if({IS_NOT_BLANK}, line_no, NULL))",
-    )
+    in_pieces = files.select("*", *named(piece_count=f"ceil(length / {lines_per_piece})"))
     # There can only be a few long files per writer, which bounds the broadcast.
-    long_files = F.broadcast(lines.groupBy("file_id").agg(*layout).where("piece_count > 1"))
+    long_files = F.broadcast(in_pieces.where("piece_count > 1"))
     pieces = """
         CASE
             WHEN piece_count IS NULL THEN array(0)
@@ -108,7 +114,35 @@ def restore_files(lines: DataFrame, inbox: str, shortest_piece: int = SHORTEST_P
     )
 
 
+def _column_places(spark: SparkSession, path: str, options: dict[str, object]) -> DataFrame:
+    """For each file, the place of each source column in its header, from 1; 0 if it has none."""
+    whole_lines = {**options, "header": False, "sep": "\uffff", "quote": ""}
+    headers = checkpointed(
+        spark.read.options(**whole_lines)
+        .csv(path, schema="line string")
+        .where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata", "line", "monotonically_increasing_id() AS place")
+        .groupBy(*named(file="_metadata.file_path", file_size="_metadata.file_size"))
+        .agg(*named(header="min_by(line, place)"))
+    )
+    [width] = headers.agg(F.max(F.size(F.split("header", re.escape(options["sep"]))))).first()
+    fields = F.from_csv("header", _numbered_fields(width), options).alias("fields")
+    names = "transform(array(fields.*), name -> lower(name))"
+    places = {
+        column: f"array_position({names}, '{header.lower()}')"
+        for header, column in SOURCE_HEADERS.items()
+    }
+    return headers.select("*", fields).select("file", "file_size", *named(**places))
+
+
+def _numbered_fields(count: int | None) -> str:
+    return ", ".join(f"field_{number} string" for number in range(count or 1))
+
+
 def _with_file_id(rows: DataFrame) -> DataFrame:
-    below_inbox = f"substring_index(_metadata.file_path, '{DELIVERY_FOLDER}', -1)"
-    file_id = f"bigint(substring_index({below_inbox}, '/', 1)) AS file_id"
-    return rows.selectExpr(file_id, "*").withColumnsRenamed(SOURCE_HEADERS)
+    file_id = named(file_id=_file_id("_metadata.file_path"))
+    return rows.select(*file_id, "*").withColumnsRenamed(SOURCE_HEADERS)
+
+
+def _file_id(path: str) -> str:
+    return f"bigint(substring_index(substring_index({path}, '{DELIVERY_FOLDER}', -1), '/', 1))"

@@ -4,14 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalpanel.functions.syntax import named
 from vitalpanel.sources.folders import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,19 +67,25 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def sized(table: DataFrame) -> SizedTable:
-    """Checkpoint a table of scalar columns and measure it on the way."""
-    observed = table.observe("size", *_size_of(table))
+def tallied(table: DataFrame, *amounts: str) -> tuple[DataFrame, list[int]]:
+    """Checkpoint a table, and add up some whole-number expressions in the same job."""
+    observed = table.observe("totals", *_totals(amounts))
     frame = checkpointed(observed)
     # Read from the plan that ran. An `Observation` would leave the caller's session unable to
     # send Spark ML's binary classifiers to the executors.
-    size = observed._jdf.queryExecution().observedMetrics().apply("size")
-    return SizedTable(frame, size.getLong(0), size.getLong(1))
+    totals = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return frame, [totals.getLong(place) for place in range(len(amounts))]
+
+
+def sized(table: DataFrame) -> SizedTable:
+    """Checkpoint a table of scalar columns and measure it on the way."""
+    frame, size = tallied(table, "1", row_bytes(table))
+    return SizedTable(frame, *size)
 
 
 def measured(frame: DataFrame) -> SizedTable:
     """Measure a table of scalar columns that is stored already."""
-    return SizedTable(frame, *frame.agg(*_size_of(frame)).first())
+    return SizedTable(frame, *frame.agg(*_totals(["1", row_bytes(frame)])).first())
 
 
 def row_bytes(table: DataFrame) -> str:
@@ -110,8 +116,8 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def _size_of(table: DataFrame) -> list[Column]:
-    return named(row_count="count(*)", total_bytes=f"coalesce(sum({row_bytes(table)}), 0)")
+def _totals(amounts: Sequence[str]) -> list[Column]:
+    return [F.expr(f"coalesce(sum({amount}), 0)") for amount in amounts]
 
 
 def _local_root(master: str) -> str:

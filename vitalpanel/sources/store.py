@@ -1,23 +1,51 @@
 """Parquet outputs that can be written again after a stop without losing or doubling rows."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from math import inf
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalpanel.concurrency import concurrently
-from vitalpanel.sources.folders import make_marker, matching_paths
+from vitalpanel.sources.folders import make_folder, make_marker, matching_paths
 from vitalpanel.sources.tables import small_table
 
 MARKER = "_COMMITTED"
+DIVIDED = "table="
 
 Tables = dict[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """A commit in the making. Its tables are not visible yet, but the writer may read them."""
+
+    spark: SparkSession
+    folder: str
+
+    def write(self, **tables: DataFrame) -> None:
+        """Write the tables side by side."""
+        writes = [partial(tables[name].write.parquet, f"{self.folder}/{name}") for name in tables]
+        concurrently(self.spark, writes)
+
+    def divide(self, rows: DataFrame, flag: str, flagged: str, others: str) -> None:
+        """Write the rows in one pass as two tables, by a boolean column that is not stored."""
+        divided = rows.withColumn("table", F.when(F.col(flag), flagged).otherwise(others))
+        divided.drop(flag).write.partitionBy("table").mode("append").parquet(self.folder)
+        for name in (flagged, others):
+            make_folder(self.spark, f"{self.folder}/{DIVIDED}{name}")
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """A table that :meth:`write` wrote."""
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
+
+
 @dataclass(frozen=True)
 class Store:
     """A folder of numbered commits, each holding one or more tables.
@@ -38,12 +66,17 @@ class Store:
         """Write the tables as commit ``number``; does nothing if that commit exists."""
         if self.has_commit(number):
             return
-        attempt = f"{self.folder}/{number:010d}/{uuid.uuid4().hex}"
-        writes = [partial(rows.write.parquet, f"{attempt}/{name}") for name, rows in tables.items()]
-        concurrently(self.spark, writes)
-        make_marker(self.spark, f"{attempt}/{MARKER}")
+        with self.attempt(number) as attempt:
+            attempt.write(**tables)
         self.schemas.update({name: table.schema for name, table in tables.items()})
 
+    @contextmanager
+    def attempt(self, number: int) -> Iterator[Attempt]:
+        """Write a new commit in several steps; it counts once the block has ended well."""
+        attempt = Attempt(self.spark, f"{self.folder}/{number:010d}/{uuid.uuid4().hex}")
+        yield attempt
+        make_marker(self.spark, f"{attempt.folder}/{MARKER}")
+
     def append(self, **tables: DataFrame) -> None:
         """Write the tables as the next commit."""
         self.commit(self.last_number() + 1, **tables)
@@ -52,6 +85,12 @@ class Store:
         """Whether this commit was completed."""
         return bool(matching_paths(self.spark, f"{self.folder}/{number:010d}/*/{MARKER}"))
 
+    def tables_of(self, number: int) -> dict[str, str]:
+        """The folder of each table of one completed commit, without listing any other commit."""
+        [marker] = matching_paths(self.spark, f"{self.folder}/{number:010d}/*/{MARKER}")
+        folders = matching_paths(self.spark, f"{dirname(marker)}/[a-z]*")
+        return {basename(folder).removeprefix(DIVIDED): folder for folder in folders}
+
     def last_number(self, table: str = MARKER, up_to: float = inf) -> int:
         """The number of the newest commit, or of the newest that has this table; -1 if none."""
         return max((number for number in self._parts(table) if number <= up_to), default=-1)
@@ -67,12 +106,13 @@ class Store:
 
     def _parts(self, table: str) -> dict[int, str]:
         """The table's folder in each completed commit, by rising commit number."""
-        paths = matching_paths(self.spark, f"{self.folder}/*/*/{{{MARKER},{table}}}")
+        names = f"{MARKER},{table},{DIVIDED}{table}"
+        paths = matching_paths(self.spark, f"{self.folder}/*/*/{{{names}}}")
         completed = {dirname(path) for path in paths if basename(path) == MARKER}
         return {
             int(basename(dirname(dirname(path)))): path
             for path in paths
-            if basename(path) == table and dirname(path) in completed
+            if basename(path).removeprefix(DIVIDED) == table and dirname(path) in completed
         }
 
     def _open(self, table: str, folders: list[str]) -> DataFrame:
