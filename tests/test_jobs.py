@@ -1,6 +1,7 @@
 """The batch jobs from end to end, including stops and reruns."""
 
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -187,9 +188,7 @@ def test_revisions_may_come_in_any_batches_and_twice(spark, odd_data, tmp_path):
     batches = [revisions[:200], revisions[150:400], revisions[400:], revisions[:300]]
     for number, batch in enumerate(batches):
         records.apply(small_table(spark, batch, REVISION_SCHEMA))
-        if number == 1:
-            records.snapshot()
-        else:
+        if number != 1:
             means.refresh()
     assert_matches_sql(records.read(), sql_of("merge_revisions"), odd_data)
     moves = means.compare(as_loaded, means.refresh())
@@ -200,7 +199,7 @@ def test_revisions_may_come_in_any_batches_and_twice(spark, odd_data, tmp_path):
 
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, odd_data, tmp_path, stop_at_commit):
     records = RecordTable(read_records(spark, odd_data), str(tmp_path))
-    records.snapshot()
+    records.apply(read_revisions(spark, odd_data).where("revision_id < 100"))
     before = records.read().collect()
     with stop_at_commit(1):
         records.apply(read_revisions(spark, odd_data))
@@ -209,6 +208,36 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, odd_data, tmp_path, s
     assert_matches_sql(records.read(), sql_of("merge_revisions"), odd_data)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_reading_revised_records_is_a_plain_scan(spark, odd_data, tmp_path, capsys):
+    records = RecordTable(read_records(spark, odd_data), str(tmp_path))
+    records.apply(read_revisions(spark, odd_data))
+    files = records.read().inputFiles()
+    records.apply(read_revisions(spark, odd_data))
+    records.read().explain()
+    assert not re.search("Exchange|Join|Sort", capsys.readouterr().out)
+    assert set(records.read().inputFiles()) == set(files)
+
+
+def test_a_refresh_reads_only_the_changes(spark, odd_data, tmp_path, monkeypatch):
+    records = RecordTable(read_records(spark, odd_data), str(tmp_path / "records"))
+    means = GroupMeans(records, str(tmp_path / "means"))
+    as_loaded = means.refresh()
+    records.apply(read_revisions(spark, odd_data))
+    whole = {*records.read().inputFiles(), *records.read(as_loaded).inputFiles()}
+    assert all(whole.isdisjoint(rows.inputFiles()) for rows in records.changes(as_loaded))
+    monkeypatch.delattr(RecordTable, "read")
+    moves = means.compare(as_loaded, means.refresh())
+    assert_matches_sql(moves, sql_of("refresh_group_means"), odd_data)
+
+
+def test_withdrawing_the_last_record_leaves_an_empty_table(spark, tmp_path):
+    loaded = [(1, 1, "2000", "Ash", "Male", "70", "900", START, START)]
+    records = RecordTable(small_table(spark, loaded, RECORD_SCHEMA), str(tmp_path))
+    records.apply(small_table(spark, [(1, 1, START, True, *[None] * 6)], REVISION_SCHEMA))
+    assert records.read().isEmpty()
+
+
 def test_corrected_wild_values_leave_no_trace_in_the_means(spark, tmp_path):
     lives = ["70.5", "NaN", "Infinity", "-Infinity", "3e38", "0"]
     group = ("2000", "Ash", "Male")

@@ -10,7 +10,6 @@ from vitalpanel.functions.parsing import is_finite
 from vitalpanel.functions.syntax import named
 from vitalpanel.jobs.revising import RecordTable
 from vitalpanel.operators.cleaning import clean
-from vitalpanel.operators.revisions import standing
 from vitalpanel.sources.store import Store
 
 MAGNITUDES = tuple(f"magnitude_{measure}" for measure in MEASURES)
@@ -30,20 +29,19 @@ class GroupMeans:
         self._store = Store(records.spark, folder)
 
     def refresh(self) -> int:
-        """Catch up with the records and return their version. Repeating it changes nothing."""
+        """Catch up with the records and return their version. Repeating it changes nothing.
+
+        Only the first refresh reads the records; later ones read the changes and the stored sums.
+        """
         version, last_commit = self._records.version(), self._store.last_number()
         # Commit n describes version n - 1, so a stop between the two stores loses nothing.
         if last_commit < 0:
             entries = _entries(self._records.read(version), +1)
         else:
             seen = last_commit - 1
-            changes = self._records.changes(seen, version)
-            replaced = self._records.read(seen).join(changes, "record_id", "left_semi")
-            entries = (
-                self._sums(seen)
-                .unionByName(_entries(replaced, -1))
-                .unionByName(_entries(standing(changes), +1))
-            )
+            left, entered = self._records.changes(seen, version)
+            moves = _entries(left, -1).unionByName(_entries(entered, +1))
+            entries = self._sums(seen).unionByName(moves)
         totals = named(**{amount: f"sum({amount})" for amount in AMOUNTS})
         sums = entries.groupBy(*COHORT, *MAGNITUDES).agg(*totals).where("row_count > 0")
         self._store.commit(version + 1, sums=sums)

@@ -5,7 +5,9 @@ from math import inf
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from vitalpanel.operators.revisions import latest_revisions, newer_than, overlay, unrevised
+from vitalpanel.operators.lookup import broadcast_if_small
+from vitalpanel.operators.revisions import latest_revisions, newer_than, standing, unrevised
+from vitalpanel.sources.scratch import measured
 from vitalpanel.sources.store import Store
 from vitalpanel.sources.tables import REVISION_SCHEMA
 
@@ -13,46 +15,52 @@ from vitalpanel.sources.tables import REVISION_SCHEMA
 class RecordTable:
     """The ``loaded`` records with the revisions that were applied to them, kept in ``folder``.
 
-    Applying a batch stores only the revisions that change something, so its cost does not depend on
-    the number of records. Reading lays them over the newest snapshot, or over the loaded records if
-    there is none. Applied revisions are never forgotten, so an older one that comes late can
-    neither overwrite a newer one nor bring back a withdrawn record.
+    A batch is merged once, when it is applied: one pass writes the new records and sets the rows
+    that they replace beside them. Reading is then a plain scan, and whoever follows the changes
+    needs no other rows. A batch that changes nothing writes no records. For many small batches,
+    see :func:`vitalpanel.streaming.revisions.latest_versions`.
+
+    Applied revisions are never forgotten, so an older one that comes late can neither overwrite a
+    newer one nor bring back a withdrawn record.
     """
 
     def __init__(self, loaded: DataFrame, folder: str):
-        revision_schema = StructType.fromDDL(REVISION_SCHEMA)
-        schemas = {"applied": revision_schema, "set_aside": revision_schema}
-        self.spark = loaded.sparkSession
+        self.spark, self._loaded = loaded.sparkSession, unrevised(loaded)
+        schemas = dict.fromkeys(["applied", "set_aside"], StructType.fromDDL(REVISION_SCHEMA))
+        schemas |= dict.fromkeys(["records", "replaced"], self._loaded.schema)
         self._store = Store(self.spark, folder, schemas)
-        self._loaded = unrevised(loaded)
 
     def version(self) -> int:
-        """A number that rises with every change; -1 stands for the records as they were loaded."""
+        """A number that rises with every batch; -1 stands for the records as they were loaded."""
         return self._store.last_number()
 
     def apply(self, revisions: DataFrame) -> None:
         """Upsert a batch of revisions, all or none. Order, batching and repeats do not matter."""
         unaddressed = revisions.where("record_id IS NULL").distinct()
-        self._store.append(
-            applied=newer_than(latest_revisions(revisions), self._store.read("applied")),
-            set_aside=unaddressed.join(self.set_aside(), "revision_id", "left_anti"),
-        )
-
-    def snapshot(self) -> None:
-        """Store the current records whole, after which reading them needs no join."""
-        self._store.append(records=self.read())
+        with self._store.attempt(self.version() + 1) as attempt:
+            attempt.write(
+                applied=newer_than(latest_revisions(revisions), self._store.read("applied")),
+                set_aside=unaddressed.join(self.set_aside(), "revision_id", "left_anti"),
+            )
+            winners = attempt.read("applied", self._store.schemas["applied"])
+            revised = measured(winners.selectExpr("record_id", "true AS is_replaced"))
+            if revised.row_count:
+                marked = self.read().join(broadcast_if_small(revised), "record_id", "left")
+                rows = marked.unionByName(standing(winners), allowMissingColumns=True)
+                attempt.divide(rows, "is_replaced", "replaced", "records")
 
     def read(self, version: float = inf) -> DataFrame:
         """The records, now or at a version, as text and each with its ``revision_id``."""
-        since = self._store.last_number("records", version)
-        base = self._store.read("records", since, since) if since >= 0 else self._loaded
-        return overlay(base, self.changes(since, version))
+        number = self._store.last_number("records", version)
+        return self._store.read("records", number, number) if number >= 0 else self._loaded
+
+    def changes(self, after: int, version: float = inf) -> tuple[DataFrame, DataFrame]:
+        """The rows that left the table between two versions, and those that entered it.
 
-    def changes(self, after: int, version: float = inf) -> DataFrame:
-        """The winning revision of each record that changed between two versions."""
-        version = min(version, self.version())
+        A row that came and went again in between is in both.
+        """
         applied = self._store.read("applied", after + 1, version)
-        return latest_revisions(applied) if version > after + 1 else applied
+        return self._store.read("replaced", after + 1, version), standing(applied)
 
     def set_aside(self) -> DataFrame:
         """The revisions that name no record, each once."""

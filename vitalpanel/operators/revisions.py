@@ -16,7 +16,7 @@ RECORD_COLUMNS = ("record_id", *CONTENT, "revision_id")
 
 
 def unrevised(records: DataFrame) -> DataFrame:
-    """Loaded records in the form that :func:`overlay` takes: with a null ``revision_id``."""
+    """Loaded records in the form of revised ones: with a null ``revision_id``."""
     return records.selectExpr("record_id", *CONTENT, "bigint(NULL) AS revision_id")
 
 
@@ -48,9 +48,3 @@ def newer_than(winners: DataFrame, applied: DataFrame) -> DataFrame:
 def standing(winners: DataFrame) -> DataFrame:
     """The records that winning revisions put in place, which are all but the withdrawals."""
     return winners.where("withdrawn IS NOT TRUE").select(*RECORD_COLUMNS)
-
-
-def overlay(records: DataFrame, winners: DataFrame) -> DataFrame:
-    """The records after their winning revisions. A revision replaces all content, nulls too."""
-    untouched = records.join(winners.select("record_id"), "record_id", "left_anti")
-    return untouched.unionByName(standing(winners))

@@ -100,9 +100,8 @@ def csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records and apply all revisions; returns the current version of each record."""
+    """Merge all revisions into a stored table; returns the current version of each record."""
     records = RecordTable(read_records(spark, data_dir), new_folder(spark, "records"))
-    records.snapshot()
     records.apply(read_revisions(spark, data_dir))
     return records.read()
 
