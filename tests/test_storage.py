@@ -41,7 +41,7 @@ def test_a_failed_commit_shows_none_of_its_tables(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "UPSERTS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_FOLD", 3)
     schema = "name string, version int"
     table = KeyedTable(spark, str(tmp_path), small_table(spark, [], schema).schema, ["name"])
     expected = {}
@@ -53,6 +53,38 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypat
         assert_rows(table.read(), expected.items())
 
 
+def test_tiny_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_FOLD", 8)
+    large = spark.range(20_000).selectExpr("id", "md5(string(id)) AS content")
+    table = KeyedTable(spark, str(tmp_path), large.schema, ["id"])
+    table.upsert(large, 0)
+    for number in range(1, 49):
+        table.upsert(small_table(spark, [(number % 30, str(number))], large.schema), number)
+    assert [path.parts[-3] for path in tmp_path.glob("*/*/snapshot")] == ["0000000007"]
+
+    rows = table.read()
+    assert rows.count() == 20_000
+    assert_rows(rows.where("length(content) < 3"), [(n % 30, str(n)) for n in range(19, 49)])
+    commits = {int(Path(file).parts[-4]) for file in rows.inputFiles()}
+    assert commits == {7, 47, 48}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = table.read().selectExpr("content", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # The snapshot's rows never pass the window: they share no task with the changed ones.
+    changed, unchanged = ({x.task for x in tasks if (len(x.content) < 3) == new} for new in (1, 0))
+    assert changed.isdisjoint(unchanged)
+
+
+def test_measuring_takes_no_job_of_its_own(spark):
+    spark.sparkContext.setJobGroup("measuring", "")
+    table = scratch.sized(spark.range(10).selectExpr("id", "'abc' AS text"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (table.row_count, table.total_bytes) == (10, 10 * (2 * scratch.BYTES_PER_FIELD + 3))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("measuring")) <= 1
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert scratch.new_folder(spark, "any").startswith(root)

@@ -1,21 +1,26 @@
 """Streams lose and double nothing when they are stopped, and equal one batch over all rows."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.brute_force import arrays, elastic_net, rmse
 from tests.made_up import HEADER, odd_tables
 from tests.support import assert_matches_sql, assert_rows, connect, sql_frame
+from vitalpanel.operators.outliers import SigmaRule
 from vitalpanel.plans import streams
 from vitalpanel.plans.catalog import sql_of
+from vitalpanel.plans.inputs import record_summary
 from vitalpanel.regression.features import NUMERIC_FEATURES
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.sources import keyed_table
-from vitalpanel.sources.csv_files import stream_inbox
+from vitalpanel.sources.csv_files import restore_files, stream_inbox
 from vitalpanel.sources.tables import (
     TABLE_SCHEMAS,
+    read_csv_lines,
     read_records,
     read_requests,
     read_revisions,
@@ -27,39 +32,79 @@ from vitalpanel.streaming.replay import replay_table
 
 
 @pytest.fixture(scope="module")
-def answer_requests(spark, odd_data):
-    return partial(models.answer_requests, predictor=Predictor.train(read_records(spark, odd_data)))
+def predictor(spark, odd_data):
+    return Predictor.train(read_records(spark, odd_data))
+
+
+@pytest.fixture(scope="module")
+def answer_requests(predictor):
+    return partial(models.answer_requests, predictor=predictor)
+
+
+@pytest.fixture(params=[False, True], ids=["before_commit", "after_commit"])
+def run_with_a_stop(request, tmp_path, stop_at_commit):
+    """The result of a job that gets its input in three waves and is stopped within the second."""
+
+    def run(deliver, open_stream, make_job):
+        def deliver_and_run(wave: int):
+            deliver(wave, str(tmp_path / "inbox" / f"wave-{wave}"))
+            job = make_job(open_stream(str(tmp_path / "inbox")), str(tmp_path / "job"))
+            replace(job, state_partitions=2).catch_up()
+            return job
+
+        deliver_and_run(0)
+        with stop_at_commit(1, committed=request.param):
+            deliver_and_run(1)
+        return deliver_and_run(2).read()
+
+    return run
+
+
+def feed_of(spark, table: str) -> tuple:
+    """How to deliver a wave of a made-up table, and how to open the stream of it."""
+
+    def deliver(wave: int, folder: str) -> None:
+        small_table(spark, odd_tables()[table][wave::3], TABLE_SCHEMAS[table]).write.parquet(folder)
+
+    return deliver, partial(stream_parquet, spark, schema=TABLE_SCHEMAS[table])
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
 @pytest.mark.parametrize(
-    "name", ["stream_yearly_stats", "stream_apply_revisions", "stream_scoring"]
+    "name",
+    ["model_error", "yearly_stats", "daily_intake", "apply_revisions", "outlier_alerts", "scoring"],
 )
-def test_a_stop_within_a_batch(
-    spark, odd_data, tmp_path, stop_at_commit, answer_requests, name, committed
-):
+def test_a_stop_within_a_batch(spark, odd_data, run_with_a_stop, predictor, name):
+    def alerts(stream, folder):
+        rule = SigmaRule.learn(record_summary(spark, odd_data))
+        return revisions.outlier_alerts(stream, folder, rule)
+
     table, make_job = {
-        "stream_yearly_stats": ("mortality_records", intake.yearly_stats),
-        "stream_apply_revisions": ("mortality_revisions", revisions.latest_versions),
-        "stream_scoring": ("scoring_requests", answer_requests),
+        "model_error": ("mortality_revisions", partial(models.daily_error, predictor=predictor)),
+        "yearly_stats": ("mortality_records", intake.yearly_stats),
+        "daily_intake": ("mortality_records", intake.daily_intake),
+        "apply_revisions": ("mortality_revisions", revisions.latest_versions),
+        "outlier_alerts": ("mortality_revisions", alerts),
+        "scoring": ("scoring_requests", partial(models.answer_requests, predictor=predictor)),
     }[name]
-    inbox, schema = str(tmp_path / "inbox"), TABLE_SCHEMAS[table]
+    result = run_with_a_stop(*feed_of(spark, table), make_job)
+    assert_matches_sql(result, sql_of(f"stream_{name}"), odd_data)
+
 
-    def deliver_and_run(wave: int):
-        rows = small_table(spark, odd_tables()[table][wave::3], schema)
-        rows.write.mode("append").parquet(inbox)
-        job = make_job(stream_parquet(spark, inbox, schema), str(tmp_path / "job"))
-        job.catch_up()
-        return job
+def test_a_stop_while_loading_files(spark, odd_data, run_with_a_stop):
+    def deliver(wave: int, folder: str) -> None:
+        restore_files(read_csv_lines(spark, odd_data).where(f"pmod(file_id, 3) = {wave}"), folder)
 
-    deliver_and_run(0)
-    with stop_at_commit(1, committed):
-        deliver_and_run(1)
-    assert_matches_sql(deliver_and_run(2).read(), sql_of(name), odd_data)
+    result = run_with_a_stop(deliver, partial(stream_inbox, spark), intake.load_rows)
+    assert_matches_sql(result, sql_of("stream_csv_load"), odd_data)
+
+
+def test_a_stop_while_refitting(spark, odd_data, run_with_a_stop):
+    result = run_with_a_stop(*feed_of(spark, "mortality_records"), models.refit_per_group)
+    assert_rows(result, fits_per_sex(odd_data), 1e-7)
 
 
 def test_a_stream_runs_on_across_snapshots(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(keyed_table, "UPSERTS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_FOLD", 2)
     job = replay_table(read_revisions(spark, odd_data), revisions.latest_versions, waves=5)
     assert_matches_sql(job.read(), sql_of("stream_apply_revisions"), odd_data)
 
@@ -89,13 +134,20 @@ def test_invalid_requests_are_quarantined_once(spark, odd_data, answer_requests)
     assert_rows(quarantine.select("request_id", "status"), expected)
 
 
-def test_a_job_leaves_the_session_settings_as_they_were(spark, odd_data):
+def test_a_job_never_touches_the_settings_of_its_caller(spark, odd_data, monkeypatch):
     before = spark.conf.getAll
+    for method in ("set", "unset"):
+        monkeypatch.setattr(spark.conf, method, None)
     streams.stream_daily_intake(spark, odd_data)
     assert spark.conf.getAll == before
+    assert SparkSession.getActiveSession().conf.getAll == before
 
 
 def test_refitted_models_equal_one_fit_on_all_rows(spark, data):
+    assert_rows(streams.stream_linreg_refit(spark, data), fits_per_sex(data), 1e-7)
+
+
+def fits_per_sex(data: str) -> list[tuple]:
     with connect(data) as connection:
         rows = connection.sql(
             """SELECT sex, TRY_CAST(data_year AS FLOAT) AS year_value,
@@ -109,4 +161,4 @@ def test_refitted_models_equal_one_fit_on_all_rows(spark, data):
         weights = elastic_net(x, y)
         figures = (*weights, rmse(x, y, weights)) if len(y) >= 30 else [None] * 4
         expected.append((sex, len(y), *figures))
-    assert_rows(streams.stream_linreg_refit(spark, data), expected, 1e-7)
+    return expected

@@ -1,45 +1,101 @@
 """A stored table with one row per key, updated by upserts."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vitalpanel.sources.folders import folder_bytes
+from vitalpanel.sources.scratch import staged
 from vitalpanel.sources.store import Store
+from vitalpanel.sources.tables import small_table
 
-UPSERTS_PER_SNAPSHOT = 20
+UPSERTS_PER_FOLD = 20
+# The whole table is written again only when the changes have reached this share of its size.
+CHANGED_SHARE = 0.5
+FOLDED = "changes_since_"
+
+
+class _Layers(NamedTuple):
+    """The number of the newest snapshot, or -1, with its folder and those of the changes since."""
+
+    snapshot_no: int
+    snapshot: list[str]
+    changes: list[str]
 
 
 class KeyedTable:
-    """An upsert writes only the rows that changed; a reader takes each key's newest row.
+    """An upsert writes only the rows that changed; a reader lays them over the last snapshot.
 
-    Every so many upserts the whole table is written instead, so that a reader never has to combine
-    more than that many.
+    Every so many upserts, the changes are folded into one table, so that a reader never has to
+    find or combine more than that many. Only when they have grown large are they merged into a new
+    snapshot, and so the upkeep follows the volume of changes, not the number of batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        stored = StructType(list(schema)).add("commit_no", "long")
-        self.store = Store(spark, folder, {"snapshot": stored, "changes": stored})
+        self.store = Store(spark, folder)
+        self._schema = StructType(list(schema)).add("commit_no", "long")
         self._keys = keys
 
     def upsert(self, rows: DataFrame, number: int) -> None:
-        """Replace or add rows, at most one per key. Repeating a ``number`` changes nothing."""
+        """Replace or add rows, at most one per key.
+
+        Numbers count up from 0 without gaps, and repeating one changes nothing.
+        """
         changes = rows.selectExpr("*", f"{number}L AS commit_no")
-        if (number + 1) % UPSERTS_PER_SNAPSHOT:
+        if (number + 1) % UPSERTS_PER_FOLD:
             self.store.commit(number, changes=changes)
+            return
+        layers = self._layers()
+        folded = self._newest(changes.unionByName(self._open(layers.changes)))
+        if self._bytes(layers.changes) >= CHANGED_SHARE * self._bytes(layers.snapshot):
+            with staged(folded, "changes") as stored:
+                self.store.commit(number, snapshot=self._overlay(layers, stored))
         else:
-            self.store.commit(number, snapshot=self._newest(changes.unionByName(self._versions())))
+            self.store.commit(number, **{f"{FOLDED}{layers.snapshot_no}": folded})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._versions()).drop("commit_no")
+        layers = self._layers()
+        return self._overlay(layers, self._newest(self._open(layers.changes))).drop("commit_no")
 
-    def _versions(self) -> DataFrame:
-        since = self.store.last_number("snapshot")
-        snapshot = self.store.read("snapshot", first=since, last=since)
-        return snapshot.unionByName(self.store.read("changes", first=since + 1))
+    def _layers(self) -> _Layers:
+        """Walk back from the newest commit to the last fold; older ones are never listed."""
+        snapshot_no, changes = -1, []
+        for number in reversed(range(self._commit_count())):
+            [(name, folder)] = self.store.tables_of(number).items()
+            if name == "snapshot":
+                return _Layers(number, [folder], changes)
+            changes.append(folder)
+            if name.startswith(FOLDED):
+                snapshot_no = int(name.removeprefix(FOLDED))
+                return _Layers(snapshot_no, [*self.store.tables_of(snapshot_no).values()], changes)
+        return _Layers(snapshot_no, [], changes)
+
+    def _commit_count(self) -> int:
+        beyond = 1
+        while self.store.has_commit(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda n: not self.store.has_commit(n))
+
+    def _overlay(self, layers: _Layers, changes: DataFrame) -> DataFrame:
+        if not layers.snapshot:
+            return changes
+        snapshot = self._open(layers.snapshot)
+        is_changed = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
+        return snapshot.join(changes, is_changed, "left_anti").unionByName(changes)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = f"PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC"
         aged = versions.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
         return aged.where("_age = 1").drop("_age")
+
+    def _open(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.store.spark, [], self._schema)
+        return self.store.spark.read.load(folders, "parquet", self._schema)
+
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(folder_bytes(self.store.spark, folder) for folder in folders)

@@ -4,13 +4,12 @@ Spark may repeat the last batch after a stop. A batch is committed under its own
 is committed only once, so the repeat changes nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from vitalpanel.sources.keyed_table import KeyedTable
 from vitalpanel.sources.scratch import cached
@@ -25,7 +24,6 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LAUNCHING = Lock()
 
 Selection = Callable[[DataFrame], DataFrame]
 BatchWrite = Callable[[DataFrame, int], None]
@@ -39,8 +37,10 @@ class StreamJob:
     ``state_partitions`` or, if that is ``None``, the session's number of shuffle partitions.
     """
 
-    spark: SparkSession
-    writer: DataStreamWriter
+    stream: DataFrame
+    folder: str
+    output_mode: str
+    write: BatchWrite
     read: Callable[..., DataFrame]
     state_partitions: int | None = None
 
@@ -53,12 +53,14 @@ class StreamJob:
         self._launch(availableNow=True).awaitTermination()
 
     def _launch(self, **trigger: object) -> StreamingQuery:
-        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+        stream = _in_own_session(self.stream)
+        conf = stream.sparkSession.conf
+        for key, value in STATE_ON_DISK.items():
+            conf.set(key, conf.get(key, value))
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # A query takes a copy of the session's settings as it starts.
-        with _LAUNCHING, _temporarily(self.spark, settings):
-            return self.writer.trigger(**trigger).start()
+            conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        writer = stream.writeStream.foreachBatch(self.write).outputMode(self.output_mode)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 def appending(stream: DataFrame, folder: str, **tables: Selection) -> StreamJob:
@@ -75,7 +77,7 @@ def appending(stream: DataFrame, folder: str, **tables: Selection) -> StreamJob:
     def read(table: str = main_table) -> DataFrame:
         return store.read(table)
 
-    return StreamJob(spark, _writer(stream, folder, store, write).outputMode("append"), read)
+    return StreamJob(stream, folder, "append", _once(store, write), read)
 
 
 def upserting(
@@ -84,11 +86,11 @@ def upserting(
     """Upsert the groups of a streaming aggregate that each batch changed."""
     spark = stream.sparkSession
     table = KeyedTable(spark, f"{folder}/tables", stream.schema, keys)
-    writer = _writer(stream, folder, table.store, table.upsert).outputMode("update")
-    return StreamJob(spark, writer, table.read, state_partitions)
+    write = _once(table.store, table.upsert)
+    return StreamJob(stream, folder, "update", write, table.read, state_partitions)
 
 
-def _writer(stream: DataFrame, folder: str, store: Store, write: BatchWrite) -> DataStreamWriter:
+def _once(store: Store, write: BatchWrite) -> BatchWrite:
     def write_once(batch: DataFrame, number: int) -> None:
         if store.has_commit(number):
             # The rows are stored, but Spark only advances its state if the batch is computed.
@@ -96,20 +98,13 @@ def _writer(stream: DataFrame, folder: str, store: Store, write: BatchWrite) ->
         else:
             write(batch, number)
 
-    writer = stream.writeStream.foreachBatch(write_once)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint")
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return write_once
+
+
+def _in_own_session(stream: DataFrame) -> DataFrame:
+    """The same stream in a copy of its session, whose settings concern nobody else."""
+    spark = stream.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    moved = dataset.ofRows(copy, stream._jdf.logicalPlan())
+    return DataFrame(moved, SparkSession(spark.sparkContext, copy))

@@ -59,7 +59,7 @@ def _replay(
 
 
 def _sized_for(job: StreamJob, input_bytes: int) -> StreamJob:
-    cores = job.spark.sparkContext.defaultParallelism
+    cores = job.stream.sparkSession.sparkContext.defaultParallelism
     useful = min(cores, 1 + input_bytes // LEAST_PARTITION_BYTES)
     partitions = max(useful, input_bytes // MOST_PARTITION_BYTES)
     return replace(job, state_partitions=min(partitions, job.state_partitions or partitions))
