@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.brute_force import (
@@ -20,13 +21,16 @@ from vitalpanel.functions.syntax import named
 from vitalpanel.plans import models
 from vitalpanel.plans.inputs import split_records
 from vitalpanel.regression.bootstrap import bootstrap_intervals
-from vitalpanel.regression.features import NUMERIC_FEATURES, RAW_FEATURES
+from vitalpanel.regression.elastic_net import ElasticNet
+from vitalpanel.regression.features import NUMERIC_FEATURES, RAW_FEATURES, prepare_features
 from vitalpanel.regression.grouped import fit_per_group
 from vitalpanel.regression.linear import WEIGHT_COLUMNS
 from vitalpanel.regression.nonlinear import fit_forest
+from vitalpanel.regression.one_hot import WORKING_SET_SIZE, fit_one_hot
 from vitalpanel.regression.robust import fit_huber
 from vitalpanel.regression.selection import cross_validate
 from vitalpanel.regression.split import Split
+from vitalpanel.sources.tables import TEXT_SCHEMA, small_table
 
 TOLERANCE = 1e-7
 
@@ -92,6 +96,13 @@ def test_equal_errors_go_to_the_sparsest_setting(spark, odd_data):
     assert (choice.best.penalty, choice.best.l1_share) == (900.0, 0.8)
 
 
+def test_a_single_fold_gives_no_errors_and_the_sparsest_setting(spark, odd_data):
+    one_fold = Split(split_records(spark, odd_data).rows.where("bucket % 5 = 2"))
+    settings = product((0.01, 0.1, 0.3, 1.0), (0.2, 0.5, 0.8))
+    expected = [(*setting, None, None, None, setting == (1.0, 0.8)) for setting in settings]
+    assert_rows(cross_validate(one_fold).scores, expected)
+
+
 def test_backtest(spark, data, usable):
     expected = []
     for cutoff in range(1950, 2021, 10):
@@ -130,6 +141,47 @@ def test_one_hot_is_optimal_over_all_indicators(spark, data, train, in_steps, re
     assert optimality_gap(x, y, np.array([found[term] for term in terms])) < 1e-8
 
 
+@pytest.mark.parametrize(("races", "wild_label"), [(6000, 1e12), (600, 1e6)])
+def test_one_hot_with_many_write_ins_and_wild_labels(spark, monkeypatch, races, wild_label):
+    draw, count = np.random.default_rng(3), 10 * races
+    rows = pd.DataFrame(
+        {
+            "data_year": draw.integers(1950, 2020, count),
+            "race": np.arange(count) % races,
+            "sex": draw.integers(3, size=count),
+            "life_expectancy": draw.integers(50, 90, count).astype(np.float32),
+            "death_rate": draw.integers(600, 1900, count),
+        }
+    ).astype({"race": str, "sex": str, "life_expectancy": float})
+    rows.loc[:2, "life_expectancy"] = float(np.float32(wild_label))
+    widths, solve = [], ElasticNet.solve
+    monkeypatch.setattr(
+        ElasticNet, "solve", lambda net, of: widths.append(len(of.mean)) or solve(net, of)
+    )
+    features = prepare_features(small_table(spark, rows.astype(str).to_numpy(), TEXT_SCHEMA))
+    found = fit_one_hot(features.usable, features.vocabulary).toPandas()
+    assert max(widths) <= WORKING_SET_SIZE + 3 < np.count_nonzero(found.coefficient)
+
+    weights = {term: part.set_index("category").coefficient for term, part in found.groupby("term")}
+    numbers = {"year": rows.data_year, "death_rate": rows.death_rate, "intercept": 1}
+    residuals = rows.life_expectancy - sum(weights[x].item() * numbers[x] for x in numbers)
+    residuals -= rows.sex.map(weights["sex"]) + rows.race.map(weights["race"])
+    label_spread = rows.life_expectancy.std(ddof=0)
+    gaps = [abs(residuals.mean())]
+    for term in ("year", "death_rate", "sex", "race"):
+        if term in numbers:
+            spread = numbers[term].std(ddof=0)
+            pull = ((numbers[term] - numbers[term].mean()) * residuals).mean() / spread
+        else:
+            shares = rows[term].value_counts(normalize=True)
+            spread = np.sqrt(shares * (1 - shares))
+            pull = residuals.groupby(rows[term]).sum() / count / spread
+        sizes = weights[term] * spread
+        slope = pull - 0.06 * sizes / label_spread - 0.24 * np.sign(sizes)
+        gaps.append((slope.abs() - 0.24 * (sizes == 0)).max())
+    assert max(gaps) < 1e-11 * label_spread
+
+
 def test_bootstrap_agrees_with_resampling_the_rows(spark, data, train):
     x, y = arrays(train)
     draw = np.random.default_rng(0)
@@ -193,3 +245,18 @@ def test_the_forest_is_the_same_in_every_run(spark, medium_data):
         for train in (split.train, split.train.repartition(5))
     )
     assert_rows(first, second.collect())
+
+
+def test_the_forest_has_the_same_settings_at_every_size(spark):
+    def settings(points: int) -> tuple:
+        grid = spark.range(points).selectExpr(
+            "id % 100 AS year_value",
+            "900D AS death_rate",
+            "0D AS sex_code",
+            "id DIV 100 AS race_code",
+            "id % 100 DIV 50 AS label",
+        )
+        model = fit_forest(grid).model
+        return model.getNumTrees, model.getBootstrap(), model.getMaxDepth()
+
+    assert settings(500) == settings(60_000) == (12, True, 10)

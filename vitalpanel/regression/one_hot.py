@@ -1,13 +1,17 @@
 """The elastic net with one indicator per sex and race, for any number of categories.
 
-The L1 penalty keeps all but a limited number of indicators at zero: a category can only get a
-coefficient if it alone explains a fixed amount of variance. So the net is solved for a working set
-of categories. Spark then tests the optimality condition of all the others, and those that fail it
-join the set. When none fails, the model is the exact minimiser over all indicators.
+The L1 penalty keeps most indicators at zero, so the net is solved for a working set of categories.
+Spark then tests the optimality condition of all the others, and those that fail it join the set.
+When none fails, the model is the exact minimiser over all indicators.
+
+The working set has a fixed size. If wild labels call for more coefficients than that, they are kept
+as a Spark table. The indicators of one column never overlap, so all their coefficients can be
+updated at once; these updates alternate with the working set's until nothing moves.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalpanel.functions.syntax import double, named
 from vitalpanel.operators.reshape import one_row_per
@@ -19,7 +23,11 @@ from vitalpanel.regression.vocabulary import CODED_COLUMNS, Vocabulary
 from vitalpanel.sources.scratch import checkpointed
 from vitalpanel.sources.tables import small_table
 
-CATEGORIES_PER_STEP = 256
+CATEGORIES_PER_STEP = 128
+WORKING_SET_SIZE = 256
+SWEEP_LIMIT = 500
+SWEEP_TOLERANCE = 1e-11
+GRID_POINTS = 257
 NUMERIC_TERMS = ("year", "death_rate", "intercept")
 EFFECT_SCHEMA = "dimension string, code double, effect double"
 TERM_SCHEMA = "term string, category string, coefficient double"
@@ -38,14 +46,15 @@ def fit_one_hot(
     working_set = _first_indicators(vocabulary.table.orderBy("code", "dimension"))
     while True:
         moments = _design_moments(cells, working_set)
-        of_indicators, of_numbers = np.split(net.solve(moments), [len(working_set)])
-        solved = zip(working_set, of_indicators, strict=True)
-        effects = small_table(spark, [(*key, effect) for key, effect in solved], EFFECT_SCHEMA)
+        effects, of_numbers = _solve(spark, moments, working_set, net)
         if len(working_set) == vocabulary.entries.row_count:
             break
         entering = _violators(_residuals(cells, effects, of_numbers), effects, moments.count, net)
         if not entering:
             break
+        if len(working_set) + len(entering) > WORKING_SET_SIZE:
+            effects, of_numbers = _sweep(cells, working_set, moments, net)
+            break
         working_set += entering
 
     terms = [(term, None, weight) for term, weight in zip(NUMERIC_TERMS, of_numbers, strict=True)]
@@ -55,6 +64,92 @@ def fit_one_hot(
     )
 
 
+def _solve(
+    spark: SparkSession, moments: Moments, working_set: list[Indicator], net: ElasticNet
+) -> tuple[DataFrame, np.ndarray]:
+    """The working set's effects, and the weights of the numeric features with the intercept."""
+    of_indicators, of_numbers = np.split(net.solve(moments), [len(working_set)])
+    solved = zip(working_set, of_indicators, strict=True)
+    return small_table(spark, [(*key, effect) for key, effect in solved], EFFECT_SCHEMA), of_numbers
+
+
+def _sweep(
+    cells: DataFrame, working_set: list[Indicator], moments: Moments, net: ElasticNet
+) -> tuple[DataFrame, np.ndarray]:
+    """Block coordinate descent over all categories, each of which keeps its own coefficient."""
+    spark, keys, label_spread = cells.sparkSession, ["dimension", "code"], moments.spread[-1]
+    l1, l2 = net.penalty * net.l1_share, net.penalty * (1 - net.l1_share) / label_spread
+    inside, of_numbers = _solve(spark, moments, working_set, net)
+    effects = inside
+    indicators = one_row_per(cells, "dimension", CODED_COLUMNS, [], code="{0}_code")
+    wide = indicators.join(inside, keys, "left_anti").select("dimension").distinct().collect()
+    for _ in range(SWEEP_LIMIT):
+        largest_move = 0.0
+        for [column] in sorted(wide):
+            residuals = _residuals(cells, effects, of_numbers)
+            updated = _best_effects(residuals, column, moments.count, l1, l2)
+            largest_move = max(largest_move, updated.agg(F.max("move")).first()[0])
+            effects = effects.where(f"dimension != '{column}'").union(updated.drop("move"))
+        outside = checkpointed(effects.join(inside, keys, "left_anti").repartition("code"))
+        rest = _design_moments(_without_effects(cells, outside), working_set)
+        # The L2 penalty is relative to the label's spread, which the outside effects have changed.
+        penalty = l1 + l2 * rest.spread[-1]
+        rescaled = ElasticNet(penalty, l1 / penalty if penalty else 0.0)
+        inside, of_numbers = _solve(spark, rest, working_set, rescaled)
+        effects = outside.union(inside)
+        if largest_move <= SWEEP_TOLERANCE * label_spread:
+            return effects, of_numbers
+    raise ArithmeticError("The elastic net did not converge.")
+
+
+def _best_effects(
+    residuals: DataFrame, column: str, row_count: float, l1: float, l2: float
+) -> DataFrame:
+    """One column's best effects together with the intercept, all else fixed, and their ``move``."""
+    share = f"sum(size) / {double(row_count)}"
+    variance = f"{share} * (1 - {share})"
+    categories = checkpointed(
+        residuals.groupBy(*named(code=f"{column}_code", old=f"nvl({column}_effect, 0)")).agg(
+            *named(
+                share=share,
+                spread=f"sqrt({variance})",
+                mean=f"sum(size * (residual + nvl({column}_effect, 0))) / sum(size)",
+                dead_zone=f"{double(l1)} * sqrt({variance}) / ({share})",
+                shrinkage=f"if({variance} > 0, 1 / (1 + {double(l2)} * (1 - {share})), 0)",
+            )
+        )
+    )
+    effect = _effect(double(_best_shift(categories)))
+    figures = named(effect=effect, move=f"spread * abs({effect} - old)")
+    return categories.select(F.lit(column).alias("dimension"), "code", *figures)
+
+
+def _effect(shift: str) -> str:
+    """A category's best effect once the intercept has moved by ``shift``."""
+    return f"shrinkage * signum(mean - {shift}) * greatest(abs(mean - {shift}) - dead_zone, 0)"
+
+
+def _best_shift(categories: DataFrame) -> float:
+    """The move of the intercept after which the residuals add up to zero.
+
+    Their sum falls piecewise linearly, so a grid is narrowed until it brackets a straight piece.
+    """
+    low, high = categories.agg(F.min("mean"), F.max("mean")).first()
+    sums = named(
+        surplus=f"sum(share * (mean - shift - {_effect('shift')}))",
+        signs=f"sum(signum({_effect('shift')}))",
+    )
+    while len(grid := np.unique(np.linspace(low, high, GRID_POINTS))) > 2:
+        shifts = ", ".join(map(double, grid))
+        on_grid = categories.withColumn("shift", F.expr(f"explode(array({shifts}))"))
+        _, surplus, signs = np.array(sorted(on_grid.groupBy("shift").agg(*sums).collect())).T
+        right = np.clip(np.count_nonzero(surplus > 0), 1, len(grid) - 1)
+        low, high = grid[right - 1], grid[right]
+        if signs[right - 1] == signs[right]:
+            return np.interp(0, [surplus[right], surplus[right - 1]], [high, low])
+    return low
+
+
 def _first_indicators(ordered: DataFrame) -> list[Indicator]:
     return [(row.dimension, row.code) for row in ordered.take(CATEGORIES_PER_STEP)]
 
@@ -86,13 +181,25 @@ def _design_moments(cells: DataFrame, working_set: list[Indicator]) -> Moments:
     return Moments(count, mean, scatter / count)
 
 
-def _residuals(cells: DataFrame, effects: DataFrame, of_numbers: np.ndarray) -> DataFrame:
-    """Each cell's codes with its ``size`` and its mean ``residual``."""
+def _with_effects(cells: DataFrame, effects: DataFrame) -> DataFrame:
     for column in CODED_COLUMNS:
         of_column = effects.where(f"dimension = '{column}'").selectExpr(
             f"code AS {column}_code", f"effect AS {column}_effect"
         )
         cells = cells.join(of_column, f"{column}_code", "left")
+    return cells
+
+
+def _without_effects(cells: DataFrame, effects: DataFrame) -> DataFrame:
+    """The cells with these effects taken off their labels."""
+    total = " + ".join(f"nvl({column}_effect, 0)" for column in CODED_COLUMNS)
+    lowered = f"transform(moments, (x, i) -> if(i = {len(NUMERIC_FEATURES) + 1}, x - ({total}), x))"
+    return _with_effects(cells, effects).withColumn("moments", F.expr(lowered))
+
+
+def _residuals(cells: DataFrame, effects: DataFrame, of_numbers: np.ndarray) -> DataFrame:
+    """Each cell's codes and effects, with its ``size`` and its mean ``residual``."""
+    cells = _with_effects(cells, effects)
     size, *feature_means, label_mean = (f"moments[{i}]" for i in range(len(NUMERIC_FEATURES) + 2))
     fitted = [
         LinearModel(feature_means, of_numbers).formula,

@@ -61,26 +61,23 @@ def cross_validate(
 ) -> CrossValidation:
     """Score each pair of penalty and L1 share on the training part of a split by key.
 
-    A row's fold follows from its bucket. Of equally good settings the sparsest wins.
+    A row's fold follows from its bucket. Of equally good settings the sparsest wins. If only one
+    fold has rows, nothing can be held out: the errors are null and all settings tie.
     """
     folds = collect_moments(split.train, features, f"bucket % {fold_count}")
     if not folds:
         raise NoTrainingRows
-    if len(folds) == 1:
-        raise ValueError("Cross-validation needs training rows in at least two folds.")
     trials = [
         (Moments.pool(folds[other] for other in sorted(folds) if other != fold), folds[fold])
         for fold in sorted(folds)
+        if len(folds) > 1
     ]
-    errors = {
-        net: [float(held_out.rmse(net.solve(others))) for others, held_out in trials]
-        for net in (ElasticNet(*pair) for pair in product(penalties, l1_shares))
-    }
-    best = min(errors, key=lambda net: (fmean(errors[net]), -net.penalty, -net.l1_share))
-    scores = [
-        (net.penalty, net.l1_share, fmean(rmses), min(rmses), max(rmses), net == best)
-        for net, rmses in errors.items()
-    ]
+    errors = {}
+    for net in (ElasticNet(*pair) for pair in product(penalties, l1_shares)):
+        rmses = [float(held_out.rmse(net.solve(others))) for others, held_out in trials]
+        errors[net] = (fmean(rmses), min(rmses), max(rmses)) if rmses else (None, None, None)
+    best = min(errors, key=lambda net: (errors[net][0] or 0.0, -net.penalty, -net.l1_share))
+    scores = [(net.penalty, net.l1_share, *errors[net], net == best) for net in errors]
     schema = (
         "penalty double, l1_share double, "
         "mean_rmse double, min_rmse double, max_rmse double, is_best boolean"
