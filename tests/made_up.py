@@ -20,6 +20,7 @@ TYPED_SCHEMA = (
 )
 ARROW_TYPES = {
     "bigint": pa.int64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
@@ -65,13 +66,14 @@ def write_folder(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """All four tables. One area, one file and one group of copies each hold a third of theirs."""
+    """All five tables. One area, one file and one group of copies each hold a third of theirs."""
     draw = random.Random(seed)
     return {
         "mortality_records": _records(draw),
         "mortality_revisions": _revisions(draw),
         "scoring_requests": _requests(draw),
         "mortality_csv_lines": _csv_lines(draw),
+        "record_populations": _populations(draw),
     }
 
 
@@ -168,3 +170,11 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
     ]
     draw.shuffle(lines)
     return lines
+
+
+def _populations(draw: random.Random) -> list[tuple]:
+    entries = [
+        (record_id, draw.choice([None, 0, -1, 2**31 - 1, *draw.sample(range(1, 90_000), 30)]))
+        for record_id in [*draw.sample(range(1900), 1800), 2**63 - 1, 2**63 - 2]
+    ]
+    return entries + draw.sample(entries, 40) + entries[:1] * 900

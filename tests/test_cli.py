@@ -19,6 +19,7 @@ def inbox(spark, odd_data):
     [
         (["analyse"], "pie_charts", "outlier_race"),
         (["regress", "--penalty", "0.1", "--seed", "1"], "predictions", "intercept"),
+        (["regress", "--features", "raw"], "predictions", "intercept"),
         (["load"], "quarantine", "rows_unreadable"),
     ],
 )
@@ -46,7 +47,7 @@ def test_stream_of_revisions(spark, odd_data, tmp_path):
 
 def test_revise(spark, odd_data, tmp_path):
     tables = [f"{odd_data}/mortality_{name}.parquet" for name in ("records", "revisions")]
-    main(["revise", *tables, str(tmp_path), "--snapshot"])
+    main(["revise", *tables, str(tmp_path)])
     records = Store(spark, str(tmp_path / "records")).read_latest("records")
     assert_matches_sql(records, sql_of("merge_revisions"), odd_data)
 
@@ -61,6 +62,14 @@ def test_train_then_score(spark, odd_data, tmp_path, capsys):
     assert_matches_sql(predictions, sql_of("stream_scoring"), odd_data)
 
 
+def test_promote(spark, odd_data, inbox, tmp_path, capsys):
+    records, model = f"{odd_data}/mortality_records.parquet", str(tmp_path / "model")
+    main(["train", records, model, "--penalty", "50"])
+    main(["promote", records, inbox, model, str(tmp_path / "promotion")])
+    assert "is_serving" in capsys.readouterr().out
+    assert Store(spark, model).last_number() == 1
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalpanel.jobs.analysis import SECTIONS, run_analysis
 from vitalpanel.jobs.group_means import GroupMeans
 from vitalpanel.jobs.loading import load_deliveries
+from vitalpanel.jobs.promotion import promote_best_model
 from vitalpanel.jobs.regression import DEFAULT_SETTINGS, RegressionSettings, run_regression
 from vitalpanel.jobs.revising import RecordTable
 from vitalpanel.jobs.scoring import all_answers, score_requests
@@ -17,6 +18,7 @@ from vitalpanel.operators.outliers import SigmaRule
 from vitalpanel.operators.summary import Summary
 from vitalpanel.plans.catalog import all_queries
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
+from vitalpanel.regression.features import FEATURE_SETS
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.session import build_session
 from vitalpanel.sources.csv_files import stream_inbox
@@ -59,8 +61,9 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
 def regress(spark: SparkSession, args: Namespace) -> None:
     """Fit an elastic net on CSV files and store its diagnostics and predictions."""
     net = ElasticNet(args.penalty, args.l1_share)
+    features = FEATURE_SETS[args.features]
     settings = RegressionSettings(
-        net, args.max_iterations, args.train_share, args.seed, args.spark_ml
+        net, args.max_iterations, args.train_share, args.seed, args.spark_ml, features
     )
     report = run_regression(
         spark, args.csv, args.output, settings, by_header=args.by_header, sep=args.sep
@@ -79,8 +82,6 @@ def revise(spark: SparkSession, args: Namespace) -> None:
     means = GroupMeans(records, f"{args.output}/means")
     before = means.refresh()
     records.apply(spark.read.parquet(args.revisions))
-    if args.snapshot:
-        records.snapshot()
     _show("means", means.compare(before, means.refresh()))
 
 
@@ -92,6 +93,12 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _show("coefficients", predictor.model.terms(spark))
 
 
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Retrain with new CSV files, and put the best model into service."""
+    report = promote_best_model(spark.read.parquet(args.records), args.csv, args.model, args.output)
+    _show_tables(report, ["scores", "decision"])
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Answer requests with a saved model."""
     answers = score_requests(spark.read.parquet(args.requests), args.model, args.output)
@@ -155,8 +162,9 @@ def _parser() -> ArgumentParser:
     analysing = add(analyse, "csv", "output")
     regressing = add(regress, "csv", "output")
     add(load, "inbox", "output")
-    revising = add(revise, "records", "revisions", "output")
+    add(revise, "records", "revisions", "output")
     training = add(train, "records", "model")
+    add(promote, "records", "csv", "model", "output")
     add(score, "model", "requests", "output")
     add(study, "records", "output", names=STUDIES)
     streaming = add(stream, "folder", "output", names=STREAMS)
@@ -171,8 +179,8 @@ def _parser() -> ArgumentParser:
     regressing.add_argument("--max-iterations", type=int, default=DEFAULT_SETTINGS.max_iterations)
     regressing.add_argument("--train-share", type=float, default=DEFAULT_SETTINGS.train_share)
     regressing.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
+    regressing.add_argument("--features", choices=FEATURE_SETS, default="normalised")
     regressing.add_argument("--spark-ml", action="store_true", help="use Spark ML's optimiser")
-    revising.add_argument("--snapshot", action="store_true", help="also store all current records")
     streaming.add_argument("--model", help="the folder of a saved model")
     streaming.add_argument("--records", help="the records that set the alert thresholds")
     streaming.add_argument("--every", help="keep running, at an interval such as '5 minutes'")

@@ -9,7 +9,12 @@ from vitalpanel.functions.syntax import named
 from vitalpanel.operators.cleaning import cast_measures, preview
 from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.regression.elastic_net import DEFAULT_NET, ElasticNet
-from vitalpanel.regression.features import RAW_FEATURES, prepare_features, with_vectors
+from vitalpanel.regression.features import (
+    NORMALISED_FEATURES,
+    RAW_FEATURES,
+    prepare_features,
+    with_vectors,
+)
 from vitalpanel.regression.iterative import MAX_ITERATIONS, fit_iteratively, fit_with_spark_ml
 from vitalpanel.regression.linear import summarise_split
 from vitalpanel.regression.split import TRAIN_SHARE, Split
@@ -33,6 +38,7 @@ class RegressionSettings:
     train_share: float = TRAIN_SHARE
     seed: int = SEED
     spark_ml: bool = False
+    features: tuple[str, ...] = NORMALISED_FEATURES
 
 
 DEFAULT_SETTINGS = RegressionSettings()
@@ -64,12 +70,12 @@ def regress(cleaned: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS)
     spark = cleaned.sparkSession
     features = prepare_features(cleaned)
     split = Split(features.usable)
-    holdout = summarise_split(split)
+    holdout = summarise_split(split, settings.features)
     budget = {"net": settings.net, "max_iterations": settings.max_iterations}
     if settings.spark_ml:
-        fit = fit_with_spark_ml(split.train, **budget)
+        fit = fit_with_spark_ml(split.train, settings.features, **budget)
     else:
-        fit = fit_iteratively(holdout.train, **budget)
+        fit = fit_iteratively(holdout.train, settings.features, **budget)
 
     cleaned_count = cleaned.count()
     sizes = [int(part.count) if part else 0 for part in (holdout.train, holdout.test)]

@@ -55,7 +55,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each input of the requests lies from the records that the model learned from."""
+    """How far each input of the requests lies from all records that have a life expectancy."""
     records, requests = read_records(spark, data_dir), read_requests(spark, data_dir)
     return diagnostics.input_drift(labelled(records), requests.distinct())
 

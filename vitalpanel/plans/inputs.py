@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.columns import SOURCE_COLUMNS
 from vitalpanel.operators.cleaning import clean
+from vitalpanel.operators.population import with_weight
 from vitalpanel.operators.summary import Summary
 from vitalpanel.regression.features import prepare_features
 from vitalpanel.regression.predictor import Predictor
 from vitalpanel.regression.split import Split
 from vitalpanel.sources.csv_files import restore_files
 from vitalpanel.sources.scratch import new_folder, temporary_folder
-from vitalpanel.sources.tables import read_csv_lines, read_records
+from vitalpanel.sources.tables import read_csv_lines, read_populations, read_records
 
 
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,11 @@ def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_records(spark, data_dir).select("record_id", "area_id", *SOURCE_COLUMNS))
 
 
+def weighted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records with their populations as weights."""
+    return with_weight(cleaned_records(spark, data_dir), read_populations(spark, data_dir))
+
+
 def record_summary(spark: SparkSession, data_dir: str, *keys: str) -> Summary:
     """The cleaned records, summarised by these keys."""
     return Summary.of(cleaned_records(spark, data_dir), keys)

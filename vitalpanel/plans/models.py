@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalpanel.jobs.promotion import promote_best_model
 from vitalpanel.jobs.regression import run_regression
 from vitalpanel.jobs.scoring import all_answers, score_requests
 from vitalpanel.plans.inputs import saved_model, split_records, temporary_inbox, usable_records
@@ -133,3 +134,11 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it again and answer the requests; returns each request's outcome."""
     requests, model = read_requests(spark, data_dir), saved_model(spark, data_dir)
     return all_answers(score_requests(requests, model, new_folder(spark, "answers")))
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the delivered CSV files; returns each model's errors and which one serves."""
+    records, model = read_records(spark, data_dir), saved_model(spark, data_dir)
+    with temporary_inbox(spark, data_dir) as inbox:
+        report = promote_best_model(records, inbox, model, new_folder(spark, "promotion"))
+    return report.read("scores")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.operators import effects, trends
-from vitalpanel.plans.inputs import cleaned_records
+from vitalpanel.operators import effects, population, trends
+from vitalpanel.plans.inputs import cleaned_records, weighted_records
 
 
 def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,20 @@ def area_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year in which each area's trend changed most, with its slope before and after."""
+    """The year in which each area's trend changed most, if any, with the slopes around it."""
     return trends.trend_breaks(cleaned_records(spark, data_dir))
 
 
 def area_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread and Gini coefficient of the areas' life expectancies by year: do areas converge?"""
     return trends.area_inequality(cleaned_records(spark, data_dir))
+
+
+def weighted_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly trend weighted by population, so that small areas do not count like large ones."""
+    return population.weighted_means(weighted_records(spark, data_dir))
+
+
+def excess_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crisis years and whom they hit: deaths against those of each area's five years before."""
+    return population.excess_mortality(weighted_records(spark, data_dir))

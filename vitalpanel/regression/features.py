@@ -21,6 +21,7 @@ TERMS = ("year", "death_rate", "sex_code", "race_code")
 NUMERIC_FEATURES = ("year_value", "death_rate")
 RAW_FEATURES = (*NUMERIC_FEATURES, "sex_code", "race_code")
 NORMALISED_FEATURES = tuple(f"norm_{term}" for term in TERMS)
+FEATURE_SETS = {"normalised": NORMALISED_FEATURES, "raw": RAW_FEATURES}
 
 HAS_FINITE_NUMBERS = " AND ".join(map(is_finite, ("label", "year_value", "death_rate")))
 IS_USABLE = f"{HAS_FINITE_NUMBERS} AND sex IS NOT NULL AND race IS NOT NULL"
@@ -69,6 +70,13 @@ def usable_rows(rows: DataFrame) -> DataFrame:
     return parse_inputs(labelled(rows)).where(IS_USABLE)
 
 
+def unusable_rows(rows: DataFrame) -> DataFrame:
+    """All other rows, with or without a label, as the text that they came as."""
+    parsed = parse_inputs(rows.selectExpr("*", "struct(*) AS _given"))
+    checked = _with_number(parsed, "label", "life_expectancy")
+    return checked.where(f"({IS_USABLE}) IS NOT TRUE").select("_given.*")
+
+
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows whose life expectancy is a number, with that number as ``label``."""
     return without_nulls(_with_number(rows, "label", "life_expectancy"), "life_expectancy", "label")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import sqrt
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,11 @@ class Holdout:
     train: Moments
     test: Moments | None
 
+    def only(self, features: Sequence[str]) -> Self:
+        """The same rows, seen through some of the features."""
+        kept = [*map(list(self.features).index, features), -1]
+        return type(self)(features, self.train.only(kept), self.test and self.test.only(kept))
+
     def fit(self, net: ElasticNet = DEFAULT_NET) -> LinearModel:
         """The converged elastic net of the training part."""
         return LinearModel(self.features, net.solve(self.train))

@@ -54,6 +54,11 @@ class Moments:
         )
         return cls(count, mean, scatter / count)
 
+    def only(self, variables: Sequence[int]) -> Self:
+        """The moments of the variables at these places."""
+        covariance = self.covariance[..., variables, :][..., variables]
+        return type(self)(self.count, self.mean[..., variables], covariance)
+
     @property
     def spread(self) -> np.ndarray:
         """Population standard deviations; exactly 0 where a variable is constant."""

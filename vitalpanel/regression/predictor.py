@@ -1,6 +1,7 @@
 """A model together with its vocabulary: what is saved, loaded and applied to new rows."""
 
 from dataclasses import dataclass
+from math import inf
 from typing import Self
 
 import numpy as np
@@ -32,7 +33,7 @@ STATUS = f"""
         WHEN race_code IS NULL THEN 'unknown_race'
         ELSE 'scored'
     END"""
-MODEL_SCHEMA = "features array<string>, weights array<double>, train_rmse double"
+MODEL_SCHEMA = "features array<string>, weights array<double>, train_rmse double, test_rmse double"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class Predictor:
     vocabulary: Vocabulary
     model: LinearModel
     train_rmse: float
+    test_rmse: float | None = None
 
     @classmethod
     def train(cls, records: DataFrame, net: ElasticNet = DEFAULT_NET) -> Self:
@@ -52,21 +54,25 @@ class Predictor:
         return cls(features.vocabulary, model, float(moments.rmse(model.weights)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The version that was saved last. It predicts exactly as it did before it was saved."""
+    def load(cls, spark: SparkSession, folder: str, version: float = inf) -> Self:
+        """A saved version, by default the newest. It predicts exactly as it did before."""
         store = Store(spark, folder)
-        version = store.last_number()
+        version = store.last_number(up_to=version)
         [saved] = store.read("model", version, version).collect()
         vocabulary = Vocabulary(measured(store.read("vocabulary", version, version)))
         model = LinearModel(saved.features, np.array(saved.weights))
-        return cls(vocabulary, model, saved.train_rmse)
+        return cls(vocabulary, model, saved.train_rmse, saved.asDict().get("test_rmse"))
 
-    def save(self, folder: str) -> None:
-        """Add model and vocabulary to a folder as its newest version, both or neither."""
-        spark = self.vocabulary.table.sparkSession
-        row = (list(self.model.features), self.model.weights.tolist(), self.train_rmse)
-        model = small_table(spark, [row], MODEL_SCHEMA)
-        Store(spark, folder).append(model=model, vocabulary=self.vocabulary.table)
+    def save(self, folder: str, version: int | None = None) -> None:
+        """Add model and vocabulary to a folder, both or neither, by default as its next version.
+
+        A version that exists already stays as it is.
+        """
+        store = Store(self.vocabulary.table.sparkSession, folder)
+        terms = list(self.model.features), self.model.weights.tolist()
+        model = small_table(store.spark, [(*terms, self.train_rmse, self.test_rmse)], MODEL_SCHEMA)
+        number = store.last_number() + 1 if version is None else version
+        store.commit(number, model=model, vocabulary=self.vocabulary.table)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``status``, both codes and ``prediction`` to rows of text, or to a stream of them.
@@ -75,9 +81,10 @@ class Predictor:
         """
         parsed = parse_inputs(rows.selectExpr("*", "death_rate AS _given_rate"))
         checked = normalise(self.vocabulary.encode(parsed)).select("*", *named(status=STATUS))
-        as_given = checked.drop("death_rate").withColumnRenamed("_given_rate", "death_rate")
         prediction = named(prediction=f"if({IS_SCORED}, {self.model.formula}, NULL)")
-        return as_given.select(*rows.columns, "status", "sex_code", "race_code", *prediction)
+        predicted = checked.select("*", *prediction)
+        as_given = predicted.drop("death_rate").withColumnRenamed("_given_rate", "death_rate")
+        return as_given.select(*rows.columns, "status", "sex_code", "race_code", "prediction")
 
     def impute(self, records: DataFrame) -> DataFrame:
         """Estimate the life expectancy of the records that cleaning drops, where inputs allow."""

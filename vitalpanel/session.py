@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1048576",
     # A report runs more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond 128 groups a task would sort its rows instead of sketching them. This many sketches of
+    # distinct counts take 32 MB, and one of quantiles stays smaller than the values put into it.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

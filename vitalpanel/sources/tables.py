@@ -1,4 +1,4 @@
-"""The four Parquet tables of a data folder. Their schemas are declared, so opening one is free."""
+"""The five Parquet tables of a data folder. Their schemas are declared, so opening one is free."""
 
 from collections.abc import Iterable, Sequence
 
@@ -21,12 +21,14 @@ REQUEST_SCHEMA = (
     "data_year string, race string, sex string, death_rate string"
 )
 CSV_LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
+POPULATION_SCHEMA = "record_id bigint, population int"
 
 TABLE_SCHEMAS = {
     "mortality_records": RECORD_SCHEMA,
     "mortality_revisions": REVISION_SCHEMA,
     "scoring_requests": REQUEST_SCHEMA,
     "mortality_csv_lines": CSV_LINE_SCHEMA,
+    "record_populations": POPULATION_SCHEMA,
 }
 
 # By default a stream skips files that are a week older than the newest; here none is too late.
@@ -53,6 +55,11 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "mortality_csv_lines")
 
 
+def read_populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of people behind the records; an entry may be there more than once."""
+    return _read(spark, data_dir, "record_populations")
+
+
 def stream_parquet(
     spark: SparkSession, folder: str, schema: str | StructType, **options: object
 ) -> DataFrame:
