@@ -1,13 +1,15 @@
 """Ranks, running totals and lookups give the same rows by their plans for large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from vitalpanel.operators.lookup import join_lookup
+from vitalpanel.operators.lookup import hot_entries, join_lookup
 from vitalpanel.operators.ordering import with_rank, with_running_total
-from vitalpanel.sources.scratch import sized
+from vitalpanel.sources.scratch import measured, sized
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -54,3 +56,14 @@ def test_lookup_leaves_the_common_key_where_it_is(rows):
     joined = join_lookup(rows, teams, ["team"], "size")
     tasks = joined.selectExpr("*", "spark_partition_id() AS task").collect()
     assert len({row.task for row in tasks if row.team == "hot"}) > 1
+
+
+def test_hot_keys_are_filtered_out_within_the_budget(spark, capsys):
+    entries = spark.range(0, 5000, 1, 4).selectExpr(
+        "if(id = 0, repeat('x', 1000000), string(id)) AS team", "if(id < 20, 9000, 2) AS size"
+    )
+    hot = hot_entries(sized(entries).frame, "size", 2000)
+    assert_rows(hot.select("team"), [(str(team),) for team in range(1, 20)])
+    assert measured(hot).total_bytes <= 2000
+    hot.explain()
+    assert not re.search("Exchange|TakeOrdered|Limit", capsys.readouterr().out)
