@@ -31,7 +31,7 @@ TOKENS = 256
 TREE_BYTES = 2
 SKETCH_MISS = 1e-6
 CROWD_NEIGHBOURS = 2
-BLOCK_ROWS = 1024
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 500_000
 
 # A row is a pair that looks alike, or without ``other_id`` a member of an unfinished node.
 FINDINGS = pa.schema(
@@ -45,7 +45,12 @@ FINDINGS = pa.schema(
     }
 )
 MEMBERS = pa.schema([FINDINGS.field(name) for name in ("doc_id", "path", "n_shingles", "sketch")])
-PAIRS = pa.schema([FINDINGS.field(name) for name in ("doc_id", "other_id")])
+# Two blocks of one node, or a block with itself.
+MEETING = ["path", "low", "high"]
+IN_MEETING = pa.schema(
+    {"path": pa.binary()}
+    | dict.fromkeys(["low", "high", "block", "doc_id", "component_id"], pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -100,29 +105,32 @@ class Forest:
         """Grow the trees over ``doc_id``, ``n_shingles`` and ``signature``; gives ``FINDINGS``.
 
         A node is unfinished if it is still large at full depth or may go on in another batch. Its
-        members are paired with a few neighbours only; :meth:`finish` does the rest.
+        members are paired with a few neighbours only; :meth:`meetings` does the rest.
         """
         order = [F.col("path"), F.xxhash64("doc_id", "path")]
         members = map_batches(signed, self._members, MEMBERS)
         in_order = members.repartitionByRange(*order).sortWithinPartitions(*order)
         return map_batches(in_order, self._compare_leaves, FINDINGS)
 
-    def finish(self, members: DataFrame) -> DataFrame:
-        """All pairs in unfinished nodes that look alike and differ in ``component_id``.
+    def meetings(self, members: DataFrame) -> DataFrame:
+        """The members of unfinished nodes that look like one with another ``component_id``.
 
-        A node is dealt to blocks of bounded size. Blocks of its largest component never meet each
-        other, so a crowd of near copies that is connected already costs linear work at most.
+        A node is dealt to blocks of bounded size, and each member is listed for the meetings of
+        blocks in which it has such a partner; the pairs themselves are never formed. Blocks of a
+        node's largest component do not meet each other, so a crowd of near copies that is
+        connected already costs linear work at most.
         """
+        load = f"greatest(count(*) / {BLOCK_ROWS}, sum(n_shingles) / {BLOCK_SHINGLES})"
         nodes = sized(
             members.groupBy("path", "component_id")
-            .count()
+            .agg(*named(members="count(*)", load=load))
             .groupBy("path")
             .agg(
                 *named(
-                    members="sum(count)",
-                    largest="max_by(component_id, count)",
-                    inner=f"ceil(max(count) / {BLOCK_ROWS})",
-                    outer=f"ceil((sum(count) - max(count)) / {BLOCK_ROWS})",
+                    members="sum(members)",
+                    largest="max_by(component_id, load)",
+                    inner="ceil(max(load))",
+                    outer="ceil(sum(load) - max(load))",
                 )
             )
         )
@@ -136,7 +144,7 @@ class Forest:
             .select(*members.columns, block.alias("block"), F.explode(met).alias("met"))
             .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
         )
-        return map_groups(meetings, ["path", "low", "high"], self._compare_blocks, PAIRS)
+        return map_groups(meetings, MEETING, self._compare_blocks, IN_MEETING)
 
     def _draws(self, count: int, stream: int) -> np.ndarray:
         start = mixed(np.array([2 * self.seed + stream], np.uint64))
@@ -172,7 +180,7 @@ class Forest:
                 left = left[~is_crowded[left]]
             *pair, distances = self._alike(sets, left, left + gap)
             if len(distances):
-                yield [*pair, distances, *[pa.nulls(len(distances))] * 3]
+                yield [*sets.ids[pair], distances, *[pa.nulls(len(distances))] * 3]
 
         at_edge = (paths == paths[0]).all(axis=1) | (paths == paths[-1]).all(axis=1)
         doc_ids, *rest = batch.filter(is_crowded | at_edge).columns
@@ -182,23 +190,28 @@ class Forest:
         nodes = np.cumsum(begins_node)
         return np.bincount(nodes)[nodes] > self.leaf_size
 
-    def _compare_blocks(self, rows: pa.Table) -> list:
-        blocks, components = rows["block"].to_numpy(), rows["component_id"].to_numpy()
-        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        differ = np.less if low == high else np.not_equal
-        in_left, in_right = np.nonzero(differ.outer(components[left], components[right]))
-        return self._alike(_Sets(rows), left[in_left], right[in_right])[:2]
+    def _compare_blocks(self, meeting: pa.Table) -> list:
+        left, right, is_apart = sides_of(meeting)
+        in_left, in_right = np.nonzero(is_apart)
+        left, right, _ = self._alike(_Sets(meeting), left[in_left], right[in_right])
+        return meeting.select(IN_MEETING.names).take(np.union1d(left, right)).columns
 
     def _alike(self, sets: "_Sets", left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-        """Ids and sketch distance of those pairs of rows that may reach the threshold."""
+        """Those pairs of rows that may reach the threshold, with their sketch distances."""
         distances = np.zeros(len(left), np.int32)
         for bits in sets.sketches:
             distances += np.bitwise_count(bits[left] ^ bits[right])
         near = np.flatnonzero(distances <= self.max_distance)
         smaller, larger = np.sort([sets.sizes[left[near]], sets.sizes[right[near]]], axis=0)
         near = near[smaller + 1 > self.threshold * larger]
-        return [sets.ids[left[near]], sets.ids[right[near]], distances[near]]
+        return [left[near], right[near], distances[near]]
+
+
+def sides_of(meeting: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a meeting's two blocks, and which of their pairs differ in component."""
+    blocks, components = meeting["block"].to_numpy(), meeting["component_id"].to_numpy()
+    left, right = (np.flatnonzero(blocks == meeting[side][0].as_py()) for side in ("low", "high"))
+    return left, right, components[left, None] != components[right]
 
 
 class _Sets:

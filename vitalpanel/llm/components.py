@@ -65,15 +65,18 @@ def with_component(
     return joined.withColumn(name, F.coalesce(name, key))
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    parts = [np.stack([end.to_numpy() for end in batch.columns]) for batch in batches]
-    if not parts:
-        return
-    ids, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+def smallest_reachable(links: np.ndarray) -> list[np.ndarray]:
+    """For links in memory, as two rows of ids: the distinct ids, and the component of each."""
+    ids, ends = np.unique(links, return_inverse=True)
     roots = np.arange(len(ids))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(roots, higher := roots[roots]):
             roots = higher
         ends = roots[ends]
-    yield [ids, ids[roots]]
+    return [ids, ids[roots]]
+
+
+def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    if parts := [np.stack([end.to_numpy() for end in batch.columns]) for batch in batches]:
+        yield smallest_reachable(np.hstack(parts))

@@ -4,30 +4,40 @@
 2. The trees of :class:`~vitalpanel.llm.chosen_path.Forest` propose pairs among the others.
 3. Each document's few most promising pairs are confirmed on the full sets. That connects a group
    of any size with a linear number of comparisons.
-4. Every other candidate whose ends are still in different groups is confirmed too, so the groups
-   are exactly those that confirming all candidates would give.
+4. Every other candidate whose ends are still in different groups is confirmed too, so no
+   link that the trees found is lost. In crowded nodes that is done block against block, and only
+   the links that join groups come out.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.syntax import named
 from vitalpanel.llm.arrays import rows_as_binary
-from vitalpanel.llm.chosen_path import MEMBERS, PAIRS, Forest
-from vitalpanel.llm.components import connected_components, ordered_pairs, with_component
-from vitalpanel.llm.tasks import ids_and_texts, map_batches, slices
+from vitalpanel.llm.chosen_path import MEETING, MEMBERS, Forest, sides_of
+from vitalpanel.llm.components import (
+    connected_components,
+    ordered_pairs,
+    smallest_reachable,
+    with_component,
+)
+from vitalpanel.llm.tasks import ids_and_texts, map_batches, map_groups, slices
 from vitalpanel.llm.words import Hashes, spaced_words
 from vitalpanel.operators.lookup import broadcast_if_small, join_lookup
 from vitalpanel.sources.scratch import checkpointed, sized, staged
 
 SHINGLE_WORDS = 5
 FIRST_PAIRS = 3
+SHINGLES_PER_PRODUCT = 4096
 
 SIGNED = pa.schema(
     {
@@ -37,6 +47,7 @@ SIGNED = pa.schema(
         "signature": pa.binary(),
     }
 )
+PAIRS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
 SETS = pa.schema({"doc_id": pa.int64(), "shingles": pa.list_(pa.int64())})
 
 
@@ -146,8 +157,9 @@ def _link_distinct_sets(
             groups = connected_components(_confirmed(_promising(pairs), sets, forest.threshold))
             labelled = with_component(with_component(pairs, groups), groups, "other_id", "other")
             apart = labelled.where("component_id != other").select(PAIRS.names)
-            rest = ordered_pairs(apart.union(forest.finish(with_component(unfinished, groups))))
-            late = _confirmed(rest.distinct(), sets, forest.threshold)
+            meetings = forest.meetings(with_component(unfinished, groups)).join(sets, "doc_id")
+            in_crowds = map_groups(meetings, MEETING, partial(_join_up, forest.threshold), PAIRS)
+            late = _confirmed(apart, sets, forest.threshold).union(in_crowds)
             return checkpointed(late.union(groups.frame))
 
 
@@ -162,13 +174,37 @@ def _promising(pairs: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose full sets reach the threshold, in whole-number arithmetic."""
-    part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+    """The pairs whose full sets reach the threshold."""
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
     return (
         pairs.join(sets, "doc_id")
         .join(sets.toDF("other_id", "others"), "other_id")
-        .where((whole + part) * shared >= part * sizes)
+        .where(_reaches(threshold, shared, sizes))
         .select(PAIRS.names)
     )
+
+
+def _join_up(threshold: float, meeting: pa.Table) -> list[np.ndarray]:
+    """Compare the full sets of two blocks by matrix products, and link the components that meet."""
+    left, right, is_apart = sides_of(meeting)
+    sets = meeting["shingles"].combine_chunks()
+    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    _, shingles, uses = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+    is_shared = uses[shingles] > 1
+    owners = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
+    products, columns = np.divmod(np.cumsum(uses > 1)[shingles[is_shared]], SHINGLES_PER_PRODUCT)
+    shared = np.zeros(is_apart.shape, np.int64)
+    for product in np.unique(products):
+        holds = np.zeros((len(sizes), columns.max() + 1), np.float32)
+        holds[owners[products == product], columns[products == product]] = 1
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    is_linked = is_apart & _reaches(threshold, shared, sizes[left, None] + sizes[right])
+    in_left, in_right = np.nonzero(is_linked)
+    return smallest_reachable(meeting["component_id"].to_numpy()[[left[in_left], right[in_right]]])
+
+
+def _reaches[T: (Column, np.ndarray)](threshold: float, shared: T, both_sizes: T) -> T:
+    """Whether the Jaccard similarity is at least the threshold, in whole-number arithmetic."""
+    part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+    return (whole + part) * shared >= part * both_sizes
