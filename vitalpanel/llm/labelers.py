@@ -77,7 +77,9 @@ ACCOUNT_CUES = _words("account bank compte cuenta iban konto transfer")
 IDENTITY_CUES = _words("security social ssn taxpayer")
 BIRTH_CUES = _words("birth birthday born dob geboren nacida nacido nacimiento naissance née")
 ADDRESS_CUES = _words("address adresse dirección habite live lives resides ship wohnt")
-NAME_CUES = _words("dear dr frau herr madame mme monsieur mr mrs ms name patient señor señora")
+NAME_CUES = _words(
+    "dear dr frau herr madame mme monsieur mr mrs ms name patient señor señora signed sincerely"
+)
 DENIALS_BEFORE = _words("build invoice isbn order part release revision serial sku ticket version")
 DENIALS_AFTER = _words("airport bytes corp eur gmbh hotel inc kg km ltd museum university usd")
 GIVEN_NAMES = _words(

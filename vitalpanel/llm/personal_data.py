@@ -220,7 +220,12 @@ def _tally(examples_per_pattern: int, batches: Iterator[pa.RecordBatch]) -> Iter
 def _train_classifier(
     tally: DataFrame, strengths: list[float], per_pattern: int
 ) -> dict[str, float]:
-    """Fit to probabilities: each example stands once as true and once as false, weighted."""
+    """Fit to probabilities: each example stands once as true and once as false, weighted.
+
+    It also stands without its shape and neighbours. Otherwise those would take weight from the
+    votes, and the classifier would do worse than the labelers in surroundings it has not seen.
+    """
+    votes_alone = F.filter("features", lambda feature: ~feature.contains(" "))
     place = F.row_number().over(Window.partitionBy("kind", "votes").orderBy("draw", "features"))
     evidence = sum(F.col("votes")[number] * strength for number, strength in enumerate(strengths))
     sample = checkpointed(
@@ -229,6 +234,7 @@ def _train_classifier(
         .withColumn("place", place)
         .where(F.col("place") <= per_pattern)
         .select("features", (1 / (1 + F.exp(-PRIOR_LOG_ODDS - evidence))).alias("chance"))
+        .withColumn("features", F.explode(F.array("features", votes_alone)))
         .repartition(1)
         .sortWithinPartitions("features")
     )
