@@ -151,7 +151,10 @@ class _LineParser(HTMLParser):
         child = Element(tag, classes, parent, first_line=len(self.lines))
         child.block = child if tag in BLOCKS else parent.block
         child.landmark = child if is_main or tag == "article" else parent.landmark
-        child.is_unseen, child.is_furniture = is_unseen, is_furniture and not is_main
+        # An article's headline belongs to it even if it stands in the article's own header.
+        is_headline = tag == "h1" and parent.landmark and not parent.landmark.is_furniture
+        child.is_furniture = is_furniture and not (is_main or is_headline)
+        child.is_unseen = is_unseen
         child.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         return child
 

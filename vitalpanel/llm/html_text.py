@@ -5,7 +5,8 @@
 2. The logarithms of the ratios are smoothed with a Gaussian kernel.
 3. Two-means clustering sets the threshold between content and the rest.
 4. The content region is the element that holds the most content lines, with its like siblings.
-   It is taken whole, so an article keeps its short paragraphs and headings.
+   Its lines below the threshold stay too, so an article keeps its short paragraphs and headings.
+   Only lists of links go, and boxes of a kind that holds next to none of the content.
 """
 
 from collections import Counter
@@ -22,9 +23,10 @@ SIGMA_LINES = 1.5
 # Where a page marks its article, text elsewhere counts for little; beside the headline, for more.
 OUTSIDE_WEIGHT = 0.02
 HEADLINE_WEIGHT = 4
+BOX_SHARE = 0.05
 MENU_LINK_SHARE = 0.6
 MENU_LINKS = 3
-CONTAINERS = frozenset({"", "article", "body", "div", "html", "main", "td"})
+BOXES = frozenset({"", "article", "body", "div", "html", "main", "td"})
 HEADINGS = frozenset({"h1", "h2", "h3"})
 
 TEXT = pa.schema({"text": pa.string()})
@@ -91,34 +93,50 @@ def _region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
         if chars:
             votes[_container(line)] += chars
     headlined = {_container(x) for x in lines if x.block.tag == "h1" and not x.block.is_furniture}
-    best = max(votes, key=lambda part: votes[part] * (HEADLINE_WEIGHT if part in headlined else 1))
-
-    def continues_best(part: Element) -> bool:
-        is_alike = (part.parent, part.tag, part.classes) == (best.parent, best.tag, best.classes)
-        # Nameless boxes all look alike, so there a sibling must also hold comparable text.
-        return is_alike and (bool(best.classes) or 2 * votes[part] >= votes[best])
-
-    parts = list(filter(continues_best, votes))
+    votes.update({part: (HEADLINE_WEIGHT - 1) * votes[part] for part in headlined & votes.keys()})
+    best = max(votes, key=votes.get)
+
+    # Nameless boxes all look alike, so there a sibling must also hold comparable text.
+    parts = [
+        part
+        for part in votes
+        if _kind(part) == _kind(best) and (best.classes or 2 * votes[part] >= votes[best])
+    ]
     first = min(part.first_line for part in parts)
-    while first and not best.landmark and lines[first - 1].block.tag in HEADINGS:
-        first -= 1
     in_region = np.zeros(len(lines), bool)
     in_region[first : max(part.stop_line or len(lines) for part in parts)] = True
+    if not best.landmark:
+        boxes = [_box(line.block) for line in lines]
+        held: Counter[tuple] = Counter()
+        for box, chars in zip(boxes, (in_region * content_chars).tolist(), strict=True):
+            held[_kind(box)] += chars
+        enough = BOX_SHARE * held.total()
+        kinds = {_kind(best), *(kind for kind, chars in held.items() if chars >= enough)}
+        is_heading = np.array([line.block.tag in HEADINGS for line in lines])
+        in_region &= is_heading | [box.tag != "div" or _kind(box) in kinds for box in boxes]
+        while first and is_heading[first - 1]:
+            first -= 1
+            in_region[first] = True
     return in_region
 
 
 def _container(line: Line) -> Element:
     """The line's article or main element, or else the nearest box that holds more than the line."""
-    element = line.block
-    if element.landmark:
-        return element.landmark
-    while element.tag not in CONTAINERS or (
-        element is line.block and element.stop_line == element.first_line + 1
-    ):
+    block = line.block
+    is_alone = block.stop_line == block.first_line + 1
+    return block.landmark or _box(block.parent if is_alone else block)
+
+
+def _box(element: Element) -> Element:
+    while element.tag not in BOXES:
         element = element.parent
     return element
 
 
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.classes
+
+
 def _is_menu(lines: list[Line]) -> np.ndarray:
     """Lines that are mostly links, if they have several or stand beside another such line."""
     is_linked = np.array([x.link_chars > MENU_LINK_SHARE * len(x.text) for x in lines])
