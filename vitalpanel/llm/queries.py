@@ -1,6 +1,8 @@
 """Ready-made corpus queries. Each takes ``(spark, data_dir)`` and runs over a whole table."""
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
+def sql_of(query: Callable[..., DataFrame]) -> str:
+    """The DuckDB statement that a query is tested against, for those that SQL can state."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """True for the fifth of the documents that language identification does not learn from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
