@@ -19,7 +19,7 @@ from tests.support import assert_rows
 from vitalpanel.llm import packing, queries
 from vitalpanel.llm.encoder import Encoder
 from vitalpanel.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
-from vitalpanel.llm.token_counts import count_tokens, spliced_ids
+from vitalpanel.llm.token_counts import count_tokens
 
 BOTH = [COUNTING_TOKENIZER, PACKING_TOKENIZER]
 PARTS = [
@@ -67,7 +67,7 @@ def test_splicing_changes_no_id(name, chunk, overlap):
     for _ in range(25):
         chosen = np.repeat(draw.integers(len(PARTS), size=300), draw.zipf(2.5, 300).clip(max=90))
         text = "".join(PARTS[number] for number in chosen)
-        parts = list(spliced_ids(encoder(name), text, chunk, overlap))
+        parts = list(encoder(name).in_chunks(text, chunk, overlap))
         assert len(parts) > 1
         assert list(chain(*parts)) == ids_of(name, text)
 
@@ -75,11 +75,17 @@ def test_splicing_changes_no_id(name, chunk, overlap):
 @pytest.mark.parametrize("run", ["ab", " ", "7", "\n", "!?", "猫"])
 def test_an_overlap_without_a_boundary_is_widened(run):
     text = f"{prose(1, 100)} {run * 5001} {prose(2, 2000)}"
-    parts = list(spliced_ids(encoder(COUNTING_TOKENIZER), text, 500, 60))
+    parts = list(encoder(COUNTING_TOKENIZER).in_chunks(text, 500, 60))
     assert 2 < len(parts) < len(text) / 500
     assert list(chain(*parts)) == ids_of(COUNTING_TOKENIZER, text)
 
 
+@pytest.mark.parametrize("name", BOTH)
+def test_a_long_text_without_spaces(name):
+    text = "猫が好きです。犬も、鳥も。" * 12_000
+    assert encoder(name).encode(pa.array([text]))[0].tolist() == ids_of(name, text)
+
+
 def test_counts_of_the_sample_corpus(spark, medium_data, documents):
     expected = [
         (doc_id, len(text.encode()), count := len(ids_of(COUNTING_TOKENIZER, text)), count > 1024)

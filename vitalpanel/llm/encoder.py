@@ -4,16 +4,17 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from vitalpanel.llm.arrays import binary_array, bytes_of
+from vitalpanel.llm.splicing import CHUNK_CHARS, OVERLAP_CHARS, spliced_ids
 from vitalpanel.sources.folders import resolve
 
 TOKEN_ID = np.dtype("<u4")
@@ -52,11 +53,15 @@ class Encoder:
         self._remembered: dict[str, bytes] = {}
         settings = json.loads(definition)
         self.is_wordwise = _is_wordwise(settings)
-        self.longest_special = max((len(t["content"]) for t in settings["added_tokens"]), default=0)
+        self._specials = [token["content"] for token in settings["added_tokens"]]
 
-    def with_offsets(self, text: str) -> Encoding:
-        """The library's full result for one text."""
-        return self._tokenizer.encode(text, add_special_tokens=False)
+    def in_chunks(
+        self, text: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    ) -> Iterator[list[int]]:
+        """The ids of one text of any length, spliced from overlapping chunks."""
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        longest_special = max(map(len, self._specials), default=0)
+        return spliced_ids(encode, text, chunk_chars, overlap_chars, longest_special)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
@@ -73,12 +78,18 @@ class Encoder:
         if len(remembered) > REMEMBERED_WORDS:
             remembered.clear()
         packed = list(map(remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        unknown = []
+        for place in (place for place, ids in enumerate(packed) if ids is None):
+            if len(words[place]) > CHUNK_CHARS:
+                # In a script without spaces, a whole book may be one word.
+                packed[place] = b"".join(map(_packed, self.in_chunks(words[place])))
+            else:
+                unknown.append(place)
         for places in batched(unknown, WORDS_PER_CALL):
             new = [words[place] for place in places]
             encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             for place, word, encoding in zip(places, new, encodings, strict=True):
-                packed[place] = array("I", encoding.ids).tobytes()
+                packed[place] = _packed(encoding.ids)
                 if len(word) <= REMEMBERED_WORD_CHARS:
                     remembered[word] = packed[place]
         return packed
@@ -109,6 +120,10 @@ def _encoder_of(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def _is_wordwise(settings: dict) -> bool:
     def steps(step: dict | None, members: str) -> list[dict]:
         return [] if step is None else step.get(members, [step])
