@@ -112,12 +112,14 @@ def judge_urls(
 def _with_vector(urls: DataFrame, name: str) -> DataFrame:
     grams = unused_name(urls, "grams")
     hasher = HashingTF(inputCol=grams, outputCol=name, numFeatures=BUCKETS, binary=True)
-    with_grams = urls.withColumn(grams, F.concat(_grams("host"), _grams("path")))
+    # A word learned in hosts also counts in paths; the marked copies say what a host adds to that.
+    in_host = F.transform(_grams("host"), lambda gram: F.concat(F.lit("host "), gram))
+    with_grams = urls.withColumn(grams, F.concat(in_host, _grams("host"), _grams("path")))
     return hasher.transform(with_grams).drop(grams)
 
 
 def _grams(part: str) -> Column:
-    """All overlapping n-grams of a part, tagged with it; the look-ahead keeps the time linear."""
+    """All overlapping n-grams of a part; unlike substrings, the look-ahead takes linear time."""
     marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
     grams = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in GRAM_LENGTHS]
-    return F.transform(F.concat(*grams), lambda gram: F.concat(F.lit(part[0]), gram))
+    return F.concat(*grams)
