@@ -21,12 +21,6 @@ from vitalpanel.regression.split import TRAIN_SHARE, Split
 from vitalpanel.sources.csv_files import read_csv
 from vitalpanel.sources.scratch import staged
 from vitalpanel.sources.store import Store, Tables
-from vitalpanel.sources.tables import small_table
-
-RUN_SCHEMA = (
-    "cleaned_count bigint, set_aside_count bigint, train_count bigint, test_count bigint, "
-    "iterations int"
-)
 
 
 @dataclass(frozen=True)
@@ -77,15 +71,20 @@ def regress(cleaned: DataFrame, settings: RegressionSettings = DEFAULT_SETTINGS)
     else:
         fit = fit_iteratively(holdout.train, settings.features, **budget)
 
-    cleaned_count = cleaned.count()
-    sizes = [int(part.count) if part else 0 for part in (holdout.train, holdout.test)]
-    run = (cleaned_count, cleaned_count - sum(sizes), *sizes, fit.iterations)
+    train_count, test_count = (int(x.count) if x else 0 for x in (holdout.train, holdout.test))
+    run = named(
+        cleaned_count="count(*)",
+        set_aside_count=f"count(*) - {train_count + test_count}",
+        train_count=f"{train_count}L",
+        test_count=f"{test_count}L",
+        iterations=str(fit.iterations),
+    )
     coded = features.usable.select(*CATEGORIES, *RAW_FEATURES, "label")
     return {
         "preview_features": with_vectors(preview(coded)),
         "vocabulary": features.vocabulary.table,
         "set_aside": features.set_aside().select("year_value", *CATEGORIES, "death_rate", "label"),
-        "run": small_table(spark, [run], RUN_SCHEMA),
+        "run": cleaned.agg(*run),
         "coefficients": fit.model.terms(spark),
         "history": fit.history(spark),
         "metrics": holdout.metrics(spark, fit.model),
