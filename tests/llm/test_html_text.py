@@ -48,6 +48,10 @@ LAYOUTS = {
         <div class="p">End.</div><div class="z">All rights reserved.</div>""",
     "article_header": f"""<header><h1>Site</h1></header><article><header><h1>Title</h1>
         <p>By a writer</header>{ARTICLE.removeprefix("<h1>Title</h1>")}</article>""",
+    "misnamed_wrapper": f"""<form><div class="sidebar-layout"><div>{ARTICLE}</div>
+        <div class="sidebar">{C}</div></div></form>""",
+    "nested_comments": f"""<main><h1>Title</h1><article>{ARTICLE.removeprefix("<h1>Title</h1>")}
+        <section><article><p>{C}</article><article><p>{B}</article></section></article></main>""",
     "in_a_form": f"<form>{LINKS}<div role='main'>{ARTICLE}</div><div>{C}</div></form>",
     "line_breaks": f"{LINKS}<div>Title<br>{A}<br><br>Short.<br>Part<br>{B}<br>End.</div>",
 }

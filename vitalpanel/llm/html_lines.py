@@ -51,6 +51,7 @@ FURNITURE_WORDS = _names(
 QUALIFIERS = _names("and category closed enabled free has is no open tag with without")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+WRAPPED_CHARS = 200
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -59,11 +60,12 @@ class Element:
     tag: str
     classes: str = ""
     parent: "Element | None" = None
-    # The nearest block, and the nearest article or main element; each may be this one.
+    # The nearest block, the nearest article or main element, and the nearest element that calls
+    # itself a menu, an advert or the like. Each may be this one.
     block: "Element | None" = None
     landmark: "Element | None" = None
+    furniture: "Element | None" = None
     is_unseen: bool = False
-    is_furniture: bool = False
     is_link: bool = False
     # The element holds the lines from the first up to, but not including, the stop.
     first_line: int = 0
@@ -77,6 +79,7 @@ class Line:
     links: int
     link_chars: int
     block: Element
+    is_furniture: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -85,9 +88,27 @@ def page_lines(html: str) -> list[Line]:
     parser.feed(OVERLONG_REFERENCE.sub("&#xFFFD;", html.removeprefix("\N{BYTE ORDER MARK}")))
     parser.close()
     parser.end_line()
+    wrapper = _wrapper(parser.lines)
+    for line in parser.lines:
+        line.is_furniture = line.block.furniture not in (None, wrapper)
     return parser.lines
 
 
+def _wrapper(lines: list[Line]) -> Element | None:
+    """An element that passes for furniture, but holds the page's headline and most of its text.
+
+    Some sites put everything into one form, or into a box with a name like "sidebar-layout".
+    """
+    headlined = {line.block.furniture for line in lines if line.block.tag == "h1"}
+    if None in headlined:
+        return None
+    held: Counter[Element | None] = Counter()
+    for line in lines:
+        held[line.block.furniture] += len(line.text) - line.link_chars
+    most = max(held.total() / 2, WRAPPED_CHARS)
+    return next((element for element in headlined if held[element] > most), None)
+
+
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -121,7 +142,7 @@ class _LineParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._current
-        if not element.is_unseen and element.is_furniture == element.block.is_furniture:
+        if not element.is_unseen and element.furniture is element.block.furniture:
             self._parts.append(data)
             if element.is_link:
                 self._link_chars += len(" ".join(data.split()))
@@ -142,7 +163,9 @@ class _LineParser(HTMLParser):
         parent, role = self._current, attributes.get("role")
         classes = attributes.get("class") or ""
         is_main = "main" in (tag, role)
-        is_furniture = parent.is_furniture or tag in FURNITURE or role in FURNITURE_ROLES
+        is_furniture = tag in FURNITURE or role in FURNITURE_ROLES
+        # An article within an article is, by the HTML standard, a comment on it or the like.
+        is_furniture |= tag == "article" and bool(parent.landmark) and parent.landmark.tag == tag
         is_unseen = parent.is_unseen or tag in UNSEEN
         if attributes and tag not in ("html", "body"):
             is_furniture |= _names_furniture(f"{classes} {attributes.get('id') or ''}")
@@ -152,8 +175,9 @@ class _LineParser(HTMLParser):
         child.block = child if tag in BLOCKS else parent.block
         child.landmark = child if is_main or tag == "article" else parent.landmark
         # An article's headline belongs to it even if it stands in the article's own header.
-        is_headline = tag == "h1" and parent.landmark and not parent.landmark.is_furniture
-        child.is_furniture = is_furniture and not (is_main or is_headline)
+        is_headline = tag == "h1" and parent.landmark and not parent.landmark.furniture
+        if not (is_main or is_headline):
+            child.furniture = child if is_furniture else parent.furniture
         child.is_unseen = is_unseen
         child.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         return child

@@ -61,7 +61,7 @@ def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     is_content = (smooth >= threshold) & (ratios >= threshold)
     is_kept = _region(lines, chars * is_content) & (is_content | ~_is_menu(lines))
     kept = (line for line, keep in zip(lines, is_kept.tolist(), strict=True) if keep)
-    return " ".join(line.text for line in kept if not line.block.is_furniture)
+    return " ".join(line.text for line in kept if not line.is_furniture)
 
 
 def gaussian_smoothing(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -82,7 +82,7 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _content_chars(lines: list[Line]) -> np.ndarray:
-    chars = np.array([0 if x.block.is_furniture else len(x.text) - x.link_chars for x in lines])
+    chars = np.array([0 if x.is_furniture else len(x.text) - x.link_chars for x in lines])
     is_marked = np.array([line.block.landmark is not None for line in lines], bool)
     return np.where(is_marked, chars, chars * OUTSIDE_WEIGHT) if chars[is_marked].any() else chars
 
@@ -92,7 +92,7 @@ def _region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
     for line, chars in zip(lines, content_chars.tolist(), strict=True):
         if chars:
             votes[_container(line)] += chars
-    headlined = {_container(x) for x in lines if x.block.tag == "h1" and not x.block.is_furniture}
+    headlined = {_container(x) for x in lines if x.block.tag == "h1" and not x.is_furniture}
     votes.update({part: (HEADLINE_WEIGHT - 1) * votes[part] for part in headlined & votes.keys()})
     best = max(votes, key=votes.get)
 
@@ -105,21 +105,27 @@ def _region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
     first = min(part.first_line for part in parts)
     in_region = np.zeros(len(lines), bool)
     in_region[first : max(part.stop_line or len(lines) for part in parts)] = True
-    if not best.landmark:
-        boxes = [_box(line.block) for line in lines]
-        held: Counter[tuple] = Counter()
-        for box, chars in zip(boxes, (in_region * content_chars).tolist(), strict=True):
-            held[_kind(box)] += chars
-        enough = BOX_SHARE * held.total()
-        kinds = {_kind(best), *(kind for kind, chars in held.items() if chars >= enough)}
-        is_heading = np.array([line.block.tag in HEADINGS for line in lines])
-        in_region &= is_heading | [box.tag != "div" or _kind(box) in kinds for box in boxes]
-        while first and is_heading[first - 1]:
-            first -= 1
-            in_region[first] = True
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines])
+    if best.landmark:
+        is_heading &= [line.block.landmark is not None for line in lines]
+    else:
+        in_region &= is_heading | _in_content_box(lines, in_region * content_chars, best)
+    while first and is_heading[first - 1]:
+        first -= 1
+        in_region[first] = True
     return in_region
 
 
+def _in_content_box(lines: list[Line], content_chars: np.ndarray, best: Element) -> list[bool]:
+    boxes = [_box(line.block) for line in lines]
+    held: Counter[tuple] = Counter()
+    for box, chars in zip(boxes, content_chars.tolist(), strict=True):
+        held[_kind(box)] += chars
+    enough = BOX_SHARE * held.total()
+    kinds = {_kind(best), *(kind for kind, chars in held.items() if chars >= enough)}
+    return [box.tag != "div" or _kind(box) in kinds for box in boxes]
+
+
 def _container(line: Line) -> Element:
     """The line's article or main element, or else the nearest box that holds more than the line."""
     block = line.block
@@ -140,6 +146,6 @@ def _kind(element: Element) -> tuple:
 def _is_menu(lines: list[Line]) -> np.ndarray:
     """Lines that are mostly links, if they have several or stand beside another such line."""
     is_linked = np.array([x.link_chars > MENU_LINK_SHARE * len(x.text) for x in lines])
-    is_linked &= [not line.block.is_furniture for line in lines]
+    is_linked &= [not line.is_furniture for line in lines]
     beside = np.append(is_linked[1:], False) | np.append(False, is_linked[:-1])
     return is_linked & (beside | [line.links >= MENU_LINKS for line in lines])
