@@ -13,6 +13,7 @@ from vitalpanel.llm.near_duplicates import drop_near_duplicates
 from vitalpanel.llm.personal_data import SpanModel, redact_personal_data
 from vitalpanel.llm.queries import packing_plan, read_table
 from vitalpanel.sources.scratch import new_folder
+from vitalpanel.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +57,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next.
+    Each result is committed as Parquet to a :class:`Store` in ``output``, under the stage's name,
+    and read again by the next. A rerun with the same output goes on after the last whole stage.
+    Without an output, a new folder under ``spark.checkpoint.dir`` is taken.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    store = Store(spark, output or new_folder(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES):
+        if not store.has_commit(number):
+            store.commit(number, **{name: stage(spark, docs, sf_dir)})
+        docs = store.read(name)
     return docs
