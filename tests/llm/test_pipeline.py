@@ -65,7 +65,7 @@ def test_every_stage_takes_effect(spark, medium_data, documents, tmp_path):
     assert_rows(pieces.where("piece = 0").select("doc_id"), docs.select("doc_id").collect())
 
 
-def test_the_result_survives_lost_executors(spark, small_data):
+def test_the_result_survives_a_stop_and_lost_executors(spark, small_data, tmp_path, stop_at_commit):
     undisturbed = corpus_pipeline.run(spark, small_data).collect()
     assert 150 < len({row.doc_id for row in undisturbed}) < 200
     finished = Event()
@@ -77,10 +77,13 @@ def test_the_result_survives_lost_executors(spark, small_data):
     saboteur = Thread(target=sabotage)
     saboteur.start()
     try:
-        assert_rows(corpus_pipeline.run(spark, small_data), undisturbed)
+        with stop_at_commit(3):
+            corpus_pipeline.run(spark, small_data, str(tmp_path))
+        assert_rows(corpus_pipeline.run(spark, small_data, str(tmp_path)), undisturbed)
     finally:
         finished.set()
         saboteur.join()
+    assert len(list(tmp_path.glob("*/*/near_dedup"))) == 1
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
