@@ -23,15 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalpanel.functions.syntax import named
 from vitalpanel.llm.arrays import bounds_of, ranges
-from vitalpanel.llm.tasks import (
-    column,
-    columns_of,
-    ids_and_texts,
-    map_batches,
-    slices,
-    text_of,
-    unused_name,
-)
+from vitalpanel.llm.columns import column, ids_and_texts, text_of, unused_name
+from vitalpanel.llm.tasks import columns_of, map_batches, slices
 from vitalpanel.llm.wand import InvertedIndex
 from vitalpanel.llm.words import Hashes, plain_words
 from vitalpanel.operators.lookup import broadcast_if_small, join_lookup

@@ -16,15 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalpanel.llm.columns import column, text_of, unused_name
 from vitalpanel.llm.scripts import LONGEST_GRAM, N_BUCKETS, N_SCRIPTS, LetterRuns
-from vitalpanel.llm.tasks import (
-    column,
-    map_partitions,
-    slices,
-    text_of,
-    unused_name,
-    with_text_results,
-)
+from vitalpanel.llm.tasks import map_partitions, slices, with_text_results
 from vitalpanel.llm.viterbi import best_spans
 
 UNDETERMINED = "und"

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from vitalpanel.functions.syntax import named
 from vitalpanel.llm.arrays import rows_as_binary
 from vitalpanel.llm.chosen_path import MEETING, MEMBERS, Forest, sides_of
+from vitalpanel.llm.columns import ids_and_texts
 from vitalpanel.llm.components import (
     connected_components,
     ordered_pairs,
     smallest_reachable,
     with_component,
 )
-from vitalpanel.llm.tasks import ids_and_texts, map_batches, map_groups, slices
+from vitalpanel.llm.tasks import map_batches, map_groups, slices
 from vitalpanel.llm.words import Hashes, spaced_words
 from vitalpanel.operators.lookup import broadcast_if_small, join_lookup
 from vitalpanel.sources.scratch import checkpointed, sized, staged

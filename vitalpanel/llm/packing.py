@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vitalpanel.llm.arrays import binary_array, bounds_of, ranges
+from vitalpanel.llm.columns import ids_and_texts
 from vitalpanel.llm.encoder import TOKEN_ID, shared_encoder
-from vitalpanel.llm.tasks import ids_and_texts, map_batches, map_groups, slices
+from vitalpanel.llm.tasks import map_batches, map_groups, slices
 from vitalpanel.sources.scratch import sized
 
 CAPACITY = 2048

@@ -24,16 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.syntax import named
+from vitalpanel.llm.columns import column, text_of, unused_name
 from vitalpanel.llm.labelers import AGAINST, BASE_KINDS, FOR, KINDS, LABELERS, Candidate, candidates
-from vitalpanel.llm.tasks import (
-    column,
-    columns_of,
-    map_partitions,
-    slices,
-    text_of,
-    unused_name,
-    with_text_results,
-)
+from vitalpanel.llm.tasks import columns_of, map_partitions, slices, with_text_results
 from vitalpanel.sources.scratch import checkpointed
 
 # Before any vote, a candidate is personal data one time in four.

@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalpanel.llm.tasks import column, text_of
+from vitalpanel.llm.columns import column, text_of
 from vitalpanel.sources.scratch import checkpointed
 
 ASSIGNMENT = r"""[=:](?!//)[ \t]{0,3}["'`]?"""

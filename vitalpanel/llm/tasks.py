@@ -5,7 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from itertools import count, pairwise
+from itertools import pairwise
 from threading import Lock
 from weakref import WeakSet
 
@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from vitalpanel.llm.columns import column, text_of
 from vitalpanel.sources.folders import resolve
 from vitalpanel.sources.scratch import new_folder
 
@@ -27,28 +28,6 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def unused_name(table: DataFrame, stem: str) -> str:
-    """A name for a passing column that none of the table's columns has."""
-    taken = {name.lower() for name in table.columns}
-    return next(name for number in count() if (name := f"_{stem}_{number}") not in taken)
-
-
-def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Just ``doc_id`` and a ``text`` that is never null."""
-    ids = column(id_col).cast("long")
-    return docs.select(ids.alias("doc_id"), text_of(text_col).alias("text"))
-
-
-def text_of(name: str) -> Column:
-    """A text column with null as the empty text, and U+FFFD for bytes that are no UTF-8."""
-    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
-
-
 def with_text_results(
     table: DataFrame,
     text_col: str,

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.llm.tasks import text_of, unused_name
+from vitalpanel.llm.columns import text_of, unused_name
 from vitalpanel.sources.scratch import checkpointed
 
 ALLOW, BLOCK = "allow", "block"

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalpanel.functions.syntax import named
-from vitalpanel.llm.tasks import batch_of, column, map_batches
+from vitalpanel.llm.columns import column
+from vitalpanel.llm.tasks import batch_of, map_batches
 from vitalpanel.sources.scratch import checkpointed
 
 PIVOTS = 32
