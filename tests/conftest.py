@@ -16,7 +16,7 @@ from vitalpanel.operators import lookup, ordering, quantiles
 from vitalpanel.plans.catalog import all_queries
 from vitalpanel.regression import one_hot
 from vitalpanel.session import build_session
-from vitalpanel.sources import folders, store
+from vitalpanel.sources import folders, scratch, store
 from vitalpanel.sources.scratch import checkpointed
 
 pytest.register_assert_rewrite("tests.support")
@@ -93,6 +93,7 @@ def result_of(spark: SparkSession) -> Callable[[pytest.FixtureRequest, str], Dat
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lower every size limit, so that small tables take the plans that are meant for large ones."""
     monkeypatch.setattr(ordering, "ONE_RANGE_ROWS", 2)
+    monkeypatch.setattr(scratch, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 30)
     monkeypatch.setattr(quantiles, "FEW_GROUPS", 0)
     monkeypatch.setattr(one_hot, "CATEGORIES_PER_STEP", 3)

@@ -80,6 +80,12 @@ def test_the_report_has_the_figures_of_the_single_queries(spark, data, lines_as_
     assert_rows(analysis_report_job(spark, data), expected_figures(lines_as_records))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("data", ["odd_data"], indirect=True)
+def test_the_report_with_the_plans_for_large_tables(spark, data, lines_as_records):
+    assert_rows(analysis_report_job(spark, data), expected_figures(lines_as_records))
+
+
 def test_the_report_stores_all_its_tables_sorted(spark, data, lines_as_records, tmp_path):
     report = run_analysis(spark, restored_inbox(spark, data), str(tmp_path / "report"))
 

@@ -18,7 +18,7 @@ from vitalpanel.operators.outliers import SigmaRule
 from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.operators.summary import Summary
 from vitalpanel.sources.csv_files import read_csv
-from vitalpanel.sources.scratch import checkpointed, staged
+from vitalpanel.sources.scratch import gathered, staged
 from vitalpanel.sources.store import Store, Tables
 
 TREND_PREVIEW_ROWS = 30
@@ -122,7 +122,7 @@ def _bar_charts(summary: Summary) -> Tables:
 
 
 def _outliers(kept: DataFrame, summary: Summary) -> Tables:
-    outliers = checkpointed(SigmaRule.learn(summary).outliers(kept))
+    outliers = gathered(SigmaRule.learn(summary).outliers(kept))
     outlier_summary = Summary.of(outliers, CATEGORIES)
     shares = descriptive.category_shares(outlier_summary)
     return {

@@ -11,7 +11,7 @@ from vitalpanel.operators.lookup import join_lookup, with_totals
 from vitalpanel.operators.ordering import with_rank, with_running_total
 from vitalpanel.operators.reshape import one_row_per, without_nulls
 from vitalpanel.operators.summary import Summary
-from vitalpanel.sources.scratch import checkpointed, sized
+from vitalpanel.sources.scratch import gathered, sized
 
 BIN_WIDTHS = {"life_expectancy": 1.0, "death_rate": 50.0}
 CELLS_PER_TASK = 1_000_000
@@ -38,7 +38,7 @@ def bar_matrix(summary: Summary, category: str = "race", series: str = "sex") ->
     """
     pair = [category, series]
     means = [f"mean_{measure}" for measure in summary.measures]
-    bars = checkpointed(without_nulls(summary.by(*pair), *pair).select(*pair, *means))
+    bars = gathered(without_nulls(summary.by(*pair), *pair).select(*pair, *means))
     cells = _grid(bars, category, series).join(bars, pair, "left")
     place = [*pair, "category_no", "series_no"]
     return one_row_per(

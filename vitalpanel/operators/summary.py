@@ -10,7 +10,7 @@ from vitalpanel.columns import COHORT, MEASURES
 from vitalpanel.functions.statistics import sample_stddev, square_sum, weighted_square_sum
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.reshape import one_row_per
-from vitalpanel.sources.scratch import checkpointed
+from vitalpanel.sources.scratch import gathered
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Summary:
 
     def checkpointed(self) -> Self:
         """The same summary, computed now so that several reports can share it."""
-        return replace(self, cells=checkpointed(self.cells))
+        return replace(self, cells=gathered(self.cells))
 
     def by(self, *keys: str) -> DataFrame:
         """One row per value of these keys, or a single row if none are given.

@@ -16,6 +16,7 @@ from vitalpanel.sources.folders import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BYTES_PER_FIELD = 16
+ONE_TASK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,15 @@ def sized(table: DataFrame) -> SizedTable:
     return SizedTable(frame, *size)
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """Checkpoint a table of scalar columns; if it proves tiny, it is read as one partition.
+
+    Grouping and sorting it then take no shuffle and no sampling job.
+    """
+    stored = sized(table)
+    return stored.frame.coalesce(1) if stored.total_bytes <= ONE_TASK_BYTES else stored.frame
+
+
 def measured(frame: DataFrame) -> SizedTable:
     """Measure a table of scalar columns that is stored already."""
     return SizedTable(frame, *frame.agg(*_totals(["1", row_bytes(frame)])).first())
