@@ -9,18 +9,17 @@ e-mail addresses, IP addresses, card numbers and international phone numbers are
 
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from heapq import nsmallest
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.syntax import named
@@ -40,11 +39,12 @@ PENALTY = 1e-4
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 SPANS = pa.schema({"pii_spans": pa.list_(SPAN)})
-# A voting pattern's count stands on one of its examples.
+# A pattern's candidates are dealt to slots by a hash; the one of lowest hash is the slot's example.
 EXAMPLES = pa.schema(
     {
         "kind": pa.string(),
         "votes": pa.list_(pa.int32()),
+        "slot": pa.int32(),
         "count": pa.int64(),
         "draw": pa.int64(),
         "features": pa.list_(pa.string()),
@@ -90,7 +90,7 @@ class SpanModel:
         for labeler, strength in zip(LABELERS, strengths, strict=True):
             weights |= {f"{labeler.__name__}={vote}": vote * strength for vote in (FOR, AGAINST)}
         if patterns:
-            weights |= _train_classifier(tally, strengths, examples_per_pattern)
+            weights |= _train_classifier(tally, strengths)
         names = [labeler.__name__ for labeler in LABELERS]
         return cls(dict(zip(names, reliabilities.tolist(), strict=True)), weights)
 
@@ -190,42 +190,31 @@ def _features(span: Candidate) -> tuple[str, ...]:
     )
 
 
-def _tally(examples_per_pattern: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """A partition's count of each voting pattern, with its examples of lowest hash."""
-    counts, examples = Counter(), defaultdict(set)
+def _tally(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """A partition's count and example for each slot of each kind and voting pattern."""
+    counts, examples = Counter(), {}
     for batch in batches:
         for rows in slices(batch["text"]):
-            for _, _, found in candidates(batch["text"][rows]):
-                for span in found:
-                    features, pattern = _features(span), (span.kind.name, span.votes)
-                    counts[pattern] += 1
-                    examples[pattern].add((zlib.crc32("\n".join(features).encode()), features))
-                    if len(examples[pattern]) > 2 * examples_per_pattern:
-                        examples[pattern] = set(nsmallest(examples_per_pattern, examples[pattern]))
-    rows = [
-        (*pattern, 0 if place else count, *example)
-        for pattern, count in counts.items()
-        for place, example in enumerate(nsmallest(examples_per_pattern, examples[pattern]))
-    ]
-    yield columns_of(rows, EXAMPLES)
-
-
-def _train_classifier(
-    tally: DataFrame, strengths: list[float], per_pattern: int
-) -> dict[str, float]:
+            for span in (span for *_, found in candidates(batch["text"][rows]) for span in found):
+                features = _features(span)
+                example = zlib.crc32("\n".join(features).encode()), features
+                slot = span.kind.name, span.votes, example[0] % slots
+                counts[slot] += 1
+                examples[slot] = min(example, examples.get(slot, example))
+    yield columns_of([(*slot, counts[slot], *examples[slot]) for slot in counts], EXAMPLES)
+
+
+def _train_classifier(tally: DataFrame, strengths: list[float]) -> dict[str, float]:
     """Fit to probabilities: each example stands once as true and once as false, weighted.
 
     It also stands without its shape and neighbours. Otherwise those would take weight from the
     votes, and the classifier would do worse than the labelers in surroundings it has not seen.
     """
     votes_alone = F.filter("features", lambda feature: ~feature.contains(" "))
-    place = F.row_number().over(Window.partitionBy("kind", "votes").orderBy("draw", "features"))
     evidence = sum(F.col("votes")[number] * strength for number, strength in enumerate(strengths))
     sample = checkpointed(
-        tally.drop("count")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= per_pattern)
+        tally.groupBy("kind", "votes", "slot")
+        .agg(*named(features="min(struct(draw, features)).features"))
         .select("features", (1 / (1 + F.exp(-PRIOR_LOG_ODDS - evidence))).alias("chance"))
         .withColumn("features", F.explode(F.array("features", votes_alone)))
         .repartition(1)
