@@ -151,11 +151,12 @@ def _link_distinct_sets(
         proposed = findings.where("other_id != doc_id").select(*PAIRS.names, "distance")
         pairs = checkpointed(ordered_pairs(proposed).distinct())
         unfinished = findings.where("other_id IS NULL").select(MEMBERS.names)
-        ends = pairs.select(F.explode(F.array(*PAIRS.names)).alias("doc_id"))
+        first_pairs = checkpointed(_promising(pairs))
+        ends = first_pairs.select(F.explode(F.array(*PAIRS.names)).alias("doc_id"))
         suspects = sized(ends.union(unfinished.select("doc_id")).distinct())
         suspect_texts = texts.join(broadcast_if_small(suspects), "doc_id", "left_semi")
         with staged(map_batches(suspect_texts, full_sets, SETS), "sets") as sets:
-            groups = connected_components(_confirmed(_promising(pairs), sets, forest.threshold))
+            groups = connected_components(_confirmed(first_pairs, sets, forest.threshold))
             labelled = with_component(with_component(pairs, groups), groups, "other_id", "other")
             apart = labelled.where("component_id != other").select(PAIRS.names)
             meetings = forest.meetings(with_component(unfinished, groups)).join(sets, "doc_id")
