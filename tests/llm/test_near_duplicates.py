@@ -87,6 +87,22 @@ def test_tokens_agree_as_often_as_the_sets_overlap():
     assert np.mean(signatures[::2] == signatures[1::2]) == pytest.approx(0.5, abs=0.03)
 
 
+def test_copies_linked_only_with_their_original_are_connected_at_once(spark, monkeypatch):
+    draw = Random(8)
+    original = words(draw, 200)
+    texts = [" ".join(edited(draw, original, 0 if n == 777 else 17)) for n in range(3000)]
+    left_over, meetings = [], Forest.meetings
+
+    def counted(forest, members):
+        left_over.append(meetings(forest, members).count())
+        return meetings(forest, members)
+
+    monkeypatch.setattr(Forest, "meetings", counted)
+    groups = near_duplicate_groups(docs_of(spark, enumerate(texts)), shingle_words=1)
+    assert_rows(groups.select("component_id"), [(0,)] * 3000)
+    assert left_over == [0]
+
+
 def test_a_connected_crowd_meets_nobody(spark):
     members = spark.range(5000).selectExpr(
         "id AS doc_id", "X'00' AS path", "9L AS n_shingles", "unhex(repeat('0', 64)) AS sketch"

@@ -33,7 +33,8 @@ SKETCH_MISS = 1e-6
 CROWD_NEIGHBOURS = 2
 BLOCK_ROWS, BLOCK_SHINGLES = 256, 500_000
 
-# A row is a pair that looks alike, or without ``other_id`` a member of an unfinished node.
+# A row is a pair that looks alike, with the distance of its sketches. Without ``other_id`` it is a
+# member of an unfinished node, and in a crowded one has its distance from the majority's sketch.
 FINDINGS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -104,8 +105,9 @@ class Forest:
     def search(self, signed: DataFrame) -> DataFrame:
         """Grow the trees over ``doc_id``, ``n_shingles`` and ``signature``; gives ``FINDINGS``.
 
-        A node is unfinished if it is still large at full depth or may go on in another batch. Its
-        members are paired with a few neighbours only; :meth:`meetings` does the rest.
+        A node is *crowded* if it is still large at full depth, and its members are then paired
+        with a few neighbours only. Such nodes are unfinished, as are those that may go on in
+        another batch; :meth:`meetings` does the rest.
         """
         order = [F.col("path"), F.xxhash64("doc_id", "path")]
         members = map_batches(signed, self._members, MEMBERS)
@@ -120,10 +122,9 @@ class Forest:
         node's largest component do not meet each other, so a crowd of near copies that is
         connected already costs linear work at most.
         """
-        load = f"greatest(count(*) / {BLOCK_ROWS}, sum(n_shingles) / {BLOCK_SHINGLES})"
         nodes = sized(
             members.groupBy("path", "component_id")
-            .agg(*named(members="count(*)", load=load))
+            .agg(*named(members="count(*)", load=_load()))
             .groupBy("path")
             .agg(
                 *named(
@@ -183,8 +184,12 @@ class Forest:
                 yield [*sets.ids[pair], distances, *[pa.nulls(len(distances))] * 3]
 
         at_edge = (paths == paths[0]).all(axis=1) | (paths == paths[-1]).all(axis=1)
-        doc_ids, *rest = batch.filter(is_crowded | at_edge).columns
-        yield [doc_ids, *[pa.nulls(len(doc_ids))] * 2, *rest]
+        off_centre = np.zeros(len(paths), np.int32)
+        sketches = binary_as_rows(batch["sketch"])[is_crowded]
+        off_centre[is_crowded] = _distances_from_majority(sketches, begins_node[is_crowded])
+        members = batch.add_column(1, "distance", pa.array(off_centre, mask=~is_crowded))
+        doc_ids, *rest = members.filter(is_crowded | at_edge).columns
+        yield [doc_ids, pa.nulls(len(doc_ids)), *rest]
 
     def _is_large(self, begins_node: np.ndarray) -> np.ndarray:
         nodes = np.cumsum(begins_node)
@@ -207,6 +212,31 @@ class Forest:
         return [left[near], right[near], distances[near]]
 
 
+def meetings_with_centres(members: DataFrame) -> DataFrame:
+    """For each member of a crowded node, one meeting with the most typical member of a crowd.
+
+    Copies that were each edited in their own way may be linked with their original and with
+    nothing else. The original is the member nearest to the majority's sketch.
+    """
+    crowded = members.where("distance IS NOT NULL")
+    figures = named(
+        centre="min(struct(distance, doc_id)).doc_id",
+        off_centre="min(distance)",
+        members="count(*)",
+        blocks=f"ceil({_load()})",
+    )
+    centres = sized(crowded.groupBy("path").agg(*figures))
+    return (
+        join_lookup(crowded, centres, ["path"], "members")
+        .groupBy("doc_id")
+        .agg(*named(best="min(struct(distance + off_centre, centre, path, blocks))"))
+        .select("*", "best.path", *named(low="0L", high="1 + pmod(xxhash64(doc_id), best.blocks)"))
+        .selectExpr(*MEETING, "stack(2, low, best.centre, high, doc_id) AS (block, doc_id)")
+        .distinct()
+        .withColumn("component_id", F.col("doc_id"))
+    )
+
+
 def sides_of(meeting: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a meeting's two blocks, and which of their pairs differ in component."""
     blocks, components = meeting["block"].to_numpy(), meeting["component_id"].to_numpy()
@@ -220,6 +250,18 @@ class _Sets:
         self.sketches = binary_as_rows(rows["sketch"]).view(np.uint64).T.copy()
 
 
+def _distances_from_majority(sketches: np.ndarray, begins_node: np.ndarray) -> np.ndarray:
+    """In how many bits each sketch differs from most of those in its node."""
+    signs = 2 * np.unpackbits(sketches, axis=1).view(np.int8) - 1
+    majorities = np.add.reduceat(signs, np.flatnonzero(begins_node), dtype=np.int32) > 0
+    return np.count_nonzero((signs > 0) != majorities[np.cumsum(begins_node) - 1], axis=1)
+
+
+def _load() -> str:
+    """An aggregate: how many blocks the rows fill."""
+    return f"greatest(count(*) / {BLOCK_ROWS}, sum(n_shingles) / {BLOCK_SHINGLES})"
+
+
 def _binomial(chance: float) -> np.ndarray:
     """The probability of each number of successes among ``TOKENS`` trials."""
     return np.array(

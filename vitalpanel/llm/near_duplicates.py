@@ -2,8 +2,8 @@
 
 1. Documents with the same set of shingles are linked to one of them, which stands for all.
 2. The trees of :class:`~vitalpanel.llm.chosen_path.Forest` propose pairs among the others.
-3. Each document's few most promising pairs are confirmed on the full sets. That connects a group
-   of any size with a linear number of comparisons.
+3. Each document's few most promising pairs are confirmed on the full sets, and in a crowd so is
+   its link with the crowd's centre. That connects a group of any size in linear work.
 4. Every other candidate whose ends are still in different groups is confirmed too, so no
    link that the trees found is lost. In crowded nodes that is done block against block, and only
    the links that join groups come out.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitalpanel.functions.syntax import named
 from vitalpanel.llm.arrays import rows_as_binary
-from vitalpanel.llm.chosen_path import MEETING, MEMBERS, Forest, sides_of
+from vitalpanel.llm.chosen_path import MEETING, MEMBERS, Forest, meetings_with_centres, sides_of
 from vitalpanel.llm.columns import ids_and_texts
 from vitalpanel.llm.components import (
     connected_components,
@@ -150,18 +150,17 @@ def _link_distinct_sets(
     with staged(forest.search(signed), "findings") as findings:
         proposed = findings.where("other_id != doc_id").select(*PAIRS.names, "distance")
         pairs = checkpointed(ordered_pairs(proposed).distinct())
-        unfinished = findings.where("other_id IS NULL").select(MEMBERS.names)
+        unfinished = findings.where("other_id IS NULL").select(*MEMBERS.names, "distance")
         first_pairs = checkpointed(_promising(pairs))
         ends = first_pairs.select(F.explode(F.array(*PAIRS.names)).alias("doc_id"))
         suspects = sized(ends.union(unfinished.select("doc_id")).distinct())
         suspect_texts = texts.join(broadcast_if_small(suspects), "doc_id", "left_semi")
         with staged(map_batches(suspect_texts, full_sets, SETS), "sets") as sets:
-            groups = connected_components(_confirmed(first_pairs, sets, forest.threshold))
+            confirmed = partial(_confirmed, sets, forest.threshold)
+            groups = connected_components(confirmed(first_pairs, meetings_with_centres(unfinished)))
             labelled = with_component(with_component(pairs, groups), groups, "other_id", "other")
             apart = labelled.where("component_id != other").select(PAIRS.names)
-            meetings = forest.meetings(with_component(unfinished, groups)).join(sets, "doc_id")
-            in_crowds = map_groups(meetings, MEETING, partial(_join_up, forest.threshold), PAIRS)
-            late = _confirmed(apart, sets, forest.threshold).union(in_crowds)
+            late = confirmed(apart, forest.meetings(with_component(unfinished, groups)))
             return checkpointed(late.union(groups.frame))
 
 
@@ -175,8 +174,11 @@ def _promising(pairs: DataFrame) -> DataFrame:
     return ordered_pairs(best.select(PAIRS.names)).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
+def _confirmed(
+    sets: DataFrame, threshold: float, pairs: DataFrame, meetings: DataFrame
+) -> DataFrame:
+    """The links that the full sets bear out, among single pairs and in meetings of blocks."""
+    in_meetings = meetings.join(sets, "doc_id")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
     return (
@@ -184,6 +186,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         .join(sets.toDF("other_id", "others"), "other_id")
         .where(_reaches(threshold, shared, sizes))
         .select(PAIRS.names)
+        .union(map_groups(in_meetings, MEETING, partial(_join_up, threshold), PAIRS))
     )
 
 
