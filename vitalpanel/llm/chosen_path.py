@@ -112,7 +112,7 @@ class Forest:
         order = [F.col("path"), F.xxhash64("doc_id", "path")]
         members = map_batches(signed, self._members, MEMBERS)
         in_order = members.repartitionByRange(*order).sortWithinPartitions(*order)
-        return map_batches(in_order, self._compare_leaves, FINDINGS)
+        return map_batches(in_order, self._grow, FINDINGS)
 
     def meetings(self, members: DataFrame) -> DataFrame:
         """The members of unfinished nodes that look like one with another ``component_id``.
@@ -164,17 +164,20 @@ class Forest:
                 nodes = mixed(nodes + GOLDEN + paths[:, level])
             yield [batch["doc_id"], rows_as_binary(paths), batch["n_shingles"], sketches]
 
-    def _compare_leaves(self, batch: pa.RecordBatch) -> Iterator[list]:
+    def _grow(self, batch: pa.RecordBatch) -> Iterator[list]:
+        """Branch the large nodes of a sorted batch level by level, and compare in the leaves."""
         paths = binary_as_rows(batch["path"])
         parts_at = (paths[1:] != paths[:-1]).T
         begins_node = np.append(True, parts_at[:TREE_BYTES].any(axis=0))
         for parts_here in parts_at[TREE_BYTES:]:
             begins_node[1:] |= parts_here & self._is_large(begins_node)[1:]
-        is_crowded = self._is_large(begins_node)
+        yield from self._pairs_in_leaves(batch, begins_node)
+        yield self._unfinished(batch, begins_node)
 
-        # The members of a leaf stand together: pair each with the next, the one after, and so on.
-        sets, ends_leaf = _Sets(batch), np.append(begins_node[1:], True)
-        left = np.arange(len(paths))
+    def _pairs_in_leaves(self, batch: pa.RecordBatch, begins_leaf: np.ndarray) -> Iterator[list]:
+        """A leaf's members stand together: pair each with the next, the one after, and so on."""
+        sets, is_crowded = _Sets(batch), self._is_large(begins_leaf)
+        left, ends_leaf = np.arange(batch.num_rows), np.append(begins_leaf[1:], True)
         for gap in range(1, max(self.leaf_size, CROWD_NEIGHBOURS + 1)):
             left = left[~ends_leaf[left + gap - 1]]
             if gap > CROWD_NEIGHBOURS:
@@ -183,13 +186,15 @@ class Forest:
             if len(distances):
                 yield [*sets.ids[pair], distances, *[pa.nulls(len(distances))] * 3]
 
+    def _unfinished(self, batch: pa.RecordBatch, begins_leaf: np.ndarray) -> list:
+        paths, is_crowded = binary_as_rows(batch["path"]), self._is_large(begins_leaf)
         at_edge = (paths == paths[0]).all(axis=1) | (paths == paths[-1]).all(axis=1)
-        off_centre = np.zeros(len(paths), np.int32)
+        off_centre = np.zeros(batch.num_rows, np.int32)
         sketches = binary_as_rows(batch["sketch"])[is_crowded]
-        off_centre[is_crowded] = _distances_from_majority(sketches, begins_node[is_crowded])
+        off_centre[is_crowded] = _distances_from_majority(sketches, begins_leaf[is_crowded])
         members = batch.add_column(1, "distance", pa.array(off_centre, mask=~is_crowded))
         doc_ids, *rest = members.filter(is_crowded | at_edge).columns
-        yield [doc_ids, pa.nulls(len(doc_ids)), *rest]
+        return [doc_ids, pa.nulls(len(doc_ids)), *rest]
 
     def _is_large(self, begins_node: np.ndarray) -> np.ndarray:
         nodes = np.cumsum(begins_node)

@@ -38,6 +38,7 @@ def connected_components(links: DataFrame, level: int = 0) -> SizedTable:
         contracted = with_hub.selectExpr("other_id AS doc_id", "hub AS other_id")
     above = connected_components(ordered_pairs(contracted).distinct(), level + 1)
 
+    # Hubs were chosen by hash, so each component still has to find its smallest member.
     groups = sized(
         hubs.frame.groupBy(F.col("hub").alias("doc_id"))
         .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("members"))

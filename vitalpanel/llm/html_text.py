@@ -88,6 +88,7 @@ def _content_chars(lines: list[Line]) -> np.ndarray:
 
 
 def _region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
+    """Which lines lie in the container with the most content, or are headings just above it."""
     votes: Counter[Element] = Counter()
     for line, chars in zip(lines, content_chars.tolist(), strict=True):
         if chars:

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +74,7 @@ def near_duplicate_groups(
 
     def sign(batch: pa.RecordBatch) -> Iterator[list]:
         for ids, sets in _shingle_sets(batch, shingle_words):
-            runs = pairwise(sets.bounds.tolist())
-            fingerprints = [blake2b(sets.values[a:b], digest_size=16).digest() for a, b in runs]
+            fingerprints = [blake2b(sets[row], digest_size=16).digest() for row in range(len(ids))]
             yield [ids, sets.lengths, fingerprints, rows_as_binary(forest.signatures(sets))]
 
     with staged(map_batches(texts, sign, SIGNED), "signatures") as signed:

@@ -81,7 +81,7 @@ class SpanModel:
         """
         texts = docs.select(text_of(text_col).alias("text"))
         tally = checkpointed(map_partitions(texts, partial(_tally, examples_per_pattern), EXAMPLES))
-        patterns = tally.groupBy("votes").sum("count").collect()
+        patterns = sorted(tally.groupBy("votes").sum("count").collect())
         votes = np.array([row[0] for row in patterns]).reshape(-1, len(LABELERS))
         reliabilities = estimate_reliabilities(votes, np.array([row[1] for row in patterns]))
         strengths = np.log(reliabilities / (1 - reliabilities)).tolist()
@@ -178,6 +178,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _features(span: Candidate) -> tuple[str, ...]:
+    """The kind and the votes; and, with a space in their names, the shape and the neighbours."""
     kind = span.kind.name
     shape = re.sub(r"[^\W\d]+", "a", re.sub(r"\d", "9", span.value))
     votes = zip(LABELERS, span.votes, strict=True)
