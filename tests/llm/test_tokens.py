@@ -6,9 +6,11 @@ from functools import cache
 from itertools import chain
 from math import ceil
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,10 +18,11 @@ from tokenizers import Tokenizer
 
 from tests.llm.made_up import docs_of, odd_rows, prose
 from tests.support import assert_rows
-from vitalpanel.llm import packing, queries
+from vitalpanel.llm import memo, packing, queries
 from vitalpanel.llm.encoder import Encoder
 from vitalpanel.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
 from vitalpanel.llm.token_counts import count_tokens
+from vitalpanel.llm.words import hashes_of
 
 BOTH = [COUNTING_TOKENIZER, PACKING_TOKENIZER]
 PARTS = [
@@ -53,6 +56,15 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert found == [ids_of(name, text) for text in texts]
 
 
+@given(st.lists(st.sets(st.text("ab", min_size=1, max_size=5)), max_size=12))
+def test_the_memo_is_right_through_collisions_and_forgetting(calls):
+    with patch.object(memo, "hashes_of", lambda keys: hashes_of(keys) % 7):
+        doubled = memo.Memo(lambda keys: pc.binary_repeat(keys, 2), max_bytes=400)
+        for keys in map(sorted, calls):
+            found = doubled(pa.array(keys, pa.large_binary()))
+            assert found.to_pylist() == [2 * key.encode() for key in keys]
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(COUNTING_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -37,7 +37,7 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`bytes_of`."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.asarray(bounds, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from vitalpanel.llm.arrays import binary_array, bytes_of
+from vitalpanel.llm.memo import Memo
 from vitalpanel.llm.splicing import CHUNK_CHARS, OVERLAP_CHARS, spliced_ids
 from vitalpanel.sources.folders import resolve
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 750_000
-REMEMBERED_WORD_CHARS = 32
+MEMO_BYTES = 48 * 2**20
 WORDS_PER_CALL = 256
 
 # Tokenizer steps that are known never to look across the cuts of `_word_bounds`.
@@ -50,7 +50,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._ids_of = Memo(self._packed_ids, MEMO_BYTES)
         settings = json.loads(definition)
         self.is_wordwise = _is_wordwise(settings)
         self._specials = [token["content"] for token in settings["added_tokens"]]
@@ -68,31 +68,20 @@ class Encoder:
         data, bounds = bytes_of(texts)
         cuts = _word_bounds(data, bounds) if self.is_wordwise else np.unique(bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        packed = pa.array(self._packed_ids(distinct.tolist()), pa.large_binary())
-        ids, word_bounds = bytes_of(packed.take(words.indices))
+        ids, word_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        remembered = self._remembered
-        if len(remembered) > REMEMBERED_WORDS:
-            remembered.clear()
-        packed = list(map(remembered.get, words))
-        unknown = []
-        for place in (place for place, ids in enumerate(packed) if ids is None):
-            if len(words[place]) > CHUNK_CHARS:
-                # In a script without spaces, a whole book may be one word.
-                packed[place] = b"".join(map(_packed, self.in_chunks(words[place])))
-            else:
-                unknown.append(place)
-        for places in batched(unknown, WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings, strict=True):
-                packed[place] = _packed(encoding.ids)
-                if len(word) <= REMEMBERED_WORD_CHARS:
-                    remembered[word] = packed[place]
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        texts, packed = words.cast(pa.large_string()).to_numpy(zero_copy_only=False), []
+        for some in batched(texts, WORDS_PER_CALL):
+            # In a script without spaces, a whole book may be one word.
+            short = [word if len(word) <= CHUNK_CHARS else "" for word in some]
+            encodings = self._tokenizer.encode_batch_fast(short, add_special_tokens=False)
+            packed += [
+                _packed(encoding.ids) if is_short else b"".join(map(_packed, self.in_chunks(word)))
+                for word, is_short, encoding in zip(some, short, encodings, strict=True)
+            ]
+        return pa.array(packed, pa.large_binary())
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:

@@ -22,7 +22,7 @@ from vitalpanel.sources.folders import resolve
 from vitalpanel.sources.scratch import new_folder
 
 PACKAGE = __name__.partition(".")[0]
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()

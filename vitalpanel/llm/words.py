@@ -70,6 +70,12 @@ def plain_words(texts: pa.Array) -> Hashes:
     return _hash_runs(data, bounds, in_word)
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """One hash for each text or binary value; none may be empty."""
+    data, bounds = bytes_of(values)
+    return _hash_runs(data, bounds, np.ones(len(data), bool)).values
+
+
 def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
