@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from time import process_time
 
 import numpy as np
 import pandas as pd
@@ -89,6 +90,36 @@ def test_tag_soup_never_fails(fragments):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p>Cut off <a href='/ne", "Cut off"),
+        ("<p>Before <!-- never <b>closed", "Before"),
+        ('<p>One <img src="x.png> two<p>three', "One two three"),
+        ("<p>1 < 2 &amp", "1 < 2 &"),
+    ],
+)
+def test_markup_that_never_ends_is_no_text(page, text):
+    assert main_text(page) == text
+
+
+# Pages that are broken on purpose, each with the number of words that it shows.
+BROKEN = {
+    "nested_quotes": ("<blockquote>word " * 40_000, 40_000),
+    "stray_ends": ("<b><p>" + "<i>word " * 40_000 + "</b>" * 40_000, 40_000),
+    "open_tags": ("word " + "<a " * 40_000, 1),
+    "open_comments": ("word " + "<!--x>" * 40_000, 1),
+}
+
+
+@pytest.mark.parametrize("name", BROKEN)
+def test_broken_pages_take_linear_time(name):
+    page, n_words = BROKEN[name]
+    began = process_time()
+    assert main_text(page).split() == ["word"] * n_words
+    assert process_time() - began < 5
+
+
 def test_the_sample_pages(spark, medium_data):
     expected = []
     for page_id, url, html in pd.read_parquet(f"{medium_data}/pages.parquet").to_numpy():

@@ -5,7 +5,7 @@ boundaries.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -21,6 +21,7 @@ BLOCKS = _names(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
     ol p pre section summary table tbody td tfoot th thead tr ul"""
 )
+BOXES = _names("article body div html main td")
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 FORMATTING = _names("a b big code em font i s small span strike strong sub sup tt u")
 UNSEEN = _names(
@@ -53,6 +54,7 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 WRAPPED_CHARS = 200
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+UNFINISHED_MARKUP = re.compile(r"<!--.*|<[A-Za-z/!?][^>]*>?", re.DOTALL)
 
 
 @dataclass(eq=False, slots=True)
@@ -60,9 +62,10 @@ class Element:
     tag: str
     classes: str = ""
     parent: "Element | None" = None
-    # The nearest block, the nearest article or main element, and the nearest element that calls
+    # The nearest block, box, and article or main element, and the nearest element that calls
     # itself a menu, an advert or the like. Each may be this one.
     block: "Element | None" = None
+    box: "Element | None" = None
     landmark: "Element | None" = None
     furniture: "Element | None" = None
     is_unseen: bool = False
@@ -87,7 +90,6 @@ def page_lines(html: str) -> list[Line]:
     parser = _LineParser()
     parser.feed(OVERLONG_REFERENCE.sub("&#xFFFD;", html.removeprefix("\N{BYTE ORDER MARK}")))
     parser.close()
-    parser.end_line()
     wrapper = _wrapper(parser.lines)
     for line in parser.lines:
         line.is_furniture = line.block.furniture not in (None, wrapper)
@@ -114,8 +116,8 @@ class _LineParser(HTMLParser):
         super().__init__()
         self.lines: list[Line] = []
         self._current = Element("")
-        self._current.block = self._current
-        self._open: Counter[str] = Counter()
+        self._current.block = self._current.box = self._current
+        self._open: defaultdict[str, list[Element]] = defaultdict(list)
         self._parts: list[str] = []
         self._tags = self._links = self._link_chars = 0
 
@@ -129,13 +131,14 @@ class _LineParser(HTMLParser):
         self._tags += 1
         if tag not in VOID:
             self._current = self._child(tag, dict(attrs))
-            self._open[tag] += 1
+            self._open[tag].append(self._current)
             self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
+        opened = self._open[tag]
         # A stray end of bold or of a link must not end the blocks that began after it.
-        if self._open[tag] and (tag not in FORMATTING or self._is_open_in_block(tag)):
+        if opened and (tag not in FORMATTING or opened[-1].block is self._current.block):
             self._close(tag)
         elif tag in ("p", "br"):
             self.end_line()
@@ -151,6 +154,14 @@ class _LineParser(HTMLParser):
         """Skip ``<![...>`` as browsers do; the inherited method fails on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
+    def close(self) -> None:
+        """Skip markup that never ends; the inherited method may take quadratic time over it."""
+        while not self.cdata_elem and (unfinished := UNFINISHED_MARKUP.match(self.rawdata)):
+            rest, self.rawdata = self.rawdata[unfinished.end() :], ""
+            self.feed(rest)
+        super().close()
+        self.end_line()
+
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             link_chars = min(self._link_chars, len(text))
@@ -173,6 +184,7 @@ class _LineParser(HTMLParser):
             is_unseen |= bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))
         child = Element(tag, classes, parent, first_line=len(self.lines))
         child.block = child if tag in BLOCKS else parent.block
+        child.box = child if tag in BOXES else parent.box
         child.landmark = child if is_main or tag == "article" else parent.landmark
         # An article's headline belongs to it even if it stands in the article's own header.
         is_headline = tag == "h1" and parent.landmark and not parent.landmark.furniture
@@ -188,17 +200,11 @@ class _LineParser(HTMLParser):
             if element.block is element and not element.parent.is_unseen:
                 self.end_line()
             element.stop_line = len(self.lines)
-            self._open[element.tag] -= 1
+            self._open[element.tag].pop()
             self._current = element.parent
             if element.tag == tag:
                 return
 
-    def _is_open_in_block(self, tag: str) -> bool:
-        element = self._current
-        while element.tag != tag and element is not element.block:
-            element = element.parent
-        return element.tag == tag
-
 
 @lru_cache(maxsize=4096)
 def _names_furniture(names: str) -> bool:

@@ -26,7 +26,6 @@ HEADLINE_WEIGHT = 4
 BOX_SHARE = 0.05
 MENU_LINK_SHARE = 0.6
 MENU_LINKS = 3
-BOXES = frozenset({"", "article", "body", "div", "html", "main", "td"})
 HEADINGS = frozenset({"h1", "h2", "h3"})
 
 TEXT = pa.schema({"text": pa.string()})
@@ -118,7 +117,7 @@ def _region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
 
 
 def _in_content_box(lines: list[Line], content_chars: np.ndarray, best: Element) -> list[bool]:
-    boxes = [_box(line.block) for line in lines]
+    boxes = [line.block.box for line in lines]
     held: Counter[tuple] = Counter()
     for box, chars in zip(boxes, content_chars.tolist(), strict=True):
         held[_kind(box)] += chars
@@ -131,13 +130,7 @@ def _container(line: Line) -> Element:
     """The line's article or main element, or else the nearest box that holds more than the line."""
     block = line.block
     is_alone = block.stop_line == block.first_line + 1
-    return block.landmark or _box(block.parent if is_alone else block)
-
-
-def _box(element: Element) -> Element:
-    while element.tag not in BOXES:
-        element = element.parent
-    return element
+    return block.landmark or (block.parent if is_alone else block).box
 
 
 def _kind(element: Element) -> tuple:
