@@ -54,6 +54,17 @@ LAYOUTS = {
     "nested_comments": f"""<main><h1>Title</h1><article>{ARTICLE.removeprefix("<h1>Title</h1>")}
         <section><article><p>{C}</article><article><p>{B}</article></section></article></main>""",
     "in_a_form": f"<form>{LINKS}<div role='main'>{ARTICLE}</div><div>{C}</div></form>",
+    "wrapped_parts": f"""{LINKS}<div><section><div class="t"><h1>Title</h1><p>{A}</p><p>Short.</p>
+        </div></section><div class="z">Buy now</div><section><div class="t"><h2>Part</h2>
+        <p>{B}</p><p>End.</p></div></section></div><div>All rights reserved.</div>""",
+    "headed_comments": f"""<article>{ARTICLE}<section><h3>5 <b>Comments</b></h3>{REMARKS}</section>
+        <div><h2>Related posts</h2><p>{C}</p></div></article>""",
+    "run_together_names": f"""<article>{ARTICLE}<ol class="commentlist"><li>{C}</ol>
+        <div class="adbox">{C}</div><div id="cookiebar">{C}</div>
+        <div itemprop="comment">{C}</div></article>""",
+    "form_without_headline": f"<form>{LINKS}<div>{ARTICLE.replace('h1>', 'h2>')}</div></form>",
+    "site_headline": f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap">
+        <article>{ARTICLE.replace("h1>", "h2>")}</article><div class="sidebar">{C}</div></div>""",
     "line_breaks": f"{LINKS}<div>Title<br>{A}<br><br>Short.<br>Part<br>{B}<br>End.</div>",
 }
 FRAGMENTS = """<p> </p> <div> </div> <li> <a_href> </a> <b> </b> <br> <article> </article> <nav>
@@ -67,6 +78,24 @@ def test_layouts(layout):
     assert main_text(head + LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{LINKS}<form><p>{A}</p></form><footer>Imprint</footer>",
+        f"{LINKS}<div class='sidebar'><article>{A}</article><article>{B}</article></div>",
+        f"<section id='comments'><article>{A}</article></section>",
+    ],
+    ids=["form", "teasers", "comment"],
+)
+def test_a_page_of_furniture_has_no_text(page):
+    assert main_text(page) == ""
+
+
+def test_a_heading_within_the_article_ends_nothing():
+    page = f"<article><p>{A}</p><h2>Comments</h2><p>{B}</p></article>"
+    assert main_text(page) == f"{A} Comments {B}"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> A &amp;\n\t B &lt;b&gt; caf&eacute; &#x1F600; un<i>br</i><a href>ok</a>en<p>Hi"
     assert main_text(page) == "A & B <b> café 😀 unbroken Hi"

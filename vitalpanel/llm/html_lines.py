@@ -43,10 +43,20 @@ ENDED_BY = {
 }
 # Words by which classes and ids commonly name what surrounds an article.
 FURNITURE_WORDS = _names(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sharing sidebar
-    social sponsor sponsored subscribe toolbar topbar widget"""
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts banner breadcrumb
+    breadcrumbs comment comments consent cookie cookies disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies share
+    sharing sidebar social sponsor sponsored subscribe toolbar topbar widget"""
+)
+# What is often run together with those words, as in "mainmenu" or "commentlist".
+AFFIXES = re.compile("^(?:main|side|site|top)|(?:area|bar|box|buttons|links|list|slot|wrap)$")
+# Headings of reader comments and of further reading, in English, German, French and Spanish.
+SUBHEADINGS = _names("h2 h3 h4 h5 h6")
+FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|repl(?:y|ies)|responses?)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
 )
 # In a name like "has-sidebar" or "tag-cookies" these words tell of the element's content or state.
 QUALIFIERS = _names("and category closed enabled free has is no open tag with without")
@@ -97,18 +107,28 @@ def page_lines(html: str) -> list[Line]:
 
 
 def _wrapper(lines: list[Line]) -> Element | None:
-    """An element that passes for furniture, but holds the page's headline and most of its text.
+    """An element that passes for furniture, but holds most of the page's text and its headline.
 
-    Some sites put everything into one form, or into a box with a name like "sidebar-layout".
+    Some sites put everything into one form, or into a box with a name like "sidebar-layout". Those
+    two need no headline if they hold the only article element, or else the whole page.
     """
     headlined = {line.block.furniture for line in lines if line.block.tag == "h1"}
-    if None in headlined:
+    if None in headlined or not lines:
         return None
     held: Counter[Element | None] = Counter()
     for line in lines:
         held[line.block.furniture] += len(line.text) - line.link_chars
-    most = max(held.total() / 2, WRAPPED_CHARS)
-    return next((element for element in headlined if held[element] > most), None)
+    [(largest, chars)] = held.most_common(1)
+    if largest is None or chars <= max(held.total() / 2, WRAPPED_CHARS):
+        return None
+    if largest in headlined:
+        return largest
+    if landmarks := {line.block.landmark for line in lines} - {None}:
+        holds_article = [landmark.furniture for landmark in landmarks] == [largest]
+    else:
+        holds_article = largest.first_line == 0 and largest.stop_line in (None, len(lines))
+    is_layout = largest.tag == "form" or (largest.tag == "div" and "sidebar" in largest.classes)
+    return largest if is_layout and holds_article else None
 
 
 class _LineParser(HTMLParser):
@@ -167,9 +187,17 @@ class _LineParser(HTMLParser):
             link_chars = min(self._link_chars, len(text))
             self.lines.append(Line(text, self._tags, self._links, link_chars, self._current.block))
             self._tags = 0
+            if self._current.tag in SUBHEADINGS and FURNITURE_HEADING.fullmatch(text):
+                self._mark_section()
         self._parts.clear()
         self._links = self._link_chars = 0
 
+    def _mark_section(self) -> None:
+        """Take the element that this heading opens for furniture, unless it is the article."""
+        heading, section = self._current, self._current.parent
+        if section.first_line == heading.first_line and section is not section.landmark:
+            heading.furniture = section.furniture = section
+
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent, role = self._current, attributes.get("role")
         classes = attributes.get("class") or ""
@@ -179,7 +207,8 @@ class _LineParser(HTMLParser):
         is_furniture |= tag == "article" and bool(parent.landmark) and parent.landmark.tag == tag
         is_unseen = parent.is_unseen or tag in UNSEEN
         if attributes and tag not in ("html", "body"):
-            is_furniture |= _names_furniture(f"{classes} {attributes.get('id') or ''}")
+            names = [attributes.get(name) or "" for name in ("class", "id", "itemprop")]
+            is_furniture |= _names_furniture(" ".join(names))
             is_unseen |= "hidden" in attributes
             is_unseen |= bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))
         child = Element(tag, classes, parent, first_line=len(self.lines))
@@ -210,6 +239,7 @@ class _LineParser(HTMLParser):
 def _names_furniture(names: str) -> bool:
     for name in names.split():
         words = {word.lower() for word in NAME_WORD.findall(name)}
-        if words & FURNITURE_WORDS and not words & QUALIFIERS:
+        stems = words | {AFFIXES.sub("", word) for word in words}
+        if stems & FURNITURE_WORDS and not words & QUALIFIERS:
             return True
     return False

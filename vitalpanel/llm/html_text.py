@@ -97,10 +97,11 @@ def _region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
     best = max(votes, key=votes.get)
 
     # Nameless boxes all look alike, so there a sibling must also hold comparable text.
+    kind = _kind(best)
     parts = [
         part
         for part in votes
-        if _kind(part) == _kind(best) and (best.classes or 2 * votes[part] >= votes[best])
+        if _kind(part) == kind and (best.classes or 2 * votes[part] >= votes[best])
     ]
     first = min(part.first_line for part in parts)
     in_region = np.zeros(len(lines), bool)
@@ -118,12 +119,13 @@ def _region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
 
 def _in_content_box(lines: list[Line], content_chars: np.ndarray, best: Element) -> list[bool]:
     boxes = [line.block.box for line in lines]
+    kind_of = {box: _kind(box) for box in set(boxes)}
     held: Counter[tuple] = Counter()
     for box, chars in zip(boxes, content_chars.tolist(), strict=True):
-        held[_kind(box)] += chars
+        held[kind_of[box]] += chars
     enough = BOX_SHARE * held.total()
     kinds = {_kind(best), *(kind for kind, chars in held.items() if chars >= enough)}
-    return [box.tag != "div" or _kind(box) in kinds for box in boxes]
+    return [box.tag != "div" or kind_of[box] in kinds for box in boxes]
 
 
 def _container(line: Line) -> Element:
@@ -134,7 +136,12 @@ def _container(line: Line) -> Element:
 
 
 def _kind(element: Element) -> tuple:
-    return element.parent, element.tag, element.classes
+    """What like siblings share. Wrappers that hold no other text count as part of the element."""
+    extent, names = (element.first_line, element.stop_line), []
+    while element and (element.first_line, element.stop_line) == extent:
+        names.append(f"{element.tag}.{element.classes}")
+        element = element.parent
+    return element, "<".join(names)
 
 
 def _is_menu(lines: list[Line]) -> np.ndarray:
