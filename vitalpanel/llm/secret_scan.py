@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalpanel.llm.columns import column, text_of
-from vitalpanel.sources.scratch import checkpointed
+from vitalpanel.llm.sampling import bounded_sample
 
 ASSIGNMENT = r"""[=:](?!//)[ \t]{0,3}["'`]?"""
 CANDIDATE = (
@@ -85,14 +85,15 @@ class SecretForest:
     ) -> Self:
         """Learn from ``value``, ``before``, ``after``, ``path`` and the label ``is_secret``.
 
-        At most ``max_rows`` are used, chosen by hash. Rows without a value or a label are ignored.
-        With none left there are no grounds to dismiss anything, and every candidate scores 1.
+        At most ``max_rows`` distinct rows are used, chosen by hash. Rows without a value or a label
+        are ignored. With none left there are no grounds to dismiss anything, and every candidate
+        scores 1.
         """
         labelled = findings.where("value != '' AND is_secret IS NOT NULL").select(
             *(text_of(name).alias(name) for name in ("value", "before", "after", "path")),
             F.col("is_secret").cast("boolean").cast("double").alias("label"),
         )
-        sample = checkpointed(labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_rows))
+        sample = bounded_sample(labelled, max_rows)
         if sample.isEmpty():
             return cls((0,), (Node(0, 0.0, 0, 0, 1.0),), 1, tuple(dictionary))
         vectors = array_to_vector(F.array(*features(dictionary).values())).alias("features")

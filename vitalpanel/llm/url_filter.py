@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.llm.columns import text_of, unused_name
-from vitalpanel.sources.scratch import checkpointed
+from vitalpanel.llm.sampling import bounded_sample
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = "://([^/?#]*)([^?#]*)"
@@ -46,13 +46,14 @@ class UrlModel:
     ) -> Self:
         """Learn from ``url`` and ``is_blocked`` in at most ``max_rows`` rows, chosen by hash.
 
-        Rows without a label are ignored. With none left, the model blocks nothing.
+        Repeated rows count once, and rows without a label are ignored. With none left, the model
+        blocks nothing.
         """
         rows = labelled.where("is_blocked IS NOT NULL").select(
             text_of("url").alias("url"),
             F.col("is_blocked").cast("boolean").cast("double").alias("label"),
         )
-        sample = checkpointed(rows.orderBy(F.xxhash64("url", "label")).limit(max_rows))
+        sample = bounded_sample(rows, max_rows)
         if sample.where("label = 1").isEmpty():
             return cls(None)
         learner = LogisticRegression(
