@@ -2,8 +2,9 @@
 
 Every vector is keyed by its nearest pivot ``p`` and its distance from it. For a query ``q`` and a
 vector ``x`` the triangle inequality gives ``|q - x| >= ||q - p| - |x - p||``, and since
-``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, that gap bounds the score. A query starts at the annulus of
-its own distance and expands to both sides until the bound falls below its k-th best score.
+``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, that gap bounds the score. So does ``q.p + |q| |x - p|``,
+which is the tighter of the two where lengths differ. A query starts at the annulus with the highest
+bound and expands from there until the bound falls below its k-th best score.
 
 A query first searches around its own pivot. It then goes only to the pivots whose bound reaches
 the score found there. A pivot's vectors and its queries meet in blocks of bounded size, so neither
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalpanel.functions.syntax import named
 from vitalpanel.llm.columns import column
+from vitalpanel.llm.sampling import bounded_sample
 from vitalpanel.llm.tasks import batch_of, map_batches
 from vitalpanel.sources.scratch import checkpointed
 
@@ -87,8 +89,7 @@ class Cells:
     def route(self, batch: pa.RecordBatch) -> Iterator[list]:
         """Each query once for every pivot that may hold a score of at least its floor."""
         queries = _matrix(batch["vector"], self.pivots.shape[1]).astype(np.float64)
-        distances = _distances(queries, self.pivots)
-        ceilings = _ceilings(queries, distances, self.nearest, self.farthest, self.longest)
+        ceilings = _ceilings(queries, self.pivots, self.nearest, self.farthest, self.longest)
         may_hold = (ceilings >= batch["floor"].to_numpy()[:, None]) & (self.sizes > 0)
         for pivot, is_routed in enumerate(may_hold.T):
             yield [*batch.filter(is_routed).columns, np.full(is_routed.sum(), pivot)]
@@ -107,10 +108,10 @@ class PivotIndex:
     ) -> Self:
         """Index every row of a :func:`quantised` table; repeated rows count once.
 
-        The pivots are k-means centres of at most ``sample_rows`` rows, chosen by hash. They decide
-        how much is pruned, never what is found. Shorter vectors are padded with zeros.
+        The pivots are k-means centres of at most ``sample_rows`` distinct vectors, chosen by hash.
+        They decide how much is pruned, never what is found. Shorter vectors are padded with zeros.
         """
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
+        sample = bounded_sample(vectors.select("vector"), sample_rows).toArrow()["vector"]
         width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
         pivots = _centres(_matrix(sample, width).astype(np.float64), n_pivots)
         keyed = checkpointed(map_batches(vectors.distinct(), partial(_key, pivots), KEYED))
@@ -184,9 +185,8 @@ def search_block(vectors: pa.Table, queries: pa.Table, pivot: np.ndarray, k: int
     ids, query_ids = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
     radii, starts = vectors["distance"].to_numpy(), np.arange(0, len(ids), ANNULUS_ROWS)
     inner, outer = radii[starts], np.maximum.reduceat(radii, starts)
-    distances = np.linalg.norm(probes - pivot, axis=1, keepdims=True)
-    longest = pc.max(vectors["norm"]).as_py()
-    ceilings = _ceilings(probes.astype(np.float64), distances, inner, outer, longest)
+    longest = np.maximum.reduceat(vectors["norm"].to_numpy(), starts)
+    ceilings = _ceilings(probes.astype(np.float64), pivot[None], inner, outer, longest)
 
     # Each query's k best scores so far, the lowest of them first.
     best = np.repeat(queries["floor"].to_numpy()[:, None], k, axis=1)
@@ -220,15 +220,17 @@ def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _ceilings(
     queries: np.ndarray,
-    distances: np.ndarray,
+    pivots: np.ndarray,
     inner: np.ndarray,
     outer: np.ndarray,
-    longest: np.ndarray | float,
+    longest: np.ndarray,
 ) -> np.ndarray:
     """The highest score that each query can have in each annulus between two radii."""
+    distances, lengths = _distances(queries, pivots), np.linalg.norm(queries, axis=1, keepdims=True)
     gaps = np.maximum(np.maximum(inner - distances, distances - outer), 0)
-    squares = (queries**2).sum(axis=1, keepdims=True) + np.square(longest)
-    return (squares - gaps**2) / 2 + ROUNDING_SLACK * (squares + distances**2)
+    squares = lengths**2 + longest**2
+    ceilings = np.minimum((squares - gaps**2) / 2, queries @ pivots.T + lengths * outer)
+    return ceilings + ROUNDING_SLACK * (squares + distances**2)
 
 
 def _key(pivots: np.ndarray, batch: pa.RecordBatch) -> Iterator[list]:
