@@ -162,3 +162,14 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     whole = [(doc_id, [*ids_of(PACKING_TOKENIZER, text), 0]) for doc_id, text in rows]
     assert_rows(found, [(n, *ids[s : s + 64]) for n, ids in whole for s in range(0, len(ids), 64)])
     assert sum(row.length for row in sequences) > 0.96 * 64 * len(sequences)
+
+
+def test_rows_that_share_an_id_are_spread_over_the_shards(spark):
+    pieces = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "16L AS length", "'x' AS `a.b`"
+    )
+    placed = packing.pack(pieces, capacity=64, pieces_per_shard=300).toPandas()
+    assert list(placed) == [*pieces.columns, "sequence_id", "offset"]
+    assert len(placed) == 6000 and placed.doc_id.isna().sum() == 2000
+    assert not placed.duplicated(["sequence_id", "offset"]).any()
+    assert (placed.sequence_id % 20).value_counts().max() <= 600

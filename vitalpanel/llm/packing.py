@@ -19,6 +19,7 @@ from vitalpanel.llm.arrays import binary_array, bounds_of, ranges
 from vitalpanel.llm.columns import ids_and_texts
 from vitalpanel.llm.encoder import TOKEN_ID, shared_encoder
 from vitalpanel.llm.tasks import map_batches, map_groups, slices
+from vitalpanel.operators.lookup import broadcast_if_small
 from vitalpanel.sources.scratch import sized
 
 CAPACITY = 2048
@@ -78,23 +79,42 @@ def pack(
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. They are dealt
     by hash to shards of about ``pieces_per_shard``, which all get the same mix of lengths and are
     packed on their own. Equal lengths go in order of ``doc_id`` and ``piece``, so the result does
-    not depend on the partitioning.
+    not depend on the partitioning, unless so many rows share an id that they have to be dealt anew.
     """
-    stored = sized(pieces.drop(*PLACES.names, "_shard"))
+    given = pieces.drop(*PLACES.names)
+    order = {"length": "descending", "doc_id": "ascending", "piece": "ascending"}
+    # Further columns travel under their numbers, since their own names may be anything.
+    names = [name if name in order else f"_{number}" for number, name in enumerate(given.columns)]
+    stored = sized(given.toDF(*names))
     shards = max(1, ceil(stored.row_count / pieces_per_shard))
-    order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
     def place(shard: pa.Table) -> list:
-        shard = shard.sort_by(order)
+        shard = shard.sort_by(list(order.items()))
         bins, offsets = np.array(list(best_fit(shard["length"].to_pylist(), capacity))).T
         sequence_ids = bins * shards + shard["_shard"][0].as_py()
         return [*shard.drop_columns("_shard").columns, sequence_ids, offsets]
 
-    dealt = stored.frame.withColumn(
-        "_shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    )
+    dealt = _with_shard(stored.frame, shards, max_pieces=2 * pieces_per_shard)
     schema = pa.schema([*to_arrow_schema(stored.frame.schema), *PLACES])
-    return map_groups(dealt, ["_shard"], place, schema)
+    return map_groups(dealt, ["_shard"], place, schema).toDF(*given.columns, *PLACES.names)
+
+
+def _with_shard(stored: DataFrame, shards: int, max_pieces: int) -> DataFrame:
+    """Add ``_shard``, by a hash of the piece or, where that overfills one, of its stored place."""
+    by_piece = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
+    dealt = stored.withColumn("_shard", by_piece)
+    if shards == 1:
+        return dealt
+    overfull = sized(dealt.groupBy("_shard").count().where(F.col("count") > max_pieces))
+    if not overfull.row_count:
+        return dealt
+    by_place = F.pmod(F.xxhash64("place"), F.lit(shards))
+    return (
+        dealt.withColumn("place", F.monotonically_increasing_id())
+        .join(broadcast_if_small(overfull), "_shard", "left")
+        .withColumn("_shard", F.nvl2("count", by_place, "_shard"))
+        .drop("place", "count")
+    )
 
 
 def assemble(placed: DataFrame) -> DataFrame:
