@@ -24,6 +24,7 @@ from vitalpanel.plans.models import regression_job
 from vitalpanel.plans.summaries import analysis_report_job
 from vitalpanel.regression.features import NORMALISED_FEATURES, RAW_FEATURES
 from vitalpanel.regression.predictor import Predictor
+from vitalpanel.sources.store import Store
 from vitalpanel.sources.tables import (
     RECORD_SCHEMA,
     REVISION_SCHEMA,
@@ -278,3 +279,14 @@ def test_rejected_requests_keep_their_text(spark, odd_data, tmp_path):
     reasons = {row.status for row in quarantine.collect()}
     assert reasons == {"bad_year", "bad_death_rate", "unknown_sex", "unknown_race"}
     assert quarantine.select(*requests.columns).exceptAll(requests).isEmpty()
+
+
+def test_an_empty_quarantine_can_be_read_without_knowing_its_columns(spark, odd_data, tmp_path):
+    model, first, second = (str(tmp_path / name) for name in ("model", "first", "second"))
+    Predictor.train(read_records(spark, odd_data)).save(model)
+    requests = read_requests(spark, odd_data)
+    predictions = score_requests(requests, model, first).read_latest("predictions")
+    score_requests(predictions.select(*requests.columns), model, second)
+    quarantine = Store(spark, second).read_latest("quarantine")
+    assert quarantine.isEmpty() and quarantine.columns == predictions.columns
+    assert Store(spark, second).read_latest("predictions").count() == predictions.count() > 0

@@ -3,29 +3,27 @@
 from pyspark.sql import DataFrame
 
 from vitalpanel.regression.predictor import IS_SCORED, Predictor
-from vitalpanel.sources.scratch import checkpointed
 from vitalpanel.sources.store import Store
 
 ANSWER_COLUMNS = ("request_id", "status", "sex_code", "race_code", "prediction")
+TABLES = ("predictions", "quarantine")
 
 
 def score_requests(requests: DataFrame, model_folder: str, output: str) -> Store:
     """Store the ``predictions`` and a ``quarantine`` of the rejected requests as one commit.
 
-    A request that was delivered more than once is answered once. The quarantine keeps the text of
-    the request, and its ``status`` is the reason.
+    A request that was delivered more than once is answered once. Both tables are written in one
+    pass and keep the text of the request; in the quarantine, ``status`` is the reason.
     """
     spark = requests.sparkSession
-    scored = checkpointed(Predictor.load(spark, model_folder).score(requests.distinct()))
-    answers = Store(spark, output)
-    answers.append(
-        predictions=scored.where(IS_SCORED).select(*ANSWER_COLUMNS),
-        quarantine=scored.where(f"NOT {IS_SCORED}"),
-    )
+    scored = Predictor.load(spark, model_folder).score(requests.distinct())
+    answers = Store(spark, output, dict.fromkeys(TABLES, scored.schema))
+    with answers.attempt(answers.last_number() + 1) as attempt:
+        attempt.divide(scored.selectExpr("*", f"{IS_SCORED} AS is_scored"), "is_scored", *TABLES)
     return answers
 
 
 def all_answers(answers: Store) -> DataFrame:
     """What the newest run said to each request, be it a prediction or a rejection."""
-    rejections = answers.read_latest("quarantine").select(*ANSWER_COLUMNS)
-    return answers.read_latest("predictions").unionByName(rejections)
+    predictions, rejections = map(answers.read_latest, TABLES)
+    return predictions.unionByName(rejections).select(*ANSWER_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalpanel.concurrency import concurrently
-from vitalpanel.sources.folders import make_folder, make_marker, matching_paths
+from vitalpanel.sources.folders import make_marker, matching_paths
 from vitalpanel.sources.tables import small_table
 
 MARKER = "_COMMITTED"
@@ -35,11 +35,15 @@ class Attempt:
         concurrently(self.spark, writes)
 
     def divide(self, rows: DataFrame, flag: str, flagged: str, others: str) -> None:
-        """Write the rows in one pass as two tables, by a boolean column that is not stored."""
+        """Write the rows in one pass as two tables, by a boolean column that is not stored.
+
+        A table that gets no row is stored as an empty one with the same columns.
+        """
         divided = rows.withColumn("table", F.when(F.col(flag), flagged).otherwise(others))
         divided.drop(flag).write.partitionBy("table").mode("append").parquet(self.folder)
+        no_rows = small_table(self.spark, [], rows.drop(flag).schema)
         for name in (flagged, others):
-            make_folder(self.spark, f"{self.folder}/{DIVIDED}{name}")
+            no_rows.write.mode("ignore").parquet(f"{self.folder}/{DIVIDED}{name}")
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table that :meth:`write` wrote."""
