@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalpanel.columns import CATEGORIES, COHORT, MEASURES
 from vitalpanel.concurrency import concurrently
 from vitalpanel.operators import charts, descriptive
-from vitalpanel.operators.cleaning import first_rows, parse, preview, row_counts
+from vitalpanel.operators.cleaning import first_rows, parse, preview
 from vitalpanel.operators.outliers import SigmaRule
 from vitalpanel.operators.reshape import without_nulls
 from vitalpanel.operators.summary import Summary
@@ -71,9 +71,9 @@ def run_analysis(spark: SparkSession, csv_path: str, output: str, **csv_options:
 def analyse(typed: DataFrame) -> Tables:
     """The previews, the sections, the outlier listing and the chart data, each sorted, by name."""
     kept = without_nulls(typed, "life_expectancy")
-    summary = Summary.of(kept).checkpointed()
+    summary, counts = _summary_and_counts(typed)
     chapters = [
-        partial(_overview, typed, kept, summary),
+        partial(_overview, typed, kept, summary, counts),
         partial(_trend, summary),
         partial(_categories, summary),
         partial(_bar_charts, summary),
@@ -89,11 +89,21 @@ def report_figures(report: Store) -> DataFrame:
     return stacked.select("section", *COHORT, "measure", "statistic", "figure")
 
 
-def _overview(typed: DataFrame, kept: DataFrame, summary: Summary) -> Tables:
+def _summary_and_counts(typed: DataFrame) -> tuple[Summary, DataFrame]:
+    """The summary of the kept rows, and the numbers of rows read and kept, from the same pass."""
+    marked = typed.selectExpr("*", "life_expectancy IS NOT NULL AS is_kept")
+    cells = Summary.of(marked, [*COHORT, "is_kept"]).checkpointed().cells
+    counts = cells.selectExpr(
+        "nvl(sum(row_count), 0) AS rows_read", "nvl(sum(count_life_expectancy), 0) AS rows_kept"
+    )
+    return Summary(cells.where("is_kept").drop("is_kept"), COHORT, MEASURES), counts
+
+
+def _overview(typed: DataFrame, kept: DataFrame, summary: Summary, counts: DataFrame) -> Tables:
     return {
         "preview_read": preview(typed),
         "preview_kept": preview(kept),
-        "counts": row_counts(typed),
+        "counts": counts,
         "describe": descriptive.describe(summary),
     }
 
