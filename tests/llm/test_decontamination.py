@@ -14,6 +14,7 @@ from vitalpanel.llm.queries import contaminated_documents
 from vitalpanel.sources.tables import small_table
 
 QUESTION, ANSWER, ESSAY = prose(11, 30), prose(12, 10), prose(13, 700)
+ITEM_SCHEMA = "item_id bigint, question string, answer string"
 ITEMS = [
     *[(1, QUESTION, ANSWER)] * 2,
     (2, ESSAY, "42"),
@@ -30,7 +31,7 @@ def hidden(text: str, words_before: int = 300) -> str:
 
 @pytest.fixture(scope="module")
 def items(spark):
-    return small_table(spark, ITEMS, "item_id bigint, question string, answer string")
+    return small_table(spark, ITEMS, ITEM_SCHEMA)
 
 
 def random_index(seed: int) -> tuple[np.ndarray, wand.InvertedIndex]:
@@ -95,6 +96,14 @@ def test_an_item_gets_its_full_score_at_every_position(spark, items):
     assert_rows(find_leaks(docs, items).select("doc_id", "score"), [(n, 1.0) for n in range(200)])
 
 
+def test_a_longer_harmless_quotation_does_not_hide_a_leaked_answer(spark):
+    question, answer = prose(15, 40), prose(16, 14)
+    items = small_table(spark, [(1, question, answer)], ITEM_SCHEMA)
+    quotation = " ".join(question.split()[:19])
+    docs = docs_of(spark, [(0, hidden(quotation)), (1, f"{hidden(quotation)} {answer}")])
+    assert_rows(find_leaks(docs, items).drop("score"), [(1, 1, 0.0, 1.0)])
+
+
 def test_items_of_one_text_are_split(spark):
     parts = [
         ("Why? Pick one.\n", "Answer: B"),

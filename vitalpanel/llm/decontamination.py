@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -46,15 +46,13 @@ ANSWER_STARTS = [r"(?is)^(.*\S\s+)(?:answer|solution|a):", r"(?s)^(.*\?)", r"(?s
 PARTS = ("question", "answer")
 WORDS = pa.list_(pa.int64())
 ITEMS = pa.schema({"item_id": pa.int64(), "question": WORDS, "answer": WORDS, "terms": WORDS})
-RETRIEVED = pa.schema(
+LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
         "item_id": pa.int64(),
         "score": pa.float64(),
-        "question_words": pa.int64(),
-        "answer_words": pa.int64(),
-        "question_found": pa.int64(),
-        "answer_found": pa.int64(),
+        "question_overlap": pa.float64(),
+        "answer_overlap": pa.float64(),
     }
 )
 
@@ -86,6 +84,7 @@ def find_leaks(
     ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``,
     the BM25 ``score`` as a share of what the segment itself would get, and ``question_overlap``
     and ``answer_overlap``: the shares of their words that were found, or null if they have none.
+    Each passage is verified on its own, and the figures are those of the fullest leak.
 
     An index is broadcast with about ``index_words`` words at most; a larger benchmark takes
     several scans with the same result. Null texts are empty, items under three words match
@@ -95,19 +94,8 @@ def find_leaks(
     spark = docs.sparkSession
     texts = ids_and_texts(docs, id_col, text_col)
     shards = map(spark.sparkContext.broadcast, _shards(items, index_words))
-    scans = [map_batches(texts, partial(_scan, shard, min_score), RETRIEVED) for shard in shards]
-    nothing = small_table(spark, [], from_arrow_schema(RETRIEVED))
-    return (
-        reduce(DataFrame.union, scans, nothing)
-        .where(_has_leaked())
-        .select(
-            "doc_id",
-            "item_id",
-            "score",
-            F.try_divide("question_found", "question_words").alias("question_overlap"),
-            F.try_divide("answer_found", "answer_words").alias("answer_overlap"),
-        )
-    )
+    scans = [map_batches(texts, partial(_scan, shard, min_score), LEAKS) for shard in shards]
+    return reduce(DataFrame.union, scans, small_table(spark, [], from_arrow_schema(LEAKS)))
 
 
 def drop_contaminated(
@@ -121,13 +109,12 @@ def drop_contaminated(
     return docs.join(broadcast_if_small(sized(keys.distinct())), key == column(leaked), "left_anti")
 
 
-def _has_leaked() -> Column:
-    parts = [(F.col(f"{part}_found"), F.col(f"{part}_words")) for part in PARTS]
-    all_found, all_words = (question + answer for question, answer in zip(*parts, strict=True))
-    leaked = all_found >= NEARLY_ALL * all_words
-    for found, words in [*parts, (all_found, all_words)]:
-        leaked |= (found >= HALF * words) & (found >= BEYOND_CHANCE_WORDS)
-    return leaked
+def _has_leaked(found: list[int], sizes: list[int]) -> bool:
+    """Whether so many words found of a question and an answer of these sizes make a leak."""
+    parts = [*zip(found, sizes, strict=True), (sum(found), sum(sizes))]
+    return sum(found) >= NEARLY_ALL * sum(sizes) or any(
+        count >= max(HALF * size, BEYOND_CHANCE_WORDS) for count, size in parts
+    )
 
 
 @dataclass(frozen=True)
@@ -181,13 +168,16 @@ def _scan(shared: Broadcast, min_score: float, batch: pa.RecordBatch) -> Iterato
         best: dict[tuple[int, int], tuple] = {}
         for text, first, item, score in shard.retrieve(words, min_score):
             parts = shard.questions[item], shard.answers[item]
-            reach = sum(map(len, parts))
+            sizes = [len(part) for part in parts]
+            reach = sum(sizes)
             around = words[text][max(first - reach, 0) : first + 2 * SEGMENT_TERMS + reach].tolist()
             found = [words_found(part.tolist(), around) for part in parts]
-            finding = sum(found), min(score, 1.0), *map(len, parts), *found
-            best[text, item] = max(finding, best.get((text, item), finding))
+            if _has_leaked(found, sizes):
+                shares = [n / size if size else None for n, size in zip(found, sizes, strict=True)]
+                finding = sum(found), min(score, 1.0), *shares
+                best[text, item] = max(finding, best.get((text, item), finding))
         leaks = [(doc_ids[t], shard.item_ids[i], *finding[1:]) for (t, i), finding in best.items()]
-        yield columns_of(leaks, RETRIEVED)
+        yield columns_of(leaks, LEAKS)
 
 
 def words_found(part: list[int], around: list[int]) -> int:
