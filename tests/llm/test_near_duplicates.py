@@ -11,7 +11,11 @@ from tests.llm.made_up import docs_of, odd_rows, words
 from tests.support import assert_rows
 from vitalpanel.llm import chosen_path, components
 from vitalpanel.llm.chosen_path import Forest
-from vitalpanel.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from vitalpanel.llm.near_duplicates import (
+    _still_linkable,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from vitalpanel.llm.queries import duplicate_groups
 from vitalpanel.llm.words import spaced_words
 from vitalpanel.sources.tables import small_table
@@ -103,6 +107,48 @@ def test_copies_linked_only_with_their_original_are_connected_at_once(spark, mon
     assert left_over == [0]
 
 
+def test_pages_of_one_template_are_ruled_out_without_meeting(spark, monkeypatch):
+    draw = Random(9)
+    template = words(draw, 84)
+    pages = [template + [f"{word}{page}" for word in words(draw, 16)] for page in range(600)]
+    # Some pages have a close copy, so their words belong to a group and not to one document.
+    pages += [[*page, f"again{number}"] for number, page in enumerate(pages[:200])]
+    texts = dict(enumerate(map(" ".join, pages)))
+    hopeful, meetings = [], Forest.meetings
+
+    def counted(forest, members):
+        hopeful.append(members.select("doc_id").distinct().count())
+        return meetings(forest, members)
+
+    monkeypatch.setattr(Forest, "meetings", counted)
+    found = near_duplicate_groups(docs_of(spark, texts.items()), shingle_words=1)
+    assert_rows(found, by_all_pairs(texts, 1))
+    assert hopeful == [0]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ruling_out_spares_every_member_that_reaches_the_threshold(spark):
+    def shingles(common: int, first_own: int, own: int) -> list[int]:
+        return [*range(common), *range(first_own, first_own + own)]
+
+    rows = [
+        (1, 1, shingles(80, 0, 0)),
+        (2, 2, shingles(80, 200, 20)),
+        (3, 3, shingles(80, 300, 21)),
+        # Two texts under one id, and two members of one component: the shorter ones can link.
+        (4, 4, shingles(80, 400, 20)),
+        (4, 4, shingles(80, 500, 90)),
+        (5, 5, shingles(80, 600, 20)),
+        (6, 5, shingles(80, 600, 90)),
+    ]
+    table = small_table(spark, rows, "doc_id long, component_id long, shingles array<long>")
+    members = table.selectExpr(
+        "doc_id", "component_id", "X'00' AS path", "bigint(size(shingles)) AS n_shingles"
+    )
+    spared = _still_linkable(members, table.drop("component_id"), 0.8)
+    assert {1, 2, 4, 5} <= {row.doc_id for row in spared.collect()} <= {1, 2, 4, 5, 6}
+
+
 def test_a_connected_crowd_meets_nobody(spark):
     members = spark.range(5000).selectExpr(
         "id AS doc_id", "X'00' AS path", "9L AS n_shingles", "unhex(repeat('0', 64)) AS sketch"

@@ -5,8 +5,9 @@
 3. Each document's few most promising pairs are confirmed on the full sets, and in a crowd so is
    its link with the crowd's centre. That connects a group of any size in linear work.
 4. Every other candidate whose ends are still in different groups is confirmed too, so no
-   link that the trees found is lost. In crowded nodes that is done block against block, and only
-   the links that join groups come out.
+   link that the trees found is lost. Members of crowded nodes that have too many shingles of their
+   own to reach the threshold are ruled out by counting. The rest meet block against block, and
+   only the links that join groups come out.
 """
 
 from collections.abc import Iterator
@@ -158,7 +159,8 @@ def _link_distinct_sets(
             groups = connected_components(confirmed(first_pairs, meetings_with_centres(unfinished)))
             labelled = with_component(with_component(pairs, groups), groups, "other_id", "other")
             apart = labelled.where("component_id != other").select(PAIRS.names)
-            late = confirmed(apart, forest.meetings(with_component(unfinished, groups)))
+            hopeful = _still_linkable(with_component(unfinished, groups), sets, forest.threshold)
+            late = confirmed(apart, forest.meetings(hopeful))
             return checkpointed(late.union(groups.frame))
 
 
@@ -172,6 +174,47 @@ def _promising(pairs: DataFrame) -> DataFrame:
     return ordered_pairs(best.select(PAIRS.names)).distinct()
 
 
+def _still_linkable(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members of unfinished nodes that may yet be linked with one of another component.
+
+    At best, a member shares all but its component's own shingles with a partner that is as small
+    as any in the node. Where even that falls short, nothing needs comparing. So pages that fill one
+    template, each in its own words, cost linear work however many they are.
+    """
+    figures = named(
+        members="count(*)",
+        smallest="min(n_shingles)",
+        is_split="min(component_id) != max(component_id)",
+    )
+    nodes = sized(members.groupBy("path").agg(*figures))
+    in_split = checkpointed(join_lookup(members, nodes, ["path"], "members").where("is_split"))
+    rivals = sized(in_split.select("doc_id", "component_id").distinct())
+    if not rivals.row_count:
+        return in_split.select(members.columns)
+    owned = sized(_own_shingles(sets.join(broadcast_if_small(rivals), "doc_id")))
+    shared = F.col("n_shingles") - F.zeroifnull("n_own")
+    return (
+        join_lookup(in_split, owned, ["component_id"], "holders")
+        .where(_reaches(threshold, shared, F.col("n_shingles") + F.greatest("smallest", shared)))
+        .select(members.columns)
+    )
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Per component, its sets as ``holders``; ``n_own`` shingles are in all those and no other."""
+    uses = named(component_id="min(component_id)", last="max(component_id)", holders="count(*)")
+    unshared = (
+        sets.select("component_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(*uses)
+        .where("component_id = last")
+        .groupBy("component_id", "holders")
+        .agg(*named(n_own="count(*)"))
+    )
+    components = sets.groupBy("component_id").agg(*named(holders="count(*)"))
+    return components.join(unshared, ["component_id", "holders"], "left")
+
+
 def _confirmed(
     sets: DataFrame, threshold: float, pairs: DataFrame, meetings: DataFrame
 ) -> DataFrame:
