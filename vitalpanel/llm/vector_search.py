@@ -6,14 +6,15 @@ vector ``x`` the triangle inequality gives ``|q - x| >= ||q - p| - |x - p||``, a
 which is the tighter of the two where lengths differ. A query starts at the annulus with the highest
 bound and expands from there until the bound falls below its k-th best score.
 
-A query first searches around its own pivot. It then goes only to the pivots whose bound reaches
-the score found there. A pivot's vectors and its queries meet in blocks of bounded size, so neither
-side is broadcast, and a pivot may hold any share of the rows.
+The range of keys is cut into cells: one per pivot, or several rings around a pivot with many rows.
+A query first searches its own cell. It is then sent only to the cells whose bound reaches the score
+found there. A cell's vectors and its queries meet in blocks of bounded size, so neither side is
+broadcast, and copies of one vector may make up any share of the rows.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from math import ceil
 from typing import Self
 
 import numpy as np
@@ -33,6 +34,8 @@ PIVOTS = 32
 SAMPLE_ROWS = 4096
 LLOYD_STEPS = 8
 PART_ROWS = 16_384
+# A ring spans at least so many sampled vectors, which bounds the number of cells by the sample.
+RING_SAMPLES = 4
 LANE_QUERIES = 4096
 ANNULUS_ROWS = 256
 ROUNDING_SLACK = 1e-6
@@ -43,7 +46,7 @@ KEYED = pa.schema(
     {
         "vec_id": pa.int64(),
         "vector": VECTOR,
-        "pivot": pa.int32(),
+        "cell": pa.int32(),
         "distance": pa.float64(),
         "norm": pa.float64(),
     }
@@ -54,7 +57,7 @@ ROUTES = pa.schema(
         "vector": VECTOR,
         "floor": pa.int64(),
         "home": pa.int32(),
-        "pivot": pa.int32(),
+        "cell": pa.int32(),
     }
 )
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -76,9 +79,38 @@ def quantised(
     )
 
 
+@dataclass(frozen=True)
+class KeyRanges:
+    """The pivots, and the key at which each cell begins."""
+
+    pivots: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_pivots: int, n_rows: int) -> Self:
+        """Place the pivots, and cut each one's distances into rings of about ``PART_ROWS`` rows."""
+        pivots = _centres(sample, n_pivots)
+        keys = np.sort(_keys(sample, pivots))
+        per_ring = max(ceil(len(sample) * PART_ROWS / max(n_rows, 1)), RING_SAMPLES)
+        places = np.arange(len(keys)) - np.searchsorted(keys.real, keys.real)
+        cuts = keys[(places > 0) & (places % per_ring == 0)]
+        return cls(pivots, np.union1d(np.arange(len(pivots)), cuts))
+
+    @property
+    def cell_pivots(self) -> np.ndarray:
+        return self.pivots[self.starts.real.astype(np.int64)]
+
+    def locate(self, batch: pa.RecordBatch) -> Iterator[list]:
+        """Each vector with its cell, its distance from that cell's pivot, and its length."""
+        points = _matrix(batch["vector"], self.pivots.shape[1]).astype(np.float64)
+        keys = _keys(points, self.pivots)
+        cells = np.searchsorted(self.starts, keys, side="right") - 1
+        yield [batch["vec_id"], batch["vector"], cells, keys.imag, np.linalg.norm(points, axis=1)]
+
+
 @dataclass(frozen=True)
 class Cells:
-    """For each pivot: its place, how many vectors it has, and how near, far and long they are."""
+    """For each cell: its pivot, how many vectors it has, and how near, far and long they are."""
 
     pivots: np.ndarray
     sizes: np.ndarray
@@ -87,12 +119,13 @@ class Cells:
     longest: np.ndarray
 
     def route(self, batch: pa.RecordBatch) -> Iterator[list]:
-        """Each query once for every pivot that may hold a score of at least its floor."""
+        """Each query once for every cell that may hold a score of at least its floor."""
         queries = _matrix(batch["vector"], self.pivots.shape[1]).astype(np.float64)
-        ceilings = _ceilings(queries, self.pivots, self.nearest, self.farthest, self.longest)
-        may_hold = (ceilings >= batch["floor"].to_numpy()[:, None]) & (self.sizes > 0)
-        for pivot, is_routed in enumerate(may_hold.T):
-            yield [*batch.filter(is_routed).columns, np.full(is_routed.sum(), pivot)]
+        figures = self.pivots, self.nearest, self.farthest, self.longest
+        for cell in np.flatnonzero(self.sizes):
+            ceilings = _ceilings(queries, *(figure[[cell]] for figure in figures))
+            is_routed = ceilings[:, 0] >= batch["floor"].to_numpy()
+            yield [*batch.filter(is_routed).columns, np.full(is_routed.sum(), cell)]
 
 
 @dataclass(frozen=True)
@@ -100,6 +133,7 @@ class PivotIndex:
     """All vectors, stored with their keys."""
 
     keyed: DataFrame
+    ranges: KeyRanges
     cells: Cells
 
     @classmethod
@@ -108,18 +142,19 @@ class PivotIndex:
     ) -> Self:
         """Index every row of a :func:`quantised` table; repeated rows count once.
 
-        The pivots are k-means centres of at most ``sample_rows`` distinct vectors, chosen by hash.
-        They decide how much is pruned, never what is found. Shorter vectors are padded with zeros.
+        The pivots are k-means centres of at most ``sample_rows`` distinct vectors, chosen by hash,
+        and the rings follow the same sample. They decide how much is pruned, never what is found:
+        each cell's bounds are measured on all its rows. Shorter vectors are padded with zeros.
         """
         sample = bounded_sample(vectors.select("vector"), sample_rows).toArrow()["vector"]
-        width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-        pivots = _centres(_matrix(sample, width).astype(np.float64), n_pivots)
-        keyed = checkpointed(map_batches(vectors.distinct(), partial(_key, pivots), KEYED))
-        figures = np.zeros((4, len(pivots)))
+        n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+        ranges = KeyRanges.fit(_matrix(sample, width or 1).astype(np.float64), n_pivots, n_rows)
+        keyed = checkpointed(map_batches(vectors.distinct(), ranges.locate, KEYED))
+        figures = np.zeros((4, len(ranges.starts)))
         extents = [F.count("*"), F.min("distance"), F.max("distance"), F.max("norm")]
-        for pivot, *values in keyed.groupBy("pivot").agg(*extents).collect():
-            figures[:, pivot] = values
-        return cls(keyed, Cells(pivots, *figures))
+        for cell, *values in keyed.groupBy("cell").agg(*extents).collect():
+            figures[:, cell] = values
+        return cls(keyed, ranges, Cells(ranges.cell_pivots, *figures))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """For each row of a :func:`quantised` table, the ``k`` other ids with the highest scores.
@@ -128,20 +163,20 @@ class PivotIndex:
         id, and a query with fewer candidates gets them all. Repeated queries count once. A score
         beyond 64 bits is taken as the nearest one that fits.
         """
-        keyed = map_batches(queries.distinct(), partial(_key, self.cells.pivots), KEYED)
-        at_home = checkpointed(keyed.select(F.col("vec_id").alias("query_id"), "vector", "pivot"))
+        keyed = map_batches(queries.distinct(), self.ranges.locate, KEYED)
+        at_home = checkpointed(keyed.select(F.col("vec_id").alias("query_id"), "vector", "cell"))
         home_part = F.pmod(F.xxhash64("query_id"), self._parts())
         unbounded = at_home.withColumns({"floor": F.lit(LOWEST), "part": home_part})
         first_hits = checkpointed(self._visit(unbounded, k))
 
         floors = first_hits.groupBy("query_id").agg(*named(n="count(*)", lowest="min(score)"))
         bounded = at_home.join(floors.where(F.col("n") == k), "query_id", "left").select(
-            "query_id", "vector", F.coalesce("lowest", F.lit(LOWEST)).alias("floor"), "pivot"
+            "query_id", "vector", F.coalesce("lowest", F.lit(LOWEST)).alias("floor"), "cell"
         )
         elsewhere = (
             checkpointed(map_batches(bounded, self.cells.route, ROUTES))
             .withColumn("part", F.explode(F.sequence(F.lit(0), self._parts() - 1)))
-            .where((F.col("pivot") != F.col("home")) | (F.col("part") != home_part))
+            .where((F.col("cell") != F.col("home")) | (F.col("part") != home_part))
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
@@ -151,27 +186,27 @@ class PivotIndex:
         )
 
     def _parts(self) -> Column:
-        return _of_pivot(np.maximum(np.ceil(self.cells.sizes / PART_ROWS), 1))
+        return _of_cell(np.maximum(np.ceil(self.cells.sizes / PART_ROWS), 1))
 
     def _visit(self, visits: DataFrame, k: int) -> DataFrame:
-        """The best ``k`` hits of each query in each part of a pivot that it visits."""
+        """The best ``k`` hits of each query in each part of a cell that it visits."""
         lanes = np.zeros(len(self.cells.pivots))
-        counts = visits.groupBy("pivot").count()
-        for pivot, per_part in counts.select("pivot", F.col("count") / self._parts()).collect():
-            lanes[pivot] = np.ceil(per_part / LANE_QUERIES)
-        n_lanes = _of_pivot(lanes)
+        counts = visits.groupBy("cell").count()
+        for cell, per_part in counts.select("cell", F.col("count") / self._parts()).collect():
+            lanes[cell] = np.ceil(per_part / LANE_QUERIES)
+        n_lanes = _of_cell(lanes)
         vectors = (
             self.keyed.where(n_lanes > 0)
             .withColumn("part", F.pmod(F.xxhash64("vec_id"), self._parts()))
             .withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         )
-        in_lanes = visits.withColumn("lane", F.pmod(F.xxhash64("query_id", "pivot"), n_lanes))
-        block, pivots = ["pivot", "part", "lane"], self.cells.pivots
+        in_lanes = visits.withColumn("lane", F.pmod(F.xxhash64("query_id", "cell"), n_lanes))
+        block, pivots = ["cell", "part", "lane"], self.cells.pivots
 
         def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
             if not (vectors.num_rows and queries.num_rows):
                 return HITS.empty_table()
-            pivot = pivots[vectors["pivot"][0].as_py()]
+            pivot = pivots[vectors["cell"][0].as_py()]
             return pa.Table.from_batches([batch_of(search_block(vectors, queries, pivot, k), HITS)])
 
         blocks = vectors.groupBy(*block).cogroup(in_lanes.groupBy(*block))
@@ -179,7 +214,7 @@ class PivotIndex:
 
 
 def search_block(vectors: pa.Table, queries: pa.Table, pivot: np.ndarray, k: int) -> list:
-    """Expand each query over the annuli of a pivot's vectors, nearest first, until it can stop."""
+    """Expand each query over the annuli of a cell's vectors, nearest first, until it can stop."""
     vectors = vectors.sort_by([("distance", "ascending"), ("vec_id", "ascending")])
     points, probes = _matrix(vectors["vector"], len(pivot)), _matrix(queries["vector"], len(pivot))
     ids, query_ids = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
@@ -233,11 +268,10 @@ def _ceilings(
     return ceilings + ROUNDING_SLACK * (squares + distances**2)
 
 
-def _key(pivots: np.ndarray, batch: pa.RecordBatch) -> Iterator[list]:
-    points = _matrix(batch["vector"], pivots.shape[1]).astype(np.float64)
+def _keys(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Nearest pivot and distance as one complex number each, which NumPy sorts in that order."""
     nearest = _distances(points, pivots).argmin(axis=1)
-    distances, norms = np.linalg.norm([points - pivots[nearest], points], axis=2)
-    yield [batch["vec_id"], batch["vector"], nearest, distances, norms]
+    return nearest + 1j * np.linalg.norm(points - pivots[nearest], axis=1)
 
 
 def _centres(sample: np.ndarray, count: int) -> np.ndarray:
@@ -265,5 +299,5 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return rows[:, :width]
 
 
-def _of_pivot(numbers: np.ndarray) -> Column:
-    return F.lit(numbers.astype(np.int64))[F.col("pivot")]
+def _of_cell(numbers: np.ndarray) -> Column:
+    return F.lit(numbers.astype(np.int64))[F.col("cell")]
