@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.made_up import odd_tables, write_folder
-from vitalpanel.operators import lookup, ordering, quantiles
+from vitalpanel.operators import lookup, ordering, quantiles, skew
 from vitalpanel.plans.catalog import all_queries
 from vitalpanel.regression import one_hot
 from vitalpanel.session import build_session
@@ -96,6 +96,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(scratch, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 30)
     monkeypatch.setattr(quantiles, "FEW_GROUPS", 0)
+    monkeypatch.setattr(skew, "ALWAYS_SMALL_ROWS", 200)
     monkeypatch.setattr(one_hot, "CATEGORIES_PER_STEP", 3)
     settings = {
         lookup.BROADCAST_SETTING: "2000",

@@ -44,6 +44,12 @@ def test_one_scan_of_only_the_needed_columns(plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
 
 
+def test_excess_mortality_shuffles_and_sorts_the_weighted_records_once(plan_of):
+    tree = plan_of("excess_mortality").partition("\n\n")[0]
+    steps = re.findall(r"\b(Exchange|Sort|Window|HashAggregate|\w+Join)\b", tree)
+    assert re.search(r"HashAggregate (Window )+Sort Exchange \w+Join", " ".join(steps))
+
+
 def test_filters_reach_the_scan(plan_of):
     [pushed] = re.findall(r"PushedFilters: (.*)", plan_of("sex_gap_by_year"))
     assert "IsNotNull(life_expectancy)" in pushed

@@ -13,6 +13,7 @@ PLANNED_BY_SIZE = [
     "category_stats",
     "cohort_outliers",
     "decimal_slips",
+    "excess_mortality",
     "feature_vectors",
     "harmonised_records",
     "measure_histogram",

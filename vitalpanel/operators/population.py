excess_mortality: shuffle the weighted records once

Symptom: excess_mortality wrote and read 711 MB of shuffle for 0.10 GB of input and ran past its disk limit.
Evidence: after the 228 MB input join, dropping copies, grouping cells and the baseline window shuffled 170, 162 and 150 MB; most cells have one report, so the partial aggregates removed almost nothing.
Fix: send each small area to one task and do all three steps on one sort; large areas, found by counting first, are spread in pieces and merged afterwards, and a flood of copies is still merged before the shuffle.
Effect: at 1 GB of input CPU 860 -> 846 s, shuffle 7.29 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.37 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 3966 -> 3592 s, shuffle 44.05 -> 25.13 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 8.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 769 -> 879 s, shuffle 6.74 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.40 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -2,16 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vitalpanel.columns import CATEGORIES, COHORT, MEASURES
 from vitalpanel.functions.parsing import is_finite
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.reshape import without_nulls
+from vitalpanel.operators.skew import in_large_group, in_pieces, is_skewed
 
 PEOPLE_PER_RATE = 100_000
 BASELINE_YEARS = 5
 
+# What one cell adds to each total of its year, race and sex.
+CELL_AMOUNTS = {
+    "cell_count": "1",
+    "matched_count": "if(expected_rate IS NULL, 0, 1)",
+    "matched_population": "if(expected_rate IS NULL, NULL, weight)",
+    "observed": "if(expected_rate IS NULL, NULL, weight * death_rate)",
+    "expected": "weight * expected_rate",
+}
+
 
 def with_weight(rows: DataFrame, populations: DataFrame) -> DataFrame:
     """Add each record's population as ``weight``; null unless a positive one is known.
@@ -39,31 +50,82 @@ def excess_mortality(weighted: DataFrame, baseline_years: int = BASELINE_YEARS)
     A *cell* is one area, year, race and sex. It is expected to have the plain mean of its rates in
     the ``baseline_years`` before, and is *matched* if it has any. Only matched cells add to the
     deaths, so areas that come and go make no crisis. Records that were sent again count once.
+
+    Most cells have one report, so grouping step by step would shuffle nearly all rows each time.
+    Instead a small area goes to one task whole, and a large one in pieces that are merged later.
+    The call itself counts the rows to tell them apart.
     """
+    in_large_area = in_large_group(weighted, "area_id")
+    pieces = _cell_pieces(in_pieces(_reports(weighted, in_large_area), "area_id", in_large_area))
+
+    # Small areas get their baseline right away, and are summed up under a null id.
+    # Large areas keep their id, and their pieces become whole cells.
+    small_totals = {name: f"sum({amount})" for name, amount in CELL_AMOUNTS.items()}
+    large_cells = {"weight": "sum(weight)", "death_rate": _weighted_mean("death_rate")}
+    merged = (
+        _with_expected_rate(pieces, ["piece", "area_id"], baseline_years)
+        .withColumn("area_id", F.when(in_large_area, F.col("area_id")))
+        .groupBy("area_id", *COHORT)
+        .agg(*named(**small_totals, **large_cells))
+    )
+
+    # The cells of large areas get their baseline, and are added to the totals of the small ones.
+    totals = {
+        name: f"sum(if(area_id IS NULL, {name}, {amount}))" for name, amount in CELL_AMOUNTS.items()
+    }
+    deaths = named(
+        observed_deaths=f"observed / {PEOPLE_PER_RATE}",
+        expected_deaths=f"expected / {PEOPLE_PER_RATE}",
+    )
+    ratio = named(death_ratio="if(expected_deaths > 0, observed_deaths / expected_deaths, NULL)")
+    return (
+        _with_expected_rate(merged, ["area_id"], baseline_years)
+        .withColumn("data_year", F.col("data_year").cast(weighted.schema["data_year"].dataType))
+        .groupBy(*COHORT)
+        .agg(*named(**totals))
+        .select(*COHORT, "cell_count", "matched_count", "matched_population", *deaths)
+        .select("*", *ratio)
+    )
+
+
+def _reports(weighted: DataFrame, in_large_area: Column) -> DataFrame:
     cell = ["area_id", *COHORT]
-    cells = (
+    reports = (
         without_nulls(weighted, *cell, "weight")
         .where(is_finite("death_rate"))
         .select(*cell, *MEASURES, "weight")
-        .distinct()
-        .groupBy(*cell)
-        .agg(*named(population="sum(weight)", rate=_weighted_mean("death_rate")))
     )
-    baseline = (
-        f"PARTITION BY area_id, {', '.join(CATEGORIES)} ORDER BY bigint(data_year)"
-        f" RANGE BETWEEN {baseline_years} PRECEDING AND 1 PRECEDING"
-    )
-    matched = "FILTER (WHERE expected_rate IS NOT NULL)"
+    # Copies of a report will share a piece, so a flood of them has to be merged beforehand.
+    if is_skewed(weighted.where(in_large_area), *cell, *MEASURES):
+        reports = reports.distinct()
+    # A range of 32-bit years could overflow. Widening them up front lets the windows share a sort.
+    return reports.withColumn("data_year", F.expr("bigint(data_year)"))
+
+
+def _cell_pieces(reports: DataFrame) -> DataFrame:
+    """The summed weight and mean death rate of the distinct reports of each cell and ``piece``.
+
+    Windows need one sort for this, where ``distinct`` and ``groupBy`` would hold four hash tables.
+    """
+    keys = ["piece", "area_id", *CATEGORIES, "data_year"]
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(MEASURES)}, weight"
+    over_all = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    is_copy = named(is_copy=f"row_number() OVER ({in_order}) > rank() OVER ({in_order})")
     figures = named(
-        cell_count="count(*)",
-        matched_count="count(expected_rate)",
-        matched_population=f"sum(population) {matched}",
-        observed_deaths=f"sum(population * rate) {matched} / {PEOPLE_PER_RATE}",
-        expected_deaths=f"sum(population * expected_rate) / {PEOPLE_PER_RATE}",
+        is_first=f"row_number() OVER ({in_order}) = 1",
+        death_rate=f"sum(weight * double(death_rate)) {over_all} / sum(weight) {over_all}",
+        weight=f"sum(weight) {over_all}",
     )
-    ratio = named(death_ratio="if(expected_deaths > 0, observed_deaths / expected_deaths, NULL)")
-    compared = cells.select("*", *named(expected_rate=f"avg(rate) OVER ({baseline})"))
-    return compared.groupBy(*COHORT).agg(*figures).select("*", *ratio)
+    distinct = reports.select("*", *is_copy).where("NOT is_copy")
+    return distinct.select(*keys, *figures).where("is_first").drop("is_first")
+
+
+def _with_expected_rate(cells: DataFrame, within: Sequence[str], years: int) -> DataFrame:
+    baseline = (
+        f"PARTITION BY {', '.join([*within, *CATEGORIES])} ORDER BY data_year"
+        f" RANGE BETWEEN {years} PRECEDING AND 1 PRECEDING"
+    )
+    return cells.select("*", *named(expected_rate=f"avg(death_rate) OVER ({baseline})"))
 
 
 def _weighted_mean(measure: str) -> str:
