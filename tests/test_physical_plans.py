@@ -21,6 +21,7 @@ SHAPES = {
     "sex_gap_by_year": ("area_id data_year race sex life_expectancy", 2),
     "approx_distinct_areas": ("area_id data_year race life_expectancy", 2),
     "variance_explained": ("area_id data_year race sex life_expectancy death_rate", 2),
+    "conflicting_records": ("record_id area_id data_year race sex life_expectancy death_rate", 1),
     "train_test_split": ("record_id data_year race sex life_expectancy death_rate", 0),
 }
 

@@ -11,6 +11,7 @@ from tests.made_up import TYPED_SCHEMA
 from tests.support import assert_rows
 from vitalpanel.operators import skew
 from vitalpanel.operators.population import excess_mortality
+from vitalpanel.operators.quality import conflicting_records
 from vitalpanel.sources.tables import small_table
 
 
@@ -115,3 +116,47 @@ def test_excess_mortality_on_odd_rows(spark):
             (1 - 2**31, "", "", 1, 1, 1000, 1.0, 0.0, None),
         ],
     )
+
+
+def test_conflicting_records_sorts_small_areas_and_groups_large_ones(pooled, capsys):
+    conflicting_records(pooled).explain()
+    small, large, _ = capsys.readouterr().out.split("Range (")
+    assert re.search(r"Filter .*NOT .*999", small)
+    assert [small.count(step) for step in ("Exchange", "Sort", "Aggregate")] == [1, 1, 0]
+    assert not re.search("Sort|Window|REPARTITION", large)
+
+
+@pytest.mark.usefixtures("any_plan")
+def test_conflicting_records_on_odd_rows(spark):
+    # Made up for the test: id, area, year, race, sex, life expectancy and death rate.
+    records = [
+        (5, 1, 2000, "Ash", "Male", -0.0, None),
+        (2, 1, 2000, "Ash", "Male", 0.0, None),
+        (3, 1, 2000, "Ash", "Male", 0.0, 0.0),
+        (4, 1, 2000, "Ash", "Male", nan, nan),
+        (4, 1, 2000, "Ash", "Male", nan, nan),
+        (6, 1, 2000, "ash", "Male", 70.0, 900.0),
+        (7, 2, 2000, "", "", -0.0, -0.0),
+        (8, 2, 2000, "", "", -0.0, 0.0),
+        (9, 3, 2000, "Ash", "Male", None, 900.0),
+        (None, 3, 2000, "Ash", "Male", inf, 900.0),
+    ]
+    without_a_cell = [
+        (10, None, 2000, "Ash", "Male", 70.0, 900.0),
+        (11, 1, None, "Ash", "Male", 70.0, 900.0),
+        (12, 1, 2000, None, "Male", 70.0, 900.0),
+        (13, 1, 2000, "Ash", None, 70.0, 900.0),
+    ]
+    rows = small_table(spark, records + 2 * without_a_cell, TYPED_SCHEMA).repartition(3)
+    found = conflicting_records(rows).collect()
+    assert_rows(
+        found,
+        [
+            (1, 2000, "Ash", "Male", 5, 3, 2, 5, 0.0, nan),
+            (2, 2000, "", "", 2, 1, 7, 8, 0.0, 0.0),
+            (3, 2000, "Ash", "Male", 2, 2, 9, 9, inf, inf),
+        ],
+    )
+    assert "-0.0" not in str(found)
+    by_sex = [("Male", 14, 6, 2, 12, 0.0, nan), ("", 2, 1, 7, 8, 0.0, 0.0)]
+    assert_rows(conflicting_records(rows, ["sex"]), by_sex)

conflicting_records: shuffle small areas once

Symptom: conflicting_records wrote and read 373 MB of shuffle for 0.08 GB of input.
Evidence: grouping by version shuffled 195 MB and grouping by cell another 178 MB; most cells have one row, so 5.1 million rows crossed the second shuffle for 80,231 results.
Fix: shuffle small areas once by area and read each cell's figures off one sort; large areas, found by counting first, keep the two-step grouping that spreads a hot cell.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 462 -> 584 s, shuffle 3.87 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.22 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 2066 -> 1503 s, shuffle 23.37 -> 9.23 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 7.32 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 643 -> 418 s, shuffle 3.57 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.25 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalpanel.columns import CATEGORIES, COHORT, MEASURES, SOURCE_COLUMNS
 from vitalpanel.functions.parsing import composed, number, whole_number
 from vitalpanel.functions.syntax import named
 from vitalpanel.operators.reshape import one_row_per, without_nulls
+from vitalpanel.operators.skew import in_large_group
 from vitalpanel.sources.scratch import checkpointed
 
 
@@ -83,7 +85,43 @@ def label_variants(rows: DataFrame, dimensions: Sequence[str] = CATEGORIES) -> D
 
 
 def conflicting_records(rows: DataFrame, cell: Sequence[str] = ("area_id", *COHORT)) -> DataFrame:
-    """Cells that were reported more than once. A ``version_count`` of 1 means pure copies."""
+    """Cells that were reported more than once. A ``version_count`` of 1 means pure copies.
+
+    The first column of ``cell`` is taken as the area. The call itself counts each area's rows,
+    because small and large areas take different plans.
+    """
+    in_large_area = in_large_group(rows, cell[0])
+    small = _conflicts_by_sorting(rows.where(~in_large_area), cell)
+    return small.unionByName(_conflicts_by_grouping(rows.where(in_large_area), cell))
+
+
+def _conflicts_by_sorting(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """For small areas, where most cells have one row and grouping would shuffle them all twice.
+
+    One shuffle and one sort put each cell in version order, and its last row holds the figures.
+    """
+    in_order = f"PARTITION BY {', '.join(cell)} ORDER BY {', '.join(MEASURES)}"
+    over_all = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    repeated = (
+        without_nulls(rows, *cell)
+        .repartition(cell[0])
+        .withColumn("row_count", F.expr(f"count(*) {over_all}"))
+        .where("row_count > 1")
+    )
+    figures = named(
+        version_count=f"bigint(dense_rank() OVER ({in_order}))",
+        first_record_id=f"min(record_id) {over_all}",
+        last_record_id=f"max(record_id) {over_all}",
+        # Adding zero turns -0.0 into 0.0, as grouping does.
+        min_life_expectancy=f"min(life_expectancy) {over_all} + float(0)",
+        max_life_expectancy=f"max(life_expectancy) {over_all} + float(0)",
+        is_last=f"row_number() OVER ({in_order}) = row_count",
+    )
+    return repeated.select(*cell, "row_count", *figures).where("is_last").drop("is_last")
+
+
+def _conflicts_by_grouping(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """For large areas. Rows are merged before each shuffle, so no cell has to fit in one task."""
     versions = (
         without_nulls(rows, *cell)
         .groupBy(*cell, *MEASURES)
